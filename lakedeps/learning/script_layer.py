@@ -28,7 +28,7 @@ def predict_script_layer(scripts: DataFrame, objects: DataFrame, folders: Mappin
         examples.where("label >= 0"), _with_terms(files), classes=len(LAYERS), features=2**12, penalty=1e-3, iterations=15
     )
     confidence = F.when(F.col("ref_count") > 0, F.array_max("chances"))
-    predicted = F.element_at(layers, F.array_position("chances", confidence).cast("int"))
+    predicted = F.get(layers, F.array_position("chances", confidence).cast("int") - 1)
     rows, accuracy = measure(
         scored.select("name", "folder_layer", "ref_count", predicted.alias("predicted_layer"), confidence.alias("confidence")),
         F.expr("avg(int(predicted_layer = folder_layer))"),

@@ -12,8 +12,10 @@ _SPACES = r"\t-\r\x1C-\x20\x{85}\p{Z}"
 _LINE_ENDS = r"\n-\r\x1C-\x1E\x{85}\x{2028}\x{2029}"
 
 # DuckDB's lower() knows neither the dotted capital I nor the final sigma. Used as (text).$lower
-_LOWER = r"""replace('İ', 'i' || chr(775)).regexp_replace('(\pL[.'':]*)Σ([.'':]*(?:[^\pL.'':]|$))', '\1ς\2', 'g').lower()"""
-_UNCOMMENTED = rf"regexp_replace(regexp_replace(query, '(?s)/\*.*?\*/', '', 'g').{_LOWER}, '(--|#)[^{_LINE_ENDS}]*', '', 'g')"
+_FINAL_SIGMA = r"'(\pL[.'':]*)Σ([.'':]*(?:[^\pL.'':]|$))', '\1ς\2'"
+_LOWER = f"regexp_replace({_FINAL_SIGMA}, 'g').replace('İ', 'i' || chr(775)).lower()"
+_WITHOUT_BLOCKS = r"regexp_replace(query, '(?s)/\*.*?\*/', '', 'g')"
+_UNCOMMENTED = f"regexp_replace({_WITHOUT_BLOCKS}.{_LOWER}, '(--|#)[^{_LINE_ENDS}]*', '', 'g')"
 
 EXPRESSIONS = {
     "lower": _LOWER,

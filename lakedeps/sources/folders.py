@@ -16,6 +16,10 @@ class Folder:
         self._path = self._path_class(location)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The location with its scheme, spelled as Spark's file sources spell it."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The location with its scheme, percent-encoded."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()

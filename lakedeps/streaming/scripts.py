@@ -2,7 +2,6 @@
 
 import posixpath
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ def read_script_files(spark: SparkSession, folders: Mapping[str, str], root: str
     name = F.substring_index("path", "/", -1)
     layers = []
     for layer, folder in folders.items():
-        location = unquote(Folder(spark, posixpath.join(root, folder)).uri())
+        location = Folder(spark, posixpath.join(root, folder)).qualified()
         files = spark.readStream.load(location, "binaryFile", schema, **options)
         scripts = files.where((F.col("path") == F.concat(F.lit(f"{location}/"), name)) & ~name.rlike(r"^[_.]"))
         path = F.concat(F.lit(posixpath.join(folder, "")), name)
