@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lakedeps.graph.components import final_labels
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize, measure
+from lakedeps.scratch import Sized, materialize, measure, sized
+
+# A cluster that chose a partner also joins that partner's partner, and so on for this many choices.
+_CHOICES_FOLLOWED = 3
 
 
 class Communities(NamedTuple):
@@ -26,38 +29,40 @@ def find_communities(links: DataFrame, min_gain: float = 0.002) -> Communities:
     names, so the result does not depend on partitioning.
     """
     ends = links.select(F.explode(F.array("source", "target")).alias("node"))
-    degrees, volume = measure(ends.groupBy("node").agg(F.count("node").alias("degree")), F.sum("degree"))
-    singletons = degrees.withColumn("label", F.col("node"))
+    singletons = sized(ends.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("node AS label")), "sum(degree)")
+    volume = singletons.metric
     if not volume:
-        return Communities(singletons, 0.0)
+        return Communities(singletons.rows, 0.0)
 
-    levels = [singletons.select("node", "label")]
+    levels = []
     graph, modularity = measure(_contract(links.withColumn("weight", F.lit(1)), singletons), _modularity(volume))
     while True:
-        choices, promised = measure(_choose_partners(graph, volume), F.sum("surplus"))
-        if 2 * promised / volume < min_gain:
+        choices = sized(_choose_partners(graph, volume), "sum(surplus)")
+        if 2 * choices.metric / volume < min_gain:
             break
         clusters = _merge_partners(choices, volume)
         graph, reached = measure(_contract(graph, clusters), _modularity(volume), written=True)
         if reached <= modularity:
             break
-        levels.append(clusters.select("node", "label"))
+        levels.append(clusters.rows.select("node", "label"))
         modularity = reached
-    return Communities(degrees.join(final_labels(levels[1:] or levels), "node"), modularity)
+    members = singletons.rows.drop("label").join(final_labels(levels), "node") if levels else singletons.rows
+    return Communities(members, modularity)
 
 
-def _contract(graph: DataFrame, clusters: DataFrame) -> DataFrame:
+def _contract(graph: DataFrame, clusters: Sized) -> DataFrame:
     """The weighted links between and within clusters. Each carries the degrees of its ends."""
     for end, name in (("source", "one"), ("target", "other")):
-        described = clusters.selectExpr(f"node AS {end}", f"struct(label AS node, degree) AS {name}")
-        graph = join_skewed(graph, described, end)
-    ordered = graph.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "weight")
-    return ordered.groupBy(
-        F.col("one.node").alias("source"),
-        F.col("other.node").alias("target"),
-        F.col("one.degree").alias("source_degree"),
-        F.col("other.degree").alias("target_degree"),
-    ).agg(F.sum("weight").alias("weight"))
+        described = clusters.rows.selectExpr(f"node AS {end}", f"struct(label AS node, degree) AS {name}")
+        graph = join_skewed(graph, clusters.join_side(described), end)
+    ordered = graph.selectExpr(
+        "least(one, other).node AS source",
+        "least(one, other).degree AS source_degree",
+        "greatest(one, other).node AS target",
+        "greatest(one, other).degree AS target_degree",
+        "weight",
+    )
+    return ordered.groupBy("source", "source_degree", "target", "target_degree").agg(F.expr("sum(weight) AS weight"))
 
 
 def _modularity(volume: int) -> Column:
@@ -82,23 +87,23 @@ def _choose_partners(graph: DataFrame, volume: int) -> DataFrame:
     return best.select("node", "degree", "best.partner", "best.surplus")
 
 
-def _merge_partners(choices: DataFrame, volume: int) -> DataFrame:
+def _merge_partners(choices: Sized, volume: int) -> Sized:
     """Each ``node`` with the ``label`` and total ``degree`` of the cluster that it joins.
 
     A node follows its choice only if that still pays beside all others that made the same one. This
     keeps a table that everything reads from drawing the whole lake into one cluster.
     """
-    interest = choices.selectExpr("stack(2, partner, degree, NULL, node, 0L, partner) AS (partner, crowd, answer)")
-    partners = interest.groupBy("partner").agg(F.sum("crowd").alias("crowd"), F.max("answer").alias("answer"))
+    interest = choices.rows.selectExpr("stack(2, partner, degree, NULL, node, 0L, partner) AS (partner, pull, answer)")
+    partners = interest.groupBy("partner").agg(F.expr("sum(pull) AS crowd"), F.expr("max(answer) AS answer"))
     follow = f"""CASE
         WHEN answer = node THEN least(node, partner)
         WHEN surplus > degree / {volume} * (crowd - degree) THEN partner
         ELSE node
-    END"""
-    parents = materialize(join_skewed(choices, partners, "partner").selectExpr("node", "degree", f"{follow} AS label"))
-    labels = parents
-    for _ in range(3):
-        followed = join_skewed(labels, parents.selectExpr("node AS label", "label AS parent"), "label")
-        labels = followed.selectExpr("node", "degree", "parent AS label")
-    labels = materialize(labels)
-    return join_skewed(labels.drop("degree"), labels.groupBy("label").agg(F.sum("degree").alias("degree")), "label")
+    END AS label"""
+    answered = join_skewed(choices.rows, choices.join_side(partners), "partner")
+    labels = parents = materialize(answered.selectExpr("node", "degree", follow))
+    for _ in range(_CHOICES_FOLLOWED - 1):
+        followed = join_skewed(labels, choices.join_side(parents.selectExpr("node AS label", "label AS next")), "label")
+        labels = followed.selectExpr("node", "degree", "next AS label")
+    totals = labels.groupBy("label").agg(F.expr("sum(degree) AS degree"))
+    return sized(join_skewed(labels.drop("degree"), choices.join_side(totals), "label"))

@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.graph.components import name_groups
+from lakedeps.graph.paths import closure
 from lakedeps.graph.propagate import both_directions, propagate
+from lakedeps.operators.frames import union_all
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import measure
+from lakedeps.scratch import Sized, sized
 
 # Trimming goes on while a pass leaves less than this share of the edges.
-_WORTH_TRIMMING = 0.75
+_WORTH_TRIMMING = 0.5
 
+# Pairs of connected nodes are listed only while no step joins more rows than either of these allows.
+_PAIRS_PER_EDGE = 10
+_PAIRS_ALWAYS_AFFORDABLE = 10_000_000
 
-def cyclic_groups(edges: DataFrame) -> DataFrame:
+
+def cyclic_groups(edges: Sized) -> DataFrame:
     """``node``, ``group_name`` and ``group_size`` for each node on a cycle through another node.
 
-    Cheap passes first trim away nodes that lack inputs or readers, which is most of a lineage. Every
-    node that is left learns the first node, in a shuffled order, among its ancestors and among its
-    descendants. If the two are the same, it is in that node's group. Members of a group agree on both,
-    so only edges whose ends agree go on to the next pass. No pairs of connected nodes are listed.
+    Cheap passes first trim away nodes that lack inputs or readers, which is most of a lineage. If what is
+    left has few connected pairs, the groups are read off those. If it has many, as around a hub or on a
+    long cycle, they are found by labels, which takes more passes but only linear space.
     """
-    rows = F.count(F.lit(1))
-    members = edges.selectExpr("source AS node", "source AS label").limit(0)
-    core, size = edges.where("source != target").select("source", "target"), float("inf")
-    for step in count(1):
-        before = size
-        core, size = measure(_trim(core), rows, step)
-        if not size:
-            return name_groups(members).where("group_size > 1")
-        if size >= _WORTH_TRIMMING * before:
-            labels = _first_relatives(core, step)
-            members = members.union(labels.where("ancestor = descendant").select("node", "ancestor"))
-            core, size = measure(_undecided(core, labels), rows)
+    core = _trim(edges)
+    pairs = closure(core.rows, max(_PAIRS_ALWAYS_AFFORDABLE, _PAIRS_PER_EDGE * edges.count))
+    if pairs is None:
+        return name_groups(_group_by_labels(core)).where("group_size > 1")
+    both_ways = both_directions(pairs.toDF("source", "target", "hops")).groupBy("source", "target").count()
+    return (
+        both_ways.where("count = 2")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.expr("min(least(source, target)) AS group_name"), F.expr("count(*) + 1 AS group_size"))
+    )
 
 
 def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -47,9 +50,31 @@ def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return edges.where("source_group != target_group")
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    fed = join_skewed(edges, edges.selectExpr("target AS source").distinct(), "source", "left_semi")
-    return join_skewed(fed, edges.selectExpr("source AS target").distinct(), "target", "left_semi")
+def _trim(edges: Sized) -> Sized:
+    for step in count(1):
+        core = edges.rows.where("source != target")
+        ends = core.selectExpr("stack(2, source, true, target, false) AS (node, is_read)")
+        inner = ends.groupBy("node").agg(F.expr("max(is_read) > min(is_read) AS both_ways")).where("both_ways")
+        for end in ("source", "target"):
+            core = join_skewed(core, edges.join_side(inner.toDF(end, "both_ways")), end, "left_semi")
+        before, edges = edges.count, sized(core, step=step)
+        if edges.count >= _WORTH_TRIMMING * before or edges.count**2 <= _PAIRS_ALWAYS_AFFORDABLE:
+            return edges
+
+
+def _group_by_labels(core: Sized) -> DataFrame:
+    """Each ``node`` on a cycle, and perhaps others, with a ``label`` that only its group shares.
+
+    Every node learns the first node, in a shuffled order, among its ancestors and among its descendants.
+    If the two are the same, it is in that node's group. Members of a group agree on both, so only the
+    edges whose ends agree go on to the next pass.
+    """
+    members = []
+    while core.count:
+        labels = _first_relatives(core.rows, shuffle=len(members))
+        members.append(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
+        core = _trim(sized(_undecided(core.rows, labels), written=True))
+    return union_all(*members)
 
 
 def _first_relatives(edges: DataFrame, shuffle: int) -> DataFrame:

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakedeps.graph.propagate import with_stays
 from lakedeps.operators.frames import union_all
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize, measure
+from lakedeps.scratch import measure, sized
 
-_HOPS_PER_STEP = 4
+_HOPS_PER_STEP = 5
+
+# Makes the longest walks one edge longer and keeps the others. The hashes serve as in ``join_skewed``.
+_HOP = """(
+    SELECT target AS node, IF(stay, length, length + 1) AS length, sum(mass * cost) AS mass, NOT stay AS is_longest
+    FROM {walks} JOIN {links} ON node = source AND xxhash64(node) = xxhash64(source)
+    WHERE is_longest OR stay
+    GROUP BY ALL)"""
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,29 +28,25 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     node leaves after walks of that length. Computing it so touches only the nodes at which a long walk
     ends, which in a lineage are few, where the plain method shuffles every edge in every iteration.
     """
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    units, nodes = measure(ends.selectExpr("node", "0 AS length", "1D AS mass"), F.count("node"))
+    ends = edges.selectExpr("explode(array(source, target)) AS node", "0 AS length", "1D AS mass", "true AS is_longest")
+    latest, nodes = measure(ends.distinct(), F.count("node"))
     if not nodes:
-        return units.selectExpr("node", "mass AS score")
+        return latest.selectExpr("node", "mass AS score")
     moves = edges.where("source != target")
-    shares = moves.groupBy("source").agg((damping / F.count("target")).alias("share"))
-    moves = materialize(join_skewed(moves, shares, "source").withColumnRenamed("source", "node"))
+    shares = moves.groupBy("source").agg((damping / F.count("target")).alias("cost"))
+    links = sized(with_stays(join_skewed(moves, shares, "source"), neutral_cost=1))
 
-    walks, totals, longest = [units], [float(nodes)], units
-    for first in range(1, iterations + 1, _HOPS_PER_STEP):
-        lengths = range(first, min(first + _HOPS_PER_STEP, iterations + 1))
-        hops = []
+    walks, totals = [latest], [float(nodes)]
+    while len(totals) <= iterations and totals[-1]:
+        lengths = range(len(totals), min(len(totals) + _HOPS_PER_STEP, iterations + 1))
+        statement = "(SELECT * FROM {latest} WHERE is_longest)"
         for _ in lengths:
-            arriving = join_skewed(longest, moves, "node").groupBy(F.col("target").alias("node"))
-            longest = arriving.agg(F.expr("max(length) + 1 AS length"), F.expr("sum(mass * share) AS mass"))
-            hops.append(longest)
+            statement = _HOP.replace("{walks}", statement)
+        longer = edges.sparkSession.sql(statement, latest=latest, links=links.join_side())
         sums = ", ".join(f"sum(IF(length = {length}, mass, 0))" for length in lengths)
-        stored, masses = measure(union_all(*hops), F.expr(f"array({sums})"))
-        walks.append(stored)
+        latest, masses = measure(longer.where(f"length >= {lengths[0]}"), F.expr(f"array({sums})"))
+        walks.append(latest)
         totals += [mass or 0.0 for mass in masses]
-        longest = stored.where(F.col("length") == lengths[-1])
-        if not totals[-1]:
-            break
 
     weight = F.get(F.lit(_base_scores(totals, iterations)), "length")
     return union_all(*walks).groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))

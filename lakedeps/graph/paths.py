@@ -1,17 +1,17 @@
 """Reachability, shortest paths and longest paths. None of them has a depth limit."""
 
-import operator
+import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.graph.propagate import propagate
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize, measure
+from lakedeps.scratch import sized
 
-ROUTE_SEPARATOR = " > "
+_ARROW = " > "
 
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,16 +22,13 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def distances(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` from each start, as ``origin``, to each ``node`` it reaches, itself included."""
     seeds = starts.selectExpr(*within, "node", "node AS origin", "0 AS value")
-    found = propagate(seeds, _unit_costs(edges), extend=operator.add, within=within, per=["origin"])
+    found = propagate(seeds, _unit_costs(edges), extend="value + cost", within=within, per=["origin"])
     return found.withColumnRenamed("value", "hops")
 
 
 def nearest_origins(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` reached, the fewest ``hops`` from any start and the smallest ``origin`` that near."""
-
-    def farther(value: Column, cost: Column) -> Column:
-        return F.struct((value["hops"] + cost).alias("hops"), value["origin"].alias("origin"))
-
+    farther = "struct(value.hops + cost AS hops, value.origin AS origin)"
     seeds = starts.selectExpr(*within, "node", "struct(0 AS hops, node AS origin) AS value")
     return propagate(seeds, _unit_costs(edges), extend=farther, within=within).select(*within, "node", "value.*")
 
@@ -39,7 +36,8 @@ def nearest_origins(starts: DataFrame, edges: DataFrame, within: Sequence[str] =
 def longest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` of a graph without cycles, the greatest total ``cost`` of a path that ends at it."""
     seeds = edges.selectExpr(*within, "source AS node", "0L AS value").distinct()
-    return propagate(seeds, edges, merge=F.max, extend=operator.add, within=within).withColumnRenamed("value", "cost")
+    found = propagate(seeds, edges, merge="max", extend="value + cost", within=within)
+    return found.withColumnRenamed("value", "cost")
 
 
 def routes_from(start: str, edges: DataFrame) -> DataFrame:
@@ -54,39 +52,43 @@ def routes_from(start: str, edges: DataFrame) -> DataFrame:
     nearest = entering.where(F.col("target") != start).groupBy("target").agg(
         F.expr("min(struct(hops + 1 AS hops, source AS via)) AS best")
     )
-    routes, depth = measure(
-        nearest.selectExpr("target AS node", "best.*", "best.via AS head", "target AS route"), F.max("hops")
-    )
-    for step in range(1, ((depth or 1) - 1).bit_length() + 1):
-        earlier = routes.selectExpr("node AS head", "head AS earlier_head", "route AS earlier_route")
-        longer = join_skewed(routes, earlier, "head", "left").select(
-            "node",
-            "hops",
-            "via",
-            F.col("earlier_head").alias("head"),
-            F.concat_ws(ROUTE_SEPARATOR, "earlier_route", "route").alias("route"),
+    routes = sized(nearest.selectExpr("target AS node", "best.*", "best.via AS head", "target AS route"), "max(hops)")
+    for step in range(1, ((routes.metric or 1) - 1).bit_length() + 1):
+        earlier = routes.rows.selectExpr("node AS head", "head AS earlier_head", "route AS earlier_route")
+        longer = join_skewed(routes.rows, routes.join_side(earlier), "head", "left").selectExpr(
+            "node", "hops", "via", "earlier_head AS head", f"concat_ws('{_ARROW}', earlier_route, route) AS route"
         )
-        routes = materialize(longer, step)
-    return routes.select("node", "hops", "via", F.concat_ws(ROUTE_SEPARATOR, F.lit(start), "route").alias("route"))
+        routes = sized(longer, step=step)
+    return routes.rows.select("node", "hops", "via", F.concat_ws(_ARROW, F.lit(start), "route").alias("route"))
 
 
-def closure(edges: DataFrame) -> DataFrame:
+def closure(edges: DataFrame, budget: float = math.inf) -> DataFrame | None:
     """Each ``upstream`` and different ``downstream`` node that distinct edges connect, with the fewest ``hops``.
 
     Each step doubles the distance covered. It extends only the pairs at exactly the distance reached
     so far, so a path is put together in one way rather than once for each place it could be cut.
+    A caller that has another way can set a ``budget``, and gets None before any step would join more rows.
     """
     direct = edges.where("source != target").selectExpr("source AS upstream", "target AS downstream", "1 AS hops")
-    pairs, covered = materialize(direct), 1
+    pairs, covered = sized(direct, "count(*)"), 1
     for step in count(1):
-        first = pairs.where(F.col("hops") == covered).selectExpr("upstream", "downstream AS middle", "hops AS so_far")
-        longer = join_skewed(first, pairs.withColumnRenamed("upstream", "middle"), "middle")
-        found = pairs.union(longer.where("upstream != downstream").selectExpr("upstream", "downstream", "so_far + hops"))
-        shortest = found.groupBy("upstream", "downstream").agg(F.min("hops").alias("hops"))
-        pairs, longest = measure(shortest, F.max("hops"), step)
+        if not pairs.metric:
+            return pairs.rows
+        first = pairs.rows.where(f"hops = {covered}").toDF("upstream", "middle", "so_far")
+        second = pairs.rows.toDF("middle", "downstream", "hops")
+        if pairs.metric * pairs.count > budget and _join_size(first, second, "middle") > budget:
+            return None
+        longer = join_skewed(first, pairs.join_side(second), "middle").where("upstream != downstream")
+        found = pairs.rows.union(longer.selectExpr("upstream", "downstream", "so_far + hops"))
         covered *= 2
-        if (longest or 0) < covered:
-            return pairs
+        shortest = found.groupBy("upstream", "downstream").agg(F.expr("min(hops) AS hops"))
+        pairs = sized(shortest, f"count_if(hops = {covered})", step)
+
+
+def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    per_key = sides.groupBy(key).agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS joined"))
+    return per_key.agg(F.sum("joined")).first()[0]
 
 
 def _unit_costs(edges: DataFrame) -> DataFrame:

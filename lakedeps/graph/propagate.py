@@ -1,13 +1,13 @@
 """Spread values along edges until nothing changes: the loop under most of the graph algorithms."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import measure
+from lakedeps.scratch import measure, sized
 
 # Hops chained into one Spark job, between two checkpoints.
 _HOPS_PER_STEP = 4
@@ -29,12 +29,22 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, source, target)")
 
 
+def with_stays(moves: DataFrame, neutral_cost: int, within: Sequence[str] = ()) -> DataFrame:
+    """The moves with their ``cost``, and for each target a link to itself, marked ``stay``.
+
+    Over these links values last from hop to hop along one chain of joins, where a union with the previous
+    hop would double the plan each time.
+    """
+    stays = moves.selectExpr(*within, "target AS source", "target", f"{neutral_cost} AS cost", "true").distinct()
+    return moves.selectExpr(*within, "source", "target", "cost", "false AS stay").union(stays)
+
+
 def propagate(
     seeds: DataFrame,
     edges: DataFrame,
     *,
-    merge: Callable[[Column], Column] = F.min,
-    extend: Callable[[Column, Column], Column] | None = None,
+    merge: str = "min",
+    extend: str | None = None,
     within: Sequence[str] = (),
     per: Sequence[str] = (),
 ) -> DataFrame:
@@ -44,58 +54,62 @@ def propagate(
 
     Args:
         seeds: the starting ``value`` of some nodes. It is read twice, so it should be cheap.
-        edges: ``source`` and ``target``, and a numeric ``cost`` if ``extend`` is given.
-        merge: the aggregate of the values that meet at a node; merging a value twice must not matter.
-        extend: what a value becomes over an edge or a path of a given cost. By default it stays as it is.
+        edges: ``source`` and ``target``, and a numeric ``cost`` if ``extend`` is given. It is read twice too.
+        merge: the SQL aggregate for the values that meet at a node; merging a value twice must not matter.
+        extend: SQL for what ``value`` becomes over an edge or path of some ``cost``. By default it stays.
         within: columns of both seeds and edges that tell separate graphs apart.
         per: columns of the seeds whose values spread separately over the same graph.
     """
-    groups = [*within, *per]
-    value, rows = F.col("value"), F.count(F.lit(1))
-    carried = (extend(value, F.col("cost")) if extend else value).alias("value")
-    merged = [merge(value).alias("value"), merge(F.when(F.col("stay"), value)).alias("known")]
-
-    def send(holders: DataFrame, links: DataFrame) -> DataFrame:
-        sent = join_skewed(holders, links, [*within, "source"]).where("fresh OR stay")
-        return sent.select(*groups, "target", carried, "stay")
-
-    def gather(messages: DataFrame) -> DataFrame:
-        received = messages.groupBy(*groups, "target").agg(*merged)
-        return received.selectExpr(*groups, "target AS source", "value", "NOT value <=> known AS fresh")
-
-    # Each target also links to itself. Values thus last from hop to hop along one chain of joins,
-    # where a union with the previous hop would double the plan each time.
-    moves = edges.selectExpr(*within, "source", "target", "cost" if extend else "0 AS cost", "false AS stay")
-    stays = edges.selectExpr(*within, "target AS source", "target", "0 AS cost", "true AS stay").distinct()
-    links, link_count = measure(moves.union(stays), rows)
-    strides, stride_count = links.where("NOT stay"), link_count
-
-    state = seeds.selectExpr(*groups, "node AS source", "value", "true AS fresh")
+    graph = sized(with_stays(edges if extend else edges.withColumn("cost", F.lit(0)), 0, within))
+    links, strides = graph, graph
+    statement = _step_statement(merge, extend or "value", within, per)
+    state = seeds.selectExpr(*within, *per, "node", "value", "true AS fresh")
     for step in count(1):
-        frontier = state.where("fresh")
-        for _ in range(_HOPS_PER_STEP - 1):
-            frontier = gather(send(frontier, links))
-        settled = state.selectExpr(*groups, "source AS target", "value", "true AS stay")
-        state, changed = measure(gather(send(frontier, links).union(settled)), F.count_if("fresh"), step)
+        advanced = seeds.sparkSession.sql(statement, state=state, links=links.join_side())
+        state, changed = measure(advanced, F.count_if("fresh"), step)
         if not changed:
-            return state.selectExpr(*groups, "source AS node", "value")
-        if step >= _STEPS_BEFORE_STRIDES and 0 < stride_count <= _STRIDE_GROWTH * link_count:
-            strides, stride_count = measure(_doubled(strides, within, merge if extend else F.min), rows, step)
-            links = links.union(strides)
+            return state.drop("fresh")
+        if step >= _STEPS_BEFORE_STRIDES and 0 < strides.count <= _STRIDE_GROWTH * graph.count:
+            strides = sized(_doubled(strides.rows.where("NOT stay"), within, merge if extend else "min"), step=step)
+            links = sized(links.rows.union(strides.rows))
 
 
-def _doubled(strides: DataFrame, within: Sequence[str], best: Callable[[Column], Column]) -> DataFrame:
+def _step_statement(merge: str, extend: str, within: Sequence[str], per: Sequence[str]) -> str:
+    """Several hops from the fresh rows of ``{state}`` over ``{links}``, the last merged with the whole state.
+
+    One statement is analyzed much faster than as many chained calls. The hashes serve as in ``join_skewed``.
+    """
+    groups = "".join(f"{name}, " for name in (*within, *per))
+    holders = "(SELECT * FROM {state} WHERE fresh)"
+    for hop in range(1, _HOPS_PER_STEP + 1):
+        settled = f"UNION ALL SELECT {groups}node, value, true FROM {{state}}" if hop == _HOPS_PER_STEP else ""
+        holders = f"""(
+            SELECT {groups}target AS node, {merge}(sent) AS value,
+                NOT {merge}(sent) <=> {merge}(IF(stay, sent, NULL)) AS fresh
+            FROM (
+                SELECT {"".join(f"h.{name}, " for name in (*within, *per))}target, {extend} AS sent, stay
+                FROM {holders} h JOIN {{links}} l
+                    ON node = source AND xxhash64(node) = xxhash64(source)
+                    {"".join(f" AND h.{name} = l.{name}" for name in within)}
+                WHERE fresh OR stay
+                {settled})
+            GROUP BY {groups}target)"""
+    return holders
+
+
+def _doubled(strides: DataFrame, within: Sequence[str], best: str) -> DataFrame:
     """Links that stand for two strides in a row, so that a chain takes a logarithmic number of steps.
 
     Strides only speed things up. None is made across a hub, where they would multiply; values cross
     it over the edges themselves.
     """
-    ends = strides.selectExpr(*within, "stack(2, target, 1, 0, source, 0, 1) AS (middle, entering, leaving)")
-    degrees = ends.groupBy(*within, "middle").agg(F.sum("entering").alias("entering"), F.sum("leaving").alias("leaving"))
-    narrow = degrees.where(F.least("entering", "leaving").between(1, _STRIDE_GROWTH))
+    keys = [*within, "middle"]
+    ends = strides.selectExpr(*within, "stack(2, target, true, source, false) AS (middle, entering)")
+    sides = ends.groupBy(*keys).agg(F.expr("least(count_if(entering), count_if(NOT entering)) AS smaller_side"))
+    narrow = sides.where(F.col("smaller_side").between(1, _STRIDE_GROWTH))
     first = strides.selectExpr(*within, "source", "target AS middle", "cost AS first_cost")
     second = strides.selectExpr(*within, "source AS middle", "target", "cost")
-    keys = [*within, "middle"]
     walks = join_skewed(join_skewed(first, narrow, keys, "left_semi"), second, keys)
-    joined = walks.groupBy(*within, "source", "target").agg(best(F.expr("first_cost + cost")).alias("cost"))
-    return joined.withColumn("stay", F.lit(False))
+    return walks.groupBy(*within, "source", "target").agg(
+        F.expr(f"{best}(first_cost + cost) AS cost"), F.expr("false AS stay")
+    )

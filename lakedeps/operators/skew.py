@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakedeps.scratch import materialize
 
-_KEY_HASH = "_key_hash"
 _SLICE = "_slice"
 
 
@@ -20,9 +19,11 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     join shuffles of its own. Unless the join is inner, the hot side must be the left one.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH)
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = [f"{key} = {other}" for key, other in renamed.items()]
+    equal.append(f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})")
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
 def tiled_pairs(members: DataFrame, group: str, item: str, tile_side: int = 512) -> DataFrame:

@@ -9,15 +9,15 @@ from lakedeps.graph.cycles import cyclic_groups, with_groups
 from lakedeps.graph.propagate import both_directions
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize, measure
+from lakedeps.scratch import materialize, measure, sized
 
 
 def lineage_cycles(edges: DataFrame) -> DataFrame:
     """Each node that depends on itself, with its group of nodes that all reach each other."""
-    edges = materialize(edges)
-    loops = edges.where("source = target").selectExpr("source AS node", "true AS self_loop")
+    graph = sized(edges)
+    loops = graph.rows.where("source = target").selectExpr("source AS node", "true AS self_loop")
     return (
-        cyclic_groups(edges)
+        cyclic_groups(graph)
         .join(loops, "node", "full")
         .selectExpr(
             "node",
@@ -72,16 +72,17 @@ def shortcut_edges(edges: DataFrame) -> DataFrame:
     is smaller and looks its members up in the other, so a table that everything reads is not listed
     once for each of its readers.
     """
-    edges = materialize(edges)
-    crossing = materialize(with_groups(edges, materialize(cyclic_groups(edges))))
+    graph = sized(edges)
+    crossing = materialize(with_groups(graph.rows, sized(cyclic_groups(graph)).join_side()))
     group_edges = _between_groups(crossing)
     pairs = paths.closure(group_edges).selectExpr("upstream AS source", "downstream AS target")
     relatives = both_directions(pairs).toDF("forward", "end", "witness")
     counts = materialize(relatives.groupBy("forward", "end").count())
 
-    sized = join_skewed(group_edges, counts.where("forward").selectExpr("end AS source", "count AS below"), "source")
-    sized = join_skewed(sized, counts.where("NOT forward").selectExpr("end AS target", "count AS above"), "target")
-    searches = sized.where("below > 1 AND above > 1").selectExpr(
+    below = counts.where("forward").selectExpr("end AS source", "count AS below")
+    above = counts.where("NOT forward").selectExpr("end AS target", "count AS above")
+    counted = join_skewed(join_skewed(group_edges, below, "source"), above, "target")
+    searches = counted.where("below > 1 AND above > 1").selectExpr(
         "source", "target", "below <= above AS forward", "IF(below <= above, source, target) AS end"
     )
     from_other_end = join_skewed(searches, relatives, ["forward", "end"]).selectExpr(
@@ -95,11 +96,11 @@ def shortcut_edges(edges: DataFrame) -> DataFrame:
 
 def _grouped_graph(scripts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every ``node`` with its ``group_name``, and the edges between the groups."""
-    edges = materialize(lineage.lineage_edges(scripts))
-    groups = materialize(cyclic_groups(edges))
-    names = edges.select(F.explode(F.array("source", "target")).alias("node")).union(scripts.select(script_table()))
+    edges = sized(lineage.lineage_edges(scripts))
+    groups = sized(cyclic_groups(edges)).join_side()
+    names = edges.rows.selectExpr("explode(array(source, target)) AS node").union(scripts.select(script_table()))
     nodes = names.distinct().join(groups, "node", "left").selectExpr("node", "coalesce(group_name, node) AS group_name")
-    return nodes, materialize(_between_groups(with_groups(edges, groups)))
+    return nodes, materialize(_between_groups(with_groups(edges.rows, groups)))
 
 
 def _between_groups(crossing: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def approx_downstream_reach(edges: DataFrame) -> DataFrame:
     )
     read = nodes.where("readers > 0")
     upstream = join_skewed(reverse(edges), read.selectExpr("node AS source"), "source", "left_semi")
-    sketches = propagate(read, upstream, merge=lambda sketch: F.theta_union_agg(sketch, _SKETCH_BITS))
+    sketches = propagate(read, upstream, merge="theta_union_agg")
     estimates = sketches.selectExpr("node", "theta_sketch_estimate(value) - 1 AS others")
     return nodes.join(estimates, "node", "left").selectExpr("node", "readers", "greatest(readers, others) AS reach")
 

@@ -3,9 +3,10 @@
 import re
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # A checkpoint inherits the optimizer's size estimate. A loop that joins a result to itself squares
 # that number at every step, until planning takes longer than running. Files have a real size.
@@ -49,3 +50,37 @@ def measure(df: DataFrame, metric: Column, step: int = 0, *, written: bool = Fal
     observation = Observation()
     stored = materialize(df.observe(observation, metric.alias("metric")), step, written=written)
     return stored, observation.get["metric"]
+
+
+class Sized(NamedTuple):
+    """Materialized rows, their number, a metric over them, and whether they are small enough to broadcast."""
+
+    rows: DataFrame
+    count: int
+    metric: Any
+    is_small: bool
+
+    def join_side(self, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or a ``derived`` frame that is no larger, marked for broadcast if they are small."""
+        side = self.rows if derived is None else derived
+        return F.broadcast(side) if self.is_small else side
+
+
+def sized(df: DataFrame, metric: str = "0", step: int = 0, *, written: bool = False) -> Sized:
+    """Like ``measure``, and also check the rows' bytes against ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Adaptive execution would find a small side too, but only after shuffling both, in every step of a loop.
+    """
+    texts = [name for name, kind in df.dtypes if kind not in ("boolean", "int", "bigint", "double", "date")]
+    row_bytes = " + ".join([str(8 * len(df.columns)), *(f"nvl(octet_length(string(`{name}`)), 0)" for name in texts)])
+    observation = Observation()
+    metrics = F.expr("count(*) AS count"), F.expr(f"nvl(sum({row_bytes}), 0) AS size"), F.expr(f"{metric} AS metric")
+    rows = materialize(df.observe(observation, *metrics), step, written=written)
+    seen = observation.get
+    return Sized(rows, seen["count"], seen["metric"], seen["size"] <= _broadcast_limit(df.sparkSession))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
