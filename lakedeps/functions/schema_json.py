@@ -9,6 +9,14 @@ _DEEPEST_LEVEL = 334
 # Declaring a field's type as STRING makes the JSON reader hand over a nested type as its text.
 _TYPE_OBJECTS = "ARRAY<STRUCT<type: STRING, fields: ARRAY<STRUCT<name: STRING, type: STRING>>>>"
 
+# Half of a typical schema is this text, and cutting it out is much cheaper than parsing it.
+_USUAL_FIELD_END = ',"nullable":true,"metadata":{}}'
+
+# The JSON reader forgives text that is cut short or runs on; counting the values of a list does not.
+_IS_ONE_VALUE = "json_array_length(concat('[', text, ', 0]')) = 2"
+
+_IS_CLOSED = "field.depth = 0 OR startswith(field.type, '{')"
+
 # Replaces a field whose type is still JSON text: a struct by its fields, any other type by its name.
 # Anything incomplete gives null, which makes the whole list null.
 _OPEN_FIELD = f"""
@@ -31,19 +39,18 @@ def schema_leaves(column: str) -> Column:
     arrays and maps included. Each step of the fold opens one level of nesting, and a schema cannot
     have more levels than it has opening square brackets.
     """
-    text = f"`{column}`"
-    levels = f"least(octet_length({text}) - octet_length(replace({text}, '[')), {_DEEPEST_LEVEL})"
-    return F.expr(rf"""
-        CASE WHEN json_array_length(concat('[', {text}, ']')) = 1 THEN aggregate(
-            sequence(0, {levels}),
-            array(named_struct('name', '', 'type', btrim({text}, ' \t\r\n'), 'depth', 0)),
-            (fields, level) -> IF(
-                exists(fields, field -> startswith(field.type, '{{')),
-                flatten(transform(fields, field -> IF(field.type LIKE '{{%}}', {_OPEN_FIELD}, array(field)))),
-                fields),
-            fields -> CASE
-                WHEN forall(fields, field -> field.depth > 0 AND field.name IS NOT NULL AND field.type IS NOT NULL)
-                THEN fields
-            END)
-        END
+    return F.expr(f"""
+        transform(array(replace(`{column}`, '{_USUAL_FIELD_END}', '}}')), text -> CASE
+            WHEN {_IS_ONE_VALUE} THEN aggregate(
+                sequence(0, least(octet_length(text) - octet_length(replace(text, '[')), {_DEEPEST_LEVEL})),
+                array(named_struct('name', '', 'type', text, 'depth', 0)),
+                (fields, level) -> IF(
+                    exists(fields, field -> {_IS_CLOSED}),
+                    flatten(transform(fields, field -> IF({_IS_CLOSED}, {_OPEN_FIELD}, array(field)))),
+                    fields),
+                fields -> CASE
+                    WHEN forall(fields, field -> field.depth > 0 AND field.name IS NOT NULL AND field.type IS NOT NULL)
+                    THEN fields
+                END)
+        END)[0]
     """)

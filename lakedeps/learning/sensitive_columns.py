@@ -13,7 +13,7 @@ from lakedeps.scratch import materialize, measure
 
 def predict_sensitive_columns(listing: DataFrame, reviews: DataFrame) -> Assessed:
     """Give every column a ``score``, and measure precision, recall and F1 on the held-out tables' verdicts."""
-    judged = inventory.catalog_columns(listing).join(column_verdicts(reviews), COLUMN_KEY, "left")
+    judged = inventory.explode_columns(inventory.table_columns(listing)).join(column_verdicts(reviews), COLUMN_KEY, "left")
     columns = materialize(judged.withColumn("held_out", is_held_out()))
     examples = columns.where("verdict IS NOT NULL AND NOT held_out").withColumn("label", F.expr("int(verdict)"))
 

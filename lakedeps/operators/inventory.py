@@ -9,8 +9,6 @@ from lakedeps.functions.names import qualified
 from lakedeps.functions.schema_json import schema_leaves
 from lakedeps.sources.catalog import EXCLUDED_DATABASES
 
-INVENTORY_COLUMNS = ("Database", "TableName", "ColumnName", "TableMapping")
-
 
 def in_lake(tables: DataFrame, exclude: Collection[str] = EXCLUDED_DATABASES) -> DataFrame:
     """The rows outside the excluded databases, with their lower-case ``full_name``."""
@@ -57,10 +55,10 @@ def flatten_columns(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     return leaves.withColumn("column_name", F.lower("leaf_name")).drop("leaf_name")
 
 
-def as_inventory(columns: DataFrame, *keep: str) -> DataFrame:
+def as_inventory(columns: DataFrame) -> DataFrame:
     """Flattened columns under the inventory's published names, all in lower case."""
-    published = columns.select(F.lower("db_name"), F.lower("table_name"), "column_name", "full_name", *keep)
-    return published.toDF(*INVENTORY_COLUMNS, *keep)
+    published = columns.select(F.lower("db_name"), F.lower("table_name"), "column_name", "full_name")
+    return published.toDF("Database", "TableName", "ColumnName", "TableMapping")
 
 
 def all_columns(listing: DataFrame, exclude: Collection[str] = EXCLUDED_DATABASES) -> DataFrame:
@@ -68,11 +66,27 @@ def all_columns(listing: DataFrame, exclude: Collection[str] = EXCLUDED_DATABASE
     return as_inventory(flatten_columns(parse_listing(listing, exclude)))
 
 
-def typed_columns(parsed: DataFrame) -> DataFrame:
-    """Distinct ``full_name`` and ``column_name``, with the smallest ``type`` of the leaves so named."""
-    return flatten_columns(parsed).groupBy("full_name", "column_name").agg(F.min("type").alias("type"))
+def merge_spellings(listing: DataFrame) -> DataFrame:
+    """One row per ``full_name``, with the ``leaves`` of all listed tables whose names differ only in case.
+
+    A leaf has its lower-case ``column_name`` and ``database`` and its ``type``. Of leaves with the same
+    name, the one with the smallest type ``decides``. Columns stay in their table's row for the shuffle.
+    """
+    described = "transform(leaves, leaf -> struct(lower(leaf.name) AS column_name, leaf.type, lower(db_name) AS database))"
+    tables = with_leaves(permanent_tables(listing)).groupBy("full_name")
+    merged = tables.agg(F.expr(f"sort_array(flatten(collect_set({described}))) AS sorted"))
+    leaves = """transform(sorted, (leaf, i) -> struct(
+        leaf.column_name, leaf.type, leaf.database, i = 0 OR leaf.column_name != sorted[i - 1].column_name AS decides))"""
+    return merged.selectExpr("full_name", f"{leaves} AS leaves")
+
+
+def table_columns(listing: DataFrame) -> DataFrame:
+    """One row per ``full_name``, with ``columns``: a map from each distinct column name to its type."""
+    entries = "transform(filter(leaves, leaf -> leaf.decides), leaf -> struct(leaf.column_name, leaf.type))"
+    return merge_spellings(listing).selectExpr("full_name", f"map_from_entries({entries}) AS columns")
 
 
-def catalog_columns(listing: DataFrame) -> DataFrame:
-    """The ``typed_columns`` of every permanent table."""
-    return typed_columns(with_leaves(permanent_tables(listing)))
+def explode_columns(tables: DataFrame) -> DataFrame:
+    """Replace the map of ``columns`` by one row for each, with its ``column_name`` and ``type``."""
+    rows = tables.selectExpr("*", "explode_outer(columns) AS (column_name, type)")
+    return rows.where("column_name IS NOT NULL").drop("columns")

@@ -20,7 +20,7 @@ from lakedeps.sources.keyed_tables import CounterTable, LatestTable, MergeFolder
 SCRIPTS = LatestTable("scripts", ("path",), CHANGE_ORDER, inherited=("owner_team",))
 SCRIPT_REFS = LatestTable("script_refs", ("path",), CHANGE_ORDER)
 EDGES = CounterTable("edges", ("source", "target"), ("script_count",))
-COLUMNS = LatestTable("all_columns", ("TableMapping",), CHANGE_ORDER)
+COLUMNS = LatestTable("columns", ("full_name",), CHANGE_ORDER)
 UNREADABLE_CHANGES = LatestTable("unreadable_changes", ("change_id",), ("changed_at",))
 
 
@@ -80,16 +80,13 @@ def incremental_lineage(scripts: DataFrame, changes: DataFrame, saved: MergeFold
 def merge_column_inventory(listing: DataFrame, changes: DataFrame, saved: MergeFolder, batches: int = 2) -> DataFrame:
     """Merge schema changes into the saved column inventory and return it.
 
-    A put whose schema is unreadable changes nothing and is set aside in ``UNREADABLE_CHANGES``.
+    It is saved with one row per table, which holds the table's leaves, or null once it is dropped. A put
+    whose schema is unreadable changes nothing and is set aside in ``UNREADABLE_CHANGES``.
     """
-
-    def rows(tables: DataFrame) -> DataFrame:
-        return inventory.as_inventory(inventory.flatten_columns(tables, keep_empty=True), *CHANGE_ORDER)
-
     if not saved.merges:
-        saved.merge({COLUMNS: rows(versions.as_first_version(inventory.parse_listing(listing)))})
+        saved.merge({COLUMNS: versions.as_first_version(inventory.parse_listing(listing)).drop("op")})
     for end, batch in arrival_batches(changes, saved.progress, batches):
         parsed = materialize(versions.parse_schema_changes(batch))
         unreadable = parsed.where(versions.UNREADABLE_PUT).drop("leaves").distinct()
-        saved.merge({COLUMNS: rows(versions.deciding_schema_changes(parsed)), UNREADABLE_CHANGES: unreadable}, end)
-    return saved.read(COLUMNS).where("ColumnName IS NOT NULL").select(*inventory.INVENTORY_COLUMNS)
+        saved.merge({COLUMNS: versions.deciding_schema_changes(parsed), UNREADABLE_CHANGES: unreadable}, end)
+    return inventory.as_inventory(inventory.flatten_columns(saved.read(COLUMNS)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakedeps.operators.inventory import catalog_columns
+from lakedeps.operators.inventory import table_columns
 from lakedeps.operators.lineage import lineage_edges
 from lakedeps.plans import incremental
 from lakedeps.reports import columns, grouping, parsed
@@ -18,8 +18,8 @@ def column_dictionary(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def column_lineage_by_name(spark: SparkSession, snapshot: str) -> DataFrame:
     """Link same-named columns along each edge and flag changes of type."""
-    typed = materialize(catalog_columns(read_listing(spark, snapshot)))
-    return columns.column_lineage_by_name(lineage_edges(read_scripts(spark, snapshot)), typed)
+    tables = materialize(table_columns(read_listing(spark, snapshot)))
+    return columns.column_lineage_by_name(lineage_edges(read_scripts(spark, snapshot)), tables)
 
 
 def column_expression_lineage(spark: SparkSession, snapshot: str) -> DataFrame:

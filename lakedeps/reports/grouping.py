@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakedeps.graph.communities import find_communities
 from lakedeps.graph.components import connected_components, name_groups
 from lakedeps.operators import inventory, lineage
+from lakedeps.operators.frames import with_costly_column
 from lakedeps.operators.similarity import similar_sets
 from lakedeps.operators.skew import join_skewed, tiled_pairs
 from lakedeps.reports.assessed import Assessed
@@ -64,8 +65,8 @@ def tables_read_together(scripts: DataFrame) -> DataFrame:
 
 def similar_schemas(listing: DataFrame, edges: DataFrame, threshold: float = 0.8, min_columns: int = 8) -> DataFrame:
     """All pairs of tables with nearly the same column names, and whether an edge has ``linked`` them."""
-    columns = inventory.flatten_columns(inventory.with_leaves(inventory.permanent_tables(listing)))
-    tables = columns.groupBy(F.col("full_name").alias("id")).agg(F.collect_set("column_name").alias("items"))
+    names = F.map_keys("columns")
+    tables = with_costly_column(inventory.table_columns(listing), "items", names).selectExpr("full_name AS id", "items")
     pairs = similar_sets(tables.where(F.size("items") >= min_columns), threshold).toDF("table_a", "table_b", "jaccard")
     links = _undirected(edges).toDF("table_a", "table_b").withColumn("linked", F.lit(True))
     return pairs.join(links, ["table_a", "table_b"], "left").fillna(False, ["linked"])

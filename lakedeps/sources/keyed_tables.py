@@ -107,22 +107,23 @@ class MergeFolder:
             rows = saved.unionByName(rows, allowMissingColumns=True)
             folders = dict(self._tables[table.name]["folders"])
             for bucket in touched:
-                folders.pop(bucket, None)
+                folders.pop(str(bucket), None)
 
-        merged = table.resolve(rows.withColumn("bucket", self._bucket(table)).repartition(self._buckets, "bucket"))
+        merged = table.resolve(rows.withColumn("bucket", self._bucket(table)).repartitionById(self._buckets, "bucket"))
         copy, filled = f"{table.name}/{self.merges + 1}-{uuid.uuid4().hex}", Observation()
         observed = merged.observe(filled, F.collect_set("bucket").alias("buckets"))
         observed.write.partitionBy("bucket").parquet(f"{self._folder}/{copy}")
-        written = {bucket: f"{copy}/bucket={bucket}" for bucket in filled.get["buckets"]}
+        written = {str(bucket): f"{copy}/bucket={bucket}" for bucket in filled.get["buckets"]}
         self._written.update(written.values())
         return {"schema": merged.drop("bucket").schema.jsonValue(), "folders": {**folders, **written}}
 
     def _bucket(self, table: KeyedTable) -> Column:
-        return F.pmod(F.xxhash64(*table.keys), self._buckets).cast("string")
+        return F.pmod(F.xxhash64(*table.keys), self._buckets).cast("int")
 
-    def _read_buckets(self, table: KeyedTable, buckets: Iterable[str]) -> DataFrame:
+    def _read_buckets(self, table: KeyedTable, buckets: Iterable[int | str]) -> DataFrame:
         entry = self._tables[table.name]
-        paths = [f"{self._folder}/{entry['folders'][b]}" for b in buckets if b in entry["folders"]]
+        wanted = set(map(str, buckets))
+        paths = [f"{self._folder}/{path}" for bucket, path in entry["folders"].items() if bucket in wanted]
         return self._spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(*paths)
 
     def _remove_old_copies(self) -> None:

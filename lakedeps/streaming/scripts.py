@@ -14,7 +14,7 @@ from lakedeps.operators.versions import CHANGE_ORDER
 from lakedeps.plans.incremental import EDGES
 from lakedeps.reports.quality import layer_violations
 from lakedeps.scratch import materialize
-from lakedeps.session import session_settings
+from lakedeps.session import sibling_session
 from lakedeps.sources.folders import Folder
 from lakedeps.sources.keyed_tables import LatestTable, MergeFolder
 from lakedeps.sources.objects import script_text
@@ -29,6 +29,12 @@ def read_script_files(spark: SparkSession, folders: Mapping[str, str], root: str
 
     Each file is read once. Names that start with ``_`` or ``.`` are unfinished uploads and are skipped.
     """
+    # By default Spark looks up each file of a batch in a task of its own, and reads only 32 files per task.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    reader = sibling_session(spark, for_small_files).readStream
     # A recursive lookup stops a subfolder such as v=2 from being taken for a partition, which would hide
     # the files beside it. Without a great age limit, a file that kept an old timestamp would be ignored.
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.sql", "maxFileAge": "36500d"}
@@ -37,7 +43,7 @@ def read_script_files(spark: SparkSession, folders: Mapping[str, str], root: str
     layers = []
     for layer, folder in folders.items():
         location = Folder(spark, posixpath.join(root, folder)).qualified()
-        files = spark.readStream.load(location, "binaryFile", schema, **options)
+        files = reader.load(location, "binaryFile", schema, **options)
         scripts = files.where((F.col("path") == F.concat(F.lit(f"{location}/"), name)) & ~name.rlike(r"^[_.]"))
         path = F.concat(F.lit(posixpath.join(folder, "")), name)
         layers.append(scripts.select(F.lit(layer), path, script_text("content")).toDF("layer", "path", "query"))
@@ -48,16 +54,12 @@ def start_file_lineage(
     files: DataFrame, folder: str, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Extend the saved edges with those of each new script; read them with ``file_lineage``."""
-    spark = files.sparkSession
 
     def counts(scripts: DataFrame) -> DataFrame:
         return lineage.script_edges(scripts).groupBy(*EDGES.keys).agg(F.count("path").alias("script_count"))
 
-    no_edges = spark.sql("SELECT '' AS source, '' AS target, 0L AS script_count LIMIT 0")
-    # Spark looks up a batch's files in a job that by default has a task for every single file.
-    lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, lookup_tasks):
-        return runner.start_merging(files, EDGES, no_edges, counts, folder, interval, buckets)
+    no_edges = files.sparkSession.sql("SELECT '' AS source, '' AS target, 0L AS script_count LIMIT 0")
+    return runner.start_merging(files, EDGES, no_edges, counts, folder, interval, buckets)
 
 
 def file_lineage(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,8 @@ LISTING = [
     ("silver", "broken", False, "{"),
 ]
 
-# For each text, its output columns: "=" marks a copy of an input and "<" an expression over it.
+# For each text, its output columns: "=" marks a copy, "<" an expression, "~" one of several possible inputs,
+# and "?" an input that the catalog does not confirm.
 COLUMNS = {
     "select a.id, price cost, qty as n from silver.a a join silver.b on a.id = b.id": "cost=a.price id=a.id n=b.qty",
     "select round(x.price * y.qty, 2) as total from silver.a x, silver.b y where x.id > 0": "total<a.price total<b.qty",
@@ -75,7 +76,9 @@ COLUMNS = {
     ),
     "merge into gold.t using silver.b on 1 = 1 when not matched then insert *": "id=b.id qty=b.qty",
     "with recursive r as (select id from silver.b union all select id + 1 from r) select id from r": "id<b.id",
-    "select u.k, gone, b.lost from silver.unknown u join silver.b": "gone:unresolved k=unknown.k? lost=b.lost?",
+    "select u.k, n, id, b.lost from silver.u join silver.b": "id=b.id k=u.k? lost=b.lost? n=u.n?",
+    "select n from silver.u join silver.v": "n~u.n? n~v.n?",
+    "select gone, z.id from silver.a join silver.b": "gone:unresolved id:unresolved",
     "select * from silver.broken": "*=broken.*?",
     "drop table gold.t": "",
 }
@@ -98,7 +101,7 @@ def found_columns(spark) -> dict:
     found = defaultdict(list)
     traced = parsed.column_expression_lineage(numbered_scripts(spark, COLUMNS), frame(spark, "table_schemas", LISTING))
     for row in traced.collect():
-        sign = {"copy": "=", "expression": "<"}.get(row.derivation)
+        sign = {"copy": "=", "expression": "<", "ambiguous": "~"}.get(row.derivation)
         origin = sign and f"{sign}{row.source.removeprefix('silver.')}.{row.source_column}{'' if row.in_catalog else '?'}"
         found[list(COLUMNS)[int(row.path)]].append(row.target_column + (origin or f":{row.derivation}"))
     return found
