@@ -25,7 +25,7 @@ _BATCHES_PER_CHUNK = 100
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``group_name`` and ``group_size`` for each end of an edge.
 
-    Each task contracts the edges that it holds, and nodes that different tasks gave different labels
+    Each task collapses the edges that it holds, and nodes that different tasks gave different labels
     link those labels in a smaller graph. That shrinks by a constant factor or better each time, so the
     number of steps is logarithmic however long the chains are.
     """

@@ -49,7 +49,8 @@ def predict_load_seconds(scripts: DataFrame, listing: DataFrame, runs: DataFrame
     predicted = guessed.withColumn("predicted_seconds", F.expr("expm1(greatest(prediction, 0))"))
 
     tested = predicted.where("held_out AND label IS NOT NULL")
-    error, median = tested.selectExpr("avg(abs(log1p(predicted_seconds) - label))", "approx_percentile(label, 0.5)").first()
+    miss = F.abs(F.log1p("predicted_seconds") - F.col("label"))
+    error, median = tested.agg(F.avg(miss), F.percentile_approx("label", 0.5)).first()
     constant_error = tested.agg(F.avg(F.abs(F.col("label") - median))).first()[0]
     rows = predicted.select("full_name", "held_out", "mean_seconds", "predicted_seconds")
     return Assessed(rows, {"error": error, "constant_error": constant_error})

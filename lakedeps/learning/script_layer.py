@@ -17,22 +17,19 @@ from lakedeps.sources.objects import script_text
 def predict_script_layer(scripts: DataFrame, objects: DataFrame, folders: Mapping[str, str]) -> Assessed:
     """Predict the layer of every ``.sql`` object, and measure the accuracy on those in the layers' ``folders``."""
     layers = F.lit(list(LAYERS))
-    examples = _with_terms(scripts).where("ref_count > 0").withColumn("label", F.array_position(layers, F.col("layer")) - 1)
+    labelled = _with_terms(scripts).withColumn("label", F.array_position(layers, F.col("layer")) - 1)
+    examples = labelled.where("ref_count > 0 AND label >= 0")
 
     parent = F.regexp_extract("name", r"(?s)\A(.*)/", 1)
     folder_layer = F.coalesce(*(F.when(parent == folder.rstrip("/"), layer) for layer, folder in folders.items()))
     files = objects.where(F.col("name").endswith(".sql")).select(
         "name", folder_layer.alias("folder_layer"), script_text("content").alias("query")
     )
-    scored = classify_terms(
-        examples.where("label >= 0"), _with_terms(files), classes=len(LAYERS), features=2**12, penalty=1e-3, iterations=15
-    )
+    scored = classify_terms(examples, _with_terms(files), classes=len(LAYERS), features=2**12)
     confidence = F.when(F.col("ref_count") > 0, F.array_max("chances"))
     predicted = F.get(layers, F.array_position("chances", confidence).cast("int") - 1)
-    rows, accuracy = measure(
-        scored.select("name", "folder_layer", "ref_count", predicted.alias("predicted_layer"), confidence.alias("confidence")),
-        F.expr("avg(int(predicted_layer = folder_layer))"),
-    )
+    judged = scored.withColumns({"predicted_layer": predicted, "confidence": confidence}).drop("terms", "chances")
+    rows, accuracy = measure(judged, F.expr("avg(int(predicted_layer = folder_layer))"))
     return Assessed(rows, {"accuracy": accuracy})
 
 

@@ -13,15 +13,15 @@ from lakedeps.scratch import materialize, measure
 
 def predict_sensitive_columns(listing: DataFrame, reviews: DataFrame) -> Assessed:
     """Give every column a ``score``, and measure precision, recall and F1 on the held-out tables' verdicts."""
-    judged = inventory.explode_columns(inventory.table_columns(listing)).join(column_verdicts(reviews), COLUMN_KEY, "left")
+    listed = inventory.explode_columns(inventory.table_columns(listing))
+    judged = listed.join(column_verdicts(reviews), COLUMN_KEY, "left")
     columns = materialize(judged.withColumn("held_out", is_held_out()))
     examples = columns.where("verdict IS NOT NULL AND NOT held_out").withColumn("label", F.expr("int(verdict)"))
 
     # The same name and type recur in many tables, and are scored once.
     kinds = columns.select("column_name", "type").distinct()
-    scores = classify_terms(
-        _with_terms(examples), _with_terms(kinds), classes=2, features=2**16, penalty=1e-3, iterations=20
-    ).selectExpr("column_name", "type", "chances[1] AS score")
+    chances = classify_terms(_with_terms(examples), _with_terms(kinds), classes=2, features=2**15)
+    scores = chances.selectExpr("column_name", "type", "chances[1] AS score")
     scored = join_skewed(columns, scores, ["column_name", "type"]).selectExpr(
         *COLUMN_KEY, "held_out", "verdict", "score", "score >= 0.5 AS flagged"
     )

@@ -15,7 +15,7 @@ def is_held_out(table: str = "full_name") -> Column:
 
 
 def classify_terms(
-    examples: DataFrame, rows: DataFrame, *, classes: int, features: int, penalty: float, iterations: int
+    examples: DataFrame, rows: DataFrame, *, classes: int, features: int, penalty: float = 1e-3, iterations: int = 15
 ) -> DataFrame:
     """Learn ``label`` from ``terms`` in the examples, and add each class's probability to ``rows`` as ``chances``.
 
@@ -24,6 +24,8 @@ def classify_terms(
     """
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     distinct = examples.groupBy("terms", "label").agg(F.count("label").alias("weight"))
+    # A fixed order keeps floating-point sums, and so the scores, the same from run to run.
+    distinct = distinct.sortWithinPartitions("terms", "label")
     training, seen = measure(hashing.transform(distinct).drop("terms"), F.collect_set("label"))
     if len(seen) < 2:
         chances = [(1 + (label in seen)) / (classes + len(seen)) for label in range(classes)]

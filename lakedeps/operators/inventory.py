@@ -72,11 +72,11 @@ def merge_spellings(listing: DataFrame) -> DataFrame:
     A leaf has its lower-case ``column_name`` and ``database`` and its ``type``. Of leaves with the same
     name, the one with the smallest type ``decides``. Columns stay in their table's row for the shuffle.
     """
-    described = "transform(leaves, leaf -> struct(lower(leaf.name) AS column_name, leaf.type, lower(db_name) AS database))"
+    described = "transform(leaves, f -> struct(lower(f.name) AS column_name, f.type, lower(db_name) AS database))"
     tables = with_leaves(permanent_tables(listing)).groupBy("full_name")
     merged = tables.agg(F.expr(f"sort_array(flatten(collect_set({described}))) AS sorted"))
-    leaves = """transform(sorted, (leaf, i) -> struct(
-        leaf.column_name, leaf.type, leaf.database, i = 0 OR leaf.column_name != sorted[i - 1].column_name AS decides))"""
+    leaves = """transform(sorted, (f, i) -> struct(
+        f.column_name, f.type, f.database, i = 0 OR f.column_name != sorted[i - 1].column_name AS decides))"""
     return merged.selectExpr("full_name", f"{leaves} AS leaves")
 
 

@@ -5,7 +5,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.operators.skew import join_skewed, tiled_pairs
+from lakedeps.operators.skew import join_skewed, tiled_join, tiled_pairs
 from lakedeps.scratch import materialize
 
 MAX_EDITS = 2
@@ -18,6 +18,9 @@ _CROWD = 32
 # Sets up to this size are matched on two rare items at once, and larger ones on single items.
 _LARGEST_PAIRED_SET = 100
 
+# Keeps a product such as 0.8 * 15 from being rounded up to 13.
+_ROUNDING = 1e-9
+
 
 def near_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     """``query``, ``name`` and ``distance`` for all pairs at most two edits apart.
@@ -35,9 +38,8 @@ def near_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     smaller_side = F.expr("least(count_if(is_query), count_if(NOT is_query)) AS smaller_side")
     shared = signed.groupBy("signature").agg(smaller_side).where("smaller_side > 0")
     variants = F.when(F.col("smaller_side") > _CROWD, _deletion_hashes("gaps")).otherwise(F.array(F.lit(0)))
-    keyed = materialize(
-        join_skewed(signed, shared, "signature").select("is_query", "text", "signature", F.explode(variants).alias("variant"))
-    )
+    refined = join_skewed(signed, shared, "signature").withColumn("variant", F.explode(variants))
+    keyed = materialize(refined.select("is_query", "text", "signature", "variant"))
     candidates = join_skewed(
         keyed.where("is_query").selectExpr("signature", "variant", "text AS query"),
         keyed.where("NOT is_query").selectExpr("signature", "variant", "text AS name"),
@@ -89,9 +91,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ids = members.select("set_id", "id")
     distinct = materialize(members.select("set_id", "items").dropDuplicates(["set_id"]))
 
-    meeting = tiled_pairs(_prefix_signatures(distinct, threshold), "signature", "member")
-    pairs = meeting.where(F.expr("first.size / second.size") >= threshold)
-    pairs = pairs.selectExpr("first.set_id AS one_set", "second.set_id AS other_set").distinct()
+    pairs = _candidate_sets(materialize(_prefix_signatures(distinct, threshold)), threshold)
     for side in ("one", "other"):
         pairs = join_skewed(pairs, distinct.toDF(f"{side}_set", side), f"{side}_set")
     jaccard = F.expr("size(array_intersect(one, other)) / size(array_union(one, other))")
@@ -104,22 +104,40 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _prefix_signatures(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Each set's signatures, and the ``most`` items it can share with a set whose first common items they are."""
     items = distinct.selectExpr("set_id", "size(items) AS size", "explode(items) AS item")
-    counted = join_skewed(items, items.groupBy("item").agg(F.count("item").alias("sets")), "item")
-    ordered = counted.groupBy("size", "set_id").agg(F.expr("sort_array(collect_list(struct(sets, item))) AS items"))
-
-    # A similar set has at least this many of the items. The margin guards against rounding up 0.8 * 15.
-    overlap = f"CAST(ceil(size * {threshold!r}D - 1e-9) AS INT)"
-    prefixed = ordered.selectExpr(
-        "struct(size, set_id) AS member",
-        f"{overlap} AS overlap",
-        f"filter(slice(items, 1, size - {overlap} + 2), entry -> entry.sets > 1).item AS prefix",
+    counted = join_skewed(items, items.groupBy("item").count().where("count > 1"), "item")
+    rare_first = "sort_array(collect_list(struct(count, item))).item AS shared"
+    ordered = counted.groupBy("set_id", "size").agg(F.expr(rare_first))
+
+    needed = f"CAST(ceil(size * {threshold!r}D - {_ROUNDING}) AS INT)"
+    spare = ordered.selectExpr("*", f"{needed} AS needed", f"size(shared) - {needed} AS spare").where("spare >= 0")
+    singles = "transform(slice(shared, 1, spare + 1), (a, i) -> struct(xxhash64(a), size(shared) - i))"
+    doubles = """flatten(transform(slice(shared, 1, spare + 2), (b, j) ->
+        transform(slice(shared, 1, j), a -> struct(xxhash64(a, b), size(shared) - j + 1))))"""
+    return spare.selectExpr(
+        "set_id",
+        "size",
+        f"""inline(concat(
+            IF(size > {_LARGEST_PAIRED_SET} OR needed < 2, {singles}, array()),
+            IF(needed <= {_LARGEST_PAIRED_SET}, {doubles}, array()))) AS (signature, most)""",
     )
-    singles = "transform(prefix, item -> xxhash64(item))"
-    doubles = "flatten(transform(prefix, (a, i) -> transform(slice(prefix, i + 2, size(prefix)), b -> xxhash64(a, b))))"
-    return prefixed.selectExpr(
-        "member",
-        f"""explode(concat(
-            IF(member.size > {_LARGEST_PAIRED_SET} OR overlap < 2, {singles}, array()),
-            IF(overlap <= {_LARGEST_PAIRED_SET}, {doubles}, array()))) AS signature""",
+
+
+def _candidate_sets(signed: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that share a signature and can still share enough items for their two sizes.
+
+    That is decided for whole classes of equal ``size`` and ``most`` before any sets are paired. So tables
+    made from one template, each with too many columns of its own, never meet, however many there are.
+    """
+    classes = signed.groupBy("signature", "size", "most").count().toDF("signature", "its_size", "its_most", "sets")
+    enough = f"least(most, its_most) / (size + its_size - least(most, its_most)) >= {threshold!r}D"
+    smaller = "(its_size, its_most) < (size, most) OR (its_size = size AND its_most = most AND sets > 1)"
+    probes = join_skewed(signed, classes, "signature").where(enough).where(smaller)
+    pairs = tiled_join(
+        materialize(probes.selectExpr("xxhash64(signature, its_size, its_most) AS class", "set_id AS one")),
+        signed.selectExpr("xxhash64(signature, size, most) AS class", "set_id AS other"),
+        "class",
     )
+    different = pairs.where("one != other")
+    return different.selectExpr("least(one, other) AS one_set", "greatest(one, other) AS other_set").distinct()

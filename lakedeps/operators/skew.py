@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakedeps.scratch import materialize
 
 _SLICE = "_slice"
+_TILE_SIDE = 512
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,20 +27,40 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
-def tiled_pairs(members: DataFrame, group: str, item: str, tile_side: int = 512) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = _TILE_SIDE) -> DataFrame:
+    """An inner equi-join for keys with many rows on both sides, where the output dwarfs the input.
+
+    Adaptive execution sees only the input. Here a key's rows are hashed into blocks of about ``tile_side``,
+    and each two blocks meet under a join key of their own, so no task produces a large key's rows alone.
+    """
+    sides = left.selectExpr(on, "true AS is_left").union(right.selectExpr(on, "false"))
+    grid = sides.groupBy(on).agg(
+        F.expr(f"ceil(count_if(is_left) / {tile_side}) AS rows"),
+        F.expr(f"ceil(count_if(NOT is_left) / {tile_side}) AS columns"),
+    )
+    return _join_tiles(left, right, on, grid.where("rows > 0 AND columns > 0"))
+
+
+def tiled_pairs(members: DataFrame, group: str, item: str, tile_side: int = _TILE_SIDE) -> DataFrame:
     """``group``, ``first`` and ``second`` for each two different items of a group, the smaller first.
 
-    For groups that a filter has already cut down to likely results. A group is hashed into blocks of
-    about ``tile_side`` items and each two blocks meet under a join key of their own, so no task pairs
-    a large group alone. Items must be distinct within their group.
+    A ``tiled_join`` of groups with themselves, for groups that a filter has cut down to likely results.
     """
-    sizes = members.groupBy(group).count().where("count > 1")
-    blocks = sizes.select(group, F.ceil(F.col("count") / tile_side).alias("blocks"))
-    placed = join_skewed(members, blocks, group).withColumn("block", F.pmod(F.xxhash64(item), "blocks"))
-    copies = placed.select(group, item, "block", F.expr("explode(sequence(0, blocks - 1))"))
-    rows, columns = copies.toDF(group, "first", "row", "column"), copies.toDF(group, "second", "column", "row")
-    tiles = rows.hint("merge").join(columns, [group, "row", "column"])
-    return tiles.where("first < second").select(group, "first", "second")
+    blocks = f"ceil(count / {tile_side})"
+    grid = members.groupBy(group).count().where("count > 1").selectExpr(group, f"{blocks} rows", f"{blocks} columns")
+    first, second = (members.selectExpr(group, f"{item} AS {name}") for name in ("first", "second"))
+    return _join_tiles(first, second, group, grid).where("first < second")
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, on: str, grid: DataFrame) -> DataFrame:
+    def copies(side: DataFrame, own: str, across: str) -> DataFrame:
+        block = f"pmod(xxhash64({', '.join(side.columns)}), {own}s) AS {own}"
+        return join_skewed(side, grid, on).selectExpr(
+            *side.columns, block, f"explode(sequence(0, {across}s - 1)) AS {across}"
+        )
+
+    tiles = copies(left, "row", "column").hint("merge").join(copies(right, "column", "row"), [on, "row", "column"])
+    return tiles.drop("row", "column")
 
 
 class OrderedGroups:

@@ -68,4 +68,5 @@ def parse_schema_changes(changes: DataFrame) -> DataFrame:
 def deciding_schema_changes(parsed: DataFrame) -> DataFrame:
     """Each table's last change, passing over puts whose schema is unreadable."""
     usable = parsed.where(f"NOT ({UNREADABLE_PUT})")
-    return latest(usable.select("full_name", "db_name", "table_name", "leaves", *CHANGE_ORDER), ["full_name"], CHANGE_ORDER)
+    schemas = usable.select("full_name", "db_name", "table_name", "leaves", *CHANGE_ORDER)
+    return latest(schemas, ["full_name"], CHANGE_ORDER)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakedeps.functions import sql_text
@@ -11,6 +11,7 @@ from lakedeps.operators import extract, frames, lineage
 from lakedeps.operators.manifest import build_manifest, widen_manifest
 from lakedeps.reports.overview import lineage_nodes
 from lakedeps.scratch import materialize, measure
+from lakedeps.session import run_together
 from lakedeps.sources.catalog import save_table
 from lakedeps.sources.objects import scan_scripts
 
@@ -38,11 +39,12 @@ def save_wide_tables(scripts: DataFrame, database: str) -> dict[str, DataFrame]:
     """Replace ``<layer>_dependencies`` for each layer, as wide as its longest list of dependencies."""
     longest = [F.max(F.when(F.col("layer") == layer, F.size("refs"))) for layer in LAYERS]
     manifest, widths = measure(build_manifest(scripts, keep=()).drop("path"), F.array(*longest))
-    wide = {
-        layer: widen_manifest(manifest.where(F.col("layer") == layer), width or 0)
-        for layer, width in zip(LAYERS, widths, strict=True)
-    }
-    return {layer: save_table(table, database, f"{layer}_dependencies") for layer, table in wide.items()}
+
+    def save(layer: str) -> DataFrame:
+        wide = widen_manifest(manifest.where(F.col("layer") == layer), widths[LAYERS.index(layer)] or 0)
+        return save_table(wide, database, f"{layer}_dependencies")
+
+    return dict(zip(LAYERS, run_together(scripts.sparkSession, save, LAYERS), strict=True))
 
 
 def save_trimmed_scripts(scripts: DataFrame, database: str) -> DataFrame:
@@ -54,9 +56,12 @@ def save_trimmed_scripts(scripts: DataFrame, database: str) -> DataFrame:
     tables_from = F.when(F.col("layer") == "bronze", F.col("refs")).otherwise(sql_text.lake_references("refs"))
     extracted = materialize(extract.extract_refs(scripts).withColumn("tables_from", tables_from).drop("refs"))
     counts = materialize(extracted.groupBy("layer").agg(*frames.filled_counts(extracted.drop("layer"))))
-    for filled in counts.where(F.col("layer").isin(*LAYERS)).collect():
+
+    def save(filled: Row) -> None:
         table = extracted.where(F.col("layer") == filled.layer).drop("layer")
         save_table(frames.drop_empty_columns(table, filled.asDict()), database, f"{filled.layer}_scripts")
+
+    run_together(scripts.sparkSession, save, counts.where(F.col("layer").isin(*LAYERS)).take(len(LAYERS)))
     return counts.unpivot("layer", None, "column_name", "filled_rows").withColumn("kept", F.col("filled_rows") > 0)
 
 

@@ -67,8 +67,9 @@ def incremental_lineage(scripts: DataFrame, changes: DataFrame, saved: MergeFold
         saved.merge({SCRIPT_REFS: first, EDGES: counts})
     for end, batch in arrival_batches(changes, saved.progress, batches):
         newest, known = saved.lookup(SCRIPT_REFS, latest(versions.with_edge_refs(batch), ["path"], CHANGE_ORDER))
+        earlier = known.selectExpr("path", "refs AS before", "struct(changed_at, change_id) AS known")
         steps = (
-            newest.join(known.selectExpr("path", "refs AS before", "struct(changed_at, change_id) AS known"), "path", "left")
+            newest.join(earlier, "path", "left")
             .where("known IS NULL OR struct(changed_at, change_id) > known")
             .select("layer", script_table().alias("full_name"), "before", F.col("refs").alias("after"))
         )

@@ -58,7 +58,9 @@ def lineage_restart(spark: SparkSession, snapshot: str, stop_after: str = "silve
     for name in lineage_build.build_steps(scripts, listing, database, resume=True):
         saved_by[name] = 2
     counts = [
-        load_table(spark, database, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{run} AS saved_by_run")
+        load_table(spark, database, name).selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"{run} AS saved_by_run"
+        )
         for name, run in saved_by.items()
     ]
     return union_all(*counts)
@@ -98,7 +100,10 @@ def clean_scripts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Give each script's text without comments, and its tokens, for searching and comparing."""
     cleaned = read_scripts(spark, snapshot).transform(extract.clean_scripts).transform(extract.tokenize_scripts)
     return cleaned.selectExpr(
-        "path", "clean_text", "IF(query IS NULL, NULL, array_join(tokens, ' ')) AS tokens", "size(tokens) AS token_count"
+        "path",
+        "clean_text",
+        "IF(query IS NULL, NULL, array_join(tokens, ' ')) AS tokens",
+        "size(tokens) AS token_count",
     )
 
 

@@ -6,19 +6,19 @@ from lakedeps.plans import incremental
 from lakedeps.reports import changes
 from lakedeps.scratch import new_folder
 from lakedeps.sources.catalog import save_table, scratch_database
-from lakedeps.sources.keyed_tables import MergeFolder
-from lakedeps.sources.snapshot import read_scripts, read_texts
+from lakedeps.sources.keyed_tables import MergeFolder, bucket_count
+from lakedeps.sources.snapshot import read_scripts, read_texts, table_bytes
 
 
 def merge_script_changes(spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2) -> DataFrame:
     """Upsert saved and deleted files into the stored script table, in batches as they arrived."""
-    saved = MergeFolder(spark, folder or new_folder(spark, "scripts"))
+    saved = _merge_folder(spark, snapshot, folder)
     return incremental.merge_script_changes(*_scripts_and_changes(spark, snapshot), saved, batches)
 
 
 def incremental_lineage(spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2) -> DataFrame:
     """Keep the saved lineage current, extracting references only from the scripts that changed."""
-    saved = MergeFolder(spark, folder or new_folder(spark, "lineage"))
+    saved = _merge_folder(spark, snapshot, folder)
     return incremental.incremental_lineage(*_scripts_and_changes(spark, snapshot), saved, batches)
 
 
@@ -48,5 +48,10 @@ def tables_to_rebuild(spark: SparkSession, snapshot: str) -> DataFrame:
     return changes.tables_to_rebuild(*_scripts_and_changes(spark, snapshot))
 
 
+def _merge_folder(spark: SparkSession, snapshot: str, folder: str | None) -> MergeFolder:
+    buckets = bucket_count(spark, table_bytes(spark, snapshot, "scripts"))
+    return MergeFolder(spark, folder or new_folder(spark, "merged"), buckets)
+
+
 def _scripts_and_changes(spark: SparkSession, snapshot: str) -> tuple[DataFrame, DataFrame]:
     return read_scripts(spark, snapshot), read_texts(spark, snapshot, "script_changes")

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakedeps.operators.inventory import table_columns
 from lakedeps.operators.lineage import lineage_edges
 from lakedeps.plans import incremental
-from lakedeps.reports import columns, grouping, parsed
+from lakedeps.reports import column_flow, columns, grouping, parsed
 from lakedeps.scratch import materialize, new_folder
-from lakedeps.sources.keyed_tables import MergeFolder
-from lakedeps.sources.snapshot import read_listing, read_scripts, read_table, read_texts
+from lakedeps.sources.keyed_tables import MergeFolder, bucket_count
+from lakedeps.sources.snapshot import read_listing, read_scripts, read_table, read_texts, table_bytes
 
 
 def column_dictionary(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -27,15 +27,34 @@ def column_expression_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
     return parsed.column_expression_lineage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
+def column_origins(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Trace each column back across all scripts to the source columns that it comes from in the end."""
+    return column_flow.column_origins(column_expression_lineage(spark, snapshot))
+
+
+def derived_sensitive_columns(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find the columns that are computed from personal data, even under another name."""
+    reviews = read_table(spark, snapshot, "column_reviews")
+    return column_flow.derived_sensitive_columns(column_expression_lineage(spark, snapshot), reviews)
+
+
+def missing_input_columns(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find scripts that will fail because they select a column which their input lacks."""
+    return column_flow.missing_input_columns(column_expression_lineage(spark, snapshot), read_listing(spark, snapshot))
+
+
 def column_usage(spark: SparkSession, snapshot: str) -> DataFrame:
     """Count for each column the downstream scripts that name it, to find those that are safe to drop."""
     return columns.column_usage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
-def merge_column_inventory(spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2) -> DataFrame:
+def merge_column_inventory(
+    spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2
+) -> DataFrame:
     """Keep the saved column inventory current by merging schema changes into it as they arrived."""
     listing, changes = read_listing(spark, snapshot), read_texts(spark, snapshot, "schema_changes")
-    saved = MergeFolder(spark, folder or new_folder(spark, "inventory"))
+    buckets = bucket_count(spark, table_bytes(spark, snapshot, "table_schemas"))
+    saved = MergeFolder(spark, folder or new_folder(spark, "inventory"), buckets)
     return incremental.merge_column_inventory(listing, changes, saved, batches)
 
 

@@ -46,4 +46,5 @@ def predict_script_layer(spark: SparkSession, snapshot: str) -> DataFrame:
 def predict_load_seconds(spark: SparkSession, snapshot: str) -> DataFrame:
     """Predict each table's load time, and report the held-out error beside that of a constant guess."""
     scripts, listing = read_scripts(spark, snapshot), read_listing(spark, snapshot)
-    return load_seconds.predict_load_seconds(scripts, listing, read_table(spark, snapshot, "load_runs")).report("Load times")
+    runs = read_table(spark, snapshot, "load_runs")
+    return load_seconds.predict_load_seconds(scripts, listing, runs).report("Load times")

@@ -31,7 +31,8 @@ EXPRESSIONS = {
     "gives_edge": r"""CASE WHEN layer = 'bronze' THEN len(string_split(ref, '.')) = 2
         ELSE regexp_matches(ref, '(bronze|silver|gold)\.') END""",
     "source": """CASE WHEN layer = 'bronze' THEN split_part(replace(ref, '"', ''), '.', 1) ELSE ref END""",
-    "target": """CASE WHEN layer = 'bronze' THEN 'bronze.' || split_part(replace(ref, '"', ''), '.', 2) ELSE full_name END""",
+    "target": """CASE WHEN layer = 'bronze' THEN 'bronze.' || split_part(replace(ref, '"', ''), '.', 2)
+        ELSE full_name END""",
 }
 
 

@@ -6,11 +6,13 @@ took AS (SELECT group_name, sum(load_seconds)::BIGINT AS seconds FROM timed GROU
 heads(group_name, work) AS (
     SELECT group_name, 0::BIGINT FROM took
     UNION
-    SELECT target_group, work + seconds FROM heads JOIN took USING (group_name) JOIN group_edges ON source_group = group_name),
+    SELECT target_group, work + seconds
+        FROM heads JOIN took USING (group_name) JOIN group_edges ON source_group = group_name),
 tails(group_name, work) AS (
     SELECT group_name, 0::BIGINT FROM took
     UNION
-    SELECT source_group, work + seconds FROM tails JOIN took USING (group_name) JOIN group_edges ON target_group = group_name)
+    SELECT source_group, work + seconds
+        FROM tails JOIN took USING (group_name) JOIN group_edges ON target_group = group_name)
 SELECT node, load_seconds, head AS start_second, head + seconds AS finish_second,
     max(head + seconds) OVER () - head - seconds - tail AS slack_seconds
 FROM timed JOIN took USING (group_name)

@@ -10,6 +10,7 @@ marked AS (
     SELECT *, coalesce(opens > max(closes) OVER (
         PARTITION BY source, target ORDER BY opens ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_new
     FROM spans)
-SELECT source, target, period_no, nullif(min(opens), '-infinity') AS valid_from, nullif(max(closes), 'infinity') AS valid_to
+SELECT source, target, period_no,
+    nullif(min(opens), '-infinity') AS valid_from, nullif(max(closes), 'infinity') AS valid_to
 FROM (SELECT *, (sum(is_new::INT) OVER (PARTITION BY source, target ORDER BY opens))::INT AS period_no FROM marked)
 GROUP BY source, target, period_no

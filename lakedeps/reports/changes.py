@@ -1,5 +1,7 @@
 """What a feed of script changes does to the lineage. Each text is scanned once and never shuffled."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from lakedeps.operators import lineage
 from lakedeps.operators.frames import latest
 from lakedeps.operators.skew import OrderedGroups, join_skewed
 from lakedeps.operators.versions import CHANGE_ORDER, before_and_after, script_versions
-from lakedeps.scratch import materialize
+from lakedeps.scratch import materialize, sized
 
 
 def lineage_diff(scripts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,6 +52,13 @@ def lineage_history(scripts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def lineage_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The edges that held at a moment, given without a time zone, from the rows of ``lineage_history``."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    begun, ended = F.col("valid_from") <= then, F.col("valid_to") <= then
+    return history.where(F.coalesce(begun, F.lit(True)) & ~F.coalesce(ended, F.lit(False))).select("source", "target")
+
+
 def classify_script_changes(scripts: DataFrame, changes: DataFrame) -> DataFrame:
     """For each change, its ``kind``, from cosmetic to rewired, and the edges that its script gains and loses."""
     summary = F.struct(
@@ -57,8 +66,11 @@ def classify_script_changes(scripts: DataFrame, changes: DataFrame) -> DataFrame
         sql_text.token_fingerprint("query").alias("tokens"),
         lineage.edge_refs().alias("refs"),
     )
-    changed = scripts.join(changes.select("path").distinct(), "path", "left_semi")
-    versions = script_versions(changed, changes, summary).selectExpr("path", *CHANGE_ORDER, "struct(state) AS version")
+    changed = sized(changes.select("path").distinct())
+    if changed.is_small:
+        # Unchanged scripts give no rows. Scanning them is still cheaper than shuffling them out.
+        scripts = scripts.join(changed.join_side(), "path", "left_semi")
+    versions = script_versions(scripts, changes, summary).selectExpr("path", *CHANGE_ORDER, "struct(state) AS version")
     per_path = OrderedGroups(["path"], CHANGE_ORDER)
     steps = per_path.previous(per_path.slice(versions.dropDuplicates(["path", "change_id"])), "version", into="earlier")
     compared = steps.where("change_id IS NOT NULL").selectExpr(
@@ -88,16 +100,16 @@ def deleted_tables_still_read(scripts: DataFrame, changes: DataFrame) -> DataFra
         F.max("deleted_at").alias("deleted_at"), F.expr("bool_or(existed) AND count(after) = 0 AS gone")
     )
     reads = lineage.explode_edges(paths, "after").selectExpr("source AS gone_table", "path", "owner_team")
-    return join_skewed(reads, tables.where("gone"), "gone_table").select("gone_table", "deleted_at", "path", "owner_team")
+    broken = join_skewed(reads, tables.where("gone"), "gone_table")
+    return broken.select("gone_table", "deleted_at", "path", "owner_team")
 
 
 def tables_to_rebuild(scripts: DataFrame, changes: DataFrame) -> DataFrame:
     """Tables whose SQL really changed and all that lies downstream, with the nearest change as ``cause``."""
     summary = F.struct(sql_text.token_fingerprint("query").alias("tokens"), lineage.edge_refs().alias("refs"))
     remaining = before_and_after(scripts, changes, summary).where("after IS NOT NULL")
-    paths = materialize(
-        remaining.selectExpr("layer", "full_name", "after.refs", "after.tokens IS DISTINCT FROM before.tokens AS changed")
-    )
+    differs = "after.tokens IS DISTINCT FROM before.tokens AS changed"
+    paths = materialize(remaining.selectExpr("layer", "full_name", "after.refs", differs))
     changed = paths.where("changed").selectExpr("full_name AS node").distinct()
     edges = lineage.explode_edges(paths, "refs").select("source", "target").distinct()
     return nearest_origins(changed, edges).toDF("full_name", "hops", "cause")

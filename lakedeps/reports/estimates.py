@@ -70,7 +70,8 @@ def approx_hot_references(statements: DataFrame, share: float = 0.002) -> DataFr
     Each task keeps one frequent-items sketch, sized to err by less than a quarter of ``share``.
     """
     extracted = statements.select("statement_id", sql_text.references("query").alias("refs")).distinct()
-    mentions = extracted.select(F.explode_outer("refs").alias("ref"), (F.spark_partition_id() % _MERGE_TASKS).alias("part"))
+    merge_task = F.pmod(F.spark_partition_id(), _MERGE_TASKS)
+    mentions = extracted.select(F.explode_outer("refs").alias("ref"), merge_task.alias("part"))
     tracked, most = math.ceil(16 / share), math.ceil(2 / share)
     parts = mentions.where("ref IS NOT NULL").groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(ref, {tracked}) AS sketch"), F.count("ref").alias("mentions")

@@ -53,7 +53,9 @@ def stale_tables(edges: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         loaded.join(newest, "node")
         .where("value.loaded_at > loaded_at")
-        .selectExpr("node AS full_name", "loaded_at", "value.node AS newest_upstream", "value.loaded_at AS upstream_loaded_at")
+        .selectExpr(
+            "node AS full_name", "loaded_at", "value.node AS newest_upstream", "value.loaded_at AS upstream_loaded_at"
+        )
     )
 
 
@@ -65,7 +67,8 @@ def failure_root_causes(edges: DataFrame, runs: DataFrame) -> DataFrame:
     last_runs = latest(days, ["run_date", "node"], ["started_at", "run_id"])
     failed = materialize(last_runs.where("status = 'failed'").select("run_date", "node"))
     into_failed = join_skewed(edges.where("source != target"), failed.toDF("run_date", "target"), "target")
-    spread = materialize(join_skewed(into_failed, failed.toDF("run_date", "source"), ["run_date", "source"], "left_semi"))
+    from_failed = failed.toDF("run_date", "source")
+    spread = materialize(join_skewed(into_failed, from_failed, ["run_date", "source"], "left_semi"))
     caused = spread.selectExpr("run_date", "target AS node").distinct()
     roots = materialize(failed.join(caused, ["run_date", "node"], "left_anti"))
     return (

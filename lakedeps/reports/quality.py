@@ -105,16 +105,13 @@ def bronze_name_mismatches(scripts: DataFrame) -> DataFrame:
         .groupBy("full_name")
         .agg(F.expr("bool_or(entering) AS fed"), F.expr("count_if(NOT entering) AS readers"))
     )
-    return (
-        targets.where("NOT array_contains(targets, full_name)")
-        .join(degrees, "full_name", "left")
-        .selectExpr(
-            "path",
-            "full_name",
-            "array_join(sort_array(targets), ' ') AS edge_targets",
-            "coalesce(fed, false) AS fed_elsewhere",
-            "coalesce(readers, 0) AS readers",
-        )
+    mismatched = targets.where("NOT array_contains(targets, full_name)")
+    return join_skewed(mismatched, degrees, "full_name", "left").selectExpr(
+        "path",
+        "full_name",
+        "array_join(sort_array(targets), ' ') AS edge_targets",
+        "coalesce(fed, false) AS fed_elsewhere",
+        "coalesce(readers, 0) AS readers",
     )
 
 
@@ -131,7 +128,8 @@ def layer_violations(scripts: DataFrame, source_systems: DataFrame) -> DataFrame
     ``scripts`` may be a stream.
     """
     refs = F.filter(F.array_distinct(sql_text.references("query")), has_one_dot)
-    mentions = scripts.withColumn("ref", F.explode(refs)).drop("query").withColumn("prefix", unquoted(first_part("ref")))
+    prefix = unquoted(first_part("ref"))
+    mentions = scripts.withColumn("ref", F.explode(refs)).withColumn("prefix", prefix).drop("query")
     registered = source_systems.selectExpr("source_name AS prefix", "true AS is_source_system")
     rule = F.expr("""CASE
         WHEN (layer = 'bronze' AND prefix IN ('silver', 'gold')) OR (layer = 'silver' AND prefix = 'gold')

@@ -1,8 +1,10 @@
 """Spark sessions with the settings that suit the library."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -50,3 +52,10 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
         if inherited.get(key) != value:
             sibling.conf.set(key, value)
     return sibling
+
+
+def run_together(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply an action to a few items at once, so that one job's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in running]

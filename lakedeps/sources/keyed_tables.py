@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakedeps.scratch import measure
+from lakedeps.session import run_together
 from lakedeps.sources.folders import Folder
 
 # A replaced bucket stays for this many more merges, for the sake of readers that are still at work.
 _MERGES_RETAINED = 20
 
+_BUCKET_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LatestTable:
@@ -60,10 +63,15 @@ class CounterTable:
 KeyedTable = LatestTable | CounterTable
 
 
+def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
+    """Enough buckets to keep each one small, and at least one for every core."""
+    return max(spark.sparkContext.defaultParallelism, expected_bytes // _BUCKET_BYTES)
+
+
 class MergeFolder:
     """The tables that one job keeps in ``folder``. Only one run may write to it at a time.
 
-    ``buckets`` counts only for a new folder. Aim for 100 MB to 1 GB each; the default is one per core.
+    ``buckets`` counts only for a new folder; take it from ``bucket_count``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -72,7 +80,7 @@ class MergeFolder:
         self._replaced: deque[set[str]] = deque()
         self._written: set[str] = set()
         self.merges, state = self._commits.last_record()
-        self._buckets = state["buckets"] if state else buckets or spark.sparkContext.defaultParallelism
+        self._buckets = state["buckets"] if state else buckets or bucket_count(spark)
         self._tables = state["tables"] if state else {}
         self.progress = state["progress"] if state else None
 
@@ -92,7 +100,8 @@ class MergeFolder:
 
         Reduce the updates to one version or one total per key first, so that no bucket is hot.
         """
-        tables = {**self._tables, **{table.name: self._rewrite(table, rows) for table, rows in updates.items()}}
+        entries = run_together(self._spark, lambda table: (table.name, self._rewrite(table, updates[table])), updates)
+        tables = {**self._tables, **dict(entries)}
         self._commits.add_record(self.merges + 1, {"buckets": self._buckets, "tables": tables, "progress": progress})
         self.merges, self._tables, self.progress = self.merges + 1, tables, progress
         self._remove_old_copies()

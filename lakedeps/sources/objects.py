@@ -44,7 +44,15 @@ def scan_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         leads_to_prefix = F.lit(prefix).startswith(F.concat("name", F.lit("/")))
         wanted = entries.where(F.col("name").startswith(prefix) | leads_to_prefix)
         entries = _list(_deal_out(wanted), recursive=level == _FOLDER_LEVELS_DEALT_OUT)
-    files = _read(entries.where(F.col("name").startswith(prefix)))
+    return read_objects(entries.where(F.col("name").startswith(prefix)), root)
+
+
+def read_objects(listed: DataFrame, root: str) -> DataFrame:
+    """``name``, ``length`` and ``content`` of the files below ``root`` that are ``listed`` by ``name`` and ``size``.
+
+    A scan lists each folder in one task. For a folder too large for that, pass the store's inventory here.
+    """
+    files = _read(listed.select(F.lit(_arrow_uri(listed.sparkSession, root)).alias("root"), "name", "size"))
     return files.select("name", F.octet_length("content").cast("long").alias("length"), "content")
 
 

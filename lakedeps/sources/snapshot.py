@@ -62,6 +62,11 @@ def read_texts(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     return table
 
 
+def table_bytes(spark: SparkSession, snapshot: str, name: str) -> int:
+    """The stored size of a table."""
+    return Folder(spark, f"{snapshot}/{name}.parquet").extent()[1]
+
+
 def read_scripts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The lake's SQL files, one row each."""
     return read_texts(spark, snapshot, "scripts")

@@ -17,6 +17,9 @@ from lakedeps.streaming import runner
 HOURLY_READS = CounterTable("hourly_reads", ("ref", "hour_start"), ("reads", "failed_reads"))
 OVERLAP_SCHEMA = "statement_id BIGINT, run_id BIGINT, full_name STRING, user_name STRING, read_at TIMESTAMP_NTZ"
 
+_LONG_RUN_HOURS = 72
+_ANY_HOUR = 2**62
+
 
 def start_hourly_reads(
     statements: DataFrame, folder: str, interval: str | None = None, buckets: int | None = None
@@ -46,40 +49,42 @@ def hourly_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_reads_during_load(
-    statements: DataFrame,
-    runs: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    slot_seconds: int = 3600,
-    salts: int = 4,
+    statements: DataFrame, runs: DataFrame, folder: str, interval: str | None = None, salts: int = 4
 ) -> StreamingQuery:
     """Flag each read of a table that began while it was being loaded; read with ``reads_during_load``.
 
-    The streams are joined on table, time slot and salt. A read has one slot and one salt, and a run is
-    copied to all that it covers. So the reads of a popular table are spread over many keys, and each is
-    compared only with the runs of its own slot.
+    The streams are joined on table, hour and salt. A read has one hour and one salt, and a run is copied
+    to all that it covers. So the reads of a popular table are spread over many keys, and each is compared
+    only with the runs of its own hour. A very long run would need too many copies: it meets its table's
+    reads under a second key, which has no hour and more salts.
     """
 
-    def slot(column: str) -> Column:
-        return F.floor(epoch_micros(column) / (slot_seconds * MICROS_PER_SECOND))
+    def hour(column: str) -> Column:
+        return F.floor(epoch_micros(column) / (3600 * MICROS_PER_SECOND))
+
+    def read_key(slot: Column, slot_salts: int) -> Column:
+        return F.struct(slot.alias("hour"), F.pmod(F.hash("statement_id"), slot_salts).alias("salt"))
 
+    any_hour, long_salts = F.lit(_ANY_HOUR), salts * _LONG_RUN_HOURS
     reads = (
         statements.where(SUCCEEDED)
-        .select("statement_id", "user_name", F.expr("started_at AS read_at"), F.explode(touched_tables()).alias("full_name"))
+        .withColumn("full_name", F.explode(touched_tables()))
+        .selectExpr("statement_id", "user_name", "started_at AS read_at", "full_name")
         .dropDuplicates(["statement_id", "full_name"])
-        .withColumns({"slot": slot("read_at"), "salt": F.pmod(F.hash("statement_id"), salts)})
+        .select("*", F.inline(F.array(read_key(hour("read_at"), salts), read_key(any_hour, long_salts))))
     )
+    first, last = hour("started_at"), hour("ended_at")
+    is_long = last - first > _LONG_RUN_HOURS
     loads = (
         named_runs(runs.where("ended_at > started_at"))
         .select("run_id", "full_name", "started_at", "ended_at")
         .dropDuplicates(["run_id"])
-        .withColumn("slot", F.explode(F.sequence(slot("started_at"), slot("ended_at"))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    overlaps = reads.join(loads, ["full_name", "slot", "salt"]).where("read_at >= started_at AND read_at < ended_at")
-    return runner.start_appending(
-        overlaps.select("statement_id", "run_id", "full_name", "user_name", "read_at"), folder, interval
+        .withColumn("hour", F.explode(F.when(is_long, F.array(any_hour)).otherwise(F.sequence(first, last))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_long, long_salts).otherwise(salts) - 1)))
     )
+    overlaps = reads.join(loads, ["full_name", "hour", "salt"]).where("read_at >= started_at AND read_at < ended_at")
+    rows = overlaps.select("statement_id", "run_id", "full_name", "user_name", "read_at")
+    return runner.start_appending(rows, folder, interval)
 
 
 def reads_during_load(spark: SparkSession, folder: str) -> DataFrame:

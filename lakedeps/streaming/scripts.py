@@ -108,7 +108,8 @@ def start_layer_alerts(
     deployed = materialize(layer_violations(scripts, source_systems).select("path", "ref"))
     tolerated = deployed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     found = layer_violations(changes.where("op = 'put'"), source_systems)
-    new = found.withColumn("salt", F.pmod(F.hash("change_id"), salts)).join(tolerated, ["path", "ref", "salt"], "left_anti")
+    salted = found.withColumn("salt", F.pmod(F.hash("change_id"), salts))
+    new = salted.join(tolerated, ["path", "ref", "salt"], "left_anti")
     alerts = new.select("change_id", "path", "changed_at", "ref", "rule").dropDuplicates(["change_id", "ref"])
     return runner.start_appending(alerts, folder, interval)
 

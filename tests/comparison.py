@@ -25,7 +25,8 @@ def run_sql(snapshot: str, statement: str) -> tuple[list[tuple[str, str]], list[
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(snapshot, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
         result = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()

@@ -69,22 +69,40 @@ def schema(*fields: str | tuple) -> str:
 
 
 _WIDE = [f"c{number}" for number in range(8)]
+_ORDERS = schema(("Id", "long"), "email", "Größe", ("ship", struct("city", ("geo", struct("lat")))))
+_KPI = "create table if not exists gold.kpi select email from silver.ring_b join bronze.orders"
+_RING_B = "merge into silver.other using x; select email from silver.ring_a"
 
 SCRIPTS = [
-    script("bronze.calendar", 'create table bronze.calendar as select extract(y from SYSDATE) from "ERP"."CALENDAR"', "a"),
-    script("bronze.Orders", "insert into `bronze`.orders select * from erp.orders join \"erp\".orders join crm.orders", "a"),
-    script("bronze.cust", "select email from crm.customer join a.b.c join dual join silver.sales join erp. join .x", "b"),
+    script(
+        "bronze.calendar", 'create table bronze.calendar as select extract(y from SYSDATE) from "ERP"."CALENDAR"', "a"
+    ),
+    script(
+        "bronze.Orders", "insert into `bronze`.orders select * from erp.orders join \"erp\".orders join crm.orders", "a"
+    ),
+    script(
+        "bronze.cust", "select email from crm.customer join a.b.c join dual join silver.sales join erp. join .x", "b"
+    ),
     script("bronze.customer", None),
     script("bronze.empty", "", "b"),
-    script("silver.sales", "create view silver.Sales as select Email, ship from bronze.orders join bronze.calendar", "b"),
-    script("silver.SALES", "/* twin */ CREATE VIEW silver.sales AS SELECT email, ship FROM bronze.orders JOIN bronze.calendar"),
+    script(
+        "silver.sales", "create view silver.Sales as select Email, ship from bronze.orders join bronze.calendar", "b"
+    ),
+    script(
+        "silver.SALES",
+        "/* twin */ CREATE VIEW silver.sales AS SELECT email, ship FROM bronze.orders JOIN bronze.calendar",
+    ),
     script("silver.sales.sql", "select o.* from bronze.cust join silver.sales join bronze.cust", "c"),
-    script("silver.twin", "select distinct * from bronze.calendar\r\n# from gold.x\njoin bronze.orders join bronze.cust", "a"),
+    script(
+        "silver.twin",
+        "select distinct * from bronze.calendar\r\n# from gold.x\njoin bronze.orders join bronze.cust",
+        "a",
+    ),
     script("silver.ring_a", "select email from silver.ring_b join silver.sales join gold.kpi join [erp].x", "a"),
-    script("silver.ring_b", "merge into silver.other using x; select email from silver.ring_a", "c"),
+    script("silver.ring_b", _RING_B, "c"),
     script("silver.données +1%", "select `größe` from bronze.orders, bronze.calendar join lake.silver.sales", "c"),
     script("silver.İΣ", 'from "bronze"."orders" join `silver`.`sales`,reporting.r join staging.t -- ΟΔΟΣ', ""),
-    script("gold.kpi", "create table if not exists gold.kpi select email from silver.ring_b join bronze.orders", "b"),
+    script("gold.kpi", _KPI, "b"),
     script("gold.report", "select amount from gold.kpi join silver.sales join silver.sale join silver.twin", "c"),
     script("gold._typos", "from silver.twins join silver.rïng_a join rosegold.x join silver.nothing_like_it", "a"),
     script("gold.loop", "insert overwrite table from gold.loop"),
@@ -92,8 +110,8 @@ SCRIPTS = [
 ]
 
 LISTING = [
-    ("bronze", "Orders", False, schema(("Id", "long"), "email", "Größe", ("ship", struct("city", ("geo", struct("lat")))))),
-    ("bronze", "Orders", False, schema(("Id", "long"), "email", "Größe", ("ship", struct("city", ("geo", struct("lat")))))),
+    ("bronze", "Orders", False, _ORDERS),
+    ("bronze", "Orders", False, _ORDERS),
     ("Bronze", "orders", False, schema(("id", "integer"), "EMAIL", "email")),
     ("bronze", "calendar", False, json.dumps(struct("day", ("none", struct())), indent=2, sort_keys=True)),
     ("bronze", "cust", False, schema("email")[:-5]),
@@ -115,7 +133,7 @@ LISTING = [
 SCRIPT_CHANGES = [
     change(1, "put", "silver.twin", "select 1 from bronze.orders", 1, 1),
     change(2, "delete", "silver.twin", "select 1 from bronze.ignored", 5, 5),
-    change(3, "put", "gold.kpi", "CREATE TABLE IF NOT EXISTS gold.kpi SELECT email FROM silver.ring_b JOIN bronze.orders;", 2, 6),
+    change(3, "put", "gold.kpi", _KPI.upper() + ";", 2, 6),
     change(4, "delete", "gold.never", None, 2, 6),
     change(5, "put", "gold.new", "from silver.sales join bronze.orders join crm.x", 3, 7),
     change(6, "delete", "gold.new", None, 3, 7),
@@ -123,7 +141,7 @@ SCRIPT_CHANGES = [
     change(8, "put", "bronze.customer", None, 4, 8),
     change(9, "put", "silver.twin", "from gold.late", 4, 30),
     change(5, "put", "gold.new", "from silver.sales join bronze.orders join crm.x", 3, 7),
-    change(10, "put", "silver.ring_b", SCRIPTS[10][2], 9, 31),
+    change(10, "put", "silver.ring_b", _RING_B, 9, 31),
     change(11, "put", "bronze.Orders", "select id from crm.orders join erp.orders", 9, 31),
     change(12, "put", "bronze.empty", None, 9, 32),
     change(13, "delete", "silver.SALES", None, 10, 32),
@@ -173,6 +191,7 @@ RUNS = [
     (11, "gold.report", at(23), at(24.5), "succeeded"),
     (12, "gold.nowhere", at(25), at(26), "failed"),
     (13, "bronze.cust", at(6), at(6.0001), "succeeded"),
+    (14, "silver.ring_a", at(-1), datetime(9999, 12, 31), "running"),
 ]
 
 VERDICTS = [

@@ -40,7 +40,9 @@ def any_snapshot(request) -> str:
 def test_table_readers(spark, any_snapshot):
     expected = """SELECT ref, unnest(['all', date_trunc('week', started_at)::DATE::VARCHAR]) AS period, user_name
         FROM table_reads"""
-    counted = exact(any_snapshot, f"SELECT ref, period, count(*), count(DISTINCT user_name) FROM ({expected}) GROUP BY ALL")
+    counted = exact(
+        any_snapshot, f"SELECT ref, period, count(*), count(DISTINCT user_name) FROM ({expected}) GROUP BY ALL"
+    )
     assert_close_in_last_column(rows_of(queries.approx_table_readers(spark, any_snapshot)), counted)
 
 
@@ -54,7 +56,8 @@ def test_sketches_of_large_overlapping_weeks_merge(spark):
 def test_downstream_reach(spark, any_snapshot):
     counted = """SELECT node, count(*) FILTER (hops = 1), count(hops)
         FROM nodes LEFT JOIN lineage_closure ON upstream = node GROUP BY node"""
-    assert_close_in_last_column(rows_of(queries.approx_downstream_reach(spark, any_snapshot)), exact(any_snapshot, counted))
+    found = queries.approx_downstream_reach(spark, any_snapshot)
+    assert_close_in_last_column(rows_of(found), exact(any_snapshot, counted))
 
 
 def test_reach_beyond_the_size_of_a_sketch_counts_shared_readers_once(spark):
@@ -85,7 +88,8 @@ def test_script_profile(spark, any_snapshot):
 
 def test_sensitive_columns_are_found_without_the_held_out_verdicts(spark, snapshot):
     found = queries.predict_sensitive_columns(spark, snapshot)
-    judged = "SELECT full_name, column_name, verdict FROM typed_columns LEFT JOIN column_verdicts USING (full_name, column_name)"
+    judged = """SELECT full_name, column_name, verdict
+        FROM typed_columns LEFT JOIN column_verdicts USING (full_name, column_name)"""
     assert_matches_sql(found.select("full_name", "column_name", "verdict"), snapshot, expand(judged))
     rows = found.collect()
     assert all(row.held_out == (zlib.crc32(row.full_name.encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
@@ -93,7 +97,8 @@ def test_sensitive_columns_are_found_without_the_held_out_verdicts(spark, snapsh
     f1 = 2 * sum(row.flagged and row.verdict for row in tested) / sum(row.flagged + row.verdict for row in tested)
     assert f1 >= 0.75 and metrics(found)["f1"] == pytest.approx(f1)
 
-    flipped = read_table(spark, snapshot, "column_reviews").withColumn("is_sensitive", F.expr(f"is_sensitive != ({HELD_OUT})"))
+    reviews = read_table(spark, snapshot, "column_reviews")
+    flipped = reviews.withColumn("is_sensitive", F.expr(f"is_sensitive != ({HELD_OUT})"))
     again = sensitive_columns.predict_sensitive_columns(read_table(spark, snapshot, "table_schemas"), flipped).rows
     assert rows_of(again.drop("verdict", "score")) == rows_of(found.drop("verdict", "score"))
 

@@ -6,11 +6,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from lakedeps.graph import paths
+from lakedeps.graph import cycles, paths
 from lakedeps.graph.communities import find_communities
 from lakedeps.graph.components import connected_components
-from lakedeps.graph.cycles import cyclic_groups
 from lakedeps.graph.pagerank import pagerank
+from lakedeps.scratch import sized
 from lakedeps.session import session_settings
 from tests.comparison import rows_of
 from tests.odd_lake import frame
@@ -106,7 +106,8 @@ def test_longest_paths_in_a_deep_graph(spark):
     expected = dict.fromkeys(names, 0)
     for source, target, cost in edges:
         expected[target] = max(expected[target], expected[source] + cost)
-    assert dict(rows_of(paths.longest_paths(frame(spark, "source STRING, target STRING, cost BIGINT", edges)))) == expected
+    found = paths.longest_paths(frame(spark, "source STRING, target STRING, cost BIGINT", edges))
+    assert dict(rows_of(found)) == expected
 
 
 RING = chain(200)
@@ -118,8 +119,19 @@ LINKED_PAIRS = {edge for a, b in pairwise(chain(12)) for edge in [(a, b), (a, a
     [TANGLE, set(pairwise(RING + RING[:1])), LINKED_PAIRS, set(pairwise(chain(20)))],
     ids=["tangle", "ring", "linked pairs", "no cycle"],
 )
-def test_cyclic_groups(spark, edges):
-    assert rows_of(cyclic_groups(edge_frame(spark, edges))) == [row for row in mutual_groups(edges) if row[2] > 1]
+@pytest.mark.parametrize("pairs_affordable", [True, False])
+def test_cyclic_groups(spark, monkeypatch, edges, pairs_affordable):
+    if not pairs_affordable:
+        monkeypatch.setattr(cycles, "_PAIRS_PER_EDGE", 0)
+        monkeypatch.setattr(cycles, "_PAIRS_ALWAYS_AFFORDABLE", 0)
+    found = cycles.cyclic_groups(sized(edge_frame(spark, edges)))
+    assert rows_of(found) == [row for row in mutual_groups(edges) if row[2] > 1]
+
+
+def test_a_hub_on_fifty_thousand_cycles_is_grouped_without_listing_the_pairs(spark):
+    edges = spark.range(50_000).selectExpr("stack(2, 'hub', 't' || id, 't' || id, 'hub') AS (source, target)")
+    found = cycles.cyclic_groups(sized(edges))
+    assert rows_of(found.groupBy("group_name", "group_size").count()) == [("hub", 50_001, 50_001)]
 
 
 def test_connected_components_across_partitions(spark):
@@ -154,6 +166,7 @@ def test_communities_are_the_planted_ones_despite_a_hub_and_however_partitioned(
 
     volumes = Counter(label[node] for link in links for node in link)
     inside = sum(label[a] == label[b] for a, b in links) / len(links)
-    assert found.modularity == pytest.approx(inside - sum((volume / 2 / len(links)) ** 2 for volume in volumes.values()))
+    by_chance = sum((volume / 2 / len(links)) ** 2 for volume in volumes.values())
+    assert found.modularity == pytest.approx(inside - by_chance)
     with session_settings(spark, MANY_PARTITIONS):
         assert rows_of(find_communities(edge_frame(spark, links).repartition(3)).members) == rows_of(found.members)

@@ -5,7 +5,10 @@ import random
 import pytest
 
 from lakedeps.plans import incremental
-from lakedeps.queries.sql import plain_sql
+from lakedeps.queries.changes import lineage_history
+from lakedeps.queries.sql import expand, plain_sql
+from lakedeps.reports.changes import lineage_as_of
+from lakedeps.session import session_settings
 from lakedeps.sources import keyed_tables
 from lakedeps.sources.folders import Folder
 from lakedeps.sources.keyed_tables import CounterTable, MergeFolder
@@ -25,7 +28,9 @@ def totals(spark, **counts: int) -> dict:
 
 
 @pytest.mark.parametrize(("job", "base", "feed"), JOBS)
-def test_shuffled_arrival_a_crash_and_a_repeat_change_nothing(spark, odd_snapshot, tmp_path, monkeypatch, job, base, feed):
+def test_shuffled_arrival_a_crash_and_a_repeat_change_nothing(
+    spark, odd_snapshot, tmp_path, monkeypatch, job, base, feed
+):
     rows = random.Random(1).sample(TABLES[feed], len(TABLES[feed]))
     changes = frame(spark, feed, [(*row[:-1], at(hour)) for hour, row in enumerate(rows + rows[:4])])
     publish = Folder.add_record
@@ -77,3 +82,12 @@ def test_a_run_removes_only_its_own_old_copies(spark, tmp_path, monkeypatch):
         saved.merge(totals(spark, a=1))
     assert sorted(path.parent.name[0] for path in tmp_path.glob("totals/*/bucket=0")) == ["1", "3", "4"]
     assert rows_of(saved.read(TOTALS)) == [("a", 4)]
+
+
+def test_the_history_at_any_moment_equals_a_rebuild_up_to_that_moment(spark, odd_snapshot):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = lineage_history(spark, odd_snapshot)
+    for hour in (0, 1, 3, 4, 4.5, 9, 10):
+        earlier = f"SELECT * FROM '{odd_snapshot}/script_changes.parquet' WHERE changed_at <= '{at(hour)}'"
+        rebuilt = expand("SELECT source, target FROM incremental_lineage", script_changes=earlier)
+        assert_matches_sql(lineage_as_of(history, at(hour)), odd_snapshot, rebuilt)

@@ -28,8 +28,8 @@ def test_scripts_are_the_sql_files_directly_in_a_layer_folder(spark, root):
         ("bronze", "ddl/Bronze/empty.sql", "empty", ""),
         ("bronze", "ddl/Bronze/plain.sql", "plain", "select 1 from erp.orders\r\n"),
         ("gold", "ddl/Gold/wide.sql", "wide", wide_text),
-        ("silver", "ddl/Silver/[é]*.sql", "[é]*", "-- caf�\nfrom bronze.orders"),
-        ("silver", "ddl/Silver/my table+1%20.sql_old.sql", "my table+1%20_old", "﻿select 1 from bronze.orders"),
+        ("silver", "ddl/Silver/[é]*.sql", "[é]*", "-- caf\ufffd\nfrom bronze.orders"),
+        ("silver", "ddl/Silver/my table+1%20.sql_old.sql", "my table+1%20_old", "\ufeffselect 1 from bronze.orders"),
     ]
 
 

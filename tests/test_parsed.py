@@ -12,11 +12,19 @@ from tests.odd_lake import frame, schema, script, struct
 # For each text, the tables that it reads and those that it writes.
 TABLES = {
     "select * from bronze.a, bronze.b x,bronze.c as y where a, b": ("bronze.a bronze.b bronze.c", ""),
-    'select 1 from "Bronze"."A" join `silver`.`my b` using (k, l) natural join [gold].[c]': ("bronze.a gold.c silver.my b", ""),
-    "select *from lake.silver.a join silver. b join erp.dbo.c join ${env}.d": ("${env}.d erp.dbo.c silver.a silver.b", ""),
+    'select 1 from "Bronze"."A" join `silver`.`my b` using (k, l) natural join [gold].[c]': (
+        "bronze.a gold.c silver.my b", ""
+    ),
+    "select *from lake.silver.a join silver. b join erp.dbo.c join ${env}.d": (
+        "${env}.d erp.dbo.c silver.a silver.b", ""
+    ),
     "select 'it''s from gold.x', 'lot #7 -- /*', 'a\\'b' from bronze.a": ("bronze.a", ""),
-    "/* a /* b */ from gold.x */ select 1 -- from gold.y\n# from gold.z\nfrom/**/bronze.a /* from gold.w": ("bronze.a", ""),
-    "select extract(year from a.d), trim(both 'x' from (a.e)) from erp.t a where a.x is distinct from a.y": ("erp.t", ""),
+    "/* a /* b */ from gold.x */ select 1 -- from gold.y\n# from gold.z\nfrom/**/bronze.a /* from gold.w": (
+        "bronze.a", ""
+    ),
+    "select extract(year from a.d), trim(both 'x' from (a.e)) from erp.t a where a.x is distinct from a.y": (
+        "erp.t", ""
+    ),
     "with c as (select 1 from silver.s), d (k) as (select * from c) select * from d join e": ("e silver.s", ""),
     "with orders as (select * from orders) select * from orders; select * from c": ("c orders", ""),
     "with recursive r as (select 1 from gold.a union all select n from r) select * from r": ("gold.a", ""),
@@ -24,13 +32,19 @@ TABLES = {
         "gold.a gold.b gold.c",
         "",
     ),
-    "select 1 from ((gold.a join gold.b on f(x, y)) join gold.c), (values (1), (2)) v(k), range(3)": ("gold.a gold.b gold.c", ""),
+    "select 1 from ((gold.a join gold.b on f(x, y)) join gold.c), (values (1), (2)) v(k), range(3)": (
+        "gold.a gold.b gold.c", ""
+    ),
     "(select 1 from gold.a) union all (select 2 from gold.b) except select * from;": ("gold.a gold.b", ""),
     "select k from gold.a lateral view explode(m) e as k, v order by k, v": ("gold.a", ""),
-    "drop table if exists gold.old; create or replace temporary view gold.v as select 1 from silver.s": ("silver.s", "gold.v"),
+    "drop table if exists gold.old; create or replace temporary view gold.v as select 1 from silver.s": (
+        "silver.s", "gold.v"
+    ),
     "create table if not exists gold.t (a int) using parquet; insert into gold.u (a) values (1)": ("", "gold.t gold.u"),
     "insert overwrite table `gold`.`t` partition (d = 1) select * from silver.s": ("silver.s", "gold.t"),
-    "merge into gold.t t using silver.s s on t.k = s.k when matched then update set a = 1, b = 2": ("silver.s", "gold.t"),
+    "merge into gold.t t using silver.s s on t.k = s.k when matched then update set a = 1, b = 2": (
+        "silver.s", "gold.t"
+    ),
     "delete from gold.t where k in (select k from silver.s); update gold.u set a = 1 from silver.r": (
         "silver.r silver.s",
         "gold.t gold.u",
@@ -102,7 +116,8 @@ def found_columns(spark) -> dict:
     traced = parsed.column_expression_lineage(numbered_scripts(spark, COLUMNS), frame(spark, "table_schemas", LISTING))
     for row in traced.collect():
         sign = {"copy": "=", "expression": "<", "ambiguous": "~"}.get(row.derivation)
-        origin = sign and f"{sign}{row.source.removeprefix('silver.')}.{row.source_column}{'' if row.in_catalog else '?'}"
+        doubt = "" if row.in_catalog else "?"
+        origin = sign and f"{sign}{row.source.removeprefix('silver.')}.{row.source_column}{doubt}"
         found[list(COLUMNS)[int(row.path)]].append(row.target_column + (origin or f":{row.derivation}"))
     return found
 
@@ -130,7 +145,8 @@ def test_verdicts_on_the_keyword_scan(spark):
 
 
 def test_the_catalog_confirms_what_is_parsed_from_the_sample_lake(spark, snapshot):
-    verdicts = dict(rows_of(quality.parsed_table_lineage(spark, snapshot).where("role = 'read'").groupBy("verdict").count()))
+    reads = quality.parsed_table_lineage(spark, snapshot).where("role = 'read'")
+    verdicts = dict(rows_of(reads.groupBy("verdict").count()))
     assert verdicts["agreed"] > 0.85 * sum(verdicts.values())
     traced = columns.column_expression_lineage(spark, snapshot).where("source RLIKE '^(bronze|silver|gold)[.]'")
     assert traced.selectExpr("avg(int(in_catalog))").first()[0] > 0.9

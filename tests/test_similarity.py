@@ -46,4 +46,10 @@ def test_similar_sets_of_every_size(spark, threshold):
         sets[f"{size}-{variant}"] = {*kept, *(-generator.randrange(1, 500) for _ in range(generator.randrange(3)))}
     pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
     rows = spark.createDataFrame([(key, list(map(str, items))) for key, items in sets.items()], ["id", "items"])
-    assert_same_rows(rows_of(similarity.similar_sets(rows, threshold)), [pair for pair in pairs if pair[2] >= threshold])
+    expected = [pair for pair in pairs if pair[2] >= threshold]
+    assert_same_rows(rows_of(similarity.similar_sets(rows, threshold)), expected)
+
+
+def test_a_hundred_thousand_sets_from_one_template_are_not_compared(spark):
+    items = "concat(transform(sequence(1, 10), n -> 'common' || n), array('a' || id, 'b' || greatest(id, 1))) AS items"
+    assert rows_of(similarity.similar_sets(spark.range(100_000).selectExpr("id", items), 0.8)) == [(0, 1, 11 / 13)]

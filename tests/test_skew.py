@@ -6,7 +6,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lakedeps.operators.skew import OrderedGroups, join_skewed, tiled_pairs
+from lakedeps.operators.skew import OrderedGroups, join_skewed, tiled_join, tiled_pairs
 from lakedeps.reports.grouping import tables_read_together
 from lakedeps.session import session_settings
 from tests.comparison import rows_of
@@ -37,9 +37,16 @@ def test_tiles_give_every_pair_once(spark):
     assert rows_of(tiled_pairs(members, "key", "item", tile_side=7)) == expected
 
 
+def test_tiled_join_equals_a_plain_join(spark):
+    left = spark.range(60).selectExpr("IF(id < 50, 0, nullif(id, 55)) AS key", "id DIV 2 AS one")
+    right = spark.range(30, 70).selectExpr("IF(id < 50, 0, nullif(id, 55)) AS key", "id AS other")
+    assert rows_of(tiled_join(left, right, "key", tile_side=7)) == rows_of(left.join(right, "key"))
+
+
 def test_ordered_scans_carry_over_the_slices_of_a_hot_key(spark):
     generator = random.Random(4)
-    values = {key: [generator.randrange(-5, 6) for _ in range(size)] for key, size in [("a", 3), ("hot", 500), ("z", 1)]}
+    sizes = {"a": 3, "hot": 500, "z": 1}
+    values = {key: [generator.randrange(-5, 6) for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, place or None, value) for key in values for place, value in enumerate(values[key])]
     groups = OrderedGroups(["key"], ["place"])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

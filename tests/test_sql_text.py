@@ -34,8 +34,8 @@ REFERENCES = {
     'from "BRONZE"."A" join `silver`.`b` join [gold].[c]': ['"bronze"."a"', "`silver`.`b`", "[gold].[c]"],
     "from join bronze.a": ["join", "bronze.a"],
     "merge into gold.t using silver.s on 1=1; delete from gold.u;": ["gold.u"],
-    "from bronze.a\x1fjoin　gold.É": ["bronze.a", "gold.é"],
-    "-- x\x0cfrom bronze.a # y join gold.b -- z\x1cjoin silver.c": ["bronze.a", "gold.b", "silver.c"],
+    "from\u00a0bronze.a\x1fjoin\u3000gold.É": ["bronze.a", "gold.é"],
+    "-- x\x0cfrom bronze.a # y\u2028join gold.b -- z\x1cjoin silver.c": ["bronze.a", "gold.b", "silver.c"],
     "select 1 from ;": [],
     "": [],
     None: [],
@@ -65,7 +65,7 @@ def test_lake_references_match_anywhere_and_are_sorted(spark):
 
 
 def test_clean_text(spark):
-    check(spark, sql_text.clean_text, {" F(a);\r\n -- b\n/**/C ": "f(a); c", "# only": "", None: None})
+    check(spark, sql_text.clean_text, {" F(a);\r\n\u2003-- b\n/**/C ": "f(a); c", "# only": "", None: None})
 
 
 def test_written_name(spark):
@@ -111,7 +111,7 @@ def tokens_by_hand(text: str) -> list[str]:
     return [token for line in code for token in line.translate(str.maketrans("();", "   ")).split()]
 
 
-FRAGMENTS = ["FROM ", " join", "select", "gold.É", *"-#/*(); ,'\n\r\x1c\x1f\x85  ​", "--", "/*", "*/"]
+FRAGMENTS = ["FROM ", " join", "select", "gold.É", *"-#/*(); ,'\n\r\x1c\x1f\x85\u00a0\u2028\u200b", "--", "/*", "*/"]
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -15,7 +15,7 @@ from lakedeps.sources.snapshot import LAYER_FOLDERS, SCHEMAS
 from lakedeps.streaming import activity, scripts
 from lakedeps.streaming.runner import read_feed
 from tests.comparison import assert_matches_sql, rows_of
-from tests.odd_lake import OBJECTS, RUNS, SCRIPT_CHANGES, SCRIPTS, STATEMENTS, TABLES, arrow_table, at, frame, write_files
+from tests.odd_lake import OBJECTS, RUNS, SCRIPT_CHANGES, STATEMENTS, TABLES, arrow_table, at, frame, write_files
 
 
 class Inbox:
@@ -46,7 +46,8 @@ def test_files_extend_the_lineage_once_each(spark, tmp_path, output):
         write_files(root, files)
         for name in files.keys() & late.keys():
             os.utime(root / name, (0, 86_400))
-        scripts.start_file_lineage(scripts.read_script_files(spark, LAYER_FOLDERS, str(root)), output).awaitTermination()
+        landed = scripts.read_script_files(spark, LAYER_FOLDERS, str(root))
+        scripts.start_file_lineage(landed, output).awaitTermination()
     assert rows_of(scripts.file_lineage(spark, output)) == [
         ("bronze.orders", "silver.[é]*", 1),
         ("bronze.orders", "silver.my table+1%20_old", 1),
@@ -56,10 +57,10 @@ def test_files_extend_the_lineage_once_each(spark, tmp_path, output):
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_script_edges_follow_the_last_change_in_any_arrival_order(spark, odd_snapshot, tmp_path, output, order):
-    changes = Inbox(spark, tmp_path, "script_changes")
+    changes, deployed = Inbox(spark, tmp_path, "script_changes"), frame(spark, "scripts", TABLES["scripts"])
     for rows in [SCRIPT_CHANGES[:8], SCRIPT_CHANGES[7:]][::order]:
         changes.land(rows)
-        scripts.start_script_edges(frame(spark, "scripts", SCRIPTS), changes.stream, output).awaitTermination()
+        scripts.start_script_edges(deployed, changes.stream, output).awaitTermination()
     rebuilt = expand("SELECT path, source, target, change_id FROM version_edges WHERE is_last")
     assert_matches_sql(scripts.script_edges(spark, output), odd_snapshot, rebuilt)
 
@@ -115,5 +116,6 @@ def test_reads_match_loads_whichever_side_comes_first(spark, tmp_path, output):
         (1, 1, "silver.sales", "ann", at(2.5)),
         (1, 2, "silver.sales", "ann", at(2.5)),
         (3, 1, "silver.sales", None, at(1)),
+        (5, 14, "silver.ring_a", "etl", at(4)),
         (7, 5, "gold.kpi", "etl", at(2)),
     ]
