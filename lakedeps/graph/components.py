@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.graph.propagate import both_directions
+from lakedeps.graph.edges import both_directions
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize, measure
 

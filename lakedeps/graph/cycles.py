@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.graph.components import name_groups
+from lakedeps.graph.edges import both_directions, degrees, edges_among
 from lakedeps.graph.paths import closure
-from lakedeps.graph.propagate import both_directions, propagate
+from lakedeps.graph.propagate import propagate
 from lakedeps.operators.frames import union_all
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import Sized, sized
@@ -53,11 +54,8 @@ def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
 def _trim(edges: Sized) -> Sized:
     for step in count(1):
         core = edges.rows.where("source != target")
-        ends = core.selectExpr("stack(2, source, true, target, false) AS (node, is_read)")
-        inner = ends.groupBy("node").agg(F.expr("max(is_read) > min(is_read) AS both_ways")).where("both_ways")
-        for end in ("source", "target"):
-            core = join_skewed(core, edges.join_side(inner.toDF(end, "both_ways")), end, "left_semi")
-        before, edges = edges.count, sized(core, step=step)
+        inner = degrees(core).where("entering > 0 AND leaving > 0").select("node")
+        before, edges = edges.count, sized(edges_among(core, edges.join_side(inner)), step=step)
         if edges.count >= _WORTH_TRIMMING * before or edges.count**2 <= _PAIRS_ALWAYS_AFFORDABLE:
             return edges
 

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakedeps.graph.edges import degrees
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import measure, sized
 
@@ -19,16 +20,6 @@ _STEPS_BEFORE_STRIDES = 5
 _STRIDE_GROWTH = 4
 
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """The same edges, pointing the other way."""
-    return edges.withColumns({"source": F.col("target"), "target": F.col("source")})
-
-
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Two graphs in one frame, told apart by ``forward``: the edges as they are, and reversed."""
-    return edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, source, target)")
-
-
 def with_stays(moves: DataFrame, neutral_cost: int, within: Sequence[str] = ()) -> DataFrame:
     """The moves with their ``cost``, and for each target a link to itself, marked ``stay``.
 
@@ -103,12 +94,10 @@ def _doubled(strides: DataFrame, within: Sequence[str], best: str) -> DataFrame:
     Strides only speed things up. None is made across a hub, where they would multiply; values cross
     it over the edges themselves.
     """
-    keys = [*within, "middle"]
-    ends = strides.selectExpr(*within, "stack(2, target, true, source, false) AS (middle, entering)")
-    sides = ends.groupBy(*keys).agg(F.expr("least(count_if(entering), count_if(NOT entering)) AS smaller_side"))
-    narrow = sides.where(F.col("smaller_side").between(1, _STRIDE_GROWTH))
-    first = strides.selectExpr(*within, "source", "target AS middle", "cost AS first_cost")
-    second = strides.selectExpr(*within, "source AS middle", "target", "cost")
+    keys = [*within, "node"]
+    narrow = degrees(strides, *within).where(F.least("entering", "leaving").between(1, _STRIDE_GROWTH))
+    first = strides.selectExpr(*within, "source", "target AS node", "cost AS first_cost")
+    second = strides.selectExpr(*within, "source AS node", "target", "cost")
     walks = join_skewed(join_skewed(first, narrow, keys, "left_semi"), second, keys)
     return walks.groupBy(*within, "source", "target").agg(
         F.expr(f"{best}(first_cost + cost) AS cost"), F.expr("false AS stay")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakedeps.functions.names import script_table
 from lakedeps.graph import paths
 from lakedeps.graph.cycles import cyclic_groups, with_groups
-from lakedeps.graph.propagate import both_directions
+from lakedeps.graph.edges import both_directions
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize, measure, sized

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakedeps.functions import sql_text
 from lakedeps.functions.times import week_start
-from lakedeps.graph.propagate import propagate, reverse
+from lakedeps.graph.edges import reverse
+from lakedeps.graph.propagate import propagate
 from lakedeps.operators import activity
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize

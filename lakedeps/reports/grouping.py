@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakedeps.graph.communities import find_communities
 from lakedeps.graph.components import connected_components, name_groups
+from lakedeps.graph.edges import edges_among, undirected
 from lakedeps.operators import inventory, lineage
 from lakedeps.operators.frames import with_costly_column
 from lakedeps.operators.similarity import similar_sets
@@ -68,7 +69,7 @@ def similar_schemas(listing: DataFrame, edges: DataFrame, threshold: float = 0.8
     names = F.map_keys("columns")
     tables = with_costly_column(inventory.table_columns(listing), "items", names).selectExpr("full_name AS id", "items")
     pairs = similar_sets(tables.where(F.size("items") >= min_columns), threshold).toDF("table_a", "table_b", "jaccard")
-    links = _undirected(edges).toDF("table_a", "table_b").withColumn("linked", F.lit(True))
+    links = undirected(edges).toDF("table_a", "table_b").withColumn("linked", F.lit(True))
     return pairs.join(links, ["table_a", "table_b"], "left").fillna(False, ["linked"])
 
 
@@ -78,7 +79,7 @@ def migration_groups(scripts: DataFrame, max_readers: int = 15) -> DataFrame:
     counted = lineage.script_tables(scripts).join(lineage.reader_counts(edges), "full_name", "left")
     shared = F.coalesce("readers", F.lit(0)) > max_readers
     tables = materialize(counted.select("full_name", shared.alias("shared")))
-    groups = connected_components(_edges_among(edges, tables.where("NOT shared")))
+    groups = connected_components(edges_among(edges, tables.where("NOT shared").drop("shared")))
     return tables.join(groups.withColumnRenamed("node", "full_name"), "full_name", "left").selectExpr(
         "full_name", "shared", "coalesce(group_name, full_name) AS group_name", "coalesce(group_size, 1) AS group_size"
     )
@@ -87,7 +88,7 @@ def migration_groups(scripts: DataFrame, max_readers: int = 15) -> DataFrame:
 def subject_areas(scripts: DataFrame) -> Assessed:
     """Cluster the tables into areas that mostly read each other, and give the ``modularity`` reached."""
     tables = materialize(lineage.script_tables(scripts))
-    communities = find_communities(materialize(_undirected(_edges_among(_modelled_edges(scripts), tables))))
+    communities = find_communities(materialize(undirected(edges_among(_modelled_edges(scripts), tables))))
     areas = name_groups(communities.members).withColumnRenamed("node", "full_name")
     rows = tables.join(areas, "full_name", "left").selectExpr(
         "full_name",
@@ -100,13 +101,3 @@ def subject_areas(scripts: DataFrame) -> Assessed:
 
 def _modelled_edges(scripts: DataFrame) -> DataFrame:
     return lineage.lineage_edges(scripts.where("layer != 'bronze'")).where("source != target")
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
-
-
-def _edges_among(edges: DataFrame, tables: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = join_skewed(edges, tables.select(F.col("full_name").alias(end)), end, "left_semi")
-    return edges.select("source", "target")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lakedeps.functions.times import epoch_micros
 from lakedeps.graph import paths
+from lakedeps.graph.edges import reverse
 from lakedeps.graph.pagerank import pagerank
-from lakedeps.graph.propagate import propagate, reverse
+from lakedeps.graph.propagate import propagate
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.frames import latest
 from lakedeps.operators.skew import join_skewed

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakedeps.functions import sql_text
 from lakedeps.functions.names import LAYERS, first_part, has_one_dot, script_table, unquoted
+from lakedeps.graph.edges import degrees
 from lakedeps.operators import inventory, lineage
 from lakedeps.operators.frames import union_all, with_costly_column
 from lakedeps.operators.similarity import near_names
@@ -99,19 +100,14 @@ def bronze_name_mismatches(scripts: DataFrame) -> DataFrame:
     """Bronze scripts whose edges all end at other names than their own, which cuts the chain to silver."""
     edges = materialize(lineage.script_edges(scripts).select("path", "layer", "full_name", "source", "target"))
     targets = edges.where("layer = 'bronze'").groupBy("path", "full_name").agg(F.collect_set("target").alias("targets"))
-    ends = edges.select("source", "target").distinct()
-    degrees = (
-        ends.selectExpr("stack(2, source, false, target, true) AS (full_name, entering)")
-        .groupBy("full_name")
-        .agg(F.expr("bool_or(entering) AS fed"), F.expr("count_if(NOT entering) AS readers"))
-    )
+    nodes = degrees(lineage.distinct_edges(edges)).withColumnRenamed("node", "full_name")
     mismatched = targets.where("NOT array_contains(targets, full_name)")
-    return join_skewed(mismatched, degrees, "full_name", "left").selectExpr(
+    return join_skewed(mismatched, nodes, "full_name", "left").selectExpr(
         "path",
         "full_name",
         "array_join(sort_array(targets), ' ') AS edge_targets",
-        "coalesce(fed, false) AS fed_elsewhere",
-        "coalesce(readers, 0) AS readers",
+        "coalesce(entering, 0) > 0 AS fed_elsewhere",
+        "coalesce(leaving, 0) AS readers",
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakedeps.graph.edges import reverse
 from lakedeps.graph.paths import reachable
-from lakedeps.graph.propagate import reverse
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize
