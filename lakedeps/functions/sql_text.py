@@ -27,16 +27,16 @@ _TOKEN_END = f"(?![^{_SEPARATORS}])"
 # An unclosed comment is captured with all that follows it, so its end is looked for only once.
 _BLOCK_COMMENT = r"(?s)/\*(?:.*?\*/|(?<=(/\*))(.*))"
 
-# These two run over every character of the lake. Opening with a character class and checking
-# backwards lets the matcher turn down most positions in one step, which is three times as fast.
+# These run over every character of the lake. Opening with a character class and checking backwards
+# lets the matcher turn down most positions in one step, which is three times as fast.
 _LINE_COMMENT = f"[-#]-?(?<=--|#)[^{LINE_ENDS}]*"
 _REFERENCE = f"[fj]...(?<={_TOKEN_START}(?:from|join))(?={_GAP}({_TOKEN}))"
+_SELECT_STAR = rf"t(?={_GAP}\*)(?<={_TOKEN_START}(?:select|distinct))"
 
-_WRITE_VERB = f"{_TOKEN_START}(?:create|insert|merge){_TOKEN_END}"
+_WRITE_VERB = f"(?=[cim]){_TOKEN_START}(?:create|insert|merge){_TOKEN_END}"
 _WRITTEN_NAME = (
     f"{_TOKEN_START}(?:table|view|into|overwrite)(?:{_GAP}(?:table|if|not|exists){_TOKEN_END})*+{_GAP}({_TOKEN})"
 )
-_STAR = rf"\.\*|{_TOKEN_START}(?:select|distinct){_GAP}\*"
 
 
 def uncommented(query: Column | str) -> Column:
@@ -88,8 +88,8 @@ def written_name(query: Column | str) -> Column:
     """The name that the text creates, inserts or merges into, unquoted; null if there is none."""
 
     def find(text: Column) -> Column:
-        names = F.regexp_extract_all(text, F.lit(_WRITTEN_NAME), 1)
-        return F.when(text.rlike(_WRITE_VERB), F.translate(F.get(names, 0), '"`', ""))
+        name = F.regexp_extract(text, _WRITTEN_NAME, 1)
+        return F.when(text.rlike(_WRITE_VERB) & (name != ""), F.translate(name, '"`', ""))
 
     return F.get(F.transform(F.array(uncommented(query)), find), 0)
 
@@ -101,4 +101,5 @@ def words(query: Column | str) -> Column:
 
 def selects_all(query: Column | str) -> Column:
     """Whether the text has ``select *``, ``distinct *`` or ``alias.*``."""
-    return uncommented(query).rlike(_STAR)
+    text = uncommented(query)
+    return text.contains(".*") | text.rlike(_SELECT_STAR)

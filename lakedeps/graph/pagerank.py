@@ -39,6 +39,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     walks, totals = [latest], [float(nodes)]
     while len(totals) <= iterations and totals[-1]:
         lengths = range(len(totals), min(len(totals) + _HOPS_PER_STEP, iterations + 1))
+        if len(walks) > 1 and not links.is_small:
+            # A longer walk can end only where a shorter one does, so links from other nodes are done with.
+            alive = latest.where("is_longest").selectExpr("node AS source")
+            links = sized(join_skewed(links.rows, alive, "source", "left_semi"))
         statement = "(SELECT * FROM {latest} WHERE is_longest)"
         for _ in lengths:
             statement = _HOP.replace("{walks}", statement)

@@ -6,9 +6,10 @@ go by the last record, so a merge that stops halfway has changed nothing and can
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -26,20 +27,34 @@ _BUCKET_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
-class LatestTable:
+class KeyedTable(ABC):
+    """A table's name and key, and the rule by which rows of the same key are merged.
+
+    If updates cluster in time, give the SQL for a small whole number made from the key as ``period``.
+    Each period has its own buckets, so a merge leaves the other periods alone.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    period: str = field(default="0", kw_only=True)
+
+    @abstractmethod
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """What remains of saved and ``incoming`` rows, which come partitioned by ``bucket``."""
+
+
+@dataclass(frozen=True)
+class LatestTable(KeyedTable):
     """A table in which the rows of a key are replaced, all together, by rows of a later ``version``.
 
     An older version that arrives late changes nothing, and neither does merging the same one twice. To
     delete a key, give it a marker row, so that it keeps its version. ``inherited`` columns outlive versions.
     """
 
-    name: str
-    keys: tuple[str, ...]
     version: tuple[str, ...]
     inherited: tuple[str, ...] = ()
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        """Of saved and ``incoming`` rows, those that stay."""
         key = Window.partitionBy("bucket", *self.keys)
         age = F.rank().over(key.orderBy(*(F.desc(name) for name in (*self.version, "incoming"))))
         ranked = rows.withColumns({"age": age, **{name: F.max(name).over(key) for name in self.inherited}})
@@ -47,22 +62,16 @@ class LatestTable:
 
 
 @dataclass(frozen=True)
-class CounterTable:
+class CounterTable(KeyedTable):
     """A table with one row per key, to whose ``counts`` updates are added. A row of zeros is deleted."""
 
-    name: str
-    keys: tuple[str, ...]
     counts: tuple[str, ...]
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        """The totals of saved and incoming rows."""
         totals = rows.groupBy("bucket", *self.keys).agg(*(F.sum(name).alias(name) for name in self.counts))
         return totals.where(" OR ".join(f"{name} != 0" for name in self.counts))
 
 
-KeyedTable = LatestTable | CounterTable
-
-
 def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
     """Enough buckets to keep each one small, and at least one for every core."""
     return max(spark.sparkContext.defaultParallelism, expected_bytes // _BUCKET_BYTES)
@@ -127,7 +136,8 @@ class MergeFolder:
         return {"schema": merged.drop("bucket").schema.jsonValue(), "folders": {**folders, **written}}
 
     def _bucket(self, table: KeyedTable) -> Column:
-        return F.pmod(F.xxhash64(*table.keys), self._buckets).cast("int")
+        key_hash = f"xxhash64({', '.join(table.keys)})"
+        return F.expr(f"int(({table.period}) * {self._buckets} + pmod({key_hash}, {self._buckets}))")
 
     def _read_buckets(self, table: KeyedTable, buckets: Iterable[int | str]) -> DataFrame:
         entry = self._tables[table.name]

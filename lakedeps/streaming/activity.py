@@ -14,7 +14,9 @@ from lakedeps.operators.activity import SUCCEEDED, named_runs, touched_tables
 from lakedeps.sources.keyed_tables import CounterTable, MergeFolder
 from lakedeps.streaming import runner
 
-HOURLY_READS = CounterTable("hourly_reads", ("ref", "hour_start"), ("reads", "failed_reads"))
+HOURLY_READS = CounterTable(
+    "hourly_reads", ("ref", "hour_start"), ("reads", "failed_reads"), period="weekofyear(hour_start)"
+)
 OVERLAP_SCHEMA = "statement_id BIGINT, run_id BIGINT, full_name STRING, user_name STRING, read_at TIMESTAMP_NTZ"
 
 _LONG_RUN_HOURS = 72

@@ -151,7 +151,8 @@ def test_pagerank_equals_plain_iteration(spark, edges, iterations):
             targets = [target for source, target in edges if source == node != target] or nodes
             received.update({target: score / len(targets) for target in targets})
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    assert dict(rows_of(pagerank(edge_frame(spark, edges), iterations))) == pytest.approx(scores, rel=1e-10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert dict(rows_of(pagerank(edge_frame(spark, edges), iterations))) == pytest.approx(scores, rel=1e-10)
 
 
 def test_communities_are_the_planted_ones_despite_a_hub_and_however_partitioned(spark):

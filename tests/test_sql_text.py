@@ -83,8 +83,9 @@ def test_written_name(spark):
 
 
 def test_selects_all(spark):
-    cases = {"select *, a": True, "(DISTINCT(*": True, "a.*": True, "select count(*), 2 * 3 -- a.*": False}
-    check(spark, sql_text.selects_all, cases)
+    check(spark, sql_text.selects_all, dict.fromkeys(["select *, a", "(DISTINCT(*", "a.*"], True))
+    others = ["select count(*), 2 * 3 -- a.*", "select*", "a. *", "reselect *"]
+    check(spark, sql_text.selects_all, dict.fromkeys(others, False))
 
 
 def test_script_name_loses_every_lower_case_extension(spark):
