@@ -33,14 +33,14 @@ def run_lineage_job(
     Any failed read or write fails the job; ``resume`` then goes on from the last finished table.
     """
     catalog.create_database(spark, database)
-    finished = finished_tables(spark, database) if resume else []
+    finished = _begin(spark, database, resume)
     unread = {layer: folder for layer, folder in folders.items() if f"{layer}_tables" not in finished}
     if unread:
         scripts = materialize(scan_scripts(spark, unread, root))
         check_scripts(scripts)
     else:
         scripts = spark.createDataFrame([], "layer STRING, path STRING, query STRING")
-    for name in build_steps(scripts, listing, database, resume=resume):
+    for name in build_steps(scripts, listing, database, resume=True):
         log.info("Saved %s.%s", database, name)
     return catalog.load_table(spark, database, LINEAGE_TABLE)
 
@@ -72,15 +72,11 @@ def build_steps(scripts: DataFrame, listing: DataFrame | None, database: str, *,
         "gold_tables": lambda: lineage.gold_tables(scripts),
         LINEAGE_TABLE: saved_edges,
     }
-    finished = finished_tables(spark, database) if resume else []
-    progress = _progress(spark, database)
-    record = progress.last_record()[0] + 1
-    progress.add_record(record, finished)
+    finished = _begin(spark, database, resume)
     for name in BUILD_TABLES[len(finished) :]:
         catalog.save_table(steps[name](), database, name)
         finished.append(name)
-        record += 1
-        progress.add_record(record, finished)
+        _record(spark, database, finished)
         yield name
 
 
@@ -120,5 +116,16 @@ def _checked_inventory(
     return inventory.as_inventory(inventory.flatten_columns(parsed))
 
 
+def _begin(spark: SparkSession, database: str, resume: bool) -> list[str]:
+    finished = finished_tables(spark, database) if resume else []
+    _record(spark, database, finished)
+    return finished
+
+
+def _record(spark: SparkSession, database: str, finished: list[str]) -> None:
+    progress = _progress(spark, database)
+    progress.add_record(progress.last_record()[0] + 1, finished)
+
+
 def _progress(spark: SparkSession, database: str) -> Folder:
     return Folder(spark, catalog.table_folder(spark, database, "_build_progress"))

@@ -1,5 +1,6 @@
 """Table and column lineage from the structure of the SQL, against cases worked out by hand."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -89,6 +90,10 @@ COLUMNS = {
         "m<b.id n=b.qty"
     ),
     "merge into gold.t using silver.b on 1 = 1 when not matched then insert *": "id=b.id qty=b.qty",
+    "merge into gold.t using silver.b s on 1 = 1 when not matched then insert (k, n) values (s.id, nvl(qty, 0))": (
+        "k=b.id n<b.qty"
+    ),
+    "select null as n, current_date d from silver.b": "d:constant n:constant",
     "with recursive r as (select id from silver.b union all select id + 1 from r) select id from r": "id<b.id",
     "select u.k, n, id, b.lost from silver.u join silver.b": "id=b.id k=u.k? lost=b.lost? n=u.n?",
     "select n from silver.u join silver.v": "n~u.n? n~v.n?",
@@ -132,6 +137,26 @@ def test_columns_traced(found_columns, text):
     assert " ".join(sorted(found_columns[text])) == COLUMNS[text]
 
 
+def test_very_long_statements_are_read_to_their_end(spark):
+    items = ", ".join(f"qty + {number} as c{number}" for number in range(5_000))
+    filler = "/* " + "* /" * 50_000 + " */ '" + "''" * 50_000 + "' as text"
+    nested = "(select * from " * 8 + "silver.b" + ")" * 8
+    text = f"select {items}, {filler} from {nested} where id in ({'1, ' * 50_000} (select id from silver.a))"
+    scripts = numbered_scripts(spark, [text])
+    assert rows_of(parsed.parsed_table_lineage(scripts).select("table_name")) == [("silver.a",), ("silver.b",)]
+    traced = parsed.column_expression_lineage(scripts, frame(spark, "table_schemas", LISTING))
+    assert rows_of(traced.groupBy("source_column").count()) == [(None, 1), ("qty", 5_000)]
+
+
+def test_no_text_makes_the_job_fail(spark):
+    # Scrambled pieces of SQL, made up for the test.
+    pieces = " ".join([*filter(None, TABLES), *COLUMNS]).split() + [*"(){}~^.\\$", "@@0_0", "@@1_1"]
+    generator = random.Random(7)
+    scripts = numbered_scripts(spark, [" ".join(generator.choices(pieces, k=25)) for _ in range(3_000)])
+    assert parsed.parsed_table_lineage(scripts).collect()
+    assert parsed.column_expression_lineage(scripts, frame(spark, "table_schemas", LISTING)).collect()
+
+
 def test_verdicts_on_the_keyword_scan(spark):
     text = "create view gold.other as select 'taken from gold.old ' from silver.a join [silver].b join staging.c"
     found = parsed.parsed_table_lineage(frame(spark, "scripts", [script("gold.v", text)]))
