@@ -18,8 +18,9 @@ def predict_sensitive_columns(listing: DataFrame, reviews: DataFrame) -> Assesse
     columns = materialize(judged.withColumn("held_out", is_held_out()))
     examples = columns.where("verdict IS NOT NULL AND NOT held_out").withColumn("label", F.expr("int(verdict)"))
 
-    # The same name and type recur in many tables, and are scored once.
+    # The same name and type recur in many tables, and are scored once. They are few bytes but much work.
     kinds = columns.select("column_name", "type").distinct()
+    kinds = kinds.repartition(listing.sparkSession.sparkContext.defaultParallelism, "column_name", "type")
     chances = classify_terms(_with_terms(examples), _with_terms(kinds), classes=2, features=2**15)
     scores = chances.selectExpr("column_name", "type", "chances[1] AS score")
     scored = join_skewed(columns, scores, ["column_name", "type"]).selectExpr(
