@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 LAYERS = ("bronze", "silver", "gold")
 
 
+def file_name(path: Column | str) -> Column:
+    """The text after the last slash."""
+    return F.substring_index(path, "/", -1)
+
+
+def folder_name(path: Column | str) -> Column:
+    """The text before the last slash; empty for a path without one."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
 def script_name(path: Column | str = "path") -> Column:
     """The file name with every ``.sql`` removed, case kept."""
-    return F.replace(F.substring_index(path, "/", -1), F.lit(".sql"))
+    return F.replace(file_name(path), F.lit(".sql"))
 
 
 def qualified(database: Column | str, name: Column | str) -> Column:

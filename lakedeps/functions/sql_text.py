@@ -45,8 +45,8 @@ def uncommented(query: Column | str) -> Column:
     return F.regexp_replace(F.lower(without_blocks), _LINE_COMMENT, "")
 
 
-def _matches(query: Column | str, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(uncommented(F.coalesce(query, F.lit(""))), F.lit(pattern), group)
+def _pieces(query: Column | str, separator: str) -> Column:
+    return F.array_remove(F.split(uncommented(F.coalesce(query, F.lit(""))), separator), "")
 
 
 def clean_text(query: Column | str) -> Column:
@@ -56,7 +56,7 @@ def clean_text(query: Column | str) -> Column:
 
 def tokens(query: Column | str) -> Column:
     """The pieces between white space, parentheses and semicolons. A null text has none."""
-    return _matches(query, _TOKEN)
+    return _pieces(query, _GAP)
 
 
 def token_fingerprint(query: Column | str) -> Column:
@@ -66,7 +66,8 @@ def token_fingerprint(query: Column | str) -> Column:
 
 def references(query: Column | str) -> Column:
     """Every token after ``from`` or ``join`` other than ``select``, in order and with repeats."""
-    return F.array_remove(_matches(query, _REFERENCE, 1), "select")
+    text = uncommented(F.coalesce(query, F.lit("")))
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_REFERENCE), 1), "select")
 
 
 def is_lake_reference(ref: Column) -> Column:
@@ -96,7 +97,7 @@ def written_name(query: Column | str) -> Column:
 
 def words(query: Column | str) -> Column:
     """The distinct runs of letters, digits and underscores outside comments."""
-    return F.array_distinct(_matches(query, r"[\p{L}\p{Nd}_]+"))
+    return F.array_distinct(_pieces(query, r"[^\p{L}\p{Nd}_]+"))
 
 
 def selects_all(query: Column | str) -> Column:

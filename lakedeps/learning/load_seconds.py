@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakedeps.functions import sql_text
 from lakedeps.functions.names import script_table
 from lakedeps.functions.times import MICROS_PER_SECOND
-from lakedeps.learning.training import is_held_out
+from lakedeps.learning.training import fit_and_save, is_held_out
 from lakedeps.operators import activity, inventory
 from lakedeps.reports.assessed import Assessed
 from lakedeps.scratch import measure
@@ -26,8 +26,10 @@ _FEATURES = {
 }
 
 
-def predict_load_seconds(scripts: DataFrame, listing: DataFrame, runs: DataFrame) -> Assessed:
-    """Predict every script table's mean load time.
+def predict_load_seconds(
+    scripts: DataFrame, listing: DataFrame, runs: DataFrame, folder: str | None = None
+) -> Assessed:
+    """Predict every script table's mean load time, with a model that is saved below ``folder``.
 
     The figures are mean absolute errors of ``ln(1 + seconds)`` on the held-out tables: the model's
     ``error``, and the ``constant_error`` of the best single guess for them.
@@ -45,7 +47,8 @@ def predict_load_seconds(scripts: DataFrame, listing: DataFrame, runs: DataFrame
         guessed = tables.withColumn("prediction", F.lit(lowest or 0.0))
     else:
         vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(tables)
-        guessed = LinearRegression(solver="normal", regParam=1e-3).fit(vectors.where(learnable)).transform(vectors)
+        learner = LinearRegression(solver="normal", regParam=1e-3)
+        guessed = fit_and_save(learner, vectors.where(learnable), folder).transform(vectors)
     predicted = guessed.withColumn("predicted_seconds", F.expr("expm1(greatest(prediction, 0))"))
 
     tested = predicted.where("held_out AND label IS NOT NULL")

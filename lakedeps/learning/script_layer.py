@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.functions import sql_text
-from lakedeps.functions.names import LAYERS
+from lakedeps.functions.names import LAYERS, folder_name
 from lakedeps.learning.training import classify_terms
 from lakedeps.operators.frames import with_costly_column
 from lakedeps.reports.assessed import Assessed
@@ -14,18 +14,23 @@ from lakedeps.scratch import measure
 from lakedeps.sources.objects import script_text
 
 
-def predict_script_layer(scripts: DataFrame, objects: DataFrame, folders: Mapping[str, str]) -> Assessed:
-    """Predict the layer of every ``.sql`` object, and measure the accuracy on those in the layers' ``folders``."""
+def predict_script_layer(
+    scripts: DataFrame, objects: DataFrame, layer_folders: Mapping[str, str], folder: str | None = None
+) -> Assessed:
+    """Predict the layer of every ``.sql`` object, and measure the accuracy on those in the ``layer_folders``.
+
+    The model is saved below ``folder``.
+    """
     layers = F.lit(list(LAYERS))
     labelled = _with_terms(scripts).withColumn("label", F.array_position(layers, F.col("layer")) - 1)
     examples = labelled.where("ref_count > 0 AND label >= 0")
 
-    parent = F.regexp_extract("name", r"(?s)\A(.*)/", 1)
-    folder_layer = F.coalesce(*(F.when(parent == folder.rstrip("/"), layer) for layer, folder in folders.items()))
+    parent = folder_name("name")
+    folder_layer = F.coalesce(*(F.when(parent == path.rstrip("/"), layer) for layer, path in layer_folders.items()))
     files = objects.where(F.col("name").endswith(".sql")).select(
         "name", folder_layer.alias("folder_layer"), script_text("content").alias("query")
     )
-    scored = classify_terms(examples, _with_terms(files), classes=len(LAYERS), features=2**12)
+    scored = classify_terms(examples, _with_terms(files), folder, classes=len(LAYERS), features=2**12)
     confidence = F.when(F.col("ref_count") > 0, F.array_max("chances"))
     predicted = F.get(layers, F.array_position("chances", confidence).cast("int") - 1)
     judged = scored.withColumns({"predicted_layer": predicted, "confidence": confidence}).drop("terms", "chances")

@@ -11,8 +11,11 @@ from lakedeps.reports.columns import COLUMN_KEY, column_verdicts
 from lakedeps.scratch import materialize, measure
 
 
-def predict_sensitive_columns(listing: DataFrame, reviews: DataFrame) -> Assessed:
-    """Give every column a ``score``, and measure precision, recall and F1 on the held-out tables' verdicts."""
+def predict_sensitive_columns(listing: DataFrame, reviews: DataFrame, folder: str | None = None) -> Assessed:
+    """Give every column a ``score``, and measure precision, recall and F1 on the held-out tables' verdicts.
+
+    The model is saved below ``folder``.
+    """
     listed = inventory.explode_columns(inventory.table_columns(listing))
     judged = listed.join(column_verdicts(reviews), COLUMN_KEY, "left")
     columns = materialize(judged.withColumn("held_out", is_held_out()))
@@ -21,7 +24,7 @@ def predict_sensitive_columns(listing: DataFrame, reviews: DataFrame) -> Assesse
     # The same name and type recur in many tables, and are scored once. They are few bytes but much work.
     kinds = columns.select("column_name", "type").distinct()
     kinds = kinds.repartition(listing.sparkSession.sparkContext.defaultParallelism, "column_name", "type")
-    chances = classify_terms(_with_terms(examples), _with_terms(kinds), classes=2, features=2**15)
+    chances = classify_terms(_with_terms(examples), _with_terms(kinds), folder, classes=2, features=2**15)
     scores = chances.selectExpr("column_name", "type", "chances[1] AS score")
     scored = join_skewed(columns, scores, ["column_name", "type"]).selectExpr(
         *COLUMN_KEY, "held_out", "verdict", "score", "score >= 0.5 AS flagged"

@@ -1,12 +1,16 @@
-"""What the models share: the held-out split and a classifier over lists of terms."""
+"""What the models share: the held-out split, saving a model, and a classifier over lists of terms."""
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.scratch import measure
+from lakedeps.scratch import measure, new_folder
+
+_PENALTY = 1e-3
+_ITERATIONS = 15
 
 
 def is_held_out(table: str = "full_name") -> Column:
@@ -14,8 +18,20 @@ def is_held_out(table: str = "full_name") -> Column:
     return F.crc32(F.col(table).cast("binary")) % 5 == 0
 
 
+def fit_and_save(learner: Estimator, examples: DataFrame, folder: str | None) -> Model:
+    """Fit a model, save it as ``<folder>/model`` and return it as saved. By default the folder is a new one.
+
+    Unlike the fitted model, the saved one has no hold on the session, and so can always be sent to tasks.
+    """
+    spark = examples.sparkSession
+    path = f"{folder or new_folder(spark, 'model')}/model"
+    model = learner.fit(examples)
+    model.write().session(spark).overwrite().save(path)
+    return model.read().session(spark).load(path)
+
+
 def classify_terms(
-    examples: DataFrame, rows: DataFrame, *, classes: int, features: int, penalty: float = 1e-3, iterations: int = 15
+    examples: DataFrame, rows: DataFrame, folder: str | None, *, classes: int, features: int
 ) -> DataFrame:
     """Learn ``label`` from ``terms`` in the examples, and add each class's probability to ``rows`` as ``chances``.
 
@@ -30,9 +46,6 @@ def classify_terms(
     if len(seen) < 2:
         chances = [(1 + (label in seen)) / (classes + len(seen)) for label in range(classes)]
         return rows.withColumn("chances", F.lit(chances))
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=iterations, standardization=False)
-    model = learner.fit(training)
-    # The training summary holds the session, which cannot be sent to tasks once it has observed a metric.
-    model._java_obj.setSummary(rows.sparkSession.sparkContext._jvm.scala.Option.empty())
-    scored = model.transform(hashing.transform(rows))
+    learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS, standardization=False)
+    scored = fit_and_save(learner, training, folder).transform(hashing.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))

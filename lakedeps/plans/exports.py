@@ -18,20 +18,26 @@ from lakedeps.sources.objects import scan_scripts
 MANIFEST_SCHEMA = "name STRING, path STRING, query STRING, refs ARRAY<STRING>, layer STRING"
 
 
-def run_manifest_job(spark: SparkSession, folders: Mapping[str, str], output: str, *, root: str = "") -> DataFrame:
-    """Write the manifest of the scripts in the layers' ``folders`` to ``output`` and return it as saved."""
-    write_manifest(build_manifest(scan_scripts(spark, folders, root)), output)
+def run_manifest_job(
+    spark: SparkSession, folders: Mapping[str, str], output: str, *, root: str = "", file_list: DataFrame | None = None
+) -> DataFrame:
+    """Write the manifest of the scripts in the layers' ``folders`` below ``output`` and return it as saved."""
+    write_manifest(build_manifest(scan_scripts(spark, folders, root, file_list)), output)
     return read_manifest(spark, output)
 
 
 def write_manifest(manifest: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with UTF-8 JSON Lines, one record per line, in a subfolder for each layer."""
-    manifest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("layer").json(folder)
+    """Replace ``<folder>/manifests`` with UTF-8 JSON Lines, in a subfolder for each layer.
+
+    Whatever else ``folder`` holds is left alone.
+    """
+    writer = manifest.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("layer").json(f"{folder}/manifests")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``write_manifest`` saved."""
-    records = spark.read.schema(MANIFEST_SCHEMA).json(folder, mode="FAILFAST")
+    records = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifests", mode="FAILFAST")
     return records.select("layer", "name", "path", "query", "refs")
 
 
@@ -54,7 +60,8 @@ def save_trimmed_scripts(scripts: DataFrame, database: str) -> DataFrame:
     number of ``filled_rows`` and whether the column was ``kept``.
     """
     tables_from = F.when(F.col("layer") == "bronze", F.col("refs")).otherwise(sql_text.lake_references("refs"))
-    extracted = materialize(extract.extract_refs(scripts).withColumn("tables_from", tables_from).drop("refs"))
+    extracted = extract.extract_refs(scripts).withColumn("tables_from", tables_from).drop("refs")
+    extracted = materialize(extracted, partition_by=["layer"])
     counts = materialize(extracted.groupBy("layer").agg(*frames.filled_counts(extracted.drop("layer"))))
 
     def save(filled: Row) -> None:

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Collection, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedeps.functions.names import LAYERS
 from lakedeps.operators import extract, inventory, lineage
-from lakedeps.scratch import materialize, measure
+from lakedeps.scratch import measure
 from lakedeps.sources import catalog
 from lakedeps.sources.folders import Folder
 from lakedeps.sources.objects import scan_scripts
@@ -25,19 +26,20 @@ def run_lineage_job(
     *,
     root: str = "",
     listing: DataFrame | None = None,
+    file_list: DataFrame | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Read the scripts in the layers' ``folders``, save the six tables in ``database``, return the edges.
 
-    The column inventory comes from ``listing`` if there is one, and otherwise from the live catalog.
-    Any failed read or write fails the job; ``resume`` then goes on from the last finished table.
+    The column inventory comes from ``listing`` if there is one, and otherwise from the live catalog. ``root`` and
+    ``file_list`` are as in ``scan_scripts``. Any failed read or write fails the job; ``resume`` then goes on from
+    the last finished table.
     """
     catalog.create_database(spark, database)
     finished = _begin(spark, database, resume)
     unread = {layer: folder for layer, folder in folders.items() if f"{layer}_tables" not in finished}
     if unread:
-        scripts = materialize(scan_scripts(spark, unread, root))
-        check_scripts(scripts)
+        scripts = stage_scripts(scan_scripts(spark, unread, root, file_list))
     else:
         scripts = spark.createDataFrame([], "layer STRING, path STRING, query STRING")
     for name in build_steps(scripts, listing, database, resume=True):
@@ -45,11 +47,21 @@ def run_lineage_job(
     return catalog.load_table(spark, database, LINEAGE_TABLE)
 
 
-def check_scripts(scripts: DataFrame) -> None:
-    """Raise unless each layer has as many names and texts as it has paths."""
-    failed = extract.audit_scripts(scripts).where("NOT agree").first()
-    if failed:
-        raise ValueError(f"{failed.layer} has {failed.paths} paths, {failed.names} names and {failed.texts} texts.")
+def stage_scripts(scripts: DataFrame) -> DataFrame:
+    """Copy the scripts to a table partitioned by layer, so that each file is opened once and each step reads its own.
+
+    The same pass counts each layer's paths, names and texts, and raises unless they agree.
+    """
+
+    def counts(layer: str) -> Column:
+        return F.array(*(F.count(F.when(F.col("layer") == layer, F.col(name))) for name in ("path", "name", "query")))
+
+    staged, counted = measure(extract.name_scripts(scripts), F.array(*map(counts, LAYERS)), partition_by=["layer"])
+    for layer, (paths, names, texts) in zip(LAYERS, counted, strict=True):
+        if not paths == names == texts:
+            raise ValueError(f"{layer} has {paths} paths, {names} names and {texts} texts.")
+        log.info("Read %d %s scripts", paths, layer)
+    return staged
 
 
 def build_steps(scripts: DataFrame, listing: DataFrame | None, database: str, *, resume: bool = False) -> Iterator[str]:
@@ -76,7 +88,7 @@ def build_steps(scripts: DataFrame, listing: DataFrame | None, database: str, *,
     for name in BUILD_TABLES[len(finished) :]:
         catalog.save_table(steps[name](), database, name)
         finished.append(name)
-        _record(spark, database, finished)
+        _progress(spark, database).append_record(finished)
         yield name
 
 
@@ -118,14 +130,9 @@ def _checked_inventory(
 
 def _begin(spark: SparkSession, database: str, resume: bool) -> list[str]:
     finished = finished_tables(spark, database) if resume else []
-    _record(spark, database, finished)
+    _progress(spark, database).append_record(finished)
     return finished
 
 
-def _record(spark: SparkSession, database: str, finished: list[str]) -> None:
-    progress = _progress(spark, database)
-    progress.add_record(progress.last_record()[0] + 1, finished)
-
-
 def _progress(spark: SparkSession, database: str) -> Folder:
     return Folder(spark, catalog.table_folder(spark, database, "_build_progress"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakedeps.learning import load_seconds, script_layer, sensitive_columns
 from lakedeps.operators.lineage import lineage_edges
 from lakedeps.reports import estimates
+from lakedeps.scratch import new_folder
 from lakedeps.sources.catalog import save_table, scratch_database
 from lakedeps.sources.snapshot import LAYER_FOLDERS, read_listing, read_scripts, read_table, read_texts
 
@@ -31,20 +32,22 @@ def approx_script_profile(spark: SparkSession, snapshot: str) -> DataFrame:
     return estimates.approx_script_profile(read_scripts(spark, snapshot))
 
 
-def predict_sensitive_columns(spark: SparkSession, snapshot: str) -> DataFrame:
+def predict_sensitive_columns(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
     """Learn which columns hold personal data, and report precision, recall and F1 on held-out tables."""
     listing, reviews = read_listing(spark, snapshot), read_table(spark, snapshot, "column_reviews")
-    return sensitive_columns.predict_sensitive_columns(listing, reviews).report("Sensitive columns")
+    folder = folder or new_folder(spark, "model")
+    return sensitive_columns.predict_sensitive_columns(listing, reviews, folder).report("Sensitive columns", folder)
 
 
-def predict_script_layer(spark: SparkSession, snapshot: str) -> DataFrame:
+def predict_script_layer(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
     """Suggest a layer for every stored SQL file, and report the accuracy on those already in a layer."""
     scripts, objects = read_scripts(spark, snapshot), read_texts(spark, snapshot, "store_objects")
-    return script_layer.predict_script_layer(scripts, objects, LAYER_FOLDERS).report("Script layers")
+    folder = folder or new_folder(spark, "model")
+    return script_layer.predict_script_layer(scripts, objects, LAYER_FOLDERS, folder).report("Script layers", folder)
 
 
-def predict_load_seconds(spark: SparkSession, snapshot: str) -> DataFrame:
+def predict_load_seconds(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
     """Predict each table's load time, and report the held-out error beside that of a constant guess."""
     scripts, listing = read_scripts(spark, snapshot), read_listing(spark, snapshot)
-    runs = read_table(spark, snapshot, "load_runs")
-    return load_seconds.predict_load_seconds(scripts, listing, runs).report("Load times")
+    runs, folder = read_table(spark, snapshot, "load_runs"), folder or new_folder(spark, "model")
+    return load_seconds.predict_load_seconds(scripts, listing, runs, folder).report("Load times", folder)

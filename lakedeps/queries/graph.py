@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakedeps.graph.paths import closure
 from lakedeps.operators.lineage import lineage_edges
 from lakedeps.reports import build_plan, grouping, impact
+from lakedeps.scratch import new_folder
 from lakedeps.sources.catalog import save_table, scratch_database
 from lakedeps.sources.snapshot import read_scripts, read_table
 
@@ -64,9 +65,10 @@ def migration_groups(spark: SparkSession, snapshot: str) -> DataFrame:
     return grouping.migration_groups(read_scripts(spark, snapshot))
 
 
-def subject_areas(spark: SparkSession, snapshot: str) -> DataFrame:
+def subject_areas(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
     """Cluster the tables into subject areas that mostly read each other, and report the modularity."""
-    return grouping.subject_areas(read_scripts(spark, snapshot)).report("Subject areas")
+    areas = grouping.subject_areas(read_scripts(spark, snapshot))
+    return areas.report("Subject areas", folder or new_folder(spark, "areas"))
 
 
 def _edges(spark: SparkSession, snapshot: str) -> DataFrame:

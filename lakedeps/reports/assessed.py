@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lakedeps.sources.folders import Folder
+
 log = logging.getLogger(__name__)
 
 
@@ -14,8 +16,12 @@ class Assessed(NamedTuple):
     rows: DataFrame
     metrics: dict[str, float | None]
 
-    def report(self, title: str) -> DataFrame:
-        """Log the figures and return the rows, which keep them as metadata of their first column."""
+    def report(self, title: str, folder: str) -> DataFrame:
+        """Log the figures and add them, as one JSON file, to those of earlier runs in ``<folder>/metrics``.
+
+        Returns the rows, which keep the figures as metadata of their first column.
+        """
         log.info("%s: %s", title, self.metrics)
+        Folder(self.rows.sparkSession, f"{folder}/metrics").append_record(self.metrics)
         measured = {name: value for name, value in self.metrics.items() if value is not None}
         return self.rows.withMetadata(self.rows.columns[0], measured)

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,24 +32,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lakedeps-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, step: int = 0, *, written: bool = False) -> DataFrame:
+def materialize(df: DataFrame, step: int = 0, *, written: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by a checkpoint or else by a ``written`` table.
 
-    A loop passes the number of its ``step``, and gets a written table as often as it needs one.
+    A loop passes the number of its ``step``, and gets a written table as often as it needs one. A checkpoint
+    is always read whole, so name columns to ``partition_by`` if each reader wants only some of the rows.
     """
     spark = df.sparkSession
-    if written or (step and step % _STEPS_PER_WRITTEN_TABLE == 0):
+    if written or partition_by or (step and step % _STEPS_PER_WRITTEN_TABLE == 0):
         folder = new_folder(spark, "step")
-        df.write.parquet(folder)
-        return spark.read.schema(df.schema).parquet(folder)
+        df.write.parquet(folder, partitionBy=list(partition_by))
+        return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
     shared_folder(spark)
     return df.checkpoint()
 
 
-def measure(df: DataFrame, metric: Column, step: int = 0, *, written: bool = False) -> tuple[DataFrame, Any]:
-    """Materialize ``df`` and evaluate one aggregate over its rows in the same pass."""
+def measure(df: DataFrame, metric: Column, step: int = 0, **storage: Any) -> tuple[DataFrame, Any]:
+    """``materialize`` with the same options, and evaluate one aggregate over the rows in the same pass."""
     observation = Observation()
-    stored = materialize(df.observe(observation, metric.alias("metric")), step, written=written)
+    stored = materialize(df.observe(observation, metric.alias("metric")), step, **storage)
     return stored, observation.get["metric"]
 
 

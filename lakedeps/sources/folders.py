@@ -72,5 +72,9 @@ class Folder:
         if self._files.exists(record) or not self._files.rename(draft, record):
             raise FileExistsError(f"{record.toString()} was written by another run.")
 
+    def append_record(self, content: Any) -> None:
+        """Publish a JSON record after the newest one."""
+        self.add_record(self.last_record()[0] + 1, content)
+
     def _record(self, number: int):
         return self._path_class(self._path, f"{number:010d}.json")

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedeps.functions.names import script_name
+from lakedeps.functions.names import file_name, folder_name, script_name
 from lakedeps.sources.folders import Folder
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
@@ -56,14 +56,23 @@ def read_objects(listed: DataFrame, root: str) -> DataFrame:
     return files.select("name", F.octet_length("content").cast("long").alias("length"), "content")
 
 
-def scan_scripts(spark: SparkSession, folders: Mapping[str, str], root: str = "") -> DataFrame:
+def scan_scripts(
+    spark: SparkSession, folders: Mapping[str, str], root: str = "", file_list: DataFrame | None = None
+) -> DataFrame:
     """``layer``, ``path``, ``name`` and whole ``query`` of each ``.sql`` file directly in a layer's folder.
 
     ``folders`` maps each layer to its folder. If they are given relative to a ``root``, so are the
     paths. A folder that is missing or a file that cannot be read fails the scan.
+
+    A store lists a folder as one sequence, so that takes one task. For folders too large for it, pass the store's
+    own inventory as ``file_list``: each file's ``size``, and its path below ``root`` as ``name``.
     """
     uris = {layer: _arrow_uri(spark, posixpath.join(root, folder)) for layer, folder in folders.items()}
-    files = _read(_list(_roots(spark, sorted(set(uris.values())))).where(F.col("name").endswith(".sql")))
+    if file_list is None:
+        entries = _list(_roots(spark, sorted(set(uris.values()))))
+    else:
+        entries = _listed_in(file_list, {folder.rstrip("/"): uris[layer] for layer, folder in folders.items()})
+    files = _read(entries.where(F.col("name").endswith(".sql")))
     places = [
         F.when(
             F.col("root") == uris[layer],
@@ -107,6 +116,13 @@ def _roots(spark: SparkSession, uris: list[str]) -> DataFrame:
     )
 
 
+def _listed_in(file_list: DataFrame, uris: Mapping[str, str]) -> DataFrame:
+    """The entry of each listed file that lies directly in one of the folders, which ``uris`` maps to their roots."""
+    root = F.coalesce(*(F.when(folder_name("name") == folder, uri) for folder, uri in uris.items()))
+    entries = file_list.select(root.alias("root"), file_name("name").alias("name"), "size").where("root IS NOT NULL")
+    return entries.groupBy("root", "name").agg(F.expr("bigint(coalesce(max(size), 0)) AS size"))
+
+
 def _deal_out(entries: DataFrame) -> DataFrame:
     return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "root", "name")
 

@@ -1,8 +1,7 @@
 """Streaming jobs over the statement log and the scheduler's runs.
 
 Nothing bounds how late a row or its repeat may come, so these jobs set no watermark and drop nothing.
-Their state holds ids, names and times but no SQL text, and it grows with the feeds: on a cluster, keep it
-in RocksDB by setting ``spark.sql.streaming.stateStore.providerClass``.
+Their state grows with the feeds. It holds ids, names and times but no SQL text, and lies in RocksDB.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -10,9 +10,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakedeps.session import session_settings
 from lakedeps.sources.keyed_tables import KeyedTable, MergeFolder
 from lakedeps.sources.snapshot import SCHEMAS
 
+# No row is dropped for lateness, so state only grows. These keep it on disk rather than in the executors' heaps,
+# and upload only each batch's changes to it. A session's own choice takes precedence.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(spark: SparkSession, table: str, inbox: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """Stream the Parquet files that land in ``inbox``, with the declared schema of the snapshot ``table``."""
@@ -21,7 +32,8 @@ def read_feed(spark: SparkSession, table: str, inbox: str, batch_bytes: int = 64
 
 def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     """Append a stream's rows, each exactly once, to the table that ``appended_rows`` reads."""
-    return _start(rows.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, interval)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    return _start(rows.sparkSession, writer, folder, interval)
 
 
 def appended_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -53,9 +65,10 @@ def start_merging(
             # The stream's own state is committed only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
 
-    return _start(stream.writeStream.foreachBatch(merge_batch), folder, interval)
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(merge_batch), folder, interval)
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
+    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
+        return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakedeps.functions.names import script_table
+from lakedeps.functions.names import file_name, script_table
 from lakedeps.operators import lineage, versions
 from lakedeps.operators.frames import latest, union_all
 from lakedeps.operators.versions import CHANGE_ORDER
@@ -39,7 +39,7 @@ def read_script_files(spark: SparkSession, folders: Mapping[str, str], root: str
     # the files beside it. Without a great age limit, a file that kept an old timestamp would be ignored.
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.sql", "maxFileAge": "36500d"}
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    name = F.substring_index("path", "/", -1)
+    name = file_name("path")
     layers = []
     for layer, folder in folders.items():
         location = Folder(spark, posixpath.join(root, folder)).qualified()

@@ -39,6 +39,12 @@ def test_layers_may_share_a_folder_given_as_a_uri(spark, root):
     assert rows_of(scripts.select("layer", "path")) == [("gold", f"{folder}/x.sql"), ("silver", f"{folder}/x.sql")]
 
 
+def test_a_file_list_stands_in_for_listing_the_folders(spark, root):
+    listed = [(name, len(content) or None) for name, content in OBJECTS.items() if name != "ddl/Gold/wide.sql"]
+    found = objects.scan_scripts(spark, LAYER_FOLDERS, root, frame(spark, "name STRING, size BIGINT", listed * 2))
+    assert rows_of(found) == rows_of(objects.scan_scripts(spark, LAYER_FOLDERS, root).where("layer != 'gold'"))
+
+
 def test_a_missing_folder_fails_the_scan(spark, root):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         objects.scan_scripts(spark, {"gold": "missing"}, root).count()
