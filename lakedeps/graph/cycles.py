@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakedeps.graph.components import name_groups
 from lakedeps.graph.edges import both_directions, degrees, edges_among
-from lakedeps.graph.paths import closure
+from lakedeps.graph.paths import connected_pairs
 from lakedeps.graph.propagate import propagate
 from lakedeps.operators.frames import union_all
 from lakedeps.operators.skew import join_skewed
@@ -29,10 +29,10 @@ def cyclic_groups(edges: Sized) -> DataFrame:
     long cycle, they are found by labels, which takes more passes but only linear space.
     """
     core = _trim(edges)
-    pairs = closure(core.rows, max(_PAIRS_ALWAYS_AFFORDABLE, _PAIRS_PER_EDGE * edges.count))
+    pairs = connected_pairs(core.rows, max(_PAIRS_ALWAYS_AFFORDABLE, _PAIRS_PER_EDGE * edges.count))
     if pairs is None:
         return name_groups(_group_by_labels(core)).where("group_size > 1")
-    both_ways = both_directions(pairs.toDF("source", "target", "hops")).groupBy("source", "target").count()
+    both_ways = both_directions(pairs).groupBy("source", "target").count()
     return (
         both_ways.where("count = 2")
         .groupBy(F.col("source").alias("node"))

@@ -13,7 +13,7 @@ _HOPS_PER_STEP = 5
 # Makes the longest walks one edge longer and keeps the others. The hashes serve as in ``join_skewed``.
 _HOP = """(
     SELECT target AS node, IF(stay, length, length + 1) AS length, sum(mass * cost) AS mass, NOT stay AS is_longest
-    FROM {walks} JOIN {links} ON node = source AND xxhash64(node) = xxhash64(source)
+    FROM {walks} JOIN {links} ON xxhash64(node) = xxhash64(source) AND node = source
     WHERE is_longest OR stay
     GROUP BY ALL)"""
 

@@ -62,27 +62,34 @@ def routes_from(start: str, edges: DataFrame) -> DataFrame:
     return routes.rows.select("node", "hops", "via", F.concat_ws(_ARROW, F.lit(start), "route").alias("route"))
 
 
-def closure(edges: DataFrame, budget: float = math.inf) -> DataFrame | None:
-    """Each ``upstream`` and different ``downstream`` node that distinct edges connect, with the fewest ``hops``.
+def closure(edges: DataFrame) -> DataFrame:
+    """Each ``upstream`` and different ``downstream`` node that distinct edges connect, with the fewest ``hops``."""
+    return connected_pairs(edges).selectExpr("source AS upstream", "target AS downstream", "hops")
+
+
+def connected_pairs(edges: DataFrame, budget: float = math.inf) -> DataFrame | None:
+    """Each ``source`` and different ``target`` that distinct edges connect, with the fewest ``hops``.
+
+    In a graph without cycles, a pair is ``indirect`` if a path of several edges joins it, even beside an edge.
 
     Each step doubles the distance covered. It extends only the pairs at exactly the distance reached
     so far, so a path is put together in one way rather than once for each place it could be cut.
     A caller that has another way can set a ``budget``, and gets None before any step would join more rows.
     """
-    direct = edges.where("source != target").selectExpr("source AS upstream", "target AS downstream", "1 AS hops")
+    direct = edges.where("source != target").selectExpr("source", "target", "1 AS hops", "false AS indirect")
     pairs, covered = sized(direct, "count(*)"), 1
     for step in count(1):
         if not pairs.metric:
             return pairs.rows
-        first = pairs.rows.where(f"hops = {covered}").toDF("upstream", "middle", "so_far")
-        second = pairs.rows.toDF("middle", "downstream", "hops")
+        first = pairs.rows.where(f"hops = {covered}").selectExpr("source", "target AS middle")
+        second = pairs.rows.selectExpr("source AS middle", "target", "hops")
         if pairs.metric * pairs.count > budget and _join_size(first, second, "middle") > budget:
             return None
-        longer = join_skewed(first, pairs.join_side(second), "middle").where("upstream != downstream")
-        found = pairs.rows.union(longer.selectExpr("upstream", "downstream", "so_far + hops"))
+        longer = join_skewed(first, pairs.join_side(second), "middle").where("source != target")
+        found = pairs.rows.union(longer.selectExpr("source", "target", f"{covered} + hops", "true"))
         covered *= 2
-        shortest = found.groupBy("upstream", "downstream").agg(F.expr("min(hops) AS hops"))
-        pairs = sized(shortest, f"count_if(hops = {covered})", step)
+        merged = found.groupBy("source", "target").agg(F.min("hops").alias("hops"), F.max("indirect").alias("indirect"))
+        pairs = sized(merged, f"count_if(hops = {covered})", step)
 
 
 def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:

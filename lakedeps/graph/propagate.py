@@ -80,7 +80,7 @@ def _step_statement(merge: str, extend: str, within: Sequence[str], per: Sequenc
             FROM (
                 SELECT {"".join(f"h.{name}, " for name in (*within, *per))}target, {extend} AS sent, stay
                 FROM {holders} h JOIN {{links}} l
-                    ON node = source AND xxhash64(node) = xxhash64(source)
+                    ON xxhash64(node) = xxhash64(source) AND node = source
                     {"".join(f" AND h.{name} = l.{name}" for name in within)}
                 WHERE fresh OR stay
                 {settled})

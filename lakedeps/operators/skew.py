@@ -1,13 +1,10 @@
-"""Joins, pairings and ordered scans that stay parallel when one key holds much of the data."""
+"""Joins and pairings that stay parallel when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.scratch import materialize
-
-_SLICE = "_slice"
 _TILE_SIDE = 512
 
 
@@ -17,12 +14,14 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     Adaptive execution broadcasts a side that it has measured to be small, and otherwise splits
     oversized partitions. But it gives up on splitting if an aggregate on the same key shares the
     join's shuffle, which is the usual shape of a lookup. Joining on the key's hash as well gives the
-    join shuffles of its own. Unless the join is inner, the hot side must be the left one.
+    join shuffles of its own, and lets it sort numbers rather than names that all start alike.
+
+    Unless the join is inner, the hot side must be the left one.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [f"{key} = {other}" for key, other in renamed.items()]
-    equal.append(f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})")
+    equal = [f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"]
+    equal += [f"{key} = {other}" for key, other in renamed.items()]
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
@@ -61,38 +60,3 @@ def _join_tiles(left: DataFrame, right: DataFrame, on: str, grid: DataFrame) ->
 
     tiles = copies(left, "row", "column").hint("merge").join(copies(right, "column", "row"), [on, "row", "column"])
     return tiles.drop("row", "column")
-
-
-class OrderedGroups:
-    """Window functions over groups of any size.
-
-    Rows are cut into evenly filled ranges of key and order, so a hot key spans many slices. A window
-    runs within a slice, and one summary row per key and slice carries the result into later slices.
-    """
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = list(keys), list(order)
-        self._within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-
-    def slice(self, df: DataFrame) -> DataFrame:
-        """Assign each row its slice, for good. Call this first. The order must be unique within a key."""
-        ranges = df.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-
-    def previous(self, sliced: DataFrame, value: str, into: str) -> DataFrame:
-        """Add the non-null ``value`` of the key's previous row; null on its first row."""
-        last = F.max_by(value, F.struct(*self.order))
-        carried = self._carry(sliced, last, F.last)
-        return carried.withColumn(into, F.coalesce(F.lag(value).over(self._within_slice), "carried")).drop("carried")
-
-    def running_total(self, sliced: DataFrame, value: str, into: str) -> DataFrame:
-        """Add the sum of ``value`` over the key's rows up to and including this one."""
-        so_far = F.sum(value).over(self._within_slice.rowsBetween(Window.unboundedPreceding, 0))
-        carried = self._carry(sliced, F.sum(value), F.sum)
-        return carried.withColumn(into, so_far + F.coalesce("carried", F.lit(0))).drop("carried")
-
-    def _carry(self, sliced: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        summaries = sliced.groupBy(*self.keys, _SLICE).agg(summary.alias("summary"))
-        carried = summaries.select(*self.keys, _SLICE, combine("summary").over(earlier).alias("carried"))
-        return sliced.join(carried.where("carried IS NOT NULL"), [*self.keys, _SLICE], "left")

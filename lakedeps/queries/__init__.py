@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lakedeps.queries import build, changes, columns, estimates, graph, overview, quality, steps, usage
+from lakedeps.queries import build, changes, columns, estimates, graph, incidents, overview, quality, steps, usage
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries by name."""
     return {
         name: function
-        for module in (build, steps, quality, overview, usage, columns, changes, graph, estimates)
+        for module in (build, steps, quality, overview, usage, columns, changes, graph, incidents, estimates)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

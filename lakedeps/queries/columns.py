@@ -27,6 +27,16 @@ def column_expression_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
     return parsed.column_expression_lineage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
+def column_condition_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
+    """List the input columns that each script joins or filters on, which its outputs do not show."""
+    return parsed.column_condition_lineage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
+
+
+def join_keys(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find the pairs of columns on which scripts join tables, to document keys that the catalog does not declare."""
+    return parsed.join_keys(read_scripts(spark, snapshot), read_listing(spark, snapshot))
+
+
 def column_origins(spark: SparkSession, snapshot: str) -> DataFrame:
     """Trace each column back across all scripts to the source columns that it comes from in the end."""
     return column_flow.column_origins(column_expression_lineage(spark, snapshot))
@@ -74,6 +84,12 @@ def sensitive_column_spread(spark: SparkSession, snapshot: str) -> DataFrame:
     return columns.sensitive_column_spread(edges, read_listing(spark, snapshot), reviews)
 
 
+def sensitive_data_access(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Audit which users read which columns of personal data, how often and how lately."""
+    statements = read_texts(spark, snapshot, "statement_log")
+    return columns.sensitive_data_access(sensitive_column_spread(spark, snapshot), statements)
+
+
 def similar_schemas(spark: SparkSession, snapshot: str) -> DataFrame:
     """Find pairs of tables with nearly the same columns, and say whether an edge explains the likeness."""
     return grouping.similar_schemas(read_listing(spark, snapshot), lineage_edges(read_scripts(spark, snapshot)))

@@ -23,6 +23,9 @@ EXPRESSIONS = {
     "full_name": f"(layer || '.' || replace(split_part(path, '/', -1), '.sql', '')).{_LOWER}",
     "clean_text": f"trim(regexp_replace({_UNCOMMENTED}, '[{_SPACES}]+', ' ', 'g'), ' ')",
     "tokens": f"coalesce(regexp_extract_all({_UNCOMMENTED}, '[^{_SPACES}();]+'), [])",
+    "words": rf"regexp_extract_all({_UNCOMMENTED}, '[\p{{L}}\p{{Nd}}_]+')",
+    "selects_all": """len(list_filter(tokens, lambda t, i:
+        contains(t, '.*') OR (starts_with(t, '*') AND i > 1 AND tokens[i - 1] IN ('select', 'distinct')))) > 0""",
     "refs": "list_filter(tokens, lambda t, i: i > 1 AND tokens[i - 1] IN ('from', 'join') AND t <> 'select')",
     "lake_refs": r"list_sort(list_distinct(list_filter(refs, lambda r: regexp_matches(r, '(bronze|silver|gold)\.'))))",
     "written_name": """CASE WHEN list_has_any(tokens, ['create', 'insert', 'merge']) THEN translate(list_filter(

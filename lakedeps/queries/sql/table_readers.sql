@@ -1,6 +1,2 @@
-SELECT source, path, owner_team, full_name AS reader_table,
-    regexp_extract_all($clean_text, '[\p{L}\p{Nd}_]+') AS words,
-    len(list_filter(tokens, lambda t, i:
-        contains(t, '.*')
-            OR (starts_with(t, '*') AND i > 1 AND tokens[i - 1] IN ('select', 'distinct')))) > 0 AS selects_all
+SELECT source, path, owner_team, full_name AS reader_table, $words AS words, $selects_all AS selects_all
 FROM (SELECT DISTINCT source, path FROM edge_mentions WHERE source <> target) JOIN scanned_scripts USING (path)

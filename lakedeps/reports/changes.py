@@ -10,7 +10,8 @@ from lakedeps.functions.names import script_table
 from lakedeps.graph.paths import nearest_origins
 from lakedeps.operators import lineage
 from lakedeps.operators.frames import latest
-from lakedeps.operators.skew import OrderedGroups, join_skewed
+from lakedeps.operators.ordered import OrderedGroups
+from lakedeps.operators.skew import join_skewed
 from lakedeps.operators.versions import CHANGE_ORDER, before_and_after, script_versions
 from lakedeps.scratch import materialize, sized
 

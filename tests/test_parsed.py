@@ -93,6 +93,17 @@ COLUMNS = {
     "merge into gold.t using silver.b s on 1 = 1 when not matched then insert (k, n) values (s.id, nvl(qty, 0))": (
         "k=b.id n<b.qty"
     ),
+    "select (select max(qty) + a.price from silver.b b where b.id = a.id) as most from silver.a a": (
+        "most<a.price most<b.qty"
+    ),
+    "merge into silver.a t using silver.b s on t.id = s.id when matched then update set price = t.price + s.qty": (
+        "price<a.price price<b.qty"
+    ),
+    'select silver.b.id, "X".price from gold.b join silver.b join silver.a `x`': "id=b.id price=a.price",
+    "select id + 1, id k from silver.a union select * from silver.b union select qty, 1, id from silver.b": (
+        "_c0<a.id _c0<b.qty id=b.id k<a.id qty=b.qty"
+    ),
+    "select t.price, t.qty from silver.a t, silver.b t": "price=a.price qty=b.qty",
     "select null as n, current_date d from silver.b": "d:constant n:constant",
     "with recursive r as (select id from silver.b union all select id + 1 from r) select id from r": "id<b.id",
     "select u.k, n, id, b.lost from silver.u join silver.b": "id=b.id k=u.k? lost=b.lost? n=u.n?",
@@ -102,6 +113,37 @@ COLUMNS = {
     "drop table gold.t": "",
 }
 
+# For each text, the columns in its conditions, and the pairs of columns that it joins on.
+CONDITIONS = {
+    "select 1 from silver.a a left join silver.b b on b.id = a.id and qty > 0, gold.c where a.price = 1 group by k": (
+        "filter:a.price join:a.id join:b.id join:b.qty",
+        "a.id=b.id",
+    ),
+    "select 1 from silver.a a, silver.b b where (price = qty or a.id >= b.id) and a.id + 1 = b.id and a.id = price": (
+        "filter:a.id filter:a.price filter:b.id filter:b.qty",
+        "a.price=b.qty",
+    ),
+    "with c as (select id k, qty * 2 n from silver.b) select * from c join silver.a on k = id and n = price": (
+        "join:a.id join:a.price join:b.id join:b.qty",
+        "a.id=b.id",
+    ),
+    "select 1 from silver.a a where not exists (select * from silver.b b where b.id = a.price)": (
+        "filter:a.price filter:b.id",
+        "a.price=b.id",
+    ),
+    "select 1 from silver.a where ship.zip in (select qty from silver.b) and true = id": (
+        "filter:a.id filter:a.ship filter:b.qty",
+        "",
+    ),
+    "merge into silver.a t using silver.b s on t.id = s.gone when matched then update set price = qty": (
+        "join:a.id join:b.gone?",
+        "a.id=b.gone?",
+    ),
+    "select distinct on (price) 1 from silver.a join silver.b using (id)": ("join:a.id join:b.id", ""),
+    "select id from silver.a -- where price = 1": ("", ""),
+    None: ("", ""),
+}
+
 
 def numbered_scripts(spark, texts):
     return frame(spark, "scripts", [(str(number), "gold", text, None, None) for number, text in enumerate(texts)])
@@ -137,6 +179,25 @@ def test_columns_traced(found_columns, text):
     assert " ".join(sorted(found_columns[text])) == COLUMNS[text]
 
 
+def test_columns_in_conditions(spark):
+    found = defaultdict(list)
+    scripts, listing = numbered_scripts(spark, CONDITIONS), frame(spark, "table_schemas", LISTING)
+    for row in parsed.column_condition_lineage(scripts, listing).collect():
+        column = f"{row.source.removeprefix('silver.')}.{row.source_column}{'' if row.in_catalog else '?'}"
+        found[list(CONDITIONS)[int(row.path)]].append(f"{row.clause}:{column}")
+    assert [" ".join(sorted(found[text])) for text in CONDITIONS] == [columns for columns, _ in CONDITIONS.values()]
+
+
+def test_join_keys_count_the_scripts_that_use_them(spark):
+    keys = parsed.join_keys(numbered_scripts(spark, CONDITIONS), frame(spark, "table_schemas", LISTING))
+    found = {
+        f"{a}.{column_a}={b}.{column_b}{'' if in_catalog else '?'}".replace("silver.", ""): (scripts, int(first))
+        for a, column_a, b, column_b, scripts, first, in_catalog in keys.collect()
+    }
+    pairs = [pair for _, pair in CONDITIONS.values()]
+    assert found == {pair: (pairs.count(pair), pairs.index(pair)) for pair in pairs if pair}
+
+
 def test_very_long_statements_are_read_to_their_end(spark):
     items = ", ".join(f"qty + {number} as c{number}" for number in range(5_000))
     filler = "/* " + "* /" * 50_000 + " */ '" + "''" * 50_000 + "' as text"
@@ -154,7 +215,8 @@ def test_no_text_makes_the_job_fail(spark):
     generator = random.Random(7)
     scripts = numbered_scripts(spark, [" ".join(generator.choices(pieces, k=25)) for _ in range(3_000)])
     assert parsed.parsed_table_lineage(scripts).collect()
-    assert parsed.column_expression_lineage(scripts, frame(spark, "table_schemas", LISTING)).collect()
+    for report in (parsed.column_expression_lineage, parsed.column_condition_lineage):
+        assert report(scripts, frame(spark, "table_schemas", LISTING)).collect()
 
 
 def test_verdicts_on_the_keyword_scan(spark):

@@ -6,7 +6,8 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lakedeps.operators.skew import OrderedGroups, join_skewed, tiled_join, tiled_pairs
+from lakedeps.operators.ordered import OrderedGroups, join_as_of
+from lakedeps.operators.skew import join_skewed, tiled_join, tiled_pairs
 from lakedeps.reports.grouping import tables_read_together
 from lakedeps.session import session_settings
 from tests.comparison import rows_of
@@ -62,6 +63,21 @@ def test_ordered_scans_carry_over_the_slices_of_a_hot_key(spark):
     assert rows_of(scanned.select("key", "place", "before", "total")) == expected
 
 
+def test_as_of_join_equals_a_search_of_all_events(spark):
+    generator = random.Random(8)
+    keys = ["hot"] * 20 + ["a", "z"]
+    events = [(generator.choice(keys), generator.randrange(5, 60), generator.randrange(1_000)) for _ in range(40)]
+    probes = [(generator.choice([*keys, "no events"]), generator.randrange(70), number) for number in range(600)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = join_as_of(
+            frame(spark, "key STRING, moment BIGINT, probe BIGINT", probes),
+            frame(spark, "key STRING, moment BIGINT, event BIGINT", events * 2),
+            ["key"],
+        )
+    earlier = {probe: [row[2] for row in events if row[0] == probe[0] and row[1] <= probe[1]] for probe in probes}
+    assert rows_of(found) == sorted((*probe, max(seen)) for probe, seen in earlier.items() if seen)
+
+
 def test_a_script_with_fifty_thousand_inputs_counts_without_pairing_them_all(spark):
     everything = " ".join(f"join bronze.t{number}" for number in range(50_000))
     pairs = [script(f"silver.p{n}", f"from bronze.t{n} join bronze.t{n + 1}") for n in range(0, 50_000, 2)]
