@@ -12,7 +12,8 @@ _HOPS_PER_STEP = 5
 
 # Makes the longest walks one edge longer and keeps the others. The hashes serve as in ``join_skewed``.
 _HOP = """(
-    SELECT target AS node, IF(stay, length, length + 1) AS length, sum(mass * cost) AS mass, NOT stay AS is_longest
+    SELECT target AS node, IF(stay, length, length + 1) AS length, sum(IF(stay, mass, mass * cost)) AS mass,
+        NOT stay AS is_longest
     FROM {walks} JOIN {links} ON xxhash64(node) = xxhash64(source) AND node = source
     WHERE is_longest OR stay
     GROUP BY ALL)"""
@@ -34,7 +35,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return latest.selectExpr("node", "mass AS score")
     moves = edges.where("source != target")
     shares = moves.groupBy("source").agg((damping / F.count("target")).alias("cost"))
-    links = sized(with_stays(join_skewed(moves, shares, "source"), neutral_cost=1))
+    links = sized(with_stays(join_skewed(moves, shares, "source")))
 
     walks, totals = [latest], [float(nodes)]
     while len(totals) <= iterations and totals[-1]:

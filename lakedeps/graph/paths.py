@@ -7,37 +7,40 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.graph.propagate import propagate
-from lakedeps.operators.skew import join_skewed
+from lakedeps.graph.propagate import Flow, propagate
+from lakedeps.operators.skew import join_skewed, tiled_join
 from lakedeps.scratch import sized
 
 _ARROW = " > "
 
+# A node through which one step would join more pairs than this is spread over many tasks.
+_PAIRS_PER_TASK = 5_000_000
+
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` of ``starts``, and each node that a path leads to from one of them."""
-    return propagate(starts.withColumn("value", F.lit(0)), edges).select("node")
+    return propagate(starts.withColumn("value", F.lit(0)), edges, Flow()).select("node")
 
 
 def distances(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` from each start, as ``origin``, to each ``node`` it reaches, itself included."""
     seeds = starts.selectExpr(*within, "node", "node AS origin", "0 AS value")
-    found = propagate(seeds, _unit_costs(edges), extend="value + cost", within=within, per=["origin"])
+    found = propagate(seeds, edges, Flow("value + cost"), within=within, per=["origin"])
     return found.withColumnRenamed("value", "hops")
 
 
 def nearest_origins(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` reached, the fewest ``hops`` from any start and the smallest ``origin`` that near."""
-    farther = "struct(value.hops + cost AS hops, value.origin AS origin)"
+    farther = Flow("struct(value.hops + cost AS hops, value.origin AS origin)")
     seeds = starts.selectExpr(*within, "node", "struct(0 AS hops, node AS origin) AS value")
-    return propagate(seeds, _unit_costs(edges), extend=farther, within=within).select(*within, "node", "value.*")
+    return propagate(seeds, edges, farther, within=within).select(*within, "node", "value.*")
 
 
 def longest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` of a graph without cycles, the greatest total ``cost`` of a path that ends at it."""
     seeds = edges.selectExpr(*within, "source AS node", "0L AS value").distinct()
-    found = propagate(seeds, edges, merge="max", extend="value + cost", within=within)
-    return found.withColumnRenamed("value", "cost")
+    longest = Flow("value + cost", merge="max({0})", stride="max(first_cost + cost)")
+    return propagate(seeds, edges, longest, within=within).withColumnRenamed("value", "cost")
 
 
 def routes_from(start: str, edges: DataFrame) -> DataFrame:
@@ -70,33 +73,33 @@ def closure(edges: DataFrame) -> DataFrame:
 def connected_pairs(edges: DataFrame, budget: float = math.inf) -> DataFrame | None:
     """Each ``source`` and different ``target`` that distinct edges connect, with the fewest ``hops``.
 
-    In a graph without cycles, a pair is ``indirect`` if a path of several edges joins it, even beside an edge.
-
     Each step doubles the distance covered. It extends only the pairs at exactly the distance reached
     so far, so a path is put together in one way rather than once for each place it could be cut.
     A caller that has another way can set a ``budget``, and gets None before any step would join more rows.
     """
-    direct = edges.where("source != target").selectExpr("source", "target", "1 AS hops", "false AS indirect")
+    direct = edges.where("source != target").selectExpr("source", "target", "1 AS hops")
     pairs, covered = sized(direct, "count(*)"), 1
     for step in count(1):
         if not pairs.metric:
             return pairs.rows
         first = pairs.rows.where(f"hops = {covered}").selectExpr("source", "target AS middle")
         second = pairs.rows.selectExpr("source AS middle", "target", "hops")
-        if pairs.metric * pairs.count > budget and _join_size(first, second, "middle") > budget:
+        surely_cheap = pairs.is_small and pairs.metric * pairs.count <= budget
+        total, largest = (0, 0) if surely_cheap else _join_sizes(first, second, "middle")
+        if total > budget:
             return None
-        longer = join_skewed(first, pairs.join_side(second), "middle").where("source != target")
-        found = pairs.rows.union(longer.selectExpr("source", "target", f"{covered} + hops", "true"))
+        if largest > _PAIRS_PER_TASK:
+            longer = tiled_join(first, second, "middle")
+        else:
+            longer = join_skewed(first, pairs.join_side(second), "middle")
+        found = pairs.rows.union(longer.where("source != target").selectExpr("source", "target", f"{covered} + hops"))
         covered *= 2
-        merged = found.groupBy("source", "target").agg(F.min("hops").alias("hops"), F.max("indirect").alias("indirect"))
-        pairs = sized(merged, f"count_if(hops = {covered})", step)
+        shortest = found.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        pairs = sized(shortest, f"count_if(hops = {covered})", step)
 
 
-def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:
+def _join_sizes(left: DataFrame, right: DataFrame, key: str) -> tuple[float, float]:
+    """The rows that a join would give in all, and for its largest key."""
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     per_key = sides.groupBy(key).agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS joined"))
-    return per_key.agg(F.sum("joined")).first()[0]
-
-
-def _unit_costs(edges: DataFrame) -> DataFrame:
-    return edges.withColumn("cost", F.lit(1))
+    return per_key.agg(F.sum("joined"), F.max("joined")).first()

@@ -1,6 +1,7 @@
 """Spread values along edges until nothing changes: the loop under most of the graph algorithms."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from lakedeps.graph.edges import degrees
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import measure, sized
 
-# Hops chained into one Spark job, between two checkpoints.
+# Hops chained into one Spark query, between two checkpoints.
 _HOPS_PER_STEP = 4
 
 # A graph that is still changing after this many steps has long chains, and gets strides over them.
@@ -20,24 +21,33 @@ _STEPS_BEFORE_STRIDES = 5
 _STRIDE_GROWTH = 4
 
 
-def with_stays(moves: DataFrame, neutral_cost: int, within: Sequence[str] = ()) -> DataFrame:
-    """The moves with their ``cost``, and for each target a link to itself, marked ``stay``.
+@dataclass(frozen=True)
+class Flow:
+    """How values travel, in SQL. By default they stay as they are and the smallest wins.
+
+    Attributes:
+        extend: what ``value`` becomes over an edge or a path of some ``cost``.
+        merge: the aggregate over the values ``{0}`` that meet at a node. Merging a value twice must not matter.
+        stride: the aggregate for the best of several paths that each consist of a ``first_cost`` and a ``cost``.
+    """
+
+    extend: str = "value"
+    merge: str = "min({0})"
+    stride: str = "min(first_cost + cost)"
+
+
+def with_stays(moves: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The moves with their ``cost``, and for each target a link to itself without one, marked ``stay``.
 
     Over these links values last from hop to hop along one chain of joins, where a union with the previous
     hop would double the plan each time.
     """
-    stays = moves.selectExpr(*within, "target AS source", "target", f"{neutral_cost} AS cost", "true").distinct()
+    stays = moves.select(*within, "target").distinct().selectExpr(*within, "target", "target", "NULL", "true")
     return moves.selectExpr(*within, "source", "target", "cost", "false AS stay").union(stays)
 
 
 def propagate(
-    seeds: DataFrame,
-    edges: DataFrame,
-    *,
-    merge: str = "min",
-    extend: str | None = None,
-    within: Sequence[str] = (),
-    per: Sequence[str] = (),
+    seeds: DataFrame, edges: DataFrame, flow: Flow, *, within: Sequence[str] = (), per: Sequence[str] = ()
 ) -> DataFrame:
     """The ``value`` of every ``node`` that is a seed or that a path of any length leads to from one.
 
@@ -45,15 +55,14 @@ def propagate(
 
     Args:
         seeds: the starting ``value`` of some nodes. It is read twice, so it should be cheap.
-        edges: ``source`` and ``target``, and a numeric ``cost`` if ``extend`` is given. It is read twice too.
-        merge: the SQL aggregate for the values that meet at a node; merging a value twice must not matter.
-        extend: SQL for what ``value`` becomes over an edge or path of some ``cost``. By default it stays.
+        edges: ``source``, ``target`` and a ``cost``, which is 1 if they have none. It is read twice too.
+        flow: how the values travel.
         within: columns of both seeds and edges that tell separate graphs apart.
         per: columns of the seeds whose values spread separately over the same graph.
     """
-    graph = sized(with_stays(edges if extend else edges.withColumn("cost", F.lit(0)), 0, within))
+    graph = sized(with_stays(edges if "cost" in edges.columns else edges.withColumn("cost", F.lit(1)), within))
     links, strides = graph, graph
-    statement = _step_statement(merge, extend or "value", within, per)
+    statement = _step_statement(flow, within, per)
     state = seeds.selectExpr(*within, *per, "node", "value", "true AS fresh")
     for step in count(1):
         advanced = seeds.sparkSession.sql(statement, state=state, links=links.join_side())
@@ -61,34 +70,35 @@ def propagate(
         if not changed:
             return state.drop("fresh")
         if step >= _STEPS_BEFORE_STRIDES and 0 < strides.count <= _STRIDE_GROWTH * graph.count:
-            strides = sized(_doubled(strides.rows.where("NOT stay"), within, merge if extend else "min"), step=step)
+            strides = sized(_doubled(strides.rows.where("NOT stay"), flow, within), step=step)
             links = sized(links.rows.union(strides.rows))
 
 
-def _step_statement(merge: str, extend: str, within: Sequence[str], per: Sequence[str]) -> str:
+def _step_statement(flow: Flow, within: Sequence[str], per: Sequence[str]) -> str:
     """Several hops from the fresh rows of ``{state}`` over ``{links}``, the last merged with the whole state.
 
     One statement is analyzed much faster than as many chained calls. The hashes serve as in ``join_skewed``.
     """
     groups = "".join(f"{name}, " for name in (*within, *per))
+    held_groups = "".join(f"held.{name}, " for name in (*within, *per))
+    same_graph = "".join(f" AND held.{name} = link.{name}" for name in within)
+    merged, kept = flow.merge.format("sent"), flow.merge.format("IF(stay, sent, NULL)")
     holders = "(SELECT * FROM {state} WHERE fresh)"
     for hop in range(1, _HOPS_PER_STEP + 1):
         settled = f"UNION ALL SELECT {groups}node, value, true FROM {{state}}" if hop == _HOPS_PER_STEP else ""
         holders = f"""(
-            SELECT {groups}target AS node, {merge}(sent) AS value,
-                NOT {merge}(sent) <=> {merge}(IF(stay, sent, NULL)) AS fresh
+            SELECT {groups}target AS node, {merged} AS value, NOT {merged} <=> {kept} AS fresh
             FROM (
-                SELECT {"".join(f"h.{name}, " for name in (*within, *per))}target, {extend} AS sent, stay
-                FROM {holders} h JOIN {{links}} l
-                    ON xxhash64(node) = xxhash64(source) AND node = source
-                    {"".join(f" AND h.{name} = l.{name}" for name in within)}
+                SELECT {held_groups}target, IF(stay, value, {flow.extend}) AS sent, stay
+                FROM {holders} held
+                JOIN {{links}} link ON xxhash64(node) = xxhash64(source) AND node = source{same_graph}
                 WHERE fresh OR stay
                 {settled})
             GROUP BY {groups}target)"""
     return holders
 
 
-def _doubled(strides: DataFrame, within: Sequence[str], best: str) -> DataFrame:
+def _doubled(strides: DataFrame, flow: Flow, within: Sequence[str]) -> DataFrame:
     """Links that stand for two strides in a row, so that a chain takes a logarithmic number of steps.
 
     Strides only speed things up. None is made across a hub, where they would multiply; values cross
@@ -99,6 +109,4 @@ def _doubled(strides: DataFrame, within: Sequence[str], best: str) -> DataFrame:
     first = strides.selectExpr(*within, "source", "target AS node", "cost AS first_cost")
     second = strides.selectExpr(*within, "source AS node", "target", "cost")
     walks = join_skewed(join_skewed(first, narrow, keys, "left_semi"), second, keys)
-    return walks.groupBy(*within, "source", "target").agg(
-        F.expr(f"{best}(first_cost + cost) AS cost"), F.expr("false AS stay")
-    )
+    return walks.groupBy(*within, "source", "target").agg(F.expr(f"{flow.stride} AS cost"), F.expr("false AS stay"))

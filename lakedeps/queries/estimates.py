@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakedeps.graph.reach import estimate_reach
 from lakedeps.learning import load_seconds, script_layer, sensitive_columns
 from lakedeps.operators.lineage import lineage_edges
 from lakedeps.reports import estimates
@@ -19,7 +20,7 @@ def approx_table_readers(spark: SparkSession, snapshot: str, database: str | Non
 
 def approx_downstream_reach(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimate how many tables depend on each table and source system, without listing all pairs."""
-    return estimates.approx_downstream_reach(lineage_edges(read_scripts(spark, snapshot)))
+    return estimate_reach(lineage_edges(read_scripts(spark, snapshot)))
 
 
 def approx_hot_references(spark: SparkSession, snapshot: str) -> DataFrame:

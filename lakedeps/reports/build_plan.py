@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lakedeps.functions.names import script_table
 from lakedeps.graph import paths
 from lakedeps.graph.cycles import cyclic_groups, with_groups
-from lakedeps.graph.edges import both_directions, degrees
+from lakedeps.graph.edges import both_directions
+from lakedeps.graph.shortcuts import implied_edges
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize, measure, sized
@@ -69,31 +70,11 @@ def shortcut_edges(edges: DataFrame) -> DataFrame:
     """Edges that a longer path implies, each with the smallest ``witness`` on such a path."""
     graph = sized(edges)
     crossing = materialize(with_groups(graph.rows, sized(cyclic_groups(graph)).join_side()))
-    pairs = paths.connected_pairs(_between_groups(crossing))
-    implied = materialize(pairs.where("hops = 1 AND indirect").select("source", "target"))
     keys = ["source_group", "target_group"]
-    witnesses = _smallest_between(implied, pairs).toDF(*keys, "witness")
+    witnesses = implied_edges(sized(_between_groups(crossing))).toDF(*keys, "witness")
     return join_skewed(crossing, witnesses, keys).select("source", "target", "witness")
 
 
-def _smallest_between(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each edge, the smallest node that the connected ``pairs`` put below its source and above its target.
-
-    Each edge lists whichever of those two sets is smaller and looks its members up in the other, so a
-    table that everything reads is not listed once for each of its readers.
-    """
-    counts = materialize(degrees(pairs))
-    below = counts.selectExpr("node AS source", "leaving AS below")
-    above = counts.selectExpr("node AS target", "entering AS above")
-    searches = join_skewed(join_skewed(edges, below, "source"), above, "target").selectExpr(
-        "source", "target", "below <= above AS forward", "IF(below <= above, source, target) AS end"
-    )
-    listed = join_skewed(both_directions(pairs).toDF("forward", "end", "node"), searches, ["forward", "end"])
-    rest = listed.selectExpr("*", "IF(forward, node, source) AS first", "IF(forward, target, node) AS last")
-    known = pairs.selectExpr("source AS first", "target AS last")
-    return join_skewed(rest, known, ["first", "last"], "left_semi").groupBy("source", "target").agg(F.min("node"))
-
-
 def _grouped_graph(scripts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every ``node`` with its ``group_name``, and the edges between the groups."""
     edges = sized(lineage.lineage_edges(scripts))

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from lakedeps.functions import sql_text
 from lakedeps.functions.times import week_start
-from lakedeps.graph.edges import reverse
-from lakedeps.graph.propagate import propagate
 from lakedeps.operators import activity
-from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize
 
 # Distinct-count sketches keep 2^12 values, for a standard error of 1.6%.
 _SKETCH_BITS = 12
@@ -45,26 +41,6 @@ def approx_table_readers(sketches: DataFrame) -> DataFrame:
     return weeks.unionByName(merge_reader_sketches(sketches).withColumn("period", F.lit("all")))
 
 
-def approx_downstream_reach(edges: DataFrame) -> DataFrame:
-    """For each node, its exact ``readers`` and the estimated ``reach`` of all other nodes downstream.
-
-    Each node starts with a theta sketch of itself and its readers, and sketches flow upstream until
-    none grows. A node holds 32 KB at most, however much depends on it, and small counts are exact.
-    """
-    edges = materialize(edges)
-    members = edges.selectExpr("stack(3, source, target, source, source, target, target) AS (node, member)")
-    nodes = materialize(
-        members.groupBy("node").agg(
-            F.expr("count_if(member != node) AS readers"), F.theta_sketch_agg("member", _SKETCH_BITS).alias("value")
-        )
-    )
-    read = nodes.where("readers > 0")
-    upstream = join_skewed(reverse(edges), read.selectExpr("node AS source"), "source", "left_semi")
-    sketches = propagate(read, upstream, merge="theta_union_agg")
-    estimates = sketches.selectExpr("node", "theta_sketch_estimate(value) - 1 AS others")
-    return nodes.join(estimates, "node", "left").selectExpr("node", "readers", "greatest(readers, others) AS reach")
-
-
 def approx_hot_references(statements: DataFrame, share: float = 0.002) -> DataFrame:
     """Names with their estimated ``mentions``: all that make up ``share`` of the ``total``, none below half that.
 

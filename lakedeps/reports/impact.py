@@ -7,7 +7,7 @@ from lakedeps.functions.times import epoch_micros
 from lakedeps.graph import paths
 from lakedeps.graph.edges import reverse
 from lakedeps.graph.pagerank import pagerank
-from lakedeps.graph.propagate import propagate
+from lakedeps.graph.propagate import Flow, propagate
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.frames import latest
 from lakedeps.operators.skew import join_skewed
@@ -50,7 +50,7 @@ def stale_tables(edges: DataFrame, runs: DataFrame) -> DataFrame:
     ended = activity.named_runs(runs).where(activity.SUCCEEDED).where("ended_at IS NOT NULL")
     loaded = materialize(ended.groupBy(F.col("full_name").alias("node")).agg(F.max("ended_at").alias("loaded_at")))
     newest_first = F.struct((-epoch_micros("loaded_at")).alias("age"), "node", "loaded_at")
-    newest = propagate(loaded.withColumn("value", newest_first), materialize(edges))
+    newest = propagate(loaded.withColumn("value", newest_first), materialize(edges), Flow())
     return (
         loaded.join(newest, "node")
         .where("value.loaded_at > loaded_at")

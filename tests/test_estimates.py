@@ -7,6 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from lakedeps.graph.reach import estimate_reach
 from lakedeps.learning import load_seconds, sensitive_columns
 from lakedeps.queries import estimates as queries
 from lakedeps.queries.graph import subject_areas
@@ -63,10 +64,16 @@ def test_downstream_reach(spark, any_snapshot):
 def test_reach_beyond_the_size_of_a_sketch_counts_shared_readers_once(spark):
     edges = [("top", "a"), ("top", "b"), ("b", "top")]
     edges += [("a", f"t{n}") for n in range(20_000)] + [("b", f"t{n}") for n in range(10_000, 30_000)]
-    found = estimates.approx_downstream_reach(frame(spark, "source STRING, target STRING", edges)).where("reach > 0")
+    found = estimate_reach(frame(spark, "source STRING, target STRING", edges)).where("reach > 0")
     assert_close_in_last_column(rows_of(found), [("a", 20_000, 20_000), ("b", 20_001, 30_002), ("top", 2, 30_002)])
 
 
+def test_reach_of_the_many_inputs_of_a_hub_with_many_readers(spark):
+    bow_tie = "stack(3, 'in' || id, 'hub', 'hub', 'out' || id, 'in' || id, 'own' || id) AS (source, target)"
+    inputs = estimate_reach(spark.range(20_000).selectExpr(bow_tie)).where("startswith(node, 'in')")
+    assert tuple(inputs.selectExpr("count(*)", "min(reach)", "max(reach)").first()) == pytest.approx([20_000] * 3, 0.1)
+
+
 def test_hot_references_among_more_names_than_the_sketch_holds(spark):
     names = ["hot"] * 30_000 + ["warm"] * 200 + ["cool"] * 99 + [f"t{n}" for n in range(69_701)]
     rows = [(n, None, f"from {name}", "failed", at(0), at(0)) for n, name in enumerate(names)]

@@ -10,6 +10,7 @@ from lakedeps.graph import cycles, paths
 from lakedeps.graph.communities import find_communities
 from lakedeps.graph.components import connected_components
 from lakedeps.graph.pagerank import pagerank
+from lakedeps.graph.shortcuts import implied_edges
 from lakedeps.scratch import sized
 from lakedeps.session import session_settings
 from tests.comparison import rows_of
@@ -70,6 +71,14 @@ def test_closure(spark, edges):
     assert rows_of(paths.closure(edge_frame(spark, edges))) == sorted(expected)
 
 
+def test_closure_when_hubs_are_joined_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(paths, "_PAIRS_PER_TASK", 10)
+    edges = {*((f"in{n}", "hub") for n in range(600)), *(("hub", f"out{n}") for n in range(3)), ("out0", "last")}
+    expected = [(up, down, hops) for up, reached in all_hops(edges).items() for down, hops in reached.items() if hops]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(paths.closure(edge_frame(spark, edges))) == sorted(expected)
+
+
 def test_nearest_origin_breaks_ties_by_name(spark):
     starts = ["n1", "n2", "n30", "é", "no node"]
     offers = defaultdict(list)
@@ -134,6 +143,23 @@ def test_a_hub_on_fifty_thousand_cycles_is_grouped_without_listing_the_pairs(spa
     assert rows_of(found.groupBy("group_name", "group_size").count()) == [("hub", 50_001, 50_001)]
 
 
+def test_implied_edges_in_a_deep_graph_with_hubs_in_a_row(spark):
+    names, generator = chain(90), random.Random(9)
+    places = {*pairwise(range(90)), *(tuple(sorted(generator.sample(range(90), 2))) for _ in range(15))} - {(70, 71)}
+    places |= {(place, 20) for place in range(20)} | {(60, place) for place in range(72, 90)}
+    edges = {(names[a], names[b]) for a, b in places}
+    hops = all_hops(edges)
+    between = {edge: [node for node in hops[edge[0]] if edge[1] in hops[node] and node not in edge] for edge in edges}
+    found = implied_edges(sized(edge_frame(spark, edges)))
+    assert rows_of(found) == sorted((*edge, min(nodes)) for edge, nodes in between.items() if nodes)
+
+
+def test_edges_around_a_hub_are_judged_without_pairing_its_inputs_with_its_readers(spark):
+    bow_tie = "stack(3, 'in' || id, 'hub', 'hub', 'out' || id, 'in' || id, 'out' || id) AS (source, target)"
+    found = implied_edges(sized(spark.range(50_000).selectExpr(bow_tie)))
+    assert rows_of(found.groupBy("witness").count()) == [("hub", 50_000)]
+
+
 def test_connected_components_across_partitions(spark):
     edges = {*random_edges(300, 170, seed=5), *pairwise(chain(400)), *(("hub", f"spoke{n}") for n in range(300))}
     with session_settings(spark, MANY_PARTITIONS):
