@@ -5,21 +5,39 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakedeps.functions.names import LAYERS
-from lakedeps.plans.exports import run_manifest_job
+from lakedeps.plans.exports import run_manifest_job, take_snapshot
 from lakedeps.plans.lineage_build import run_lineage_job
 from lakedeps.queries import all_queries
 from lakedeps.session import get_session
 from lakedeps.sources.catalog import create_database
-from lakedeps.sources.objects import scan_objects, write_objects
+from lakedeps.sources.objects import scan_objects, scan_scripts, write_objects
 from lakedeps.sources.snapshot import SCHEMAS, read_scripts, read_table
 from lakedeps.streaming import activity, scripts
 from lakedeps.streaming.runner import read_feed
 
 log = logging.getLogger(__name__)
 
+_HELP = {
+    **{layer: f"the folder of the {layer} scripts" for layer in LAYERS},
+    "root": "the folder or URI that the other folders, and the paths in the results, are relative to",
+    "file-list": "a Parquet inventory of the store, with each file's name and size, to use instead of listing it",
+    "owners": "a Parquet table that gives each script's path an owner_team",
+    "prefix": "plain text that the files' relative paths start with",
+    "database": "the database to save tables in",
+    "location": "where to create the database if it is new",
+    "listing": "a Parquet listing of the catalog, to use instead of the live one",
+    "snapshot": "the folder that holds the snapshot's Parquet tables",
+    "changes": "the folder in which Parquet files of script changes land",
+    "statements": "the folder in which Parquet files of logged statements land",
+    "runs": "the folder in which Parquet files of load runs land",
+    "output": "the folder to write to",
+    "folder": "the folder to save files in",
+    "interval": "keep running, with a batch this often, such as '1 minute'; by default stop when caught up",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The session's master and settings come from ``spark-submit``."""
@@ -33,12 +51,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the layer tables, the lineage edges and the column inventory."""
     create_database(spark, args.database, args.location)
     listing = spark.read.schema(SCHEMAS["table_schemas"]).parquet(args.listing) if args.listing else None
-    run_lineage_job(spark, _folders(args), args.database, root=args.root, listing=listing, resume=args.resume)
+    files = {"root": args.root, "file_list": _file_list(spark, args)}
+    run_lineage_job(spark, _folders(args), args.database, listing=listing, resume=args.resume, **files)
 
 
 def _manifest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write each layer's scripts and their dependencies as JSON."""
-    run_manifest_job(spark, _folders(args), args.output, root=args.root)
+    run_manifest_job(spark, _folders(args), args.output, root=args.root, file_list=_file_list(spark, args))
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the script files and the live catalog as a snapshot, on which the queries can run."""
+    owners = spark.read.parquet(args.owners) if args.owners else None
+    take_snapshot(scan_scripts(spark, _folders(args), args.root, _file_list(spark, args)), args.output, owners)
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,48 +116,51 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lakedeps", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="lakedeps",
+        description=__doc__,
+        fromfile_prefix_chars="@",
+        epilog="An argument @FILE stands for the options in that file, one --name=value on each line.",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *required: str, **optional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, required: Sequence[str], optional: Sequence[str]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for name in required:
-            added.add_argument(f"--{name}", required=True)
-        for name, purpose in optional.items():
-            added.add_argument(f"--{name}", default="", help=purpose)
+        for option in (*required, *optional):
+            added.add_argument(f"--{option}", required=option in required, default="", help=_HELP[option])
         return added
 
-    root = "the folder or URI that the layer folders, and the paths in the results, are relative to"
-    interval = "keep running, with a batch this often, such as '1 minute'; by default stop when caught up"
-    command(
-        _build,
-        *LAYERS,
-        "database",
-        root=root,
-        location="where to create the database if it is new",
-        listing="a Parquet listing of the catalog, to use instead of the live one",
-    ).add_argument("--resume", action="store_true", help="go on after the last table that a stopped build finished")
-    command(_manifest, *LAYERS, "output", root=root)
-    command(_mirror, "root", "output", prefix="plain text that the files' relative paths start with")
-    command(_watch_files, *LAYERS, "output", root=root, interval=interval)
-    command(_watch_changes, "snapshot", "changes", "output", interval=interval)
-    command(_watch_violations, "snapshot", "changes", "output", interval=interval)
-    command(_watch_reads, "statements", "output", interval=interval)
-    command(_watch_loads, "statements", "runs", "output", interval=interval)
-
-    queries = command(_query).add_subparsers(dest="query", required=True, metavar="name")
+    build = command("build", _build, [*LAYERS, "database"], ["root", "file-list", "location", "listing"])
+    build.add_argument("--resume", action="store_true", help="go on after the last table that a stopped build finished")
+    command("manifest", _manifest, [*LAYERS, "output"], ["root", "file-list"])
+    command("snapshot", _snapshot, [*LAYERS, "output"], ["root", "file-list", "owners"])
+    command("mirror", _mirror, ["root", "output"], ["prefix"])
+    command("watch-files", _watch_files, [*LAYERS, "output"], ["root", "interval"])
+    command("watch-changes", _watch_changes, ["snapshot", "changes", "output"], ["interval"])
+    command("watch-violations", _watch_violations, ["snapshot", "changes", "output"], ["interval"])
+    command("watch-reads", _watch_reads, ["statements", "output"], ["interval"])
+    command("watch-loads", _watch_loads, ["statements", "runs", "output"], ["interval"])
+    _add_queries(command("query", _query, [], []))
+    return parser
+
+
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """Give each query a subcommand, with a flag for each of its own parameters."""
+    names = parser.add_subparsers(dest="query", required=True, metavar="name")
     for name, query in all_queries().items():
-        added = queries.add_parser(name, help=query.__doc__, description=query.__doc__)
-        added.add_argument("--snapshot", required=True, help="the folder that holds the snapshot's Parquet tables")
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        added = names.add_parser(name, help=summary, description=query.__doc__)
+        added.add_argument("--snapshot", required=True, help=_HELP["snapshot"])
         added.add_argument("--output", help="a new folder for the result")
         for option in _options(query):
             flag = "--" + option.name.replace("_", "-")
             if option.annotation is bool:
                 added.add_argument(flag, action="store_true")
             else:
-                added.add_argument(flag, type=int if option.annotation is int else str, default=option.default)
-    return parser
+                kind = option.annotation if option.annotation in (int, float) else str
+                purpose = _HELP.get(option.name, "default: %(default)s")
+                added.add_argument(flag, type=kind, default=option.default, help=purpose)
 
 
 def _options(query: Callable) -> list[inspect.Parameter]:
@@ -141,3 +169,7 @@ def _options(query: Callable) -> list[inspect.Parameter]:
 
 def _folders(args: argparse.Namespace) -> dict[str, str]:
     return {layer: getattr(args, layer) for layer in LAYERS}
+
+
+def _file_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.file_list) if args.file_list else None

@@ -62,4 +62,4 @@ def join_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> Dat
     timeline = union_all(tied, events.select(*keys, "moment", "event"))
     per_key = OrderedGroups(keys, ["moment", "tie_break"])
     known = per_key.running_max(per_key.slice(timeline), "event", into="event")
-    return known.where("tie_break IS NOT NULL AND event IS NOT NULL").drop("tie_break")
+    return known.where("tie_break IS NOT NULL AND event IS NOT NULL").select(*probes.columns, "event")

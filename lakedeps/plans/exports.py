@@ -1,4 +1,4 @@
-"""Jobs that publish scripts and lineage for people and other tools: manifests, wide tables, graphs."""
+"""Jobs that publish scripts and lineage for people and other tools: manifests, wide tables, graphs, snapshots."""
 
 from collections.abc import Mapping
 
@@ -12,8 +12,9 @@ from lakedeps.operators.manifest import build_manifest, widen_manifest
 from lakedeps.reports.overview import lineage_nodes
 from lakedeps.scratch import materialize, measure
 from lakedeps.session import run_together
-from lakedeps.sources.catalog import save_table
+from lakedeps.sources.catalog import list_catalog, save_table
 from lakedeps.sources.objects import scan_scripts
+from lakedeps.sources.snapshot import write_table
 
 MANIFEST_SCHEMA = "name STRING, path STRING, query STRING, refs ARRAY<STRING>, layer STRING"
 
@@ -79,3 +80,14 @@ def export_graph(scripts: DataFrame, folder: str) -> DataFrame:
     edges.write.mode("overwrite").json(f"{folder}/edges")
     nodes.write.mode("overwrite").json(f"{folder}/nodes")
     return scripts.sparkSession.read.schema(nodes.schema).json(f"{folder}/nodes", mode="FAILFAST")
+
+
+def take_snapshot(scripts: DataFrame, snapshot: str, owners: DataFrame | None = None) -> None:
+    """Start a new snapshot with scanned ``scripts`` and a listing of the live catalog.
+
+    ``owners`` gives each ``path`` an ``owner_team``; of several, the smallest counts.
+    """
+    if owners is not None:
+        scripts = scripts.join(owners.groupBy("path").agg(F.min("owner_team").alias("owner_team")), "path", "left")
+    write_table(scripts, snapshot, "scripts")
+    write_table(list_catalog(scripts.sparkSession), snapshot, "table_schemas")

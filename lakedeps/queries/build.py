@@ -12,43 +12,68 @@ from lakedeps.sources.snapshot import read_listing, read_scripts, read_table
 
 
 def table_lineage(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save which tables feed which, from source systems through bronze and silver to gold."""
+    """Build and save the lineage itself: one row for each ``Source`` that feeds a ``Target``.
+
+    It runs from source systems through bronze and silver to gold. Self-loops, cycles and names that no script
+    defines are kept, because the other queries exist to find them.
+    """
     edges = lineage.table_lineage(read_scripts(spark, snapshot))
     return save_table(edges, database or scratch_database(spark), lineage_build.LINEAGE_TABLE)
 
 
 def bronze_tables(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save each bronze script with every name that it reads."""
+    """Save what the bronze scripts read: one row per reference, beside the script's path, table and text.
+
+    Nothing is filtered, so this is where to look when a source system is missing from the lineage. A script
+    that reads nothing keeps one row.
+    """
     rows = lineage.bronze_tables(read_scripts(spark, snapshot))
     return save_table(rows, database or scratch_database(spark), "bronze_tables")
 
 
 def bronze_sources(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save the mapping from source systems to the bronze tables that they feed."""
+    """Save which system each bronze table is loaded from, one row per ``system.table`` reference.
+
+    The bronze table is named after the table that is read, not after the script's file.
+    """
     rows = lineage.bronze_sources(lineage.bronze_tables(read_scripts(spark, snapshot)))
     return save_table(rows, database or scratch_database(spark), "bronze_sources")
 
 
 def silver_tables(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save each silver script with every lake table that it reads."""
+    """Save what the silver scripts read: one row per distinct lake table, beside the script's path, table and text.
+
+    A script that reads no lake table keeps one row.
+    """
     rows = lineage.silver_tables(read_scripts(spark, snapshot))
     return save_table(rows, database or scratch_database(spark), "silver_tables")
 
 
 def gold_tables(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save each gold script with every lake table that it reads."""
+    """Save what the gold scripts read: one row per distinct lake table, beside the script's path, table and text.
+
+    A script that reads no lake table keeps one row.
+    """
     rows = lineage.gold_tables(read_scripts(spark, snapshot))
     return save_table(rows, database or scratch_database(spark), "gold_tables")
 
 
 def all_columns(spark: SparkSession, snapshot: str, database: str | None = None, live: bool = False) -> DataFrame:
-    """Save every column of the snapshot's catalog, or of the ``live`` one, with structs flattened."""
+    """Save a searchable list of the columns in the snapshot's catalog, or in the ``live`` one.
+
+    A struct gives one row for each of its leaves, under a dotted name. Tables whose schema cannot be read go to
+    ``unreadable_schemas`` and do not stop the job.
+    """
     listing = None if live else read_listing(spark, snapshot)
     return lineage_build.save_column_inventory(spark, database or scratch_database(spark), listing)
 
 
 def lineage_restart(spark: SparkSession, snapshot: str, stop_after: str = "silver_tables") -> DataFrame:
-    """Rehearse a restart: stop a build after one table, resume it, and show which run saved what."""
+    """Rehearse a restart: stop a build after one table, resume it, and show which run saved what.
+
+    There is one row for each of the six tables. The second run knows only the inputs and what the first one
+    saved.
+    """
     scripts, listing, database = read_scripts(spark, snapshot), read_listing(spark, snapshot), scratch_database(spark)
     saved_by = {}
     for name in lineage_build.build_steps(scripts, listing, database):
@@ -67,7 +92,10 @@ def lineage_restart(spark: SparkSession, snapshot: str, stop_after: str = "silve
 
 
 def wide_dependencies(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save for each layer a table with one column per dependency, and summarize each saved row."""
+    """Save the dependencies in spreadsheet form: a table per layer, a row per script, a column per input.
+
+    Each table is as wide as its layer's longest list. The result sums up each saved row.
+    """
     tables = exports.save_wide_tables(read_scripts(spark, snapshot), database or scratch_database(spark))
     rows = [
         wide.select(F.lit(layer), "name", F.lit(len(wide.columns) - 1), manifest.filled_cells(wide))
@@ -78,13 +106,19 @@ def wide_dependencies(spark: SparkSession, snapshot: str, database: str | None =
 
 
 def preview_dependencies(spark: SparkSession, snapshot: str, n: int = 5) -> DataFrame:
-    """Show the first rows, by name, of each layer's dependency table."""
+    """Peek at the spreadsheet form without building it: the ``n`` first names of each layer.
+
+    Only the texts of those scripts are scanned.
+    """
     first = manifest.preview_scripts(read_table(spark, snapshot, "scripts"), n)
     return first.selectExpr("layer", "position", "name", "array_join(refs, ' ') AS cells")
 
 
 def script_refs(spark: SparkSession, snapshot: str) -> DataFrame:
-    """List every name that follows FROM or JOIN in each script, in order."""
+    """Show the raw result of the keyword scan: one row per name after FROM or JOIN, in text order.
+
+    ``is_source`` is false for stop words, and ``is_lake`` is true for names that mention a layer.
+    """
     ref = F.col("ref")
     return extract.numbered_refs(read_scripts(spark, snapshot)).select(
         "path",
@@ -97,7 +131,11 @@ def script_refs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def clean_scripts(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Give each script's text without comments, and its tokens, for searching and comparing."""
+    """Normalize every script, so that texts can be searched and compared whatever their layout.
+
+    Comments go, case is folded and white space is collapsed. Each row also has the script's tokens and their
+    number.
+    """
     cleaned = read_scripts(spark, snapshot).transform(extract.clean_scripts).transform(extract.tokenize_scripts)
     return cleaned.selectExpr(
         "path",
@@ -108,15 +146,25 @@ def clean_scripts(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def audit_scripts(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Check per layer that every script has a path, a name and a text."""
+    """Count each layer's paths, names and texts, to catch unreadable files before they turn into missing edges.
+
+    ``distinct_names`` falls short of ``names`` by the number of files that a manifest would hide.
+    """
     return extract.audit_scripts(read_table(spark, snapshot, "scripts"))
 
 
 def drop_empty_columns(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save each layer's scripts without the columns that hold nothing, and show which were kept."""
+    """Save one table of scripts per layer, leaving out the columns that the layer never fills.
+
+    The result says, per layer and column, how many values there are and whether the column was kept.
+    """
     return exports.save_trimmed_scripts(read_scripts(spark, snapshot), database or scratch_database(spark))
 
 
 def catalog_tables(spark: SparkSession, snapshot: str) -> DataFrame:
-    """List the catalog's permanent tables and views, with the size and depth of their schemas."""
+    """Describe each deployed table or view by the number of its leaf columns and how deeply they nest.
+
+    Temporary views and the ``default`` and ``staging`` databases are left out. A table with an unreadable
+    schema is listed without figures.
+    """
     return inventory.catalog_tables(read_listing(spark, snapshot))

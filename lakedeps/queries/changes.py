@@ -11,40 +11,64 @@ from lakedeps.sources.snapshot import read_scripts, read_texts, table_bytes
 
 
 def merge_script_changes(spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2) -> DataFrame:
-    """Upsert saved and deleted files into the stored script table, in batches as they arrived."""
+    """Apply the feed of saves and deletes to a saved table of scripts, and return the scripts that remain.
+
+    Each path's latest change wins, however late or often it arrives. Give the same ``folder`` each time, and
+    only new changes are merged.
+    """
     saved = _merge_folder(spark, snapshot, folder)
     return incremental.merge_script_changes(*_scripts_and_changes(spark, snapshot), saved, batches)
 
 
 def incremental_lineage(spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2) -> DataFrame:
-    """Keep the saved lineage current, extracting references only from the scripts that changed."""
+    """Apply the feed of saves and deletes to a saved lineage, without scanning unchanged scripts again.
+
+    Each edge carries the number of scripts that give it, and goes when that reaches zero. Give the same
+    ``folder`` each time.
+    """
     saved = _merge_folder(spark, snapshot, folder)
     return incremental.incremental_lineage(*_scripts_and_changes(spark, snapshot), saved, batches)
 
 
 def lineage_diff(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Show which edges the changes add and remove, to check before a release."""
+    """Compare the lineage before and after all script changes, as a summary of a release.
+
+    There is one row per edge that only one side has. Edges that came and went in between do not show.
+    """
     return changes.lineage_diff(*_scripts_and_changes(spark, snapshot))
 
 
 def lineage_history(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save the periods in which each edge held, so that the lineage can be read as of any moment."""
+    """Save when each edge began and ceased to hold, one row per unbroken period.
+
+    A null bound is open. ``reports.changes.lineage_as_of`` picks from this the lineage of any past moment.
+    """
     history = changes.lineage_history(*_scripts_and_changes(spark, snapshot))
     return save_table(history, database or scratch_database(spark), "lineage_history")
 
 
 def classify_script_changes(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Tell for each change whether it is cosmetic, changes logic or rewires the lineage."""
+    """Grade each change by how much it matters, from ``unchanged`` and ``cosmetic`` to ``logic`` and ``rewired``.
+
+    Each change is compared with the version just before it. Only the last two grades, and created or deleted
+    scripts, need a close look.
+    """
     return changes.classify_script_changes(*_scripts_and_changes(spark, snapshot))
 
 
 def deleted_tables_still_read(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find scripts that still read a table whose script has been deleted or renamed."""
+    """List the scripts that the changes have orphaned: they read a table whose last script is gone.
+
+    There is one row per such table and reader, with the time of the delete and the reader's owner.
+    """
     return changes.deleted_tables_still_read(*_scripts_and_changes(spark, snapshot))
 
 
 def tables_to_rebuild(spark: SparkSession, snapshot: str) -> DataFrame:
-    """List the tables that must be rebuilt after the changes: the changed ones and all downstream."""
+    """Work out the smallest rebuild after the changes: the tables whose SQL differs, and all that they feed.
+
+    Edits to comments and layout do not count. Each row names the nearest changed table as its ``cause``.
+    """
     return changes.tables_to_rebuild(*_scripts_and_changes(spark, snapshot))
 
 

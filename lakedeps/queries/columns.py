@@ -12,33 +12,53 @@ from lakedeps.sources.snapshot import read_listing, read_scripts, read_table, re
 
 
 def column_dictionary(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Index every column name: where it occurs, its usual type and how often its type differs."""
+    """Describe each column name across the catalog, to find names that mean different things in different places.
+
+    A row has the numbers of tables, databases and types, the commonest type, and how many tables have another.
+    """
     return columns.column_dictionary(read_listing(spark, snapshot))
 
 
 def column_lineage_by_name(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Link same-named columns along each edge and flag changes of type."""
+    """Guess column lineage from the catalog alone: a column flows along an edge if both ends have its name.
+
+    There is one row per edge and shared column, with the types at both ends.
+    """
     tables = materialize(table_columns(read_listing(spark, snapshot)))
     return columns.column_lineage_by_name(lineage_edges(read_scripts(spark, snapshot)), tables)
 
 
 def column_expression_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Trace each output column through aliases, expressions, CTEs and stars to its input columns."""
+    """Work out from each script's SQL which input columns go into each of its output columns.
+
+    There is one row per output and input. ``derivation`` tells copies from expressions, and ``in_catalog`` says
+    whether the input is known to exist.
+    """
     return parsed.column_expression_lineage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
 def column_condition_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """List the input columns that each script joins or filters on, which its outputs do not show."""
+    """List the input columns that each script joins or filters on, which its outputs do not show.
+
+    There is one row per script, kind of clause and input column. Dropping such a column breaks the script all
+    the same.
+    """
     return parsed.column_condition_lineage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
 def join_keys(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find the pairs of columns on which scripts join tables, to document keys that the catalog does not declare."""
+    """Find the pairs of columns on which scripts join tables, to document keys that the catalog does not declare.
+
+    There is one row per pair, with the number of scripts that use it.
+    """
     return parsed.join_keys(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
 def column_origins(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Trace each column back across all scripts to the source columns that it comes from in the end."""
+    """Trace each column back across all scripts to the source columns that it comes from in the end.
+
+    There is one row per column and origin, with the number of scripts on the shortest way between them.
+    """
     return column_flow.column_origins(column_expression_lineage(spark, snapshot))
 
 
@@ -54,14 +74,22 @@ def missing_input_columns(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def column_usage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Count for each column the downstream scripts that name it, to find those that are safe to drop."""
+    """Say for every column how many readers of its table mention it, and how many select everything.
+
+    A column with neither can be dropped without touching a script. Any equal word counts as a mention, so this
+    errs on the side of caution.
+    """
     return columns.column_usage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
 def merge_column_inventory(
     spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Keep the saved column inventory current by merging schema changes into it as they arrived."""
+    """Apply the feed of schema changes to the saved column inventory, which spares a new crawl of the catalog.
+
+    Each table's latest change wins, whenever it arrives. Changes with an unreadable schema are set aside. Give
+    the same ``folder`` each time.
+    """
     listing, changes = read_listing(spark, snapshot), read_texts(spark, snapshot, "schema_changes")
     buckets = bucket_count(spark, table_bytes(spark, snapshot, "table_schemas"))
     saved = MergeFolder(spark, folder or new_folder(spark, "inventory"), buckets)
@@ -69,27 +97,44 @@ def merge_column_inventory(
 
 
 def schema_drift(spark: SparkSession, snapshot: str) -> DataFrame:
-    """List the columns that the schema changes added, removed or gave another type."""
+    """Compare the catalog before and after the schema changes, column by column.
+
+    There is one row per column that came, went or changed its type. A rename shows as one that went and one
+    that came.
+    """
     return columns.schema_drift(read_listing(spark, snapshot), read_texts(spark, snapshot, "schema_changes"))
 
 
 def dropped_column_impact(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Name the scripts and teams hit by columns removed or retyped in the tables that they read."""
+    """Find who must act on ``schema_drift``: the scripts that mention a lost or retyped column of a table they read.
+
+    There is one row per column and script, with the script's owner.
+    """
     return columns.dropped_column_impact(read_scripts(spark, snapshot), schema_drift(spark, snapshot))
 
 
 def sensitive_column_spread(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Follow columns marked as personal data downstream, to every table that inherits them."""
+    """Carry the verdicts on personal data down the lineage, to all columns of the same name that the data can reach.
+
+    There is one row per marked or reached column, with the nearest marked table as its ``origin``.
+    """
     edges, reviews = lineage_edges(read_scripts(spark, snapshot)), read_table(spark, snapshot, "column_reviews")
     return columns.sensitive_column_spread(edges, read_listing(spark, snapshot), reviews)
 
 
 def sensitive_data_access(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Audit which users read which columns of personal data, how often and how lately."""
+    """Audit which users read which columns of personal data, how often and how lately.
+
+    A statement counts if it names the column or selects everything from its table.
+    """
     statements = read_texts(spark, snapshot, "statement_log")
     return columns.sensitive_data_access(sensitive_column_spread(spark, snapshot), statements)
 
 
 def similar_schemas(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find pairs of tables with nearly the same columns, and say whether an edge explains the likeness."""
+    """Pair the tables that have at least four fifths of their column names in common.
+
+    A pair that is not ``linked`` by an edge is likely to be a stray copy. Tables of fewer than eight columns
+    are left out.
+    """
     return grouping.similar_schemas(read_listing(spark, snapshot), lineage_edges(read_scripts(spark, snapshot)))

@@ -12,43 +12,67 @@ from lakedeps.sources.snapshot import LAYER_FOLDERS, read_listing, read_scripts,
 
 
 def approx_table_readers(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save weekly sketches of who reads each table, and estimate its users per week and overall."""
+    """Estimate each table's audience: its distinct users in each week and in all of them.
+
+    The weekly sketches are saved, and any other set of weeks can be merged from them without reading the log
+    again.
+    """
     sketches = estimates.weekly_reader_sketches(read_texts(spark, snapshot, "statement_log"))
     saved = save_table(sketches, database or scratch_database(spark), "weekly_reader_sketches")
     return estimates.approx_table_readers(saved)
 
 
 def approx_downstream_reach(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Estimate how many tables depend on each table and source system, without listing all pairs."""
+    """Estimate the size of everything downstream of each node, at a cost that grows only with the edges.
+
+    Counts of up to a few thousand are exact, and larger ones are off by a few percent.
+    """
     return estimate_reach(lineage_edges(read_scripts(spark, snapshot)))
 
 
 def approx_hot_references(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find the names that logged statements mention most, as candidates for caching."""
+    """Pick out the names that make up at least 0.2% of all references in the statement log: the ones worth caching.
+
+    A sketch of fixed size does the counting, however many different names there are.
+    """
     return estimates.approx_hot_references(read_texts(spark, snapshot, "statement_log"))
 
 
 def approx_script_profile(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Estimate percentiles of script length and of references per script in each layer."""
+    """Give the 50th, 90th and 99th percentiles of tokens and of references per script, for each layer and for all.
+
+    They show what counts as an unusually long or tangled script in this lake.
+    """
     return estimates.approx_script_profile(read_scripts(spark, snapshot))
 
 
 def predict_sensitive_columns(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
-    """Learn which columns hold personal data, and report precision, recall and F1 on held-out tables."""
+    """Score every column by how likely it is to hold personal data, learning from those that people have judged.
+
+    A fifth of the tables is held out. The model, and its precision, recall and F1 on those, are saved below
+    ``folder``.
+    """
     listing, reviews = read_listing(spark, snapshot), read_table(spark, snapshot, "column_reviews")
     folder = folder or new_folder(spark, "model")
     return sensitive_columns.predict_sensitive_columns(listing, reviews, folder).report("Sensitive columns", folder)
 
 
 def predict_script_layer(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
-    """Suggest a layer for every stored SQL file, and report the accuracy on those already in a layer."""
+    """Guess the layer of every stored SQL file from the names that it reads, to file strays and question the rest.
+
+    The model, and its accuracy on the files that already lie in a layer, are saved below ``folder``.
+    """
     scripts, objects = read_scripts(spark, snapshot), read_texts(spark, snapshot, "store_objects")
     folder = folder or new_folder(spark, "model")
     return script_layer.predict_script_layer(scripts, objects, LAYER_FOLDERS, folder).report("Script layers", folder)
 
 
 def predict_load_seconds(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
-    """Predict each table's load time, and report the held-out error beside that of a constant guess."""
+    """Estimate each table's load time from its script and schema, so that new tables can be scheduled too.
+
+    A fifth of the tables is held out. The model, and its error on those beside a constant guess's, are saved
+    below ``folder``.
+    """
     scripts, listing = read_scripts(spark, snapshot), read_listing(spark, snapshot)
     runs, folder = read_table(spark, snapshot, "load_runs"), folder or new_folder(spark, "model")
     return load_seconds.predict_load_seconds(scripts, listing, runs, folder).report("Load times", folder)

@@ -11,62 +11,102 @@ from lakedeps.sources.snapshot import read_scripts, read_table
 
 
 def lineage_closure(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Save every upstream and downstream pair, so that any question of impact or origin is a lookup."""
-    return save_table(closure(_edges(spark, snapshot)), database or scratch_database(spark), "lineage_closure")
+    """Save all pairs of nodes that a path connects, with its shortest length, so that plain SQL can ask about impact.
+
+    The pairs can far outnumber the edges. For a single table, ``downstream_impact`` is much cheaper.
+    """
+    # In sorted files, Parquet's statistics let a lookup skip nearly all pages.
+    pairs = closure(_edges(spark, snapshot)).sortWithinPartitions("upstream")
+    return save_table(pairs, database or scratch_database(spark), "lineage_closure")
 
 
 def downstream_impact(spark: SparkSession, snapshot: str, start: str = "bronze.calendar") -> DataFrame:
-    """Show everything that is affected if ``start`` breaks, by which route, and which teams own it."""
+    """List all that is fed by ``start``, directly or not, for when that table is late or wrong.
+
+    Each row has a shortest route from ``start`` and the team to tell.
+    """
     return impact.downstream_impact(read_scripts(spark, snapshot), start)
 
 
 def gold_source_systems(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Trace each gold table back to its source systems, and count those that are being retired."""
+    """Name the source systems behind each gold table, however many steps away.
+
+    A ``retired_count`` above zero means that the table will stop updating when those systems are switched off.
+    """
     return impact.gold_source_systems(read_scripts(spark, snapshot), read_table(spark, snapshot, "source_systems"))
 
 
 def table_importance(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Score tables and source systems by how much of the lake rests on them."""
+    """Rank all nodes by PageRank against the flow of data, so that a table counts for more the more rests on it.
+
+    The scores sum to one. Unlike a count of readers, they also credit a table that feeds the lake through a
+    single hub.
+    """
     return impact.table_importance(_edges(spark, snapshot))
 
 
 def stale_tables(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find tables that are out of date because something upstream was loaded after them."""
+    """List the tables whose last successful load is older than that of some table upstream.
+
+    Each row names the upstream table that was loaded last.
+    """
     return impact.stale_tables(_edges(spark, snapshot), read_table(spark, snapshot, "load_runs"))
 
 
 def failure_root_causes(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Reduce each day's failed loads to the upstream failures behind them."""
+    """Pick from each day's failed tables those that have no failed input: the ones to fix first.
+
+    Each comes with the number of failures downstream of it and how deep they go.
+    """
     return impact.failure_root_causes(_edges(spark, snapshot), read_table(spark, snapshot, "load_runs"))
 
 
 def lineage_cycles(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find tables that depend on themselves, directly or through others."""
+    """List the tables on circular dependencies, which no order of loads can bring fully up to date.
+
+    Tables that all reach each other share a group. A table that only reads itself is a group of one.
+    """
     return build_plan.lineage_cycles(_edges(spark, snapshot))
 
 
 def build_order(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Sort all tables into waves, each of which can be built in parallel."""
+    """Number the tables by ``wave``, such that a table's inputs all lie in earlier waves.
+
+    A scheduler can run each wave at once. The tables of a cycle stay together in one wave.
+    """
     return build_plan.build_order(read_scripts(spark, snapshot))
 
 
 def critical_path(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Work out when each table would be ready in a full rebuild, and which tables decide the total time."""
+    """Time a full rebuild from each table's slowest known load: when it starts, when it ends and its slack.
+
+    Only speeding up tables without slack makes the rebuild shorter. Any number of loads is assumed to run at
+    once.
+    """
     return build_plan.critical_path(read_scripts(spark, snapshot), read_table(spark, snapshot, "load_runs"))
 
 
 def shortcut_edges(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find direct dependencies that a longer chain already implies."""
+    """List the edges that have a longer path beside them, and so add nothing to a schedule or a diagram.
+
+    ``witness`` is a table on such a path. Removing all of these edges leaves what reaches what unchanged.
+    """
     return build_plan.shortcut_edges(_edges(spark, snapshot))
 
 
-def migration_groups(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Split the lake into groups that can be moved independently, apart from the widely shared tables."""
-    return grouping.migration_groups(read_scripts(spark, snapshot))
+def migration_groups(spark: SparkSession, snapshot: str, max_readers: int = 15) -> DataFrame:
+    """Cut the lake into pieces that have no edges between them, and so can be moved one at a time.
+
+    Tables with over ``max_readers`` readers would tie all pieces together. They are marked ``shared`` and stand alone.
+    """
+    return grouping.migration_groups(read_scripts(spark, snapshot), max_readers)
 
 
 def subject_areas(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
-    """Cluster the tables into subject areas that mostly read each other, and report the modularity."""
+    """Discover the lake's domains from its edges alone, as clusters of tables with few links between them.
+
+    There is one row per table. The modularity reached is logged and saved below ``folder``.
+    """
     areas = grouping.subject_areas(read_scripts(spark, snapshot))
     return areas.report("Subject areas", folder or new_folder(spark, "areas"))
 

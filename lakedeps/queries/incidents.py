@@ -8,18 +8,27 @@ from lakedeps.sources.snapshot import read_scripts, read_table, read_texts
 
 
 def loads_before_inputs(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find loads that started while an input was still being loaded, where the schedule ignores the lineage."""
+    """Find loads that started while an input was still being loaded, where the schedule ignores the lineage.
+
+    There is one row per run and such input, with the time at which the input was ready.
+    """
     edges = lineage_edges(read_scripts(spark, snapshot))
     return incidents.loads_before_inputs(edges, read_table(spark, snapshot, "load_runs"))
 
 
 def reads_after_failed_load(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Count the reads and users that each failed load left with old or partial data."""
+    """Count the reads and users that each failed load left with old or partial data.
+
+    A read belongs to the last run of its table that had succeeded or failed by then.
+    """
     statements = read_texts(spark, snapshot, "statement_log")
     return incidents.reads_after_failed_load(statements, read_table(spark, snapshot, "load_runs"))
 
 
 def failure_suspects(spark: SparkSession, snapshot: str) -> DataFrame:
-    """List the changes to a table and its inputs between its last good load and its first failed one."""
+    """List the changes to a table and its inputs between its last good load and its first failed one.
+
+    There is one row per failed run, changed table and kind of change. Failures without a suspect are left out.
+    """
     feeds = (read_table(spark, snapshot, name) for name in ("load_runs", "script_changes", "schema_changes"))
     return incidents.failure_suspects(lineage_edges(read_scripts(spark, snapshot)), *feeds)

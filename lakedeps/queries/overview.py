@@ -10,41 +10,67 @@ from lakedeps.sources.snapshot import read_scripts, read_table
 
 
 def edge_evidence(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Show for every edge which scripts cause it and where."""
+    """Tie each edge to the files behind it, for when somebody doubts it.
+
+    There is one row per edge and script, with the owner, the number of mentions and the place of the first.
+    """
     return overview.edge_evidence(read_scripts(spark, snapshot))
 
 
 def lineage_graph_export(spark: SparkSession, snapshot: str, folder: str | None = None) -> DataFrame:
-    """Export nodes and edges as JSON for a graph viewer, and return the nodes."""
+    """Write the lineage as JSON folders of nodes and of edges, which graph tools can load.
+
+    The result is the saved nodes, with their layer, owner, degrees and inputs. Scripts without edges are nodes
+    too.
+    """
     return export_graph(read_scripts(spark, snapshot), folder or new_folder(spark, "graph"))
 
 
 def top_dependencies(spark: SparkSession, snapshot: str, n: int = 20) -> DataFrame:
-    """Rank the most depended-on tables of each layer and the most used source systems."""
+    """Pick the ``n`` nodes of each kind with the most direct readers: where a change needs the most care.
+
+    ``share`` is a node's part of all the reads of its kind.
+    """
     return overview.top_dependencies(lineage.lineage_edges(read_scripts(spark, snapshot)), n)
 
 
 def layer_flow_matrix(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Count how lineage flows between source systems and layers, with subtotals."""
+    """Cross-tabulate the edges by the layers of their two ends, to see how well the lake keeps its shape.
+
+    Totals stand under ``all``. Sources and targets are counted distinctly in each cell, and so do not add up.
+    """
     return overview.layer_flow_matrix(lineage.lineage_edges(read_scripts(spark, snapshot)))
 
 
 def source_system_summary(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Reconcile the source systems that bronze scripts read with the register."""
+    """Set the systems that are read against the register, to find unregistered, unused and retired ones.
+
+    There is one row per system. ``shared_tables`` counts its bronze tables that another system feeds too,
+    usually by a clash of names.
+    """
     sources = lineage.bronze_sources(lineage.bronze_tables(read_scripts(spark, snapshot)))
     return overview.source_system_summary(sources, read_table(spark, snapshot, "source_systems"))
 
 
 def owner_dependencies(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Show which teams depend on which other teams' tables."""
+    """Roll the lineage up to teams: one row for each ``provider`` and other team that reads its tables.
+
+    It tells a team whom a change concerns. ``mutual`` marks teams that wait on each other.
+    """
     return overview.owner_dependencies(read_scripts(spark, snapshot))
 
 
 def tables_with_same_inputs(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find tables built from exactly the same inputs, as candidates for consolidation."""
+    """Group the silver and gold tables that read the very same set of tables, and so may duplicate each other's work.
+
+    There is one row per member. Sets of a single input are too common to mean anything and are left out.
+    """
     return grouping.tables_with_same_inputs(read_scripts(spark, snapshot))
 
 
 def tables_read_together(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find pairs of tables that several others read together, as candidates for a shared join."""
+    """Count the readers that two tables have in common, where there are at least two.
+
+    A pair with many of them, or a high ``jaccard``, is a join that could be computed once for all.
+    """
     return grouping.tables_read_together(read_scripts(spark, snapshot))

@@ -8,52 +8,90 @@ from lakedeps.sources.snapshot import read_scripts, read_table
 
 
 def rejected_references(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
-    """Quarantine, with a reason, every extracted name that gives no edge."""
+    """Save the names that the scan found but that became no edge, so that nothing is lost unseen.
+
+    There is one row per script and name, with the ``reason``: a stop word, no database, too many dots, or no
+    lake table.
+    """
     rejected = quality.rejected_references(read_scripts(spark, snapshot))
     return save_table(rejected, database or scratch_database(spark), "rejected_references")
 
 
 def dangling_references(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find lake names that scripts read although no script defines them and the catalog lacks them."""
+    """List the lake tables that are read but exist nowhere, neither as a script nor in the catalog.
+
+    These are mostly typos and tables that were retired. Each comes with its number of readers and one of them
+    to start from.
+    """
     return quality.dangling_references(read_scripts(spark, snapshot), read_table(spark, snapshot, "table_schemas"))
 
 
 def suggest_reference_fixes(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Suggest for each dangling reference the table that was probably meant."""
+    """Offer a spelling correction for each name in ``dangling_references``.
+
+    The suggestion is the closest script table within two edits. Several ``candidates`` mean that a person
+    should choose.
+    """
     return quality.suggest_reference_fixes(read_scripts(spark, snapshot), read_table(spark, snapshot, "table_schemas"))
 
 
 def resolved_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Recover edges from quoted, comma-joined and catalog-prefixed references."""
+    """Rebuild the silver and gold edges from cleaned-up names that the catalog confirms.
+
+    The keyword scan takes quotes, commas and a catalog prefix for part of a name. Edges that only this cleaning
+    finds are marked ``recovered``.
+    """
     return quality.resolved_lineage(read_scripts(spark, snapshot), read_table(spark, snapshot, "table_schemas"))
 
 
 def script_catalog_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find scripts that were never deployed, and lake tables that have no script."""
+    """Compare the code with what is deployed, and list each lake table that only one of them has.
+
+    The number of readers shows how urgent a gap is.
+    """
     return quality.script_catalog_gaps(read_scripts(spark, snapshot), read_table(spark, snapshot, "table_schemas"))
 
 
 def script_name_collisions(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find files that claim the same table, and whether their SQL really differs."""
+    """List the scripts that stand for the same table as another script.
+
+    File names that differ only in case collide. One ``variant`` means harmless copies; more mean that the last
+    one to run wins.
+    """
     return quality.script_name_collisions(read_scripts(spark, snapshot))
 
 
 def bronze_name_mismatches(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find bronze scripts whose edges point at another name than their own."""
+    """List the bronze scripts that are named differently from every table they load.
+
+    The lineage names a bronze table after its source, and silver scripts use the file's name. Where the two
+    differ, no path leads from the source system onwards.
+    """
     return quality.bronze_name_mismatches(read_scripts(spark, snapshot))
 
 
 def written_name_mismatches(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find scripts that write no table, or another one than their file stands for."""
+    """List the scripts whose CREATE, INSERT or MERGE does not name the table that their file does.
+
+    The lineage trusts file names, so the edges of these scripts end at the wrong table.
+    """
     return quality.written_name_mismatches(read_scripts(spark, snapshot))
 
 
 def layer_violations(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find scripts that read a later layer, skip silver or read a source system directly."""
+    """List the reads that go against the layering, one row per script and name.
+
+    A script may not read a later layer, gold may not read bronze, and only bronze may read a registered source
+    system.
+    """
     found = quality.layer_violations(read_scripts(spark, snapshot), read_table(spark, snapshot, "source_systems"))
     return found.select("path", "layer", "ref", "rule")
 
 
 def parsed_table_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Give the tables that each script truly reads and writes, and where the keyword scan differs."""
+    """Read each script's inputs and targets from the structure of its SQL, as a check on the keyword scan.
+
+    There is one row per script, role and table. Its ``verdict`` says whether the scan agrees, missed the table
+    or made it up.
+    """
     return parsed.parsed_table_lineage(read_scripts(spark, snapshot))

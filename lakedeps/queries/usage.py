@@ -7,21 +7,34 @@ from lakedeps.sources.snapshot import read_scripts, read_table, read_texts
 
 
 def table_usage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Show how often, by how many users and how lately each table is read."""
+    """Sum up each script table's successful reads in the statement log: their number, their users and the latest.
+
+    Tables that nobody reads are listed with zeros.
+    """
     return usage.table_usage(read_table(spark, snapshot, "scripts"), read_texts(spark, snapshot, "statement_log"))
 
 
 def observed_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Derive lineage from the statements that ran, including loads that no script declares."""
+    """Build a second lineage from the successful loads in the statement log, without looking at any script.
+
+    It shows ad hoc loads too. There is one row per edge, with how often and when it was seen.
+    """
     return usage.observed_lineage(read_texts(spark, snapshot, "statement_log"))
 
 
 def declared_vs_observed(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Compare the lineage that scripts declare with that of the loads that ran."""
+    """Mark each edge into a silver or gold table as declared by its script, seen in the log, or both.
+
+    A difference means that what runs is not what is checked in. Tables that were never seen loading are left
+    out.
+    """
     return usage.declared_vs_observed(read_scripts(spark, snapshot), read_texts(spark, snapshot, "statement_log"))
 
 
 def retirable_tables(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Find tables that nobody queries and that feed nothing anybody queries."""
+    """List the tables that could be switched off: neither they nor anything downstream is ever queried.
+
+    ``runs`` is the work that this would save, and a table with no ``readers`` can go first.
+    """
     statements, runs = read_texts(spark, snapshot, "statement_log"), read_table(spark, snapshot, "load_runs")
     return usage.retirable_tables(read_scripts(spark, snapshot), statements, runs)

@@ -1,6 +1,7 @@
 """A snapshot of a lake's code, catalog and activity: a folder with one Parquet table for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakedeps.sources.folders import Folder
 
@@ -48,6 +49,11 @@ def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{snapshot}/{name}.parquet")
 
 
+def write_table(df: DataFrame, snapshot: str, name: str) -> None:
+    """Add a table to a snapshot that does not have it yet. Declared columns that ``df`` lacks are null."""
+    df.to(T.StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{snapshot}/{name}.parquet")
+
+
 def read_texts(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """The same table, ready to have its texts scanned by every core.
 

@@ -12,9 +12,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests are thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = get_session("local[*]", settings)
+    # Each task gets two attempts, as on a cluster it gets several.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

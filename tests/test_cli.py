@@ -1,8 +1,15 @@
 """The command line."""
 
+import pytest
+
 from lakedeps.cli import main
+from lakedeps.queries import all_queries
+from lakedeps.queries.build import table_lineage
+from lakedeps.queries.overview import owner_dependencies
+from lakedeps.queries.quality import script_catalog_gaps
 from lakedeps.streaming.scripts import file_lineage
 from tests.comparison import rows_of
+from tests.odd_lake import frame
 
 FOLDERS = ["--bronze", "ddl/Bronze", "--silver", "ddl/Silver", "--gold", "ddl/Gold"]
 
@@ -22,3 +29,20 @@ def test_a_query_takes_its_options_as_flags(spark, odd_snapshot, tmp_path, capsy
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
     main(["query", "downstream_impact", "--snapshot", odd_snapshot, "--start", "silver.twin"])
     assert "silver.twin > gold.report" in capsys.readouterr().out
+
+
+def test_queries_run_on_a_snapshot_of_the_files(spark, script_files, tmp_path):
+    owners, settings, taken = str(tmp_path / "owners"), tmp_path / "settings", str(tmp_path / "snapshot")
+    claims = [("ddl/Gold/Kpi.sql", "b"), ("ddl/Gold/Kpi.sql", "c"), ("ddl/Silver/Sales.sql", "a"), ("gone.sql", "d")]
+    frame(spark, "path STRING, owner_team STRING", claims).write.parquet(owners)
+    settings.write_text("\n".join([f"--root={script_files}", *FOLDERS]))
+    main(["snapshot", f"@{settings}", "--owners", owners, "--output", taken])
+    assert table_lineage(spark, taken).count() == 7
+    assert rows_of(owner_dependencies(spark, taken)) == [("a", "b", 1, 1, 1, False)]
+    assert rows_of(script_catalog_gaps(spark, taken).groupBy("gap").count()) == [("not_deployed", 5)]
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert all_queries().keys() <= set(capsys.readouterr().out.split())
