@@ -209,6 +209,17 @@ def test_very_long_statements_are_read_to_their_end(spark):
     assert rows_of(traced.groupBy("source_column").count()) == [(None, 1), ("qty", 5_000)]
 
 
+def test_columns_are_followed_through_a_long_chain_of_ctes(spark):
+    lists = ["* except (id), id as k", *["*", "k, qty", "*, k as spare", "* except (spare)"] * 25, "*, qty + 1 as qty"]
+    ctes = "".join(f", c{number + 1} as (select {items} from c{number})" for number, items in enumerate(lists))
+    scripts = numbered_scripts(spark, [f"with c0 as (select * from silver.b){ctes} select * from c{len(lists)}"])
+    traced = parsed.column_expression_lineage(scripts, frame(spark, "table_schemas", LISTING))
+    assert rows_of(traced.select("target_column", "source_column", "derivation")) == [
+        ("k", "id", "copy"),
+        ("qty", "qty", "expression"),
+    ]
+
+
 def test_no_text_makes_the_job_fail(spark):
     # Scrambled pieces of SQL, made up for the test.
     pieces = " ".join([*filter(None, TABLES), *COLUMNS]).split() + [*"(){}~^.\\$", "@@0_0", "@@1_1"]
