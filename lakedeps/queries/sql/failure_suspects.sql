@@ -11,4 +11,5 @@ all_changes AS (
 SELECT run_id, node AS full_name, started_at, last_success_at, changed_table, changed_part, change_id, op, changed_at
 FROM first_failures JOIN watched USING (node) JOIN all_changes USING (changed_table)
 WHERE changed_at > last_success_at AND changed_at <= started_at
-QUALIFY row_number() OVER (PARTITION BY run_id, changed_table, changed_part ORDER BY changed_at DESC, change_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY run_id, changed_table, changed_part ORDER BY changed_at DESC, change_id DESC) = 1

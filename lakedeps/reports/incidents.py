@@ -29,7 +29,10 @@ def loads_before_inputs(edges: DataFrame, runs: DataFrame) -> DataFrame:
     )
     early = join_as_of(starts, begun, ["input"]).where("event.ended_at > moment")
     return early.selectExpr(
-        *("run_id", "full_name", "moment AS started_at", "input"),
+        "run_id",
+        "full_name",
+        "moment AS started_at",
+        "input",
         "event.run_id AS input_run_id",
         "event.ended_at AS input_ended_at",
     )
@@ -69,8 +72,15 @@ def failure_suspects(
     ).selectExpr("input", "part", "changed_at AS moment", "struct(changed_at, change_id, op) AS event")
     recent = join_as_of(parts, changes, ["input", "part"]).where("event.changed_at > last_success_at")
     return recent.selectExpr(
-        *("run_id", "full_name", "moment AS started_at", "last_success_at"),
-        *("input AS changed_table", "part AS changed_part", "event.change_id", "event.op", "event.changed_at"),
+        "run_id",
+        "full_name",
+        "moment AS started_at",
+        "last_success_at",
+        "input AS changed_table",
+        "part AS changed_part",
+        "event.change_id",
+        "event.op",
+        "event.changed_at",
     )
 
 

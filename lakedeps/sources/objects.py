@@ -2,7 +2,7 @@
 
 Spark's own file sources skip empty files and names that start with ``_`` or ``.``, and they take a
 subfolder such as ``v=2`` for a partition. Scripts come under all of those names, so tasks use
-Arrow's file systems instead: local, HDFS, S3, GCS and ADLS, with the executors' own credentials.
+Arrow's file systems instead: local, HDFS, S3, GCS, ADLS and blob storage, with the executors' own credentials.
 """
 
 import posixpath
@@ -103,8 +103,13 @@ def write_objects(objects: DataFrame, root: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def arrow_spelling(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it. Arrow reaches plain blob storage through its ADLS client."""
+    return re.sub(r"^wasb(s?://[^/.]+)\.blob\.", r"abfs\1.dfs.", re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def _arrow_uri(spark: SparkSession, location: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", Folder(spark, location).uri())
+    return arrow_spelling(Folder(spark, location).uri())
 
 
 def _roots(spark: SparkSession, uris: list[str]) -> DataFrame:

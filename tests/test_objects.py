@@ -1,5 +1,7 @@
 """Listing, reading and mirroring stored files."""
 
+import random
+
 import pytest
 from pyspark.errors import PythonException
 
@@ -62,3 +64,21 @@ def test_a_name_cannot_lead_outside_the_root(spark, tmp_path):
     with pytest.raises(PythonException, match="outside its root"):
         objects.write_objects(escaping, str(tmp_path / "root"))
     assert not (tmp_path / "outside").exists()
+
+
+def test_hadoop_schemes_are_respelled_for_arrow():
+    # The hosts are made up for the test.
+    spellings = {
+        "s3a://bucket/s3a:": "s3://bucket/s3a:",
+        "wasbs://box@account.blob.example/a.blob.sql": "abfss://box@account.dfs.example/a.blob.sql",
+        "hdfs://example:8020/ddl": "hdfs://example:8020/ddl",
+    }
+    assert {uri: objects.arrow_spelling(uri) for uri in spellings} == spellings
+
+
+def test_invalid_bytes_are_replaced_as_unicode_recommends(spark):
+    # Random runs of lead and continuation bytes, made up for the test.
+    generator, alphabet = random.Random(5), b"a\x00\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe9\xed\xf0\xf1\xf4\xf5\xff"
+    contents = [bytes(generator.choices(alphabet, k=generator.randrange(7))) for _ in range(5_000)]
+    decoded = frame(spark, "content BINARY", zip(contents)).select("content", objects.script_text("content"))
+    assert [row for row in decoded.collect() if row[0].decode("utf-8", "replace") != row[1]] == []

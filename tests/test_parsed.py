@@ -104,6 +104,9 @@ COLUMNS = {
         "_c0<a.id _c0<b.qty id=b.id k<a.id qty=b.qty"
     ),
     "select t.price, t.qty from silver.a t, silver.b t": "price=a.price qty=b.qty",
+    "select id, e.k, w from silver.a a lateral view explode(a.ship) e as k, v lateral view f(v, price) as w": (
+        "id=a.id k<a.ship w<a.price w<a.ship"
+    ),
     "select null as n, current_date d from silver.b": "d:constant n:constant",
     "with recursive r as (select id from silver.b union all select id + 1 from r) select id from r": "id<b.id",
     "select u.k, n, id, b.lost from silver.u join silver.b": "id=b.id k=u.k? lost=b.lost? n=u.n?",
