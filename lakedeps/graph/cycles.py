@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakedeps.graph.components import name_groups
 from lakedeps.graph.edges import both_directions, degrees, edges_among
 from lakedeps.graph.paths import connected_pairs
-from lakedeps.graph.propagate import propagate
+from lakedeps.graph.propagate import Flow, propagate
 from lakedeps.operators.frames import union_all
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import Sized, sized
@@ -80,7 +80,7 @@ def _first_relatives(edges: DataFrame, shuffle: int) -> DataFrame:
     nodes = graphs.selectExpr("forward", "explode(array(source, target)) AS node").distinct()
     seeds = nodes.withColumn("value", F.struct(F.xxhash64("node", F.lit(str(shuffle))).alias("place"), "node"))
     return (
-        propagate(seeds, graphs, within=["forward"])
+        propagate(seeds, graphs, Flow(), within=["forward"])
         .groupBy("node")
         .agg(F.max_by("value.node", "forward").alias("ancestor"), F.min_by("value.node", "forward").alias("descendant"))
     )
