@@ -58,6 +58,7 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _sizes_with_hubs(nodes: DataFrame) -> DataFrame:
     """The ``size`` of each node's ``sketch`` together with those of its ``hubs``. Each set of hubs is merged once."""
+    # At most 64 sketches of 32 KB.
     one_per_bit = F.broadcast(nodes.where("bit IS NOT NULL").select("bit", "sketch"))
     masks = nodes.select("hubs").where("hubs != 0").distinct()
     bits = masks.selectExpr("hubs", f"explode(sequence(0, {_HUBS - 1})) AS bit").where("bit_get(hubs, bit) = 1")

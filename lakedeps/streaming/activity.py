@@ -50,7 +50,7 @@ def hourly_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_reads_during_load(
-    statements: DataFrame, runs: DataFrame, folder: str, interval: str | None = None, salts: int = 4
+    statements: DataFrame, runs: DataFrame, folder: str, interval: str | None = None, salts: int | None = None
 ) -> StreamingQuery:
     """Flag each read of a table that began while it was being loaded; read with ``reads_during_load``.
 
@@ -66,6 +66,7 @@ def start_reads_during_load(
     def read_key(slot: Column, slot_salts: int) -> Column:
         return F.struct(slot.alias("hour"), F.pmod(F.hash("statement_id"), slot_salts).alias("salt"))
 
+    salts = runner.salt_count(statements.sparkSession, folder, salts)
     any_hour, long_salts = F.lit(_ANY_HOUR), salts * _LONG_RUN_HOURS
     reads = (
         statements.where(SUCCEEDED)

@@ -6,11 +6,13 @@ what has arrived and then stops, which suits a scheduler.
 """
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakedeps.session import session_settings
+from lakedeps.sources.folders import Folder
 from lakedeps.sources.keyed_tables import KeyedTable, MergeFolder
 from lakedeps.sources.snapshot import SCHEMAS
 
@@ -24,12 +26,26 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_FEWEST_SALTS = 4
+
 
 def read_feed(spark: SparkSession, table: str, inbox: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """Stream the Parquet files that land in ``inbox``, with the declared schema of the snapshot ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
+def salt_count(spark: SparkSession, folder: str, wanted: int | None) -> int:
+    """Over how many join keys the job in ``folder`` spreads a hot one. The number of its first run holds for good.
+
+    Rows in a stream's state keep their salts, so a later change would lose matches. Each salt also costs a copy of
+    the join's other side, so by default their number grows only with the square root of the cores.
+    """
+    settings = Folder(spark, f"{folder}/settings")
+    if not settings.last_record()[0]:
+        settings.append_record({"salts": wanted or max(_FEWEST_SALTS, isqrt(spark.sparkContext.defaultParallelism))})
+    return settings.last_record()[1]["salts"]
+
+
 def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     """Append a stream's rows, each exactly once, to the table that ``appended_rows`` reads."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")

@@ -98,13 +98,14 @@ def start_layer_alerts(
     source_systems: DataFrame,
     folder: str,
     interval: str | None = None,
-    salts: int = 8,
+    salts: int | None = None,
 ) -> StreamingQuery:
     """Alert on each put with a layer violation that the deployed script lacks; read with ``layer_alerts``.
 
     A change may be repeated at any later time, so the stream remembers the key of every alert, though of
     no other change. One path's changes are spread over ``salts`` tasks, as a stream cannot split a hot join.
     """
+    salts = runner.salt_count(scripts.sparkSession, folder, salts)
     deployed = materialize(layer_violations(scripts, source_systems).select("path", "ref"))
     tolerated = deployed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     found = layer_violations(changes.where("op = 'put'"), source_systems)

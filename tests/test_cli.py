@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from lakedeps.cli import main
@@ -42,6 +44,11 @@ def test_queries_run_on_a_snapshot_of_the_files(spark, script_files, tmp_path):
     assert rows_of(script_catalog_gaps(spark, taken).groupBy("gap").count()) == [("not_deployed", 5)]
 
 
+def test_the_documentation_has_a_section_for_every_query():
+    lines = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8").splitlines()
+    assert [line.strip("# `") for line in lines if line.startswith("### ")] == list(all_queries())
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

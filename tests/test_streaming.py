@@ -106,12 +106,12 @@ def test_hourly_reads_survive_a_crash_just_after_a_merge(spark, tmp_path, output
     ]
 
 
-def test_reads_match_loads_whichever_side_comes_first(spark, tmp_path, output):
+def test_reads_match_loads_whichever_side_comes_first_and_whatever_a_restart_asks_for(spark, tmp_path, output):
     statements, runs = Inbox(spark, tmp_path, "statement_log"), Inbox(spark, tmp_path, "load_runs")
-    for statement_rows, run_rows in [(STATEMENTS[:5], RUNS[4:]), (STATEMENTS[5:], RUNS[:4])]:
+    for statement_rows, run_rows, salts in [(STATEMENTS[:5], RUNS[4:], 4), (STATEMENTS[5:], RUNS[:4], 1)]:
         statements.land(statement_rows)
         runs.land(run_rows)
-        activity.start_reads_during_load(statements.stream, runs.stream, output).awaitTermination()
+        activity.start_reads_during_load(statements.stream, runs.stream, output, salts=salts).awaitTermination()
     assert rows_of(activity.reads_during_load(spark, output)) == [
         (1, 1, "silver.sales", "ann", at(2.5)),
         (1, 2, "silver.sales", "ann", at(2.5)),
