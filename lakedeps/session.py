@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -48,9 +49,12 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session on the same cluster with some SQL settings changed, for work that outlasts a ``with`` block."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        # A builder can leave settings of the whole application in a session. They cannot be set on another.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
