@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.operators.skew import join_skewed
+from lakedeps.scratch import Sized, sized
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -33,3 +34,19 @@ def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         edges = join_skewed(edges, nodes.toDF(end), end, "left_semi")
     return edges
+
+
+def numbered_nodes(edges: DataFrame) -> Sized:
+    """The ``degrees``, and for each node a unique ``number`` that sorts as the node does.
+
+    A loop that holds many rows per node should ``relabel`` them: numbers are several times cheaper to shuffle and
+    compare than names.
+    """
+    return sized(degrees(edges).orderBy("node").withColumn("number", F.monotonically_increasing_id()))
+
+
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by way of ``labels``, a frame of each old and new value."""
+    for name in columns:
+        rows = join_skewed(rows, labels.toDF(name, "label"), name).withColumn(name, F.col("label")).drop("label")
+    return rows

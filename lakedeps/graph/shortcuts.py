@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.graph.edges import degrees
+from lakedeps.graph.edges import numbered_nodes, relabel
 from lakedeps.graph.propagate import Flow, propagate
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import Sized, materialize, sized
+from lakedeps.scratch import Sized, materialize
 
 
 def implied_edges(edges: Sized) -> DataFrame:
@@ -19,15 +19,20 @@ def implied_edges(edges: Sized) -> DataFrame:
     """
     is_hub = f"least(entering, leaving) > 0 AND greatest(entering, leaving) > {math.isqrt(edges.count)}"
     # Only an edge that has a sibling can be implied, so no other source needs a search.
-    origins = sized(degrees(edges.rows).where(f"leaving > 1 OR {is_hub}").selectExpr("node", f"{is_hub} AS is_hub"))
-    marked = materialize(join_skewed(edges.rows, origins.join_side().toDF("source", "from_hub"), "source", "left"))
-    paths = _smallest_inner_nodes(marked)
+    from_hub = f"CASE WHEN {is_hub} THEN true WHEN leaving > 1 THEN false END AS from_hub"
+    nodes = numbered_nodes(edges.rows).join_side()
+    marked = join_skewed(edges.rows, nodes.selectExpr("node AS source", from_hub), "source")
+    numbered = materialize(relabel(marked, nodes.select("node", "number"), "source", "target"))
+    witnesses = _smallest_witnesses(numbered, nodes.where(is_hub).selectExpr("number AS target"))
+    return relabel(witnesses, nodes.select("number", "node"), "source", "target", "witness")
 
-    hubs = origins.join_side(origins.rows.where("is_hub").selectExpr("node AS target"))
+
+def _smallest_witnesses(marked: DataFrame, hubs: DataFrame) -> DataFrame:
+    edges, paths = marked.select("source", "target"), _smallest_inner_nodes(marked)
     to_hub = join_skewed(paths.where("NOT from_hub"), hubs, "target", "left_semi")
     first_halves = to_hub.selectExpr("source", "target AS start", "least(witness, target) AS so_far")
-    whole = edges.rows.selectExpr("source", "target", "source AS start", "NULL AS so_far")
-    begun = whole.unionByName(join_skewed(edges.rows, first_halves, "source"))
+    whole = edges.selectExpr("source", "target", "source AS start", "NULL AS so_far")
+    begun = whole.unionByName(join_skewed(edges, first_halves, "source"))
     ended = join_skewed(begun, paths.selectExpr("source AS start", "target", "witness"), ["start", "target"])
     witnesses = ended.selectExpr("source", "target", "least(so_far, witness) AS witness").where("witness IS NOT NULL")
     return witnesses.groupBy("source", "target").agg(F.min("witness").alias("witness"))
@@ -39,7 +44,7 @@ def _smallest_inner_nodes(marked: DataFrame) -> DataFrame:
     ``from_hub`` is null on the edges of sources that need no search. Only a hub's search leads through other hubs.
     """
     searched = marked.where("from_hub IS NOT NULL")
-    seeds = searched.selectExpr("from_hub", "source AS origin", "target AS node", "string(NULL) AS value")
+    seeds = searched.selectExpr("from_hub", "source AS origin", "target AS node", "bigint(NULL) AS value")
     open_to = "explode(IF(from_hub, array(true), array(true, false))) AS from_hub"
     edges = marked.selectExpr(open_to, "source", "target", "source AS cost")
     smallest = Flow("least(value, cost)", stride="min(least(first_cost, cost))")
