@@ -131,10 +131,11 @@ def sensitive_data_access(spark: SparkSession, snapshot: str) -> DataFrame:
     return columns.sensitive_data_access(sensitive_column_spread(spark, snapshot), statements)
 
 
-def similar_schemas(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Pair the tables that have at least four fifths of their column names in common.
+def similar_schemas(spark: SparkSession, snapshot: str, threshold: float = 0.8, min_columns: int = 8) -> DataFrame:
+    """Pair the tables that have at least the share ``threshold`` of all their column names in common.
 
-    A pair that is not ``linked`` by an edge is likely to be a stray copy. Tables of fewer than eight columns
-    are left out.
+    A pair that is not ``linked`` by an edge is likely to be a stray copy. Tables of fewer than ``min_columns``
+    are alike by chance, and are left out.
     """
-    return grouping.similar_schemas(read_listing(spark, snapshot), lineage_edges(read_scripts(spark, snapshot)))
+    edges = lineage_edges(read_scripts(spark, snapshot))
+    return grouping.similar_schemas(read_listing(spark, snapshot), edges, threshold, min_columns)
