@@ -23,16 +23,21 @@ _BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``group_name`` and ``group_size`` for each end of an edge.
+    """``node``, ``group_name`` and ``group_size`` for each end of an edge."""
+    return name_groups(component_labels(edges))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each end of an edge as ``node``, with some node of its component as ``label``. Nodes are names or numbers.
 
     Each task collapses the edges that it holds, and nodes that different tasks gave different labels
     link those labels in a smaller graph. That shrinks by a constant factor or better each time, so the
     number of steps is logarithmic however long the chains are.
     """
-    levels = []
+    levels, kind = [], dict(edges.dtypes)["source"]
     for step in count(1):
         neighbourhoods = both_directions(edges).drop("forward").hint("rebalance", "source")
-        local = materialize(neighbourhoods.mapInArrow(_contract, "node STRING, local_label STRING"))
+        local = materialize(neighbourhoods.mapInArrow(_contract, f"node {kind}, local_label {kind}"))
         labels = local.groupBy("node").agg(F.min("local_label").alias("label"))
         levels.append(labels)
         disputed = local.join(labels, "node").where("local_label != label")
@@ -40,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             disputed.selectExpr("local_label AS source", "label AS target").distinct(), F.count(F.lit(1)), step
         )
         if not size:
-            return name_groups(final_labels(levels))
+            return final_labels(levels)
 
 
 def final_labels(levels: Sequence[DataFrame]) -> DataFrame:

@@ -55,16 +55,19 @@ def write_table(df: DataFrame, snapshot: str, name: str) -> None:
 
 
 def read_texts(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """The same table, ready to have its texts scanned by every core.
+    """The same table, ready to have its texts scanned by every core."""
+    return spread_over_cores(read_table(spark, snapshot, name), f"{snapshot}/{name}.parquet", *_TEXT_TABLES[name])
 
-    Parquet cannot be split below a row group, so a table of fewer row groups than cores is dealt out
-    first. A larger one is read as it lies and its texts are never shuffled.
+
+def spread_over_cores(table: DataFrame, location: str, *keys: str) -> DataFrame:
+    """Deal out by its ``keys`` a table that is stored in fewer row groups than there are cores.
+
+    Parquet cannot be split below a row group. A larger table is read as it lies and its texts are never shuffled.
     """
-    table = read_table(spark, snapshot, name)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, f"{snapshot}/{name}.parquet").extent()
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files, size = Folder(table.sparkSession, location).extent()
     if files < cores and size < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, *_TEXT_TABLES[name])
+        return table.repartition(cores, *keys)
     return table
 
 
