@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ _LEVELS = (4, 6, None)
 # Scores are whole multiples of this many nats, so that their sums are exact wherever a text stands in a chunk.
 _UNIT = 1 / 1024
 _HISTOGRAM_DECIMALS = 2
+# The odds are those of a word's presence, so saying it again within this many words adds nothing.
+_ECHO_WORDS = 16
 
 
 @dataclass(frozen=True)
 class WordOdds:
-    """In how many documents, and how many toxic ones, each word and stem occurs."""
+    """How many documents, and how many toxic ones, use each word, and the sums of these for each stem."""
 
     counts: FrequentKeys
     toxic_share: float
@@ -40,28 +43,25 @@ class WordOdds:
     def scan(self, words: Words, own_labels: np.ndarray | None = None) -> Excursions:
         """Score every word. Given the labels of training texts, each is scored as if it had not been counted."""
         numbers, _, occurrences = words.distinct()
-        places = self.counts.places(_level_keys(words, occurrences).ravel()).reshape(-1, len(_LEVELS))
-        toxic = self.counts.columns["marked"][places]
-        clean = self.counts.columns["frequency"][places] - toxic
-        prior = np.full(len(places), self.toxic_share)
-        # A stem speaks only for the documents that the next level does not count.
-        for stem_toxic, stem_clean in zip(-np.diff(toxic).T, -np.diff(clean).T):
-            prior = self._posterior(stem_toxic, stem_clean, prior)
-        if own_labels is None:
-            scores = self._score(toxic[:, -1], clean[:, -1], prior)[numbers]
-        else:
-            by_label = np.stack([self._score(toxic[:, -1] - own, clean[:, -1] - 1 + own, prior) for own in (0, 1)])
-            scores = by_label[own_labels[words.text_numbers()], numbers]
+        keys, own, own_toxic = _level_keys(words, occurrences), 0, 0
+        if own_labels is not None:
+            numbers, uses = pd.factorize(words.text_numbers() * len(keys) + numbers)
+            texts, keys = uses // len(keys), keys[uses % len(keys)]
+            alike, _ = pd.factorize((keys + mix(texts)[:, None]).ravel())
+            own = np.bincount(alike)[alike].reshape(keys.shape)
+            own_toxic = own * own_labels[texts, None]
+        places = self.counts.places(keys.ravel()).reshape(keys.shape)
+        toxic = np.maximum(self.counts.columns["marked"][places] - own_toxic, 0)
+        seen = np.maximum(self.counts.columns["frequency"][places] - own, 0)
+
+        share = self.toxic_share
+        # A stem speaks only for the uses that the next level does not count.
+        for level_toxic, level_seen in zip(-np.diff(toxic, append=0).T, -np.diff(seen, append=0).T):
+            share = (level_toxic + self.prior_strength * share) / (level_seen + self.prior_strength)
+        scores = np.rint((_logit(share) - _logit(self.toxic_share) - self.word_cost) / _UNIT).astype(np.int64)[numbers]
+        scores[_echoes(np.flatnonzero(scores > 0), numbers, words.offsets)] = -round(self.word_cost / _UNIT)
         return Excursions(scores, words.offsets)
 
-    def _posterior(self, toxic: np.ndarray, clean: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        toxic, clean = np.maximum(toxic, 0), np.maximum(clean, 0)
-        return (toxic + self.prior_strength * prior) / (toxic + clean + self.prior_strength)
-
-    def _score(self, toxic: np.ndarray, clean: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        log_odds = _logit(self._posterior(toxic, clean, prior)) - _logit(self.toxic_share)
-        return np.rint((log_odds - self.word_cost) / _UNIT).astype(np.int64)
-
 
 class Gumbel(NamedTuple):
     """A clean text of ``n`` words is expected to have ``n * exp(log_rate - decay * s)`` segments above score ``s``."""
@@ -89,12 +89,17 @@ class PassageFinder:
     significance: float
 
     def find(self, words: Words, own_labels: np.ndarray | None = None) -> tuple[np.ndarray, Segments, np.ndarray]:
-        """Each text's evidence, then the passages and their surprise. Without any, the best segment is the evidence."""
+        """Each text's evidence, then the passages and their surprise.
+
+        A passage that a text repeats is evidence once. Without passages, the best segment is the evidence.
+        """
         sizes, excursions = np.diff(words.offsets), self.odds.scan(words, own_labels)
         passages = excursions.segments(self.clean_maxima.critical_score(self.significance, sizes) / _UNIT)
         surprise = self.clean_maxima.surprise(passages.totals * _UNIT, sizes[passages.rows])
         best = self.clean_maxima.surprise(excursions.best * _UNIT, sizes) * (excursions.best > 0)
-        return np.log1p(np.maximum(np.bincount(passages.rows, surprise, len(sizes)), best)), passages, surprise
+        _, once = np.unique(np.column_stack([passages.rows, passages.totals]), axis=0, return_index=True)
+        summed = np.bincount(passages.rows[once], surprise[once], len(sizes))
+        return np.log1p(np.maximum(summed, best)), passages, surprise
 
 
 class ToxicityModel(NamedTuple):
@@ -112,7 +117,7 @@ def fit_toxicity(
     training_documents: int = 50_000,
     vocabulary_size: int = 1_000_000,
     prior_strength: float = 8.0,
-    word_cost: float = 0.5,
+    word_cost: float = 0.75,
     significance: float = 0.05,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -167,11 +172,19 @@ def _level_keys(words: Words, chosen: np.ndarray) -> np.ndarray:
     return mix(np.column_stack(hashes)) >> np.uint64(1)
 
 
+def _echoes(places: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Those of the places whose word stands shortly before in the same text."""
+    places = places[np.argsort(numbers[places], kind="stable")]
+    same_text = np.diff(np.searchsorted(offsets, places, "right")) == 0
+    return places[1:][same_text & (np.diff(numbers[places]) == 0) & (np.diff(places) <= _ECHO_WORDS)]
+
+
 def _distinct_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A text counts once for a word, however often it repeats it."""
+    """A text counts once for a word and its stems, however often it repeats the word."""
     words = folded_words(texts)
     numbers, _, occurrences = words.distinct()
-    return distinct_in_rows(_level_keys(words, occurrences)[numbers].ravel(), words.offsets * len(_LEVELS))
+    used, offsets = distinct_in_rows(numbers, words.offsets)
+    return _level_keys(words, occurrences)[used].ravel(), offsets * len(_LEVELS)
 
 
 def _fit_gumbel(clean: DataFrame, odds: WordOdds) -> Gumbel:
