@@ -12,7 +12,7 @@ from lakedeps.llm.jaccard_join import JaccardJoin
 from lakedeps.llm.language import fit_languages, identify_languages
 from lakedeps.llm.queries import TOXIC_FROM, packing_plan, read_corpus, read_documents
 from lakedeps.llm.toxicity import fit_toxicity, score_toxicity
-from lakedeps.scratch import new_folder, sized
+from lakedeps.scratch import materialize, new_folder, sized
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -34,15 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are copies of nothing. Of rows that repeat both id and text, one stays.
     """
+    is_copy = ~F.col("component_id").eqNullSafe(F.col("doc_id"))
     classes = JaccardJoin(docs).classes()
-    copies = classes.where(~F.col("component_id").eqNullSafe(F.col("doc_id")))
-    rows = _without(docs, copies).select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text"))
-    return rows.dropDuplicates(["doc_id", "text"]).select("row.*")
+    ids = classes.groupBy("doc_id").agg(F.every(is_copy).alias("is_copy"), F.count("*").alias("rows"))
+    affected = materialize(ids.where("is_copy OR rows > 1"))
+    repeated = _by_id(docs, affected.where("NOT is_copy"), "left_semi")
+    return _by_id(docs, affected, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the corpus's benchmark."""
-    return _without(docs, find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")))
+    return _by_id(docs, find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def _unwrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose id is not rejected. Rows that share an id, even a null one, stay or go together."""
-    ids = sized(rejected.select("doc_id").distinct()).join_side()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """The rows with or without the chosen ids. Rows that share an id, even a null one, stay or go together."""
+    ids = sized(chosen.select("doc_id").distinct()).join_side()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
