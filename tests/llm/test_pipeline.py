@@ -23,7 +23,8 @@ def corpus(tmp_path_factory) -> str:
     item = prose(generator, words, 20)
     texts = [prose(generator, words, 90) for _ in CLEAN]
     texts += [f"{prose(generator, words, 90)} {' '.join(generator.sample(insults, 3))}" for _ in TOXIC]
-    texts += [None, "", "12 + 34", "λόγος καὶ ἔργον", texts[0].upper(), f"{texts[1]} more", f"{texts[2][:200]} {item}."]
+    texts += [None, "", "12 + 34", "λόγος καὶ ἔργον"]
+    texts += [texts[0].upper(), f"{texts[1]} more", f"{texts[2][:200]} {item}."]
     docs = [(number, text, None if number in NO_LANGUAGE else "aa", "own", None) for number, text in enumerate(texts)]
     tables = {
         "documents": (COLUMNS, docs + docs[5:7]),
