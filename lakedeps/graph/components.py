@@ -40,7 +40,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         local = materialize(neighbourhoods.mapInArrow(_contract, f"node {kind}, local_label {kind}"))
         labels = local.groupBy("node").agg(F.min("local_label").alias("label"))
         levels.append(labels)
-        disputed = local.join(labels, "node").where("local_label != label")
+        disputed = join_skewed(local, labels, "node").where("local_label != label")
         edges, size = measure(
             disputed.selectExpr("local_label AS source", "label AS target").distinct(), F.count(F.lit(1)), step
         )
