@@ -5,20 +5,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lakedeps.llm.arrays import offsets_of, ranges
 from lakedeps.llm.words import spaced_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_CACHE_SLOTS = 1 << 21
-_CACHE_IDS = 1 << 23
+_CACHE_SLOTS = 1 << 22
+_CACHE_IDS = 1 << 24
 _WORDS_PER_CALL = 256
 
-# A tokenizer that encodes this text as it encodes the words of it, one by one, drops white space.
-_PROBE = " One two's  3,\tfour.\n\nÉ\x0b(five)\x0c6\r\nof the "
+# The letters of ASCII and Latin-1, and the punctuation that is split off the end of a word.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PUNCTUATION = b".,;:!?"
+
+# The cache serves only a tokenizer for which it encodes this text right.
+_PROBE = f" One two's  3,\tfour.\n\nÉ\x0b(five)\x0c6\r\nof the; a,b?!) it.'s {_LETTERS} {' '.join(_LETTERS)} "
 
 
 class TextEncoder:
@@ -41,6 +46,8 @@ class TextEncoder:
 
 
 def _encoder(tokenizer: Tokenizer):
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -48,15 +55,29 @@ def _encoder(tokenizer: Tokenizer):
         ids = [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4") for text in texts.tolist()]
         return np.concatenate(ids), offsets_of(np.array([len(row) for row in ids]))
 
-    drops_space = np.array_equal(encode_whole(pa.array([_PROBE]))[0], encode_whole(pa.array(_PROBE.split()))[0])
-    return _WordCache(tokenizer).encode if drops_space else encode_whole
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        cache = _WordCache(tokenizer, suffix)
+        probe = pa.array([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
+        if np.array_equal(cache.encode(probe)[0], encode_whole(probe)[0]):
+            return cache.encode
+    return encode_whole
 
 
 class _WordCache:
-    """Sends the tokenizer only the words that a fixed-size table, addressed by their hashes, does not hold."""
+    """Sends a tokenizer that marks word ends only the words that a fixed-size table of hashes does not hold.
+
+    Most of a tokenizer's time goes into normalizing and splitting. A word of plain letters needs neither: it is
+    respelled letter by letter, as the tokenizer would, and handed straight to its model.
+    """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, suffix: str):
+        self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        spellings = ("".join(tokenizer.encode(letter, add_special_tokens=False).tokens) for letter in _LETTERS)
+        self._respelling = {ord(letter): spelled.removesuffix(suffix) for letter, spelled in zip(_LETTERS, spellings)}
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._hashes = np.zeros(_CACHE_SLOTS, np.uint64)
         self._spans = np.zeros((_CACHE_SLOTS, 2), np.uint32)
         self._ids, self._used = np.empty(_CACHE_IDS, "<u4"), 0
@@ -64,26 +85,37 @@ class _WordCache:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= _CACHE_IDS:
             self._hashes[:], self._used = 0, 0
-        words = spaced_words(texts)
+        words = spaced_words(texts, detached=_PUNCTUATION)
         numbers, hashes, occurrences = words.distinct()
         slots = (hashes % np.uint64(_CACHE_SLOTS)).view(np.int64)
-        spans = self._spans[slots].astype(np.int64)
+        spans = self._spans.take(slots, axis=0).astype(np.int64)
         new = np.flatnonzero(self._hashes[slots] != hashes)
-        spelled = words.strings(occurrences[new]).to_pylist()
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            spans[new[first : first + _WORDS_PER_CALL]] = self._add(spelled[first : first + _WORDS_PER_CALL])
-        _, winners = np.unique(slots[new], return_index=True)
-        stored = new[winners]
+        spelled = words.strings(occurrences[new])
+        is_plain = pc.match_substring_regex(spelled, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            places, some = new[chosen], spelled.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            for first in range(0, len(some), _WORDS_PER_CALL):
+                call = slice(first, first + _WORDS_PER_CALL)
+                spans[places[call]] = self._store(*encode(some[call]))
+        stored = new[np.unique(slots[new], return_index=True)[1]]
         self._hashes[slots[stored]], self._spans[slots[stored]] = hashes[stored], spans[stored]
         starts, lengths = spans[:, 0][numbers], spans[:, 1][numbers]
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
-    def _add(self, words: list[str]) -> np.ndarray:
-        """Store the ids of some words, and return the start and length of each."""
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (encoded,) = self._bare.encode_batch_fast([" ".join(words).translate(self._respelling)])
+        ids = np.array(encoded.ids, "<u4")
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, lengths) if len(lengths) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return np.array(encoded.ids, "<u4"), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+
+    def _store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Keep the ids of some words, and return the start and length of each."""
         bounds = self._used + offsets_of(lengths)
         if bounds[-1] > len(self._ids):
             self._ids = np.resize(self._ids, bounds[-1] + _CACHE_IDS // 8)
-        self._ids[bounds[0] : bounds[-1]], self._used = encoded.ids, bounds[-1]
+        self._ids[bounds[0] : bounds[-1]], self._used = ids, bounds[-1]
         return np.column_stack([bounds[:-1], lengths])

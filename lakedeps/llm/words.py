@@ -1,5 +1,6 @@
 """The words and shingles of a chunk of texts, found and hashed in its UTF-8 bytes without making Python strings."""
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -78,10 +79,14 @@ class Words(NamedTuple):
         return row_numbers(self.offsets)
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The runs of anything but ASCII white space. A null text has none."""
+def spaced_words(texts: pa.Array, detached: bytes = b"") -> Words:
+    """The runs of anything but ASCII white space. A null text has none.
+
+    Each of the ``detached`` characters starts a new word where it follows an ASCII letter.
+    """
     data, bounds = utf8_bytes(texts)
-    return _runs(data, bounds, ~is_space(data))
+    marks = np.flatnonzero(reduce(np.logical_or, (data == mark for mark in detached), False))
+    return _runs(data, bounds, ~is_space(data), marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26])
 
 
 def folded_words(texts: pa.Array, *, digits: bool = True) -> Words:
@@ -133,10 +138,10 @@ def _character_bytes(leads: np.ndarray) -> np.ndarray:
     return 1 + (leads >= 0xC0).astype(np.int64) + (leads >= 0xE0) + (leads >= 0xF0)
 
 
-def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, cuts: np.ndarray | int = 0) -> Words:
     inside = inside[: bounds[-1]]
     continues = np.zeros(len(inside) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
-    continues[bounds] = False
+    continues[bounds] = continues[cuts] = False
     starts, ends = np.flatnonzero(inside > continues[:-1]), np.flatnonzero(inside > continues[1:]) + 1
     return Words(data, starts, ends, np.searchsorted(starts, bounds), bounds[:-1])
