@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The JSON reader stops at 1,000 nested values, and each struct level takes three of them.
-_DEEPEST_LEVEL = 334
+# The JSON reader stops at 1,000 nested values. A struct level takes three, so the objects this deep are types.
+_FOLDED_DEPTH = 901
+_FOLDED_MARK = "\ue000"
 
 # Declaring a field's type as STRING makes the JSON reader hand over a nested type as its text.
 _TYPE_OBJECTS = "ARRAY<STRUCT<type: STRING, fields: ARRAY<STRUCT<name: STRING, type: STRING>>>>"
@@ -15,13 +16,38 @@ _USUAL_FIELD_END = ',"nullable":true,"metadata":{}}'
 # The JSON reader forgives text that is cut short or runs on; counting the values of a list does not.
 _IS_ONE_VALUE = "json_array_length(concat('[', text, ', 0]')) = 2"
 
-_IS_CLOSED = "field.depth = 0 OR startswith(field.type, '{')"
+_IS_CLOSED = f"field.depth = 0 OR startswith(field.type, '{{') OR startswith(field.type, '{_FOLDED_MARK}')"
+
+# The text with each value at that depth turned into a marked string, to be read when its turn comes.
+_FOLDED = rf"""
+    aggregate(
+        regexp_extract_all(text, r'(?s)"(?:[^"\\]++|\\.)*+"|[^"{{}}\[\]]++|.', 0),
+        named_struct('depth', 0, 'at', 1, 'cuts', array(1)),
+        (seen, piece) -> named_struct(
+            'depth', seen.depth + int(piece IN ('{{', '[')) - int(piece IN ('}}', ']')),
+            'at', seen.at + length(piece),
+            'cuts', CASE
+                WHEN seen.depth = {_FOLDED_DEPTH - 1} AND piece IN ('{{', '[') THEN array_append(seen.cuts, seen.at)
+                WHEN seen.depth = {_FOLDED_DEPTH} AND piece IN ('}}', ']') THEN array_append(seen.cuts, seen.at + 1)
+                ELSE seen.cuts
+            END),
+        seen -> array_join(transform(
+            transform(seen.cuts, (cut, i) -> substr(text, cut, nvl(get(seen.cuts, i + 1), seen.at) - cut)),
+            (piece, i) -> IF(i % 2 = 0, piece, concat('"{_FOLDED_MARK}', hex(piece), '"'))), ''))
+"""
+
+# The text in a form that the JSON reader takes as one value; null if it has none.
+_READABLE = f"IF({_IS_ONE_VALUE}, text, transform(array({_FOLDED}), text -> IF({_IS_ONE_VALUE}, text, NULL))[0])"
+_TYPE_TEXT = f"""IF(
+    startswith(field.type, '{_FOLDED_MARK}'),
+    transform(array(string(unhex(substr(field.type, 2)))), text -> {_READABLE})[0],
+    field.type)"""
 
 # Replaces a field whose type is still JSON text: a struct by its fields, any other type by its name.
 # Anything incomplete gives null, which makes the whole list null.
 _OPEN_FIELD = f"""
     flatten(transform(
-        from_json(concat('[', field.type, ']'), '{_TYPE_OBJECTS}', map('allowSingleQuotes', 'false')),
+        from_json(concat('[', {_TYPE_TEXT}, ']'), '{_TYPE_OBJECTS}', map('allowSingleQuotes', 'false')),
         object -> CASE
             WHEN object.type = 'struct' THEN transform(object.fields, child -> named_struct(
                 'name', IF(field.depth = 0, child.name, concat(field.name, '.', child.name)),
@@ -40,10 +66,10 @@ def schema_leaves(column: str) -> Column:
     have more levels than it has opening square brackets.
     """
     return F.expr(f"""
-        transform(array(replace(`{column}`, '{_USUAL_FIELD_END}', '}}')), text -> CASE
-            WHEN {_IS_ONE_VALUE} THEN aggregate(
-                sequence(0, least(octet_length(text) - octet_length(replace(text, '[')), {_DEEPEST_LEVEL})),
-                array(named_struct('name', '', 'type', text, 'depth', 0)),
+        transform(array(replace(`{column}`, '{_USUAL_FIELD_END}', '}}')), text ->
+            aggregate(
+                sequence(0, octet_length(text) - octet_length(replace(text, '['))),
+                array(named_struct('name', '', 'type', {_READABLE}, 'depth', 0)),
                 (fields, level) -> IF(
                     exists(fields, field -> {_IS_CLOSED}),
                     flatten(transform(fields, field -> IF({_IS_CLOSED}, {_OPEN_FIELD}, array(field)))),
@@ -51,6 +77,12 @@ def schema_leaves(column: str) -> Column:
                 fields -> CASE
                     WHEN forall(fields, field -> field.depth > 0 AND field.name IS NOT NULL AND field.type IS NOT NULL)
                     THEN fields
-                END)
-        END)[0]
+                END))[0]
     """)
+
+
+def top_level_names(column: str) -> Column:
+    """The lower-case names of a JSON schema's own fields, in order; null if it is unreadable."""
+    fields = f"from_json({_READABLE}, 'fields ARRAY<STRUCT<name: STRING>>').fields"
+    names = f"transform(array_compact({fields}.name), name -> lower(name))"
+    return F.expr(f"transform(array(replace(`{column}`, '{_USUAL_FIELD_END}', '}}')), text -> {names})[0]")

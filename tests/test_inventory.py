@@ -39,11 +39,11 @@ def test_names_and_metadata_that_look_like_json_mean_nothing(spark):
     assert leaves(spark, json.dumps({"fields": [field], "type": "struct"})) == [[('{"[', "long", 1)]]
 
 
-def test_deep_nesting(spark):
-    nested = "long"
-    for _ in range(120):
-        nested = struct(("n", nested))
-    assert leaves(spark, json.dumps(nested)) == [[(".".join("n" * 120), "long", 120)]]
+@pytest.mark.parametrize("depth", [120, 334, 700])
+def test_deep_nesting(spark, depth):
+    text = '{"type": "struct", "fields": [{"name": "é[", "type": ' * depth + '"long"' + "}]}" * depth
+    broken_inside = text.replace('"long"', '"long" 1')
+    assert leaves(spark, text, text[:-1], broken_inside) == [[(".".join(["é["] * depth), "long", depth)], None, None]
 
 
 def test_anything_but_a_complete_struct_schema_is_unreadable(spark):

@@ -50,7 +50,27 @@ TABLES = {
         "silver.r silver.s",
         "gold.t gold.u",
     ),
-    "select a into #t from silver.s; create table gold.t like gold.u": ("gold.u silver.s", "#t gold.t"),
+    "select a into #t from silver.s; create table gold.t like gold.u": ("gold.u silver.s", "gold.t"),
+    "from silver.s a insert into gold.t select a.x where a.y > 0 insert overwrite table gold.u select a.y": (
+        "silver.s", "gold.t gold.u"
+    ),
+    "create view gold.t as select 1 from silver.a\r\n GO \r\ncreate view gold.u as select go from silver.b\ngo 2": (
+        "silver.a silver.b", "gold.t gold.u"
+    ),
+    "insert into gold.t select 1 from silver.a update gold.u set x = 1 delete from gold.v": (
+        "silver.a", "gold.t gold.u gold.v"
+    ),
+    "/* it's " * 10 + "*/ from gold.ghost " * 9 + "*/ select '/*' from silver.a /* */": ("silver.a", ""),
+    "create or replace secure local temporary recursive view gold.v as select 1": ("", "gold.v"),
+    "update t set qty = c.n from silver.b t join silver.c c on 1 = 1; delete d from gold.d as d": (
+        "gold.d silver.b silver.c", "gold.d silver.b"
+    ),
+    "merge into gold.t with (holdlock) as t using silver.s on 1 = 1 when matched then delete": ("silver.s", "gold.t"),
+    "select 'C:\\' from silver.a where p = 'x'": ("silver.a", ""),
+    "select 'C:\\' from silver.a -- isn't closed": ("silver.a", ""),
+    "select 1 from " + "(" * 50 + "silver.a" + ")" * 50: ("silver.a", ""),
+    "create temp view tmp as select 1 from silver.a; insert into gold.t select * from tmp": ("silver.a", "gold.t"),
+    "create temp view tmp as select 1; drop view tmp; select * from tmp": ("tmp", ""),
     "select ')', (1 from gold.a where x = 1))": ("", ""),
     "": ("", ""),
     None: ("", ""),
@@ -59,7 +79,9 @@ TABLES = {
 LISTING = [
     ("silver", "a", False, schema("id", "Price", "unit (eur)", "x.y", ("ship", struct("city", "zip")))),
     ("silver", "b", False, schema("id", "qty")),
+    ("silver", "c", False, schema("k", "day", "arr", "email")),
     ("silver", "broken", False, "{"),
+    ("gold", "pos", False, schema("x", "y")),
 ]
 
 # For each text, its output columns: "=" marks a copy, "<" an expression, "~" one of several possible inputs,
@@ -100,8 +122,49 @@ COLUMNS = {
         "price<a.price price<b.qty"
     ),
     'select silver.b.id, "X".price from gold.b join silver.b join silver.a `x`': "id=b.id price=a.price",
-    "select id + 1, id k from silver.a union select * from silver.b union select qty, 1, id from silver.b": (
-        "_c0<a.id _c0<b.qty id=b.id k<a.id qty=b.qty"
+    "select id + 1, id k from silver.a union select * from silver.b union select qty, 1 from silver.b": (
+        "_c0<a.id _c0<b.id _c0<b.qty k<a.id k<b.qty"
+    ),
+    "select * from silver.b union all select k, email from silver.c": "id=b.id id=c.k qty=b.qty qty=c.email",
+    "insert into gold.t (p, q) select * from silver.b": "p=b.id q=b.qty",
+    "insert into gold.t (p, q, r) select *, 1 from silver.u": "p=u.*? q=u.*? r:constant",
+    "insert into gold.pos select qty, id from silver.b": "x=b.qty y=b.id",
+    "insert into gold.pos partition (x = 1) select qty from silver.b": "y=b.qty",
+    "insert into gold.pos by name select qty y, id x from silver.b": "x=b.id y=b.qty",
+    "from silver.b insert into gold.t select id where qty > 0 insert into gold.u select qty": "id=b.id qty=b.qty",
+    "select id from silver.b select price from silver.a": "id=b.id price=a.price",
+    "select n from (select id, qty from silver.b) v (k, n)": "n=b.qty",
+    (
+        "select p.v as l, q.v as r from (with c as (select qty v from silver.b) select * from c) p, "
+        "(with c as (select email v from silver.c) select * from c) q"
+    ): "l=b.qty r=c.email",
+    "with c as (select id v from silver.b) select * from (with c as (select v + 1 w from c) select * from c)": "w<b.id",
+    (
+        "create temp view tmp as select qty v from silver.b; create table gold.t as select v l from tmp; "
+        "create or replace temp view tmp as select email v from silver.c; create table gold.u as select v r from tmp"
+    ): "l=b.qty r=c.email",
+    "create table #t (v decimal(9, 2), w int); insert into #t select * from silver.b; select w from #t": "w=b.qty",
+    "select dateadd(day, 1, k) a, convert(varchar(max), k) b, k at time zone 'UTC' c, k div 2 d from silver.c": (
+        "a<c.k b<c.k c<c.k d<c.k"
+    ),
+    "select datediff(day, k) a, date_diff(k, k, day) b, time '1:00' c, @v + :p d, arr[0].x e from silver.c": (
+        "a<c.day a<c.k b<c.k c:constant d:constant e<c.arr"
+    ),
+    "select transform(arr, x -> x + k) a, day + aggregate(arr, 0, (day, email) -> day + email) b from silver.c": (
+        "a<c.arr a<c.k b<c.arr b<c.day"
+    ),
+    "select struct(id as a, qty as b) s, qty * 2 as twice, twice + id as more from silver.b": (
+        "more<b.id more<b.qty s<b.id s<b.qty twice<b.qty"
+    ),
+    "select * from silver.b join (select id, price from silver.a) using (id)": (
+        "id=a.id id=b.id price=a.price qty=b.qty"
+    ),
+    "select * from silver.b pivot (sum(qty) for id in (1, 2))": "*:unresolved",
+    "select k, one from silver.c pivot (max(email) for day in (1 as one))": "k=c.k one:unresolved",
+    "select k, v, n from silver.c cross join unnest(arr) t (v) cross join range(3)": "k=c.k n:unresolved v<c.arr",
+    "select * except (day, arr, email) from silver.c lateral view explode(arr) e as v": "k=c.k v<c.arr",
+    "merge into gold.t using silver.b on 1 = 1 when not matched then insert (n, k) values (nvl(qty, 0), id)": (
+        "k=b.id n<b.qty"
     ),
     "select t.price, t.qty from silver.a t, silver.b t": "price=a.price qty=b.qty",
     "select id, e.k, w from silver.a a lateral view explode(a.ship) e as k, v lateral view f(v, price) as w": (
@@ -142,7 +205,15 @@ CONDITIONS = {
         "join:a.id join:b.gone?",
         "a.id=b.gone?",
     ),
-    "select distinct on (price) 1 from silver.a join silver.b using (id)": ("join:a.id join:b.id", ""),
+    "select distinct on (price) 1 from silver.a join silver.b using (id)": ("join:a.id join:b.id", "a.id=b.id"),
+    "select 1 from silver.a natural join silver.b join silver.u using (qty)": (
+        "join:a.id join:b.id join:b.qty join:u.qty?",
+        "a.id=b.id b.qty=u.qty?",
+    ),
+    "select 1 from silver.c where exists (select 1 from silver.b where qty <=> email)": (
+        "filter:b.qty filter:c.email",
+        "b.qty=c.email",
+    ),
     "select id from silver.a -- where price = 1": ("", ""),
     None: ("", ""),
 }
@@ -197,8 +268,11 @@ def test_join_keys_count_the_scripts_that_use_them(spark):
         f"{a}.{column_a}={b}.{column_b}{'' if in_catalog else '?'}".replace("silver.", ""): (scripts, int(first))
         for a, column_a, b, column_b, scripts, first, in_catalog in keys.collect()
     }
-    pairs = [pair for _, pair in CONDITIONS.values()]
-    assert found == {pair: (pairs.count(pair), pairs.index(pair)) for pair in pairs if pair}
+    users = defaultdict(list)
+    for number, (_, pairs) in enumerate(CONDITIONS.values()):
+        for pair in pairs.split():
+            users[pair].append(number)
+    assert found == {pair: (len(numbers), numbers[0]) for pair, numbers in users.items()}
 
 
 def test_very_long_statements_are_read_to_their_end(spark):
@@ -225,7 +299,7 @@ def test_columns_are_followed_through_a_long_chain_of_ctes(spark):
 
 def test_no_text_makes_the_job_fail(spark):
     # Scrambled pieces of SQL, made up for the test.
-    pieces = " ".join([*filter(None, TABLES), *COLUMNS]).split() + [*"(){}~^.\\$", "@@0_0", "@@1_1"]
+    pieces = " ".join([*filter(None, TABLES), *COLUMNS]).split() + [*"(){}~^.\\$", "@@0_0_0", "@@0_1_2"]
     generator = random.Random(7)
     scripts = numbered_scripts(spark, [" ".join(generator.choices(pieces, k=25)) for _ in range(3_000)])
     assert parsed.parsed_table_lineage(scripts).collect()
