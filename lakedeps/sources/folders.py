@@ -7,14 +7,18 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The application's Hadoop configuration, with the session's own settings on top."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A local path or a URI such as ``hdfs://``, ``s3a://`` or ``abfss://``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        context = spark.sparkContext
-        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(location)
-        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(hadoop_settings(spark))
 
     def qualified(self) -> str:
         """The location with its scheme, spelled as Spark's file sources spell it."""

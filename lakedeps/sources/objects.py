@@ -2,15 +2,16 @@
 
 Spark's own file sources skip empty files and names that start with ``_`` or ``.``, and they take a
 subfolder such as ``v=2`` for a partition. Scripts come under all of those names, so tasks use
-Arrow's file systems instead: local, HDFS, S3, GCS, ADLS and blob storage, with the executors' own credentials.
+Arrow's file systems instead: local, HDFS, S3, GCS, ADLS and blob storage, with the session's credentials.
 """
 
+import os
 import posixpath
-import re
 import sys
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedeps.functions.names import file_name, folder_name, script_name
-from lakedeps.sources.folders import Folder
+from lakedeps.operators.frames import union_all
+from lakedeps.scratch import measure
+from lakedeps.sources.stores import Store, session_store
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,31 +31,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ENTRY_COLUMNS = "root STRING, name STRING, size BIGINT"
 _ENTRY_SCHEMA = pa.schema([("root", pa.string()), ("name", pa.string()), ("size", pa.int64())])
 
-_FOLDER_LEVELS_DEALT_OUT = 2
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 _REQUESTS_PER_TASK = 10
 
 
-def scan_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def scan_objects(spark: SparkSession, root: str, prefix: str = "", file_list: DataFrame | None = None) -> DataFrame:
     """``name``, ``length`` and ``content`` of every file whose path below ``root`` starts with ``prefix``.
 
-    The prefix is plain text, not a folder or a pattern: ``ddl`` also finds ``ddl_backup/a.sql``.
+    The prefix is plain text, not a folder or a pattern: ``ddl`` also finds ``ddl_backup/a.sql``. Folders are listed
+    level by level, each level dealt out over the cluster. See ``scan_scripts`` for ``file_list``.
     """
-    entries = _list(_roots(spark, [_arrow_uri(spark, root)]))
-    for level in range(1, _FOLDER_LEVELS_DEALT_OUT + 1):
+    store = session_store(spark, root)
+    stores, has_prefix = {store.uri: store}, F.col("name").startswith(prefix)
+    if file_list is None:
         leads_to_prefix = F.lit(prefix).startswith(F.concat("name", F.lit("/")))
-        wanted = entries.where(F.col("name").startswith(prefix) | leads_to_prefix)
-        entries = _list(_deal_out(wanted), recursive=level == _FOLDER_LEVELS_DEALT_OUT)
-    return read_objects(entries.where(F.col("name").startswith(prefix)), root)
-
-
-def read_objects(listed: DataFrame, root: str) -> DataFrame:
-    """``name``, ``length`` and ``content`` of the files below ``root`` that are ``listed`` by ``name`` and ``size``.
-
-    A scan lists each folder in one task. For a folder too large for that, pass the store's inventory here.
-    """
-    files = _read(listed.select(F.lit(_arrow_uri(listed.sparkSession, root)).alias("root"), "name", "size"))
+        entries = _walk(_roots(spark, [store.uri]), stores, has_prefix | leads_to_prefix)
+    else:
+        entries = _distinct_files(file_list.withColumn("root", F.lit(store.uri)))
+    files = _read(entries.where(has_prefix), stores)
     return files.select("name", F.octet_length("content").cast("long").alias("length"), "content")
 
 
@@ -64,15 +61,26 @@ def scan_scripts(
     ``folders`` maps each layer to its folder. If they are given relative to a ``root``, so are the
     paths. A folder that is missing or a file that cannot be read fails the scan.
 
-    A store lists a folder as one sequence, so that takes one task. For folders too large for it, pass the store's
-    own inventory as ``file_list``: each file's ``size``, and its path below ``root`` as ``name``.
+    A store lists a folder as one sequence, so that takes one task. A mounted folder streams through it, but Arrow
+    hands over a remote one's names all at once. For folders too large for that, pass the store's own inventory as
+    ``file_list``: each file's ``size``, and its path below ``root`` as ``name``.
     """
-    uris = {layer: _arrow_uri(spark, posixpath.join(root, folder)) for layer, folder in folders.items()}
+    files = scan_script_files(spark, folders, root, file_list)
+    return files.select("layer", "path", script_name().alias("name"), script_text("content").alias("query"))
+
+
+def scan_script_files(
+    spark: SparkSession, folders: Mapping[str, str], root: str = "", file_list: DataFrame | None = None
+) -> DataFrame:
+    """``layer``, ``path`` and undecoded ``content`` of the files of ``scan_scripts``."""
+    by_layer = {layer: session_store(spark, posixpath.join(root, folder)) for layer, folder in folders.items()}
+    uris = {layer: store.uri for layer, store in by_layer.items()}
+    stores = {store.uri: store for store in by_layer.values()}
     if file_list is None:
-        entries = _list(_roots(spark, sorted(set(uris.values()))))
+        entries = _list(_roots(spark, sorted(stores)), stores)
     else:
         entries = _listed_in(file_list, {folder.rstrip("/"): uris[layer] for layer, folder in folders.items()})
-    files = _read(entries.where(F.col("name").endswith(".sql")))
+    files = _read(entries.where(F.col("name").endswith(".sql")), stores)
     places = [
         F.when(
             F.col("root") == uris[layer],
@@ -80,11 +88,7 @@ def scan_scripts(
         )
         for layer, folder in folders.items()
     ]
-    return files.select(
-        F.inline(F.array_compact(F.array(*places))),
-        script_name("name").alias("name"),
-        script_text("content").alias("query"),
-    )
+    return files.select(F.inline(F.array_compact(F.array(*places))), "content")
 
 
 def script_text(content: str) -> Column:
@@ -98,20 +102,11 @@ def write_objects(objects: DataFrame, root: str) -> int:
     Together with ``scan_objects`` this mirrors a prefix of one store to another. A retried task
     writes the same bytes again, and nothing else below ``root`` is touched.
     """
-    write = partial(_write_files, _arrow_uri(objects.sparkSession, root))
+    write = partial(_write_files, session_store(objects.sparkSession, root))
     written = objects.select("name", "content").mapInArrow(write, "files BIGINT")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def arrow_spelling(uri: str) -> str:
-    """A Hadoop URI as Arrow spells it. Arrow reaches plain blob storage through its ADLS client."""
-    return re.sub(r"^wasb(s?://[^/.]+)\.blob\.", r"abfs\1.dfs.", re.sub(r"^s3[an]:", "s3:", uri))
-
-
-def _arrow_uri(spark: SparkSession, location: str) -> str:
-    return arrow_spelling(Folder(spark, location).uri())
-
-
 def _roots(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The entry of each root folder, each in a task of its own."""
     return spark.range(0, len(uris), 1, len(uris)).select(
@@ -124,51 +119,60 @@ def _roots(spark: SparkSession, uris: list[str]) -> DataFrame:
 def _listed_in(file_list: DataFrame, uris: Mapping[str, str]) -> DataFrame:
     """The entry of each listed file that lies directly in one of the folders, which ``uris`` maps to their roots."""
     root = F.coalesce(*(F.when(folder_name("name") == folder, uri) for folder, uri in uris.items()))
-    entries = file_list.select(root.alias("root"), file_name("name").alias("name"), "size").where("root IS NOT NULL")
-    return entries.groupBy("root", "name").agg(F.expr("bigint(coalesce(max(size), 0)) AS size"))
+    entries = file_list.select(root.alias("root"), file_name("name").alias("name"), "size")
+    return _distinct_files(entries.where("root IS NOT NULL"))
+
+
+def _distinct_files(listed: DataFrame) -> DataFrame:
+    return listed.groupBy("root", "name").agg(F.expr("bigint(coalesce(max(size), 0)) AS size"))
 
 
 def _deal_out(entries: DataFrame) -> DataFrame:
     return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "root", "name")
 
 
-def _list(entries: DataFrame, recursive: bool = False) -> DataFrame:
-    """Replace each folder by what it holds; files pass through."""
-    return entries.mapInArrow(partial(_list_folders, recursive), _ENTRY_COLUMNS)
+def _walk(folders: DataFrame, stores: Mapping[str, Store], is_wanted: Column) -> DataFrame:
+    """The wanted entries at any depth below the folders."""
+    levels, is_folder = [], F.col("size").isNull()
+    while True:
+        entries, deeper = measure(_list(folders, stores).where(is_wanted), F.count_if(is_folder))
+        levels.append(entries)
+        if not deeper:
+            return union_all(*levels)
+        folders = _deal_out(entries.where(is_folder))
 
 
-def _read(entries: DataFrame) -> DataFrame:
-    files = _deal_out(entries.where(F.col("size").isNotNull()))
-    return files.mapInArrow(_read_files, f"{_ENTRY_COLUMNS}, content BINARY")
-
+def _list(folders: DataFrame, stores: Mapping[str, Store]) -> DataFrame:
+    """What lies directly in each folder."""
+    return folders.mapInArrow(partial(_list_folders, stores), _ENTRY_COLUMNS)
 
-class _Stores(dict):
-    """The file system and base path of each root URI, connected once per task."""
 
-    def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
-        store, base = fs.FileSystem.from_uri(root)
-        self[root] = store, posixpath.join(base, "")
-        return self[root]
+def _read(entries: DataFrame, stores: Mapping[str, Store]) -> DataFrame:
+    files = _deal_out(entries.where(F.col("size").isNotNull()))
+    return files.mapInArrow(partial(_read_files, stores), f"{_ENTRY_COLUMNS}, content BINARY")
 
 
-def _list_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = _Stores()
+def _list_folders(stores: Mapping[str, Store], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(batch["size"].is_valid()).cast(_ENTRY_SCHEMA)
-        for folder in batch.filter(batch["size"].is_null()).to_pylist():
-            store, base = stores[folder["root"]]
-            found = store.get_file_info(fs.FileSelector(base + folder["name"], recursive=recursive))
-            for start in range(0, len(found), _ENTRIES_PER_BATCH):
-                page = found[start : start + _ENTRIES_PER_BATCH]
-                rows = [{"root": folder["root"], "name": info.path[len(base) :], "size": info.size} for info in page]
-                yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
-
+        for folder in batch.to_pylist():
+            store, base = stores[folder["root"]].connection
+            found = _children(store, base + folder["name"])
+            rows = ({"root": folder["root"], "name": path[len(base) :], "size": size} for path, size in found)
+            while page := list(islice(rows, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(page, _ENTRY_SCHEMA)
+
+
+def _children(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.path, None if entry.is_dir() else entry.stat().st_size) for entry in entries)
+    else:
+        yield from ((info.path, info.size) for info in store.get_file_info(fs.FileSelector(folder)))
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = _Stores()
 
+def _read_files(stores: Mapping[str, Store], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def read(file: dict) -> bytes:
-        store, base = stores[file["root"]]
+        store, base = stores[file["root"]].connection
         with store.open_input_file(base + file["name"]) as stream:
             return stream.read()
 
@@ -187,8 +191,8 @@ def _split_by_size(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             start, filled = end, 0
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _Stores()[root]
+def _write_files(root: Store, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = root.connection
 
     def write(name: str, content: bytes) -> None:
         with store.open_output_stream(base + name, compression=None) as stream:

@@ -1,11 +1,13 @@
 """Listing, reading and mirroring stored files."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
-from lakedeps.sources import objects
+from lakedeps.session import session_settings
+from lakedeps.sources import objects, stores
 from lakedeps.sources.snapshot import LAYER_FOLDERS
 from tests.comparison import rows_of
 from tests.odd_lake import OBJECTS, frame, write_files
@@ -47,6 +49,11 @@ def test_a_file_list_stands_in_for_listing_the_folders(spark, root):
     assert rows_of(found) == rows_of(objects.scan_scripts(spark, LAYER_FOLDERS, root).where("layer != 'gold'"))
 
 
+def test_a_file_list_also_stands_in_for_walking_a_store(spark, root):
+    listed = frame(spark, "name STRING, size BIGINT", [("ddl.txt", None), ("ddl.txt", 1), ("DDL/x.sql", 0)])
+    assert rows_of(objects.scan_objects(spark, root, "ddl", listed)) == [("ddl.txt", 24, OBJECTS["ddl.txt"])]
+
+
 def test_a_missing_folder_fails_the_scan(spark, root):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         objects.scan_scripts(spark, {"gold": "missing"}, root).count()
@@ -54,6 +61,7 @@ def test_a_missing_folder_fails_the_scan(spark, root):
 
 def test_mirror_is_an_exact_copy_however_the_reads_are_batched(spark, root, tmp_path, monkeypatch):
     monkeypatch.setattr(objects, "_BYTES_PER_BATCH", 20)
+    monkeypatch.setattr(objects, "_ENTRIES_PER_BATCH", 2)
     assert objects.write_objects(objects.scan_objects(spark, root), str(tmp_path)) == len(OBJECTS)
     copied = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert copied == OBJECTS
@@ -73,7 +81,30 @@ def test_hadoop_schemes_are_respelled_for_arrow():
         "wasbs://box@account.blob.example/a.blob.sql": "abfss://box@account.dfs.example/a.blob.sql",
         "hdfs://example:8020/ddl": "hdfs://example:8020/ddl",
     }
-    assert {uri: objects.arrow_spelling(uri) for uri in spellings} == spellings
+    assert {uri: stores.describe_store(uri, {}.get).uri for uri in spellings} == spellings
+
+
+def test_tasks_get_the_sessions_credentials_and_endpoints(spark, monkeypatch):
+    # The keys and hosts are made up for the test, and nothing connects to them.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.lake.access.key": "own",
+        "fs.s3a.secret.key": "hidden",
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.azure.account.key.account.blob.example": "aGlkZGVu",
+        "fs.gs.project.id": "project",
+    }
+    monkeypatch.setattr(stores, "Folder", lambda _, location: SimpleNamespace(uri=lambda: location))
+    uris = "s3a://lake/my%20ddl", "wasbs://box@account.blob.example/ddl", "gs://lake/", "abfs://box@other.dfs.example/"
+    with session_settings(spark, settings):
+        s3, azure, gcs, unset = (stores.session_store(spark, uri) for uri in uris)
+    assert (s3.base, azure.base, gcs.base) == ("lake/my ddl", "box/ddl", "lake/") and "hidden" not in repr(s3)
+    endpoint = {"endpoint_override": "store.example:9000", "scheme": "http"}
+    assert s3.options == {"access_key": "own", "secret_key": "hidden", **endpoint}
+    authorities = {"blob_storage_authority": ".blob.example", "dfs_storage_authority": ".dfs.example"}
+    assert azure.options == {"account_name": "account", "account_key": "aGlkZGVu", **authorities}
+    assert (gcs.options, unset.options) == ({"project_id": "project"}, {})
 
 
 def test_invalid_bytes_are_replaced_as_unicode_recommends(spark):
