@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakedeps.graph.edges import reverse
 from lakedeps.graph.propagate import Flow, propagate
 from lakedeps.operators.skew import join_skewed, tiled_join
-from lakedeps.scratch import sized
+from lakedeps.scratch import materialize, release, sized
 
 _ARROW = " > "
 
@@ -22,6 +23,12 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return propagate(starts.withColumn("value", F.lit(0)), edges, Flow()).select("node")
 
 
+def edges_leading_to(edges: DataFrame, is_wanted: Column) -> DataFrame:
+    """The stored edges that lie on a path to a ``target`` for which a condition holds."""
+    feeding = reachable(edges.where(is_wanted).selectExpr("target AS node").distinct(), reverse(edges))
+    return materialize(join_skewed(edges, feeding.toDF("target"), "target", "left_semi"))
+
+
 def distances(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` from each start, as ``origin``, to each ``node`` it reaches, itself included."""
     seeds = starts.selectExpr(*within, "node", "node AS origin", "0 AS value")
@@ -61,7 +68,8 @@ def routes_from(start: str, edges: DataFrame) -> DataFrame:
         longer = join_skewed(routes.rows, routes.join_side(earlier), "head", "left").selectExpr(
             "node", "hops", "via", "earlier_head AS head", f"concat_ws('{_ARROW}', earlier_route, route) AS route"
         )
-        routes = sized(longer, step=step)
+        shorter, routes = routes, sized(longer, step=step)
+        release(shorter.rows)
     return routes.rows.select("node", "hops", "via", F.concat_ws(_ARROW, F.lit(start), "route").alias("route"))
 
 
@@ -95,7 +103,8 @@ def connected_pairs(edges: DataFrame, budget: float = math.inf) -> DataFrame | N
         found = pairs.rows.union(longer.where("source != target").selectExpr("source", "target", f"{covered} + hops"))
         covered *= 2
         shortest = found.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        pairs = sized(shortest, f"count_if(hops = {covered})", step)
+        earlier, pairs = pairs, sized(shortest, f"count_if(hops = {covered})", step)
+        release(earlier.rows)
 
 
 def _join_sizes(left: DataFrame, right: DataFrame, key: str) -> tuple[float, float]:

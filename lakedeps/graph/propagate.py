@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakedeps.graph.edges import degrees
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import measure, sized
+from lakedeps.scratch import measure, release, sized
 
 # Hops chained into one Spark query, between two checkpoints.
 _HOPS_PER_STEP = 4
@@ -29,11 +29,13 @@ class Flow:
         extend: what ``value`` becomes over an edge or a path of some ``cost``.
         merge: the aggregate over the values ``{0}`` that meet at a node. Merging a value twice must not matter.
         stride: the aggregate for the best of several paths that each consist of a ``first_cost`` and a ``cost``.
+        only: the condition for a value to enter a ``target``. Where it fails, it must fail for all nodes beyond.
     """
 
     extend: str = "value"
     merge: str = "min({0})"
     stride: str = "min(first_cost + cost)"
+    only: str = "true"
 
 
 def with_stays(moves: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +68,8 @@ def propagate(
     state = seeds.selectExpr(*within, *per, "node", "value", "true AS fresh")
     for step in count(1):
         advanced = seeds.sparkSession.sql(statement, state=state, links=links.join_side())
-        state, changed = measure(advanced, F.count_if("fresh"), step)
+        earlier, (state, changed) = state, measure(advanced, F.count_if("fresh"), step)
+        release(earlier)
         if not changed:
             return state.drop("fresh")
         if step >= _STEPS_BEFORE_STRIDES and 0 < strides.count <= _STRIDE_GROWTH * graph.count:
@@ -92,7 +95,7 @@ def _step_statement(flow: Flow, within: Sequence[str], per: Sequence[str]) -> st
                 SELECT {held_groups}target, IF(stay, value, {flow.extend}) AS sent, stay
                 FROM {holders} held
                 JOIN {{links}} link ON xxhash64(node) = xxhash64(source) AND node = source{same_graph}
-                WHERE fresh OR stay
+                WHERE (fresh AND {flow.only}) OR stay
                 {settled})
             GROUP BY {groups}target)"""
     return holders

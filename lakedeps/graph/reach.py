@@ -11,10 +11,6 @@ from lakedeps.scratch import materialize
 # One hub for each bit of a BIGINT.
 _HUBS = 64
 
-# A sketch this much smaller than a full one vanishes in that one's error, and is not worth a costly merge.
-_EXACT_UP_TO = 4_096
-_NEGLIGIBLE_SHARE = 0.005
-
 # A value is a sketch of nodes and a mask of hubs. Over a link that has a cost, only the mask gets through.
 _UPSTREAM = Flow(
     extend="struct(IF(cost = 0, value.sketch, NULL) AS sketch, value.hubs AS hubs)",
@@ -63,9 +59,5 @@ def _sizes_with_hubs(nodes: DataFrame) -> DataFrame:
     masks = nodes.select("hubs").where("hubs != 0").distinct()
     bits = masks.selectExpr("hubs", f"explode(sequence(0, {_HUBS - 1})) AS bit").where("bit_get(hubs, bit) = 1")
     shared = bits.join(one_per_bit, "bit").groupBy("hubs").agg(F.theta_union_agg("sketch").alias("shared"))
-    joined = join_skewed(nodes, shared.withColumn("shared_size", F.theta_sketch_estimate("shared")), "hubs", "left")
-    size = f"""IF(
-        shared_size > {_EXACT_UP_TO} AND theta_sketch_estimate(sketch) < {_NEGLIGIBLE_SHARE} * shared_size,
-        shared_size,
-        theta_sketch_estimate(coalesce(theta_union(sketch, shared), sketch))) AS size"""
-    return joined.selectExpr("node", size)
+    size = "theta_sketch_estimate(coalesce(theta_union(sketch, shared), sketch)) AS size"
+    return join_skewed(nodes, shared, "hubs", "left").selectExpr("node", size)

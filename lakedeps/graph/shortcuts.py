@@ -1,52 +1,62 @@
 """The edges of a graph without cycles that longer paths imply: what its transitive reduction leaves out."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedeps.graph.edges import numbered_nodes, relabel
+from lakedeps.graph.edges import degrees
+from lakedeps.graph.paths import longest_paths
 from lakedeps.graph.propagate import Flow, propagate
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import Sized, materialize
+from lakedeps.scratch import Sized, materialize, sized
+
+_HUB_DEGREE = 64
 
 
 def implied_edges(edges: Sized) -> DataFrame:
     """Each distinct edge that has a longer path beside it, with the smallest node on any such path as ``witness``.
 
-    Listing all connected pairs would multiply a hub's ancestors by its descendants. So a search stops at the first
-    hub that it meets, each hub is searched from once, and the two halves are put together only for existing edges.
-    """
-    is_hub = f"least(entering, leaving) > 0 AND greatest(entering, leaving) > {math.isqrt(edges.count)}"
-    # Only an edge that has a sibling can be implied, so no other source needs a search.
-    from_hub = f"CASE WHEN {is_hub} THEN true WHEN leaving > 1 THEN false END AS from_hub"
-    nodes = numbered_nodes(edges.rows).join_side()
-    marked = join_skewed(edges.rows, nodes.selectExpr("node AS source", from_hub), "source")
-    numbered = materialize(relabel(marked, nodes.select("node", "number"), "source", "target"))
-    witnesses = _smallest_witnesses(numbered, nodes.where(is_hub).selectExpr("number AS target"))
-    return relabel(witnesses, nodes.select("number", "node"), "source", "target", "witness")
-
-
-def _smallest_witnesses(marked: DataFrame, hubs: DataFrame) -> DataFrame:
-    edges, paths = marked.select("source", "target"), _smallest_inner_nodes(marked)
-    to_hub = join_skewed(paths.where("NOT from_hub"), hubs, "target", "left_semi")
-    first_halves = to_hub.selectExpr("source", "target AS start", "least(witness, target) AS so_far")
-    whole = edges.selectExpr("source", "target", "source AS start", "NULL AS so_far")
-    begun = whole.unionByName(join_skewed(edges, first_halves, "source"))
-    ended = join_skewed(begun, paths.selectExpr("source AS start", "target", "witness"), ["start", "target"])
-    witnesses = ended.selectExpr("source", "target", "least(so_far, witness) AS witness").where("witness IS NOT NULL")
-    return witnesses.groupBy("source", "target").agg(F.min("witness").alias("witness"))
-
-
-def _smallest_inner_nodes(marked: DataFrame) -> DataFrame:
-    """For each ``source`` searched from and ``target`` reached, the smallest node between them; null if none is.
-
-    ``from_hub`` is null on the edges of sources that need no search. Only a hub's search leads through other hubs.
+    Every edge leads to a later wave. So only one that skips a wave can be implied, and a search from its source can
+    end at the wave of its target. To keep a hub's ancestors from multiplying with its descendants, a search also stops
+    at the first hub that it meets. Each such hub is searched from once, and the halves are joined only for edges.
     """
-    searched = marked.where("from_hub IS NOT NULL")
-    seeds = searched.selectExpr("from_hub", "source AS origin", "target AS node", "bigint(NULL) AS value")
-    open_to = "explode(IF(from_hub, array(true), array(true, false))) AS from_hub"
-    edges = marked.selectExpr(open_to, "source", "target", "source AS cost")
-    smallest = Flow("least(value, cost)", stride="min(least(first_cost, cost))")
-    found = propagate(seeds, edges, smallest, within=["from_hub"], per=["origin"])
-    return found.selectExpr("from_hub", "origin AS source", "node AS target", "value AS witness")
+    facts = degrees(edges.rows).join(longest_paths(edges.rows), "node")
+    is_hub = f"greatest(entering, leaving) > {_HUB_DEGREE} AS is_hub"
+    with_wave = "struct(node AS name, cost AS wave) AS node"
+    nodes = sized(facts.selectExpr("node", f"struct({with_wave}, entering, leaving, {is_hub})"))
+    ends = edges.rows
+    for end, name in (("source", "tail"), ("target", "head")):
+        ends = join_skewed(ends, nodes.join_side().toDF(end, name), end)
+    placed = materialize(
+        ends.selectExpr(
+            "tail.node AS source",
+            "head.node AS target",
+            "tail.is_hub AS from_hub",
+            "tail.leaving > 1 AND head.entering > 1 AND head.node.wave > tail.node.wave + 1 AS in_doubt",
+        )
+    )
+    doubtful = placed.where("in_doubt").withColumn("horizon", F.col("target.wave"))
+    near = _smallest_inner_nodes(doubtful.where("NOT from_hub"), placed.where("NOT from_hub"))
+    hubs = placed.where("from_hub").selectExpr("source AS target").distinct()
+    to_hub = join_skewed(near.where("target.wave < horizon"), hubs, "target", "left_semi")
+    from_hubs = doubtful.where("from_hub").select("source", "horizon").union(to_hub.select("target", "horizon"))
+    paths = near.union(_smallest_inner_nodes(from_hubs, placed)).selectExpr("source AS start", "target", "witness")
+
+    first_halves = to_hub.selectExpr("source", "target AS start", "least(witness, target.name) AS so_far")
+    whole = doubtful.selectExpr("source", "target", "source AS start", "NULL AS so_far")
+    begun = whole.unionByName(join_skewed(doubtful.select("source", "target"), first_halves, "source"))
+    witnesses = join_skewed(begun, paths, ["start", "target"]).selectExpr(
+        "source.name AS source", "target.name AS target", "least(so_far, witness) AS witness"
+    )
+    return witnesses.where("witness IS NOT NULL").groupBy("source", "target").agg(F.min("witness").alias("witness"))
+
+
+def _smallest_inner_nodes(searches: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``source`` and ``target`` up to its ``horizon``, the smallest node between them; null if none is."""
+    origins = searches.groupBy("source").agg(F.max("horizon").alias("horizon"))
+    seeds = join_skewed(edges, origins, "source").selectExpr(
+        "source AS origin", "horizon", "target AS node", "IF(false, source.name, NULL) AS value"
+    )
+    smallest = Flow("least(value, cost)", stride="min(least(first_cost, cost))", only="target.wave <= horizon")
+    links = edges.withColumn("cost", F.col("source.name"))
+    found = propagate(materialize(seeds), links, smallest, per=["origin", "horizon"])
+    return found.selectExpr("origin AS source", "horizon", "node AS target", "value AS witness")

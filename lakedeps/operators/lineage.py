@@ -110,6 +110,11 @@ def table_owners(scripts: DataFrame) -> DataFrame:
     return scripts.groupBy(script_table().alias("full_name")).agg(F.min("owner_team").alias("owner_team"))
 
 
+def table_inputs(edges: DataFrame) -> DataFrame:
+    """Each table as ``full_name``, with each direct ``input`` other than itself."""
+    return edges.where("source != target").selectExpr("target AS full_name", "source AS input")
+
+
 def reader_counts(edges: DataFrame) -> DataFrame:
     """Each source of distinct edges as ``full_name``, with its number of ``readers`` other than itself."""
     return edges.where("source != target").groupBy("source").count().toDF("full_name", "readers")

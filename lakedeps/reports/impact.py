@@ -22,7 +22,7 @@ def downstream_impact(scripts: DataFrame, start: str) -> DataFrame:
 
 def gold_source_systems(scripts: DataFrame, source_systems: DataFrame) -> DataFrame:
     """For each gold table, the source systems it comes from, how many are retired and how near one is."""
-    edges = materialize(lineage.lineage_edges(scripts))
+    edges = paths.edges_leading_to(materialize(lineage.lineage_edges(scripts)), F.col("target").startswith("gold."))
     systems = edges.where("NOT contains(source, '.')").selectExpr("source AS node").distinct()
     reached = paths.distances(systems, edges).where("startswith(node, 'gold.')")
     retired = source_systems.where("retired").selectExpr("source_name AS origin", "retired")
@@ -61,7 +61,10 @@ def stale_tables(edges: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def failure_root_causes(edges: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each day, the failed tables with no failed input, and how far each one's failure spread."""
+    """For each day, the failed tables with no failed input, and how far each one's failure spread.
+
+    Roots with the same failed readers reach the same tables, so only one of them is searched from.
+    """
     days = activity.named_runs(runs).selectExpr(
         "date(started_at) AS run_date", "full_name AS node", "started_at", "run_id", "status"
     )
@@ -71,9 +74,18 @@ def failure_root_causes(edges: DataFrame, runs: DataFrame) -> DataFrame:
     from_failed = failed.toDF("run_date", "source")
     spread = materialize(join_skewed(into_failed, from_failed, ["run_date", "source"], "left_semi"))
     caused = spread.selectExpr("run_date", "target AS node").distinct()
-    roots = materialize(failed.join(caused, ["run_date", "node"], "left_anti"))
-    return (
-        paths.distances(roots, spread, within=["run_date"])
-        .groupBy("run_date", F.col("origin").alias("root"))
+    roots = failed.join(caused, ["run_date", "node"], "left_anti")
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "target")) for seed in (1, 2))
+    read_by = spread.groupBy("run_date", F.col("source").alias("node")).agg(F.array(*hashes).alias("readers"))
+    roots = materialize(roots.join(read_by, ["run_date", "node"], "left"))
+    alike = roots.where("readers IS NOT NULL").groupBy("run_date", "readers")
+    searched = materialize(alike.agg(F.min("node").alias("node")))
+    spreads = (
+        paths.distances(searched, spread, within=["run_date"])
+        .groupBy("run_date", F.col("origin").alias("node"))
         .agg(F.expr("count_if(hops > 0) AS affected"), F.max("hops").alias("depth"))
     )
+    known = searched.join(spreads, ["run_date", "node"]).drop("node")
+    return join_skewed(roots, known, ["run_date", "readers"], "left").selectExpr(
+        "run_date", "node AS root", "nvl(affected, 0) AS affected", "nvl(depth, 0) AS depth"
+    )

@@ -8,22 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.functions.names import qualified, script_table
+from lakedeps.functions.times import epoch_micros
 from lakedeps.operators import activity
 from lakedeps.operators.frames import union_all
+from lakedeps.operators.lineage import table_inputs
 from lakedeps.operators.ordered import OrderedGroups, join_as_of
-from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize
+from lakedeps.operators.skew import join_skewed, tiled_join
+from lakedeps.scratch import materialize, measure
 
 _HAS_OUTCOME = "status IN ('succeeded', 'failed')"
 
+# Slots of time last 2 ** scale microseconds: about a second, or that times a power of eight.
+_FINEST_SCALE, _SCALE_STEP = 20, 3
+
 
 def loads_before_inputs(edges: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run and direct ``input`` that was still being loaded when the run started.
 
     Of the input's runs then under way, the one that ended last is given. Runs without a reported end do not count.
     """
-    loads = _distinct_runs(runs)
-    starts = join_skewed(loads.selectExpr("run_id", "full_name", "started_at AS moment"), _inputs(edges), "full_name")
+    loads = materialize(_distinct_runs(runs))
+    starts = _starts_near_input_runs(materialize(table_inputs(edges)), loads)
     begun = loads.where("ended_at > started_at").selectExpr(
         "full_name AS input", "started_at AS moment", "struct(ended_at, run_id) AS event"
     )
@@ -64,7 +69,8 @@ def failure_suspects(
     and one for the last change of its schema, told apart by ``changed_part``.
     """
     breaks = materialize(_first_failures(runs))
-    tables = breaks.withColumn("input", F.col("full_name")).union(join_skewed(breaks, _inputs(edges), "full_name"))
+    inputs = join_skewed(breaks, table_inputs(edges), "full_name")
+    tables = breaks.withColumn("input", F.col("full_name")).union(inputs)
     parts = tables.withColumn("part", F.explode(F.lit(["script", "schema"])))
     changes = union_all(
         script_changes.withColumns({"input": script_table(), "part": F.lit("script")}),
@@ -84,6 +90,39 @@ def failure_suspects(
     )
 
 
+def _starts_near_input_runs(inputs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each start of a run, as ``moment``, with each ``input`` that was being loaded in the same slot of time.
+
+    A run is put in the one or two slots that it touches among those just longer than itself. Each edge is tried in the
+    slots of whichever end has fewer, so a table's many runs are never multiplied by its many inputs.
+    """
+    start, end = epoch_micros("started_at"), epoch_micros("ended_at")
+    steps = F.greatest(F.ceil((F.log2(end - start) - _FINEST_SCALE) / _SCALE_STEP), F.lit(0))
+    scale = (_FINEST_SCALE + _SCALE_STEP * steps).cast("int")
+    lasting = loads.where("ended_at > started_at").withColumn("scale", scale)
+    first, last = (F.call_function("shiftright", time, F.col("scale")) for time in (start, end))
+    busy = lasting.select(F.col("full_name").alias("input"), "scale", F.explode(F.sequence(first, last)).alias("slot"))
+    busy, scales = measure(busy.distinct(), F.collect_set("scale"))
+    starts = loads.withColumn("scale", F.explode(F.lit(list(scales)).cast("array<int>"))).select(
+        "run_id", "full_name", F.col("started_at").alias("moment"), "scale", first.alias("slot")
+    )
+    slots = {"full_name": materialize(starts.select("full_name", "scale", "slot").distinct()), "input": busy}
+    for name, own in slots.items():
+        inputs = join_skewed(inputs, own.groupBy(name).agg(F.count("slot").alias(f"{name}_slots")), name)
+    inputs = materialize(inputs)
+
+    def meeting(edges: DataFrame, fewer: str, more: str) -> DataFrame:
+        return join_skewed(join_skewed(edges, slots[fewer], fewer), slots[more], [more, "scale", "slot"], "left_semi")
+
+    met = union_all(
+        meeting(inputs.where("input_slots <= full_name_slots"), "input", "full_name"),
+        meeting(inputs.where("input_slots > full_name_slots"), "full_name", "input"),
+    )
+    place = F.struct("full_name", "scale", "slot").alias("place")
+    near = tiled_join(starts.select(place, "run_id", "moment"), materialize(met.select(place, "input")), "place")
+    return materialize(near.select("run_id", "place.full_name", "moment", "input").distinct())
+
+
 def _first_failures(runs: DataFrame) -> DataFrame:
     outcomes = _distinct_runs(runs).where(_HAS_OUTCOME).withColumn("run", F.struct("status", "started_at"))
     per_table = OrderedGroups(["full_name"], ["started_at", "run_id"])
@@ -95,7 +134,3 @@ def _first_failures(runs: DataFrame) -> DataFrame:
 
 def _distinct_runs(runs: DataFrame) -> DataFrame:
     return activity.named_runs(runs).distinct()
-
-
-def _inputs(edges: DataFrame) -> DataFrame:
-    return edges.where("source != target").selectExpr("target AS full_name", "source AS input")

@@ -5,14 +5,19 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakedeps.sources.folders import Folder
+
 # A checkpoint inherits the optimizer's size estimate. A loop that joins a result to itself squares
 # that number at every step, until planning takes longer than running. Files have a real size.
 _STEPS_PER_WRITTEN_TABLE = 5
 
+_written_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -42,11 +47,22 @@ def materialize(df: DataFrame, step: int = 0, *, written: bool = False, partitio
     if written or partition_by or (step and step % _STEPS_PER_WRITTEN_TABLE == 0):
         folder = new_folder(spark, "step")
         df.write.parquet(folder, partitionBy=list(partition_by))
-        return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+        stored = spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+        _written_folders[stored] = folder
+        return stored
     shared_folder(spark)
     return df.checkpoint()
 
 
+def release(stored: DataFrame) -> None:
+    """Remove the table that ``materialize`` wrote for a result that nothing will read again.
+
+    A loop calls this for the state that it has replaced. Spark itself cleans up checkpoints.
+    """
+    if folder := _written_folders.pop(stored, None):
+        Folder(stored.sparkSession, folder).remove()
+
+
 def measure(df: DataFrame, metric: Column, step: int = 0, **storage: Any) -> tuple[DataFrame, Any]:
     """``materialize`` with the same options, and evaluate one aggregate over the rows in the same pass."""
     observation = Observation()

@@ -6,10 +6,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from lakedeps.graph import cycles, paths
+from lakedeps.graph import cycles, paths, shortcuts
 from lakedeps.graph.communities import find_communities
 from lakedeps.graph.components import connected_components
 from lakedeps.graph.pagerank import pagerank
+from lakedeps.graph.shares import passed_down
 from lakedeps.graph.shortcuts import implied_edges
 from lakedeps.scratch import sized
 from lakedeps.session import session_settings
@@ -119,6 +120,18 @@ def test_longest_paths_in_a_deep_graph(spark):
     assert dict(rows_of(found)) == expected
 
 
+def test_amounts_pass_down_a_deep_graph_with_a_hub(spark):
+    generator = random.Random(4)
+    pairs = {*pairwise(range(500)), *(tuple(sorted(generator.sample(range(500), 2))) for _ in range(30))}
+    pairs |= {(place, 250) for place in range(250)} | {(250, place) for place in range(251, 500)}
+    readers, expected = Counter(source for source, _ in pairs), dict(enumerate(range(500)))
+    for source, target in sorted(pairs):
+        expected[target] += expected[source] / readers[source]
+    edges = frame(spark, "source BIGINT, target BIGINT, readers BIGINT", [(a, b, readers[a]) for a, b in pairs])
+    amounts = spark.range(500).selectExpr("id AS node", "id AS amount")
+    assert dict(rows_of(passed_down(amounts, edges.selectExpr("*", "1 / readers AS share")))) == pytest.approx(expected)
+
+
 RING = chain(200)
 LINKED_PAIRS = {edge for a, b in pairwise(chain(12)) for edge in [(a, b), (a, a + "'"), (a + "'", a)]}
 
@@ -143,7 +156,8 @@ def test_a_hub_on_fifty_thousand_cycles_is_grouped_without_listing_the_pairs(spa
     assert rows_of(found.groupBy("group_name", "group_size").count()) == [("hub", 50_001, 50_001)]
 
 
-def test_implied_edges_in_a_deep_graph_with_hubs_in_a_row(spark):
+def test_implied_edges_in_a_deep_graph_with_hubs_in_a_row(spark, monkeypatch):
+    monkeypatch.setattr(shortcuts, "_HUB_DEGREE", 11)
     names, generator = chain(90), random.Random(9)
     places = {*pairwise(range(90)), *(tuple(sorted(generator.sample(range(90), 2))) for _ in range(15))} - {(70, 71)}
     places |= {(place, 20) for place in range(20)} | {(60, place) for place in range(72, 90)}
