@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakedeps.functions.names import LAYERS
 from lakedeps.plans.exports import run_manifest_job, take_snapshot
 from lakedeps.plans.lineage_build import run_lineage_job
+from lakedeps.plans.rename import run_rename_job
 from lakedeps.queries import all_queries
+from lakedeps.queries.changes import release_check_job
 from lakedeps.session import get_session
-from lakedeps.sources.catalog import create_database
+from lakedeps.sources.catalog import create_database, load_table
 from lakedeps.sources.objects import scan_objects, scan_scripts, write_objects
 from lakedeps.sources.snapshot import SCHEMAS, read_scripts, read_table
 from lakedeps.streaming import activity, scripts
@@ -26,6 +28,8 @@ _HELP = {
     "file-list": "a Parquet inventory of the store, with each file's name and size, to use instead of listing it",
     "owners": "a Parquet table that gives each script's path an owner_team",
     "prefix": "plain text that the files' relative paths start with",
+    "old-name": "the table to rename, as database.table",
+    "new-name": "its new name, spelled as it shall appear in the scripts",
     "database": "the database to save tables in",
     "location": "where to create the database if it is new",
     "listing": "a Parquet listing of the catalog, to use instead of the live one",
@@ -68,7 +72,23 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the files whose names start with a prefix from one store to another."""
-    log.info("Copied %d files", write_objects(scan_objects(spark, args.root, args.prefix), args.output))
+    files = scan_objects(spark, args.root, args.prefix, _file_list(spark, args))
+    log.info("Copied %d files", write_objects(files, args.output))
+
+
+def _rename(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write copies of the scripts that mention a table, with its name replaced."""
+    files = {"root": args.root, "file_list": _file_list(spark, args)}
+    patched = run_rename_job(spark, _folders(args), args.old_name, args.new_name, args.output, **files)
+    log.info("Patched %d files", patched.count())
+
+
+def _check_release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the faults that a snapshot's changes introduce, mend or leave, and fail if they introduce any."""
+    create_database(spark, args.database, args.location)
+    release_check_job(spark, args.snapshot, args.database)
+    if load_table(spark, args.database, "release_status").first().failed:
+        raise SystemExit(1)
 
 
 def _watch_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="go on after the last table that a stopped build finished")
     command("manifest", _manifest, [*LAYERS, "output"], ["root", "file-list"])
     command("snapshot", _snapshot, [*LAYERS, "output"], ["root", "file-list", "owners"])
-    command("mirror", _mirror, ["root", "output"], ["prefix"])
+    command("mirror", _mirror, ["root", "output"], ["prefix", "file-list"])
+    command("rename", _rename, [*LAYERS, "old-name", "new-name", "output"], ["root", "file-list"])
+    command("check-release", _check_release, ["snapshot", "database"], ["location"])
     command("watch-files", _watch_files, [*LAYERS, "output"], ["root", "interval"])
     command("watch-changes", _watch_changes, ["snapshot", "changes", "output"], ["interval"])
     command("watch-violations", _watch_violations, ["snapshot", "changes", "output"], ["interval"])

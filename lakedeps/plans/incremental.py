@@ -1,11 +1,10 @@
 """Jobs that keep saved tables current from change feeds, instead of rebuilding them.
 
 Each job saves its starting table the first time it meets its folder. From then on it merges only the
-changes that have arrived since its last run. It may be stopped at any point and run again.
+changes whose ids it has not recorded yet, however late they land. It may be stopped at any point and run again.
 """
 
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +13,26 @@ from lakedeps.functions.names import script_table
 from lakedeps.operators import inventory, lineage, versions
 from lakedeps.operators.frames import latest
 from lakedeps.operators.versions import CHANGE_ORDER
-from lakedeps.scratch import materialize
-from lakedeps.sources.keyed_tables import CounterTable, LatestTable, MergeFolder
+from lakedeps.scratch import materialize, sized
+from lakedeps.sources.keyed_tables import CounterTable, KeyedTable, LatestTable, MergeFolder
 
 SCRIPTS = LatestTable("scripts", ("path",), CHANGE_ORDER, inherited=("owner_team",))
 SCRIPT_REFS = LatestTable("script_refs", ("path",), CHANGE_ORDER)
 EDGES = CounterTable("edges", ("source", "target"), ("script_count",))
 COLUMNS = LatestTable("columns", ("full_name",), CHANGE_ORDER)
 UNREADABLE_CHANGES = LatestTable("unreadable_changes", ("change_id",), ("changed_at",))
+MERGED_CHANGES = KeyedTable("merged_changes", ("change_id",))
 
 
-def arrival_batches(
-    feed: DataFrame, since: str | None, batches: int, arrival: str = "logged_at"
-) -> Iterator[tuple[str, DataFrame]]:
-    """Split the rows logged at or after ``since`` into equal spans of time, each with the time it ends.
-
-    Rows logged at exactly ``since`` are taken again, because more may have come in that same instant.
-    """
-    if since:
-        feed = feed.where(f"{arrival} >= TIMESTAMP_NTZ '{datetime.fromisoformat(since)}'")
+def arrival_batches(feed: DataFrame, batches: int, arrival: str = "logged_at") -> Iterator[DataFrame]:
+    """Split a feed into equal spans of the time of arrival. An empty one gives no batch."""
     first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return
     for number in range(1, batches + 1):
         end = first + (last - first) * number / batches
         in_batch = F.expr(f"{arrival} <= TIMESTAMP_NTZ '{end}'")
-        yield end.isoformat(), feed.where(in_batch)
+        yield feed.where(in_batch)
         feed = feed.where(~in_batch)
 
 
@@ -48,8 +41,11 @@ def merge_script_changes(scripts: DataFrame, changes: DataFrame, saved: MergeFol
     columns = ("path", "layer", "op", "IF(op = 'put', query, NULL) AS query", *CHANGE_ORDER)
     if not saved.merges:
         saved.merge({SCRIPTS: versions.as_first_version(scripts).selectExpr(*columns, "owner_team")})
-    for end, batch in arrival_batches(changes, saved.progress, batches):
-        saved.merge({SCRIPTS: latest(batch.selectExpr(*columns), ["path"], CHANGE_ORDER)}, end)
+
+    def updates(batch: DataFrame) -> dict:
+        return {SCRIPTS: latest(batch.selectExpr(*columns), ["path"], CHANGE_ORDER)}
+
+    _merge_new_changes(changes, saved, batches, updates)
     remaining = saved.read(SCRIPTS).where("op = 'put'")
     return remaining.selectExpr("path", "layer", "query", "owner_team", "change_id AS last_change_id")
 
@@ -65,16 +61,20 @@ def incremental_lineage(scripts: DataFrame, changes: DataFrame, saved: MergeFold
         edges = lineage.explode_edges(first.withColumn("full_name", script_table()), "refs")
         counts = edges.groupBy(*EDGES.keys).agg(F.count("path").alias("script_count"))
         saved.merge({SCRIPT_REFS: first, EDGES: counts})
-    for end, batch in arrival_batches(changes, saved.progress, batches):
-        newest, known = saved.lookup(SCRIPT_REFS, latest(versions.with_edge_refs(batch), ["path"], CHANGE_ORDER))
+
+    def updates(batch: DataFrame) -> dict:
+        newest = sized(latest(versions.with_edge_refs(batch), ["path"], CHANGE_ORDER))
+        known = saved.read(SCRIPT_REFS, newest.join_side(newest.rows.select("path")))
         earlier = known.selectExpr("path", "refs AS before", "struct(changed_at, change_id) AS known")
         steps = (
-            newest.join(earlier, "path", "left")
+            newest.rows.join(earlier, "path", "left")
             .where("known IS NULL OR struct(changed_at, change_id) > known")
             .select("layer", script_table().alias("full_name"), "before", F.col("refs").alias("after"))
         )
         counts = lineage.edge_deltas(steps).groupBy(*EDGES.keys).agg(F.sum("delta").alias("script_count"))
-        saved.merge({SCRIPT_REFS: newest, EDGES: counts}, end)
+        return {SCRIPT_REFS: newest.rows, EDGES: counts}
+
+    _merge_new_changes(changes, saved, batches, updates)
     return saved.read(EDGES)
 
 
@@ -86,8 +86,25 @@ def merge_column_inventory(listing: DataFrame, changes: DataFrame, saved: MergeF
     """
     if not saved.merges:
         saved.merge({COLUMNS: versions.as_first_version(inventory.parse_listing(listing)).drop("op")})
-    for end, batch in arrival_batches(changes, saved.progress, batches):
+
+    def updates(batch: DataFrame) -> dict:
         parsed = materialize(versions.parse_schema_changes(batch))
         unreadable = parsed.where(versions.UNREADABLE_PUT).drop("leaves").distinct()
-        saved.merge({COLUMNS: versions.deciding_schema_changes(parsed), UNREADABLE_CHANGES: unreadable}, end)
+        return {COLUMNS: versions.deciding_schema_changes(parsed), UNREADABLE_CHANGES: unreadable}
+
+    _merge_new_changes(changes, saved, batches, updates)
     return inventory.as_inventory(inventory.flatten_columns(saved.read(COLUMNS)))
+
+
+def _merge_new_changes(
+    changes: DataFrame, saved: MergeFolder, batches: int, updates: Callable[[DataFrame], dict]
+) -> None:
+    """Merge each batch's ``updates`` together with its ids, which are the job's progress."""
+    if saved.has(MERGED_CHANGES):
+        new = sized(changes.select("change_id").distinct().join(saved.read(MERGED_CHANGES), "change_id", "left_anti"))
+        changes = changes.join(new.join_side(), "change_id", "left_semi")
+    for batch in arrival_batches(changes, batches):
+        tables = {**updates(batch), MERGED_CHANGES: batch.select("change_id")}
+        saved.merge(tables)
+        for table in tables:
+            saved.compact(table)

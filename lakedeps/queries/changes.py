@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedeps.plans import incremental
+from lakedeps.plans.release import check_release
 from lakedeps.reports import changes
 from lakedeps.scratch import new_folder
 from lakedeps.sources.catalog import save_table, scratch_database
-from lakedeps.sources.keyed_tables import MergeFolder, bucket_count
-from lakedeps.sources.snapshot import read_scripts, read_texts, table_bytes
+from lakedeps.sources.keyed_tables import MergeFolder
+from lakedeps.sources.snapshot import read_listing, read_scripts, read_table, read_texts
 
 
 def merge_script_changes(spark: SparkSession, snapshot: str, folder: str | None = None, batches: int = 2) -> DataFrame:
@@ -72,9 +73,20 @@ def tables_to_rebuild(spark: SparkSession, snapshot: str) -> DataFrame:
     return changes.tables_to_rebuild(*_scripts_and_changes(spark, snapshot))
 
 
+def release_check_job(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
+    """Check all script and schema changes as one release: which faults it introduces, mends or leaves standing.
+
+    There is one row per fault. The release has failed if it introduces any; that is logged and saved as
+    ``release_status``.
+    """
+    systems = read_table(spark, snapshot, "source_systems")
+    deployed = read_scripts(spark, snapshot), read_listing(spark, snapshot), systems
+    feeds = (read_texts(spark, snapshot, name) for name in ("script_changes", "schema_changes"))
+    return check_release(*deployed, *feeds, database or scratch_database(spark)).faults
+
+
 def _merge_folder(spark: SparkSession, snapshot: str, folder: str | None) -> MergeFolder:
-    buckets = bucket_count(spark, table_bytes(spark, snapshot, "scripts"))
-    return MergeFolder(spark, folder or new_folder(spark, "merged"), buckets)
+    return MergeFolder(spark, folder or new_folder(spark, "merged"))
 
 
 def _scripts_and_changes(spark: SparkSession, snapshot: str) -> tuple[DataFrame, DataFrame]:

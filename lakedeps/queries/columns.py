@@ -1,14 +1,15 @@
 """Columns: where they occur, where they come from, who uses them and how they change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakedeps.operators.inventory import table_columns
 from lakedeps.operators.lineage import lineage_edges
 from lakedeps.plans import incremental
 from lakedeps.reports import column_flow, columns, grouping, parsed
 from lakedeps.scratch import materialize, new_folder
-from lakedeps.sources.keyed_tables import MergeFolder, bucket_count
-from lakedeps.sources.snapshot import read_listing, read_scripts, read_table, read_texts, table_bytes
+from lakedeps.sources.keyed_tables import MergeFolder
+from lakedeps.sources.snapshot import read_listing, read_scripts, read_table, read_texts
 
 
 def column_dictionary(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -37,6 +38,15 @@ def column_expression_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
     return parsed.column_expression_lineage(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
+def job_column_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Trace the columns that backfill, repair and extract jobs write, which the lineage of the scripts does not show.
+
+    The rows are those of ``column_expression_lineage``. A job stands for no table, so a bare SELECT has a null target.
+    """
+    jobs = read_texts(spark, snapshot, "job_scripts").withColumn("layer", F.lit(None).cast("string"))
+    return parsed.column_expression_lineage(jobs, read_listing(spark, snapshot))
+
+
 def column_condition_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
     """List the input columns that each script joins or filters on, which its outputs do not show.
 
@@ -54,12 +64,13 @@ def join_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     return parsed.join_keys(read_scripts(spark, snapshot), read_listing(spark, snapshot))
 
 
-def column_origins(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Trace each column back across all scripts to the source columns that it comes from in the end.
+def column_origins(spark: SparkSession, snapshot: str, prefix: str = "gold.") -> DataFrame:
+    """Trace columns back across all scripts to the source columns that they come from in the end.
 
-    There is one row per column and origin, with the number of scripts on the shortest way between them.
+    It covers the tables whose names start with ``prefix``; an empty one means all. There is one row per column and
+    origin, with the number of scripts on the shortest way between them.
     """
-    return column_flow.column_origins(column_expression_lineage(spark, snapshot))
+    return column_flow.column_origins(column_expression_lineage(spark, snapshot), prefix)
 
 
 def derived_sensitive_columns(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -91,8 +102,7 @@ def merge_column_inventory(
     the same ``folder`` each time.
     """
     listing, changes = read_listing(spark, snapshot), read_texts(spark, snapshot, "schema_changes")
-    buckets = bucket_count(spark, table_bytes(spark, snapshot, "table_schemas"))
-    saved = MergeFolder(spark, folder or new_folder(spark, "inventory"), buckets)
+    saved = MergeFolder(spark, folder or new_folder(spark, "inventory"))
     return incremental.merge_column_inventory(listing, changes, saved, batches)
 
 

@@ -1,9 +1,12 @@
-"""Loads that went wrong: why they did, and who was affected."""
+"""Loads: what they consumed, what they cost, why they went wrong, and who was affected."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakedeps.operators.activity import SUCCEEDED
 from lakedeps.operators.lineage import lineage_edges
-from lakedeps.reports import incidents
+from lakedeps.reports import incidents, loads
+from lakedeps.scratch import materialize
+from lakedeps.sources.catalog import save_table, scratch_database
 from lakedeps.sources.snapshot import read_scripts, read_table, read_texts
 
 
@@ -32,3 +35,26 @@ def failure_suspects(spark: SparkSession, snapshot: str) -> DataFrame:
     """
     feeds = (read_table(spark, snapshot, name) for name in ("load_runs", "script_changes", "schema_changes"))
     return incidents.failure_suspects(lineage_edges(read_scripts(spark, snapshot)), *feeds)
+
+
+def load_provenance(spark: SparkSession, snapshot: str, database: str | None = None) -> DataFrame:
+    """Say for each successful load how old the oldest data behind it is, following the loads that it consumed.
+
+    A load consumes the last finished load of each input. Those pairs are saved as ``consumed_loads``.
+    """
+    edges = materialize(lineage_edges(read_scripts(spark, snapshot)))
+    succeeded = materialize(loads.finished_runs(_all_runs(spark, snapshot).where(SUCCEEDED)))
+    consumed = save_table(loads.consumed_loads(edges, succeeded), database or scratch_database(spark), "consumed_loads")
+    return loads.load_provenance(edges, succeeded, consumed)
+
+
+def load_cost_allocation(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Charge the time of all runs down the lineage, to show what each final table really costs its team.
+
+    Each table, or cycle of tables, passes all that it has to its consumers in equal shares.
+    """
+    return loads.load_cost_allocation(read_scripts(spark, snapshot), _all_runs(spark, snapshot))
+
+
+def _all_runs(spark: SparkSession, snapshot: str) -> DataFrame:
+    return read_table(spark, snapshot, "load_runs").union(read_table(spark, snapshot, "manual_runs"))

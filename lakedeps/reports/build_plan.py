@@ -31,7 +31,7 @@ def lineage_cycles(edges: DataFrame) -> DataFrame:
 
 def build_order(scripts: DataFrame) -> DataFrame:
     """The ``wave`` of each node: everything in a wave can be built once the earlier waves are done."""
-    nodes, group_edges = _grouped_graph(scripts)
+    nodes, group_edges = grouped_graph(scripts)
     waves = paths.longest_paths(group_edges.withColumn("cost", F.lit(1))).toDF("group_name", "wave")
     placed = join_skewed(nodes, waves, "group_name", "left")
     return placed.selectExpr("node", "group_name", "int(coalesce(wave, 0)) AS wave")
@@ -39,7 +39,7 @@ def build_order(scripts: DataFrame) -> DataFrame:
 
 def critical_path(scripts: DataFrame, runs: DataFrame) -> DataFrame:
     """When each node starts and finishes in a full rebuild at its slowest known load, and its slack."""
-    nodes, group_edges = _grouped_graph(scripts)
+    nodes, group_edges = grouped_graph(scripts)
     slowest = (
         activity.completed_loads(runs)
         .groupBy(F.col("full_name").alias("node"))
@@ -75,7 +75,7 @@ def shortcut_edges(edges: DataFrame) -> DataFrame:
     return join_skewed(crossing, witnesses, keys).select("source", "target", "witness")
 
 
-def _grouped_graph(scripts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def grouped_graph(scripts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every ``node`` with its ``group_name``, and the edges between the groups."""
     edges = sized(lineage.lineage_edges(scripts))
     groups = sized(cyclic_groups(edges)).join_side()

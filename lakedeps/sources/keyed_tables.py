@@ -1,46 +1,35 @@
 """Upserts into plain Parquet, for the jobs that keep a saved table current batch by batch.
 
-Rows are hashed by key into buckets. A merge writes new copies of only the buckets that it touches, and
-then publishes one small record that names every bucket's current folder and the job's progress. Readers
-go by the last record, so a merge that stops halfway has changed nothing and can simply run again.
+A merge writes only its own rows, as a new part of the table, and then publishes one small record that names all parts
+and the job's progress. Readers go by the last record and settle each key as they read. So a merge costs as much as its
+batch, and one that stops halfway has changed nothing and can simply run again.
 """
 
 import uuid
-from abc import ABC, abstractmethod
-from collections import deque
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakedeps.scratch import measure
 from lakedeps.session import run_together
 from lakedeps.sources.folders import Folder
 
-# A replaced bucket stays for this many more merges, for the sake of readers that are still at work.
-_MERGES_RETAINED = 20
-
-_BUCKET_BYTES = 256 * 1024 * 1024
+_PARTS_WORTH_COMPACTING = 16
 
 
 @dataclass(frozen=True)
-class KeyedTable(ABC):
-    """A table's name and key, and the rule by which rows of the same key are merged.
-
-    If updates cluster in time, give the SQL for a small whole number made from the key as ``period``.
-    Each period has its own buckets, so a merge leaves the other periods alone.
-    """
+class KeyedTable:
+    """A table's name and key. This plain kind is only added to."""
 
     name: str
     keys: tuple[str, ...]
-    period: str = field(default="0", kw_only=True)
 
-    @abstractmethod
     def resolve(self, rows: DataFrame) -> DataFrame:
-        """What remains of saved and ``incoming`` rows, which come partitioned by ``bucket``."""
+        """What remains of the rows of several parts. Each row has the number of its ``merge``."""
+        return rows
 
 
 @dataclass(frozen=True)
@@ -55,10 +44,10 @@ class LatestTable(KeyedTable):
     inherited: tuple[str, ...] = ()
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        key = Window.partitionBy("bucket", *self.keys)
-        age = F.rank().over(key.orderBy(*(F.desc(name) for name in (*self.version, "incoming"))))
+        key = Window.partitionBy(*self.keys)
+        age = F.rank().over(key.orderBy(*(F.desc(name) for name in (*self.version, "merge"))))
         ranked = rows.withColumns({"age": age, **{name: F.max(name).over(key) for name in self.inherited}})
-        return ranked.where("age = 1").drop("age", "incoming")
+        return ranked.where("age = 1").drop("age")
 
 
 @dataclass(frozen=True)
@@ -68,88 +57,77 @@ class CounterTable(KeyedTable):
     counts: tuple[str, ...]
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("bucket", *self.keys).agg(*(F.sum(name).alias(name) for name in self.counts))
+        sums = (F.sum(name).alias(name) for name in self.counts)
+        totals = rows.groupBy(*self.keys).agg(*sums, F.max("merge").alias("merge"))
         return totals.where(" OR ".join(f"{name} != 0" for name in self.counts))
 
 
-def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
-    """Enough buckets to keep each one small, and at least one for every core."""
-    return max(spark.sparkContext.defaultParallelism, expected_bytes // _BUCKET_BYTES)
-
-
 class MergeFolder:
-    """The tables that one job keeps in ``folder``. Only one run may write to it at a time.
-
-    ``buckets`` counts only for a new folder; take it from ``bucket_count``.
-    """
+    """The tables that one job keeps in ``folder``. Only one run may write to it at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._commits = Folder(spark, f"{folder}/commits")
-        self._replaced: deque[set[str]] = deque()
         self._written: set[str] = set()
         self.merges, state = self._commits.last_record()
-        self._buckets = state["buckets"] if state else buckets or bucket_count(spark)
-        self._tables = state["tables"] if state else {}
-        self.progress = state["progress"] if state else None
+        self._tables, self.progress = (state["tables"], state["progress"]) if state else ({}, None)
 
-    def read(self, table: KeyedTable) -> DataFrame:
-        """The table as of the last finished merge."""
-        if table.name not in self._tables:
-            raise FileNotFoundError(f"No table {table.name} has been saved in {self._folder}.")
-        return self._read_buckets(table, self._tables[table.name]["folders"])
+    def has(self, table: KeyedTable) -> bool:
+        """Whether anything has been merged into the table."""
+        return table.name in self._tables
 
-    def lookup(self, table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``rows``, materialized, and the buckets of the table in which their keys would lie."""
-        rows, touched = measure(rows, F.collect_set(self._bucket(table)))
-        return rows, self._read_buckets(table, touched)
+    def read(self, table: KeyedTable, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished merge, or only its rows for some ``keys``."""
+        if not self.has(table):
+            raise FileNotFoundError(f"No table {table.name} has been saved in {self._folder}.")
+        rows = self._read_parts(table, self._tables[table.name]["parts"])
+        return table.resolve(rows if keys is None else rows.join(keys, list(table.keys), "left_semi")).drop("merge")
 
     def merge(self, updates: Mapping[KeyedTable, DataFrame], progress: Any = None) -> None:
         """Merge into several tables and record ``progress``, all at once or not at all.
 
-        Reduce the updates to one version or one total per key first, so that no bucket is hot.
+        Reduce the updates to one version or one total per key first, so that no key is hot when it is read.
+        """
+
+        def extended(table: KeyedTable) -> tuple[str, dict]:
+            rows = updates[table].withColumn("merge", F.lit(self.merges + 1))
+            saved = self._tables.get(table.name) or {"schema": rows.schema.jsonValue(), "parts": []}
+            return table.name, {**saved, "parts": [*saved["parts"], self._write_part(table, rows)]}
+
+        self._publish(dict(run_together(self._spark, extended, updates)), progress)
+
+    def compact(self, table: KeyedTable, *, fully: bool = False) -> None:
+        """Fold parts into one: all of them, or else the newest ones once they are many and outweigh their first.
+
+        By that rule a row is rewritten only a logarithmic number of times. Parts that this run wrote are removed one
+        compaction after they were replaced, for the sake of readers. Those of other runs are left alone.
         """
-        entries = run_together(self._spark, lambda table: (table.name, self._rewrite(table, updates[table])), updates)
-        tables = {**self._tables, **dict(entries)}
-        self._commits.add_record(self.merges + 1, {"buckets": self._buckets, "tables": tables, "progress": progress})
+        parts = self._tables.get(table.name, {}).get("parts", [])
+        sizes = [part["rows"] for part in parts]
+        first = 0 if fully else next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts))
+        if len(parts) - first >= (2 if fully else _PARTS_WORTH_COMPACTING):
+            for replaced in self._written - set(self.folders_in_use()):
+                if replaced.startswith(f"{self._folder}/{table.name}/"):
+                    Folder(self._spark, replaced).remove()
+                    self._written.remove(replaced)
+            folded = self._write_part(table, table.resolve(self._read_parts(table, parts[first:])))
+            self._publish({table.name: {**self._tables[table.name], "parts": [*parts[:first], folded]}}, self.progress)
+
+    def folders_in_use(self) -> list[str]:
+        """The parts of all tables. While no run is at work, any other subfolder of a table may be expired."""
+        return [f"{self._folder}/{part['folder']}" for saved in self._tables.values() for part in saved["parts"]]
+
+    def _publish(self, changed: dict, progress: Any) -> None:
+        tables = {**self._tables, **changed}
+        self._commits.add_record(self.merges + 1, {"tables": tables, "progress": progress})
         self.merges, self._tables, self.progress = self.merges + 1, tables, progress
-        self._remove_old_copies()
-
-    def _rewrite(self, table: KeyedTable, updates: DataFrame) -> dict:
-        rows, folders = updates.withColumn("incoming", F.lit(True)), {}
-        if self._tables.get(table.name, {}).get("folders"):
-            rows, touched = measure(rows, F.collect_set(self._bucket(table)))
-            if not touched:
-                return self._tables[table.name]
-            saved = self._read_buckets(table, touched).withColumn("incoming", F.lit(False))
-            rows = saved.unionByName(rows, allowMissingColumns=True)
-            folders = dict(self._tables[table.name]["folders"])
-            for bucket in touched:
-                folders.pop(str(bucket), None)
-
-        merged = table.resolve(rows.withColumn("bucket", self._bucket(table)).repartitionById(self._buckets, "bucket"))
-        copy, filled = f"{table.name}/{self.merges + 1}-{uuid.uuid4().hex}", Observation()
-        observed = merged.observe(filled, F.collect_set("bucket").alias("buckets"))
-        observed.write.partitionBy("bucket").parquet(f"{self._folder}/{copy}")
-        written = {str(bucket): f"{copy}/bucket={bucket}" for bucket in filled.get["buckets"]}
-        self._written.update(written.values())
-        return {"schema": merged.drop("bucket").schema.jsonValue(), "folders": {**folders, **written}}
-
-    def _bucket(self, table: KeyedTable) -> Column:
-        key_hash = f"xxhash64({', '.join(table.keys)})"
-        return F.expr(f"int(({table.period}) * {self._buckets} + pmod({key_hash}, {self._buckets}))")
-
-    def _read_buckets(self, table: KeyedTable, buckets: Iterable[int | str]) -> DataFrame:
-        entry = self._tables[table.name]
-        wanted = set(map(str, buckets))
-        paths = [f"{self._folder}/{path}" for bucket, path in entry["folders"].items() if bucket in wanted]
-        return self._spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(*paths)
-
-    def _remove_old_copies(self) -> None:
-        """Remove the buckets that this object wrote and replaced long ago. Other runs' files are left alone."""
-        replaced = self._written - {path for entry in self._tables.values() for path in entry["folders"].values()}
-        self._written -= replaced
-        self._replaced.append(replaced)
-        if len(self._replaced) > _MERGES_RETAINED:
-            for path in self._replaced.popleft():
-                Folder(self._spark, f"{self._folder}/{path}").remove()
+
+    def _write_part(self, table: KeyedTable, rows: DataFrame) -> dict:
+        name, written = f"{table.name}/{self.merges + 1}-{uuid.uuid4().hex}", Observation()
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self._folder}/{name}")
+        self._written.add(f"{self._folder}/{name}")
+        return {"folder": name, "rows": written.get["rows"]}
+
+    def _read_parts(self, table: KeyedTable, parts: Sequence[dict]) -> DataFrame:
+        schema = T.StructType.fromJson(self._tables[table.name]["schema"])
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{part['folder']}" for part in parts))

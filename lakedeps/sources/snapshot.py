@@ -5,8 +5,11 @@ from pyspark.sql import types as T
 
 from lakedeps.sources.folders import Folder
 
+_RUNS = "run_id BIGINT, full_name STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, status STRING"
+
 SCHEMAS = {
     "scripts": "path STRING, layer STRING, query STRING, owner_team STRING, description STRING",
+    "job_scripts": "path STRING, query STRING",
     "store_objects": "name STRING, content BINARY, modified_at TIMESTAMP_NTZ",
     "table_schemas": "db_name STRING, table_name STRING, is_temporary BOOLEAN, schema_json STRING",
     "script_changes": (
@@ -21,7 +24,8 @@ SCHEMAS = {
         "statement_id BIGINT, user_name STRING, query STRING, status STRING, "
         "started_at TIMESTAMP_NTZ, logged_at TIMESTAMP_NTZ"
     ),
-    "load_runs": "run_id BIGINT, full_name STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, status STRING",
+    "load_runs": _RUNS,
+    "manual_runs": _RUNS,
     "column_reviews": (
         "review_id BIGINT, full_name STRING, column_name STRING, is_sensitive BOOLEAN, reviewed_at TIMESTAMP_NTZ"
     ),
@@ -34,6 +38,7 @@ LAYER_FOLDERS = {"bronze": "ddl/Bronze", "silver": "ddl/Silver", "gold": "ddl/Go
 # The tables whose texts are costly to scan, with the columns that identify a row.
 _TEXT_TABLES = {
     "scripts": ("path",),
+    "job_scripts": ("path",),
     "store_objects": ("name",),
     "table_schemas": ("db_name", "table_name"),
     "script_changes": ("change_id",),
@@ -71,11 +76,6 @@ def spread_over_cores(table: DataFrame, location: str, *keys: str) -> DataFrame:
     return table
 
 
-def table_bytes(spark: SparkSession, snapshot: str, name: str) -> int:
-    """The stored size of a table."""
-    return Folder(spark, f"{snapshot}/{name}.parquet").extent()[1]
-
-
 def read_scripts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The lake's SQL files, one row each."""
     return read_texts(spark, snapshot, "scripts")

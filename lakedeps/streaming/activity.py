@@ -13,18 +13,14 @@ from lakedeps.operators.activity import SUCCEEDED, named_runs, touched_tables
 from lakedeps.sources.keyed_tables import CounterTable, MergeFolder
 from lakedeps.streaming import runner
 
-HOURLY_READS = CounterTable(
-    "hourly_reads", ("ref", "hour_start"), ("reads", "failed_reads"), period="weekofyear(hour_start)"
-)
+HOURLY_READS = CounterTable("hourly_reads", ("ref", "hour_start"), ("reads", "failed_reads"))
 OVERLAP_SCHEMA = "statement_id BIGINT, run_id BIGINT, full_name STRING, user_name STRING, read_at TIMESTAMP_NTZ"
 
 _LONG_RUN_HOURS = 72
 _ANY_HOUR = 2**62
 
 
-def start_hourly_reads(
-    statements: DataFrame, folder: str, interval: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
+def start_hourly_reads(statements: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Count the reads of each lake table per hour, correcting for late rows; read with ``hourly_reads``."""
     touches = statements.select(
         "statement_id",
@@ -41,7 +37,7 @@ def start_hourly_reads(
     no_reads = statements.sparkSession.sql(
         "SELECT '' AS ref, localtimestamp() AS hour_start, 0L AS reads, 0L AS failed_reads LIMIT 0"
     )
-    return runner.start_merging(touches, HOURLY_READS, no_reads, counts, folder, interval, buckets)
+    return runner.start_merging(touches, HOURLY_READS, no_reads, counts, folder, interval)
 
 
 def hourly_reads(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,19 +64,19 @@ def start_merging(
     updates: Callable[[DataFrame], DataFrame],
     folder: str,
     interval: str | None,
-    buckets: int | None,
 ) -> StreamingQuery:
     """Save ``table`` with its ``first_rows`` if it is new, then merge the ``updates`` of each batch into it.
 
     The batch's number is committed with the merge, so a batch that Spark replays is not merged again.
     """
-    saved = MergeFolder(stream.sparkSession, folder, buckets)
+    saved = MergeFolder(stream.sparkSession, folder)
     if not saved.merges:
         saved.merge({table: first_rows}, progress=-1)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         if number > saved.progress:
             saved.merge({table: updates(batch)}, progress=number)
+            saved.compact(table)
         else:
             # The stream's own state is committed only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()

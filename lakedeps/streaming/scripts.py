@@ -50,16 +50,14 @@ def read_script_files(spark: SparkSession, folders: Mapping[str, str], root: str
     return union_all(*layers)
 
 
-def start_file_lineage(
-    files: DataFrame, folder: str, interval: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
+def start_file_lineage(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Extend the saved edges with those of each new script; read them with ``file_lineage``."""
 
     def counts(scripts: DataFrame) -> DataFrame:
         return lineage.script_edges(scripts).groupBy(*EDGES.keys).agg(F.count("path").alias("script_count"))
 
     no_edges = files.sparkSession.sql("SELECT '' AS source, '' AS target, 0L AS script_count LIMIT 0")
-    return runner.start_merging(files, EDGES, no_edges, counts, folder, interval, buckets)
+    return runner.start_merging(files, EDGES, no_edges, counts, folder, interval)
 
 
 def file_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +66,7 @@ def file_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_script_edges(
-    scripts: DataFrame, changes: DataFrame, folder: str, interval: str | None = None, buckets: int | None = None
+    scripts: DataFrame, changes: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each script's edges current from a stream of ``changes``; read them with ``script_edges``.
 
@@ -83,7 +81,7 @@ def start_script_edges(
         return edge_rows(latest(versions.with_edge_refs(batch), ["path"], CHANGE_ORDER))
 
     deployed = edge_rows(versions.with_edge_refs(versions.as_first_version(scripts)))
-    return runner.start_merging(changes, SCRIPT_EDGES, deployed, updates, folder, interval, buckets)
+    return runner.start_merging(changes, SCRIPT_EDGES, deployed, updates, folder, interval)
 
 
 def script_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,6 +194,15 @@ RUNS = [
     (14, "silver.ring_a", at(-1), datetime(9999, 12, 31), "running"),
 ]
 
+MANUAL_RUNS = [
+    (101, "SILVER.sales", at(6.0001), at(7), "succeeded"),
+    (101, "SILVER.sales", at(6.0001), at(7), "succeeded"),
+    (102, "silver.sales", at(6.5), at(7), "succeeded"),
+    (103, "silver.ring_a", at(8), at(8), "succeeded"),
+    (104, "silver.ring_b", at(8), at(8), "succeeded"),
+    (105, "gold.report", at(9), None, "succeeded"),
+]
+
 VERDICTS = [
     (1, "Bronze.Orders", "EMAIL", False, at(1)),
     (2, "bronze.orders", "email", True, at(1)),
@@ -230,6 +239,7 @@ TABLES = {
     "schema_changes": SCHEMA_CHANGES,
     "statement_log": STATEMENTS,
     "load_runs": RUNS,
+    "manual_runs": MANUAL_RUNS,
     "column_reviews": VERDICTS,
     "source_systems": [("erp", "erp", False), ("crm", None, True), ("unused", "hr", False)],
 }

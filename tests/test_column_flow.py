@@ -35,7 +35,7 @@ def lake(tmp_path_factory) -> str:
 
 
 def test_origins_through_renames_expressions_and_a_cycle(spark, lake):
-    assert rows_of(columns.column_origins(spark, lake).where("full_name != 'bronze.people'")) == [
+    assert rows_of(columns.column_origins(spark, lake, prefix="").where("full_name != 'bronze.people'")) == [
         ("gold.reach", "id", "crm.people", "id", 3),
         ("gold.reach", "key", "crm.people", "email", 3),
         ("gold.reach", "key", "crm.people", "home", 3),
@@ -57,3 +57,15 @@ def test_personal_data_is_followed_under_other_names(spark, lake):
 def test_only_a_readable_schema_can_lack_a_column(spark, lake):
     missing = columns.missing_input_columns(spark, lake)
     assert rows_of(missing) == [("ddl/Silver/people.sql", "bronze.people", "gone", 1)]
+
+
+def test_temporary_views_of_one_name_stay_apart(spark, tmp_path):
+    text = "create temp view tmp as select {} as v from bronze.people; create table {} as select v from tmp"
+    scripts = [script(table, text.format(column, table)) for table, column in (("gold.a", "email"), ("gold.b", "id"))]
+    lake = write_snapshot(tmp_path, {**TABLES, "scripts": scripts})
+    assert rows_of(columns.column_origins(spark, lake)) == [
+        ("gold.a", "v", "bronze.people", "email", 1),
+        ("gold.b", "v", "bronze.people", "id", 1),
+    ]
+    derived = columns.derived_sensitive_columns(spark, lake)
+    assert rows_of(derived) == [("gold.a", "v", "bronze.people", "email", 1, True)]

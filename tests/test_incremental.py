@@ -1,6 +1,7 @@
 """Merges give the same tables whatever the batches, the arrival order and the interruptions."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from lakedeps.sources import keyed_tables
 from lakedeps.sources.folders import Folder
 from lakedeps.sources.keyed_tables import CounterTable, MergeFolder
 from tests.comparison import assert_matches_sql, rows_of
-from tests.odd_lake import TABLES, at, frame
+from tests.odd_lake import TABLES, at, change, frame
 
 JOBS = [
     (incremental.merge_script_changes, "scripts", "script_changes"),
@@ -42,7 +43,7 @@ def test_shuffled_arrival_a_crash_and_a_repeat_change_nothing(
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "add_record", fail_at_second_batch)
-        job(frame(spark, base, TABLES[base]), changes, MergeFolder(spark, str(tmp_path), buckets=3), batches=3)
+        job(frame(spark, base, TABLES[base]), changes, MergeFolder(spark, str(tmp_path)), batches=3)
 
     resumed = job(frame(spark, base, []), changes, MergeFolder(spark, str(tmp_path)))
     assert_matches_sql(resumed, odd_snapshot, plain_sql(job.__name__))
@@ -50,17 +51,36 @@ def test_shuffled_arrival_a_crash_and_a_repeat_change_nothing(
 
 def test_unreadable_schema_changes_are_quarantined_once(spark, tmp_path):
     listing, changes = (frame(spark, name, TABLES[name]) for name in ("table_schemas", "schema_changes"))
-    saved = MergeFolder(spark, str(tmp_path), buckets=2)
+    saved = MergeFolder(spark, str(tmp_path))
     for _ in range(2):
         incremental.merge_column_inventory(listing, changes, saved, batches=1)
     assert rows_of(saved.read(incremental.UNREADABLE_CHANGES).select("change_id")) == [(3,), (10,)]
 
 
-def test_a_merge_rewrites_only_its_buckets_and_deletes_zeros(spark, tmp_path):
-    saved = MergeFolder(spark, str(tmp_path), buckets=16)
+@pytest.mark.parametrize(("job", "base", "feed"), JOBS)
+def test_changes_that_land_after_a_run_are_merged_whatever_their_time(spark, odd_snapshot, tmp_path, job, base, feed):
+    for landed in (TABLES[feed][7:], TABLES[feed]):
+        merged = job(frame(spark, base, TABLES[base]), frame(spark, feed, landed), MergeFolder(spark, str(tmp_path)), 1)
+    assert_matches_sql(merged, odd_snapshot, plain_sql(job.__name__))
+
+
+@pytest.mark.parametrize("job", [incremental.merge_script_changes, incremental.incremental_lineage])
+def test_a_merge_writes_as_much_as_its_batch_however_large_the_table(spark, tmp_path, job):
+    puts = [change(number, "put", f"gold.t{number}", "from silver.x", 1, 1) for number in range(100)]
+    changes, written = frame(spark, "script_changes", puts), []
+    for size in (10_000, 100_000):
+        scripts = spark.range(size).selectExpr(
+            "'ddl/Gold/t' || id || '.sql' AS path", "'gold' AS layer", "'from silver.s' || id AS query", "'' owner_team"
+        )
+        assert job(scripts, changes, MergeFolder(spark, str(tmp_path / str(size))), batches=1).count() == size
+        written.append(sum(file.stat().st_size for file in tmp_path.glob(f"{size}/*/2-*/*.parquet")))
+    assert 0 < written[1] < 1.5 * written[0] and written[1] < 50_000
+
+
+def test_counts_add_up_and_zeros_are_deleted(spark, tmp_path):
+    saved = MergeFolder(spark, str(tmp_path))
     saved.merge(totals(spark, a=1, b=2, c=3, d=4))
     saved.merge(totals(spark, a=5))
-    assert len(list(tmp_path.glob("totals/2-*/bucket=*"))) == 1
     saved.merge(totals(spark, b=-2, e=1))
     saved.merge(totals(spark))
     assert rows_of(saved.read(TOTALS)) == [("a", 6), ("c", 3), ("d", 4), ("e", 1)]
@@ -74,14 +94,18 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert rows_of(MergeFolder(spark, str(tmp_path)).read(TOTALS)) == [("a", 1)]
 
 
-def test_a_run_removes_only_its_own_old_copies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "_MERGES_RETAINED", 1)
-    MergeFolder(spark, str(tmp_path), buckets=1).merge(totals(spark, a=1))
+def test_compaction_spares_a_large_part_and_removes_only_this_runs_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_PARTS_WORTH_COMPACTING", 2)
+    MergeFolder(spark, str(tmp_path)).merge(totals(spark, a=1, b=1, c=1))
     saved = MergeFolder(spark, str(tmp_path))
-    for _ in range(3):
-        saved.merge(totals(spark, a=1))
-    assert sorted(path.parent.name[0] for path in tmp_path.glob("totals/*/bucket=0")) == ["1", "3", "4"]
-    assert rows_of(saved.read(TOTALS)) == [("a", 4)]
+    for batch in range(2):
+        saved.merge(totals(spark, a=1), progress=batch)
+        saved.compact(TOTALS)
+    assert [Path(folder).name[0] for folder in saved.folders_in_use()] == ["1", "4"]
+    saved.compact(TOTALS, fully=True)
+    assert sorted(path.name[0] for path in tmp_path.glob("totals/*")) == ["1", "4", "5"]
+    reopened = MergeFolder(spark, str(tmp_path))
+    assert rows_of(reopened.read(TOTALS)) == [("a", 3), ("b", 1), ("c", 1)] and reopened.progress == 1
 
 
 def test_the_history_at_any_moment_equals_a_rebuild_up_to_that_moment(spark, odd_snapshot):

@@ -37,7 +37,7 @@ def test_a_retried_task_is_stored_and_counted_once(spark, written):
 
 def test_a_merge_with_retried_tasks_adds_each_change_once(spark, odd_snapshot, tmp_path):
     scripts, changes = (failing_once(read_table(spark, odd_snapshot, name)) for name in ("scripts", "script_changes"))
-    merged = incremental_lineage(scripts, changes, MergeFolder(spark, str(tmp_path), buckets=2), batches=1)
+    merged = incremental_lineage(scripts, changes, MergeFolder(spark, str(tmp_path)), batches=1)
     assert_matches_sql(merged, odd_snapshot, plain_sql("incremental_lineage"))
 
 
@@ -52,6 +52,15 @@ def test_materialized_rows_need_neither_their_input_nor_any_executor(spark, scri
     assert edges.count() == 7 and rows_of(lineage_edges(staged)) == rows_of(edges)
 
 
+def test_a_released_step_leaves_no_files(spark):
+    stored = scratch.materialize(spark.range(3), written=True)
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    scratch.release(stored.select("id"))
+    assert folder.exists()
+    scratch.release(stored)
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize(("limit", "is_small"), [("2k", True), ("1KB", False), ("-1", False)])
 def test_only_rows_measured_to_be_small_are_broadcast(spark, limit, is_small):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
