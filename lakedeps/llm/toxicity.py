@@ -3,7 +3,7 @@
 Each word scores its log-odds of standing in a toxic rather than a clean document, less a small cost. A linear scan
 finds the maximal segments of these scores. The best segment of a clean text follows a Gumbel law that shifts with the
 text's length (Karlin and Altschul, 1990), which gives each passage a p-value that is fair to long texts. A document's
-score comes from the summed surprise of its significant passages.
+score weighs the surprise of its best segment and that of all its other significant passages.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,6 @@ from lakedeps.scratch import materialize, measure
 _LEVELS = (4, 6, None)
 # Scores are whole multiples of this many nats, so that their sums are exact wherever a text stands in a chunk.
 _UNIT = 1 / 1024
-_HISTOGRAM_DECIMALS = 2
 # The odds are those of a word's presence, so saying it again within this many words adds nothing.
 _ECHO_WORDS = 16
 
@@ -91,23 +90,23 @@ class PassageFinder:
     def find(self, words: Words, own_labels: np.ndarray | None = None) -> tuple[np.ndarray, Segments, np.ndarray]:
         """Each text's evidence, then the passages and their surprise.
 
-        A passage that a text repeats is evidence once. Without passages, the best segment is the evidence.
+        The evidence is a constant, the surprise of the best segment, and that of all other passages together, the last
+        two on a logarithmic scale. A passage that a text repeats counts once.
         """
         sizes, excursions = np.diff(words.offsets), self.odds.scan(words, own_labels)
         passages = excursions.segments(self.clean_maxima.critical_score(self.significance, sizes) / _UNIT)
         surprise = self.clean_maxima.surprise(passages.totals * _UNIT, sizes[passages.rows])
         best = self.clean_maxima.surprise(excursions.best * _UNIT, sizes) * (excursions.best > 0)
         _, once = np.unique(np.column_stack([passages.rows, passages.totals]), axis=0, return_index=True)
-        summed = np.bincount(passages.rows[once], surprise[once], len(sizes))
-        return np.log1p(np.maximum(summed, best)), passages, surprise
+        others = np.maximum(np.bincount(passages.rows[once], surprise[once], len(sizes)) - best, 0)
+        return np.column_stack([np.ones(len(sizes)), np.log1p(best), np.log1p(others)]), passages, surprise
 
 
 class ToxicityModel(NamedTuple):
-    """A passage finder, and the logistic curve from its evidence to the probability of being toxic."""
+    """A passage finder, and the weights that turn its evidence into the log-odds of being toxic."""
 
     finder: PassageFinder
-    intercept: float
-    slope: float
+    weights: np.ndarray
 
 
 def fit_toxicity(
@@ -135,7 +134,7 @@ def fit_toxicity(
     vocabulary = FrequentKeys(counts, ["frequency", "marked"], vocabulary_size)
     odds = WordOdds(vocabulary, toxic_share, prior_strength, word_cost)
     finder = PassageFinder(odds, _fit_gumbel(sample.where("label = 0"), odds), significance)
-    return ToxicityModel(finder, *_fit_logistic(sample, finder))
+    return ToxicityModel(finder, _fit_logistic(sample, finder))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         evidence, passages, surprise = model.finder.find(words)
         start, end = words.character_spans(passages.first, passages.last)
         fields = {"start": start, "end": end, "score": passages.totals * _UNIT, "p_value": np.exp(-surprise)}
-        return [_sigmoid(model.intercept + model.slope * evidence), struct_lists(passages.rows, len(texts), **fields)]
+        return [_sigmoid(evidence @ model.weights), struct_lists(passages.rows, len(texts), **fields)]
 
     passage = "STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE, p_value: DOUBLE>"
     return annotate(docs, score, f"toxicity DOUBLE, toxic_passages ARRAY<{passage}>")
@@ -194,7 +193,7 @@ def _fit_gumbel(clean: DataFrame, odds: WordOdds) -> Gumbel:
         words = folded_words(chunk["text"])
         return [odds.scan(words, chunk["label"].to_numpy()).best * _UNIT, np.diff(words.offsets)]
 
-    scores, texts, sizes = _histogram(map_chunks(clean, best_scores, "value DOUBLE, weight BIGINT"))
+    scores, texts, sizes = _histogram(map_chunks(clean, best_scores, "score DOUBLE, weight BIGINT"), decimals=2)
     median = scores[np.searchsorted(np.cumsum(texts), texts.sum() / 2)] if len(scores) else 0.0
     excess = np.maximum(scores - median, 0)
     # One imagined text of one word, a nat above the median, keeps the fit defined when there are few real ones.
@@ -205,29 +204,36 @@ def _fit_gumbel(clean: DataFrame, odds: WordOdds) -> Gumbel:
     return Gumbel(decays[best], log_rates[best] + decays[best] * median)
 
 
-def _fit_logistic(sample: DataFrame, finder: PassageFinder) -> tuple[float, float]:
-    """Platt scaling. Its softened targets keep the curve finite when the classes separate."""
+def _fit_logistic(sample: DataFrame, finder: PassageFinder) -> np.ndarray:
+    """Platt scaling. Its softened targets keep the weights finite when the classes separate."""
 
     def evidence(chunk: pa.RecordBatch) -> list:
-        return [finder.find(folded_words(chunk["text"]), chunk["label"].to_numpy())[0], chunk["label"]]
+        return [*finder.find(folded_words(chunk["text"]), chunk["label"].to_numpy())[0].T, chunk["label"]]
 
-    values, texts, toxic = _histogram(map_chunks(sample, evidence, "value DOUBLE, weight BIGINT"))
+    rows = map_chunks(sample, evidence, "constant DOUBLE, best DOUBLE, others DOUBLE, weight BIGINT")
+    *features, texts, toxic = _histogram(rows, decimals=1)
     if not toxic.any():
-        return -30.0, 0.0
-    clean = texts - toxic
+        return np.array([-30.0, 0, 0])
+    features, clean = np.array(features), texts - toxic
     targets = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + clean / (clean.sum() + 2)
-    features, weights = np.column_stack([np.ones(len(values)), values]), np.zeros(2)
-    # Steps against a bound on the curvature never overshoot.
-    step = np.linalg.pinv(features.T * texts @ features / 4)
-    for _ in range(5000):
-        weights += step @ (features.T @ (targets - texts * _sigmoid(features @ weights)))
-    return (weights[0], weights[1]) if weights[1] > 0 else (_logit(targets.sum() / texts.sum()), 0.0)
-
-
-def _histogram(rows: DataFrame) -> np.ndarray:
-    """The rounded values in ascending order, with the number of rows and the summed weight of each."""
-    bins = rows.groupBy(F.round("value", _HISTOGRAM_DECIMALS)).agg(F.count("value"), F.sum("weight"))
-    return np.array(sorted(bins.collect()), float).reshape(-1, 3).T
+    while True:
+        # Steps against a bound on the curvature never overshoot.
+        weights, step = np.zeros(len(features)), np.linalg.pinv(features * texts @ features.T / 4)
+        for _ in range(5000):
+            weights += step @ (features @ (targets - texts * _sigmoid(weights @ features)))
+        # Evidence that seems to speak for a text, by the chance of a small sample, is left out.
+        unused = ~features.any(axis=1)
+        misleading = np.append(False, weights[1:] < 0) & ~unused
+        if not misleading.any():
+            return np.where(unused, 0, weights)
+        features[misleading] = 0
+
+
+def _histogram(rows: DataFrame, decimals: int) -> np.ndarray:
+    """The columns other than ``weight``, rounded and ascending, then each bin's number of rows and summed weight."""
+    values = (F.round(name, decimals) for name in rows.columns if name != "weight")
+    bins = rows.groupBy(*values).agg(F.count("weight"), F.sum("weight"))
+    return np.array(sorted(bins.collect()), float).reshape(-1, len(bins.columns)).T
 
 
 def _logit(share):
