@@ -7,8 +7,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from lakedeps.sources.snapshot import SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -23,10 +21,9 @@ SPARK_TYPES = {
 def run_sql(snapshot: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(snapshot, f"{table}.parquet")
+        for path in Path(snapshot).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
