@@ -41,7 +41,7 @@ def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
     return assign_shards(read_corpus(spark, corpus, "documents").select("doc_id", "text"), SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

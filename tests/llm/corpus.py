@@ -4,9 +4,10 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.odd_lake import frame
+from tests.odd_lake import arrow_table, frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
 
@@ -49,3 +50,23 @@ def shingles(words: list[str], width: int) -> set[tuple[str, ...]]:
 
 def sample_table(corpus: str, name: str) -> list[dict]:
     return pq.read_table(Path(corpus, f"{name}.parquet")).to_pylist()
+
+
+def write_corpus(folder: Path, texts: list[str | None]) -> str:
+    """A corpus folder in which every table is made of the same texts."""
+    docs = [(n, text, "aa" if n % 4 else None) for n, text in enumerate(texts)]
+    tables = {
+        "documents": (f"{DOCUMENTS}, lang STRING", docs),
+        "labels": ("doc_id BIGINT, toxic BIGINT", [(n, (0, 1, None)[n % 3]) for n in range(len(texts))]),
+        "benchmark": ("item_id BIGINT, text STRING", list(enumerate(texts[:6]))),
+        "conversations": (
+            "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
+            [(n % 2, n, ("user", "assistant", None)[n % 3], text) for n, text in enumerate(texts * 5)],
+        ),
+    }
+    for name, table in tables.items():
+        pq.write_table(arrow_table(*table), folder / f"{name}.parquet")
+    vectors = pa.array([[len(text), 1] if text else None for text in texts], pa.list_(pa.float32()))
+    embeddings = pa.table({"vec_id": pa.array(range(len(texts)), pa.int64()), "embedding": vectors})
+    pq.write_table(embeddings, folder / "embeddings.parquet")
+    return str(folder)
