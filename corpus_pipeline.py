@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return documents with their columns unchanged. Every stage accepts nulls, repeated rows and no rows at all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from lakedeps.llm.language import fit_languages, identify_languages
 from lakedeps.llm.queries import TOXIC_FROM, packing_plan, read_corpus, read_documents
 from lakedeps.llm.toxicity import fit_toxicity, score_toxicity
 from lakedeps.scratch import materialize, new_folder, sized
+from lakedeps.session import get_session
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -84,3 +87,11 @@ def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     """The rows with or without the chosen ids. Rows that share an id, even a null one, stay or go together."""
     ids = sized(chosen.select("doc_id").distinct()).join_side()
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets a subfolder for each stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.corpus, arguments.output)
