@@ -64,6 +64,16 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return join_skewed(labels, groups, "label").drop("label")
 
 
+def smallest_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the smallest that these edges connect it to. For use inside a task."""
+    root = np.arange(nodes)
+    while (root[sources] != root[targets]).any():
+        np.minimum.at(root, np.maximum(root[sources], root[targets]), np.minimum(root[sources], root[targets]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node of a chunk of edges with the node of smallest hash that it is connected to there."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
@@ -71,9 +81,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_hash = np.argsort(pd.util.hash_array(ends.dictionary.to_numpy(zero_copy_only=False), categorize=False))
         nodes = ends.dictionary.take(by_hash)
         sources, targets = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[sources] != root[targets]).any():
-            np.minimum.at(root, np.maximum(root[sources], root[targets]), np.minimum(root[sources], root[targets]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = smallest_connected(sources, targets, len(nodes))
         yield pa.RecordBatch.from_arrays([nodes, nodes.take(root)], ["node", "local_label"])
