@@ -9,7 +9,9 @@ pair in the group. That keeps a passage that a million documents share at a mill
 the pairs that the prefix and position filters cannot rule out.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakedeps.graph.components import component_labels
+from lakedeps.graph.components import component_labels, smallest_connected
 from lakedeps.llm.arrays import mix, offsets_of, reduce_rows, row_numbers, run_offsets, starts_run
 from lakedeps.llm.batches import CHUNK_BYTES, map_chunks, packed_rows, unpacked
 from lakedeps.llm.counts import FrequentKeys
@@ -41,6 +43,10 @@ _SAMPLING = 512
 _HOT_DRAWS = 8
 _MOST_HOT_NGRAMS = 1 << 20
 
+_SETS_PER_BLOCK = 1 << 10
+_OVERLAPS_PER_BLOCK = 1 << 19
+_GROUPS_PER_PRODUCT = 512
+
 
 class JaccardJoin:
     """Links the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -71,19 +77,17 @@ class JaccardJoin:
         """Per document: ``doc_id``, ``n_shingles``, ``representative_id`` and ``component_id``.
 
         The last two are the smallest ids among the documents with the same set, and among all that links reach.
-        Members of a group are first tried against its most typical one. After that only pairs from different
-        components are summed, so a large cloud of near copies costs about one pair for each.
+        Members of a group are first tried against its most typical one, which settles a cloud of near copies at one
+        pair for each. Only the groups that then still span several components are summed in tiles.
         """
         members = self._members()
         typical = members.groupBy("group").agg(F.max(F.struct("reach", "size", "set_id")).alias("other"))
-        members = join_skewed(members, typical, "group")
-        labels = materialize(component_labels(self._links(members).select("source", "target")))
-
-        labelled = _labelled(members.where("set_id != other.set_id").drop("other"), labels, "set_id")
-        further = self._links(_across_components(materialize(labelled)))
-        for end in ("source", "target"):
-            further = _labelled(further, labels, end).withColumn(end, F.col("label")).drop("label")
-        further, count = measure(further.select("source", "target"), F.count(F.lit(1)))
+        members = join_skewed(members, typical, "group").where("set_id != other.set_id")
+        labels = materialize(component_labels(self._links_to_typical(members)))
+
+        unsettled = _spanning_components(materialize(_labelled(members.drop("other"), labels, "set_id")))
+        further = self._sum_in_tiles(unsettled, _joined_components, "source BIGINT, target BIGINT")
+        further, count = measure(further, F.count(F.lit(1)))
         sets = _labelled(self._sets, labels, "set_id")
         if count:
             sets = _labelled(sets.withColumnRenamed("label", "earlier"), component_labels(further), "earlier")
@@ -103,8 +107,9 @@ class JaccardJoin:
         Unlike ``classes``, this grows with the square of a cloud of near copies, because its result does.
         """
         members = self._members()
-        pairs = tiled_join(members, _as_other(members), "group").transform(_nest_other)
-        return self._links(pairs).select("doc_id", "other_id", "overlap", "jaccard")
+        counted = join_skewed(members, members.groupBy("group").count(), "group")
+        everyone = counted.withColumns({"label": F.col("set_id"), "is_outsider": F.lit(True)})
+        return self._sum_in_tiles(everyone, _listed, "doc_id BIGINT, other_id BIGINT, overlap BIGINT, jaccard DOUBLE")
 
     def _profile(self, partial: DataFrame) -> DataFrame:
         """For each set that shares enough to have a link: its ``overlaps`` by group, and the groups of its ``prefix``.
@@ -127,27 +132,47 @@ class JaccardJoin:
     def _members(self) -> DataFrame:
         return self._profiles.select("set_id", "size", F.inline("prefix"))
 
-    def _links(self, pairs: DataFrame) -> DataFrame:
+    def _links_to_typical(self, members: DataFrame) -> DataFrame:
         """Sum the partial overlaps of each member and ``other`` that can reach each other, and keep the links."""
-        possible = pairs.where("set_id != other.set_id AND size <= other.reach AND other.size <= reach")
-        ends = F.least("set_id", "other.set_id").alias("source"), F.greatest("set_id", "other.set_id").alias("target")
-        pairs = possible.select(*ends).distinct()
+        possible = members.where("size <= other.reach AND other.size <= reach")
+        pairs = possible.selectExpr("set_id AS source", "other.set_id AS target").distinct()
         for end, name in (("source", "a"), ("target", "b")):
-            side = self._profiles.selectExpr(f"set_id AS {end}", f"struct(size, first_doc, overlaps) AS {name}")
+            side = self._profiles.selectExpr(f"set_id AS {end}", f"struct(size, overlaps) AS {name}")
             pairs = join_skewed(pairs, side, end)
         parts = F.map_zip_with("a.overlaps", "b.overlaps", lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b)))
         overlap = F.aggregate(F.map_values(parts), F.lit(0).cast("long"), lambda total, part: total + part)
-        sizes, share = F.col("a.size") + F.col("b.size"), self._least / (1 + self._least)
-        is_link = F.col("overlap") * share.denominator >= sizes * share.numerator
-        linked = pairs.withColumn("overlap", overlap).where(is_link)
-        return linked.select(
-            "source",
-            "target",
-            F.least("a.first_doc", "b.first_doc").alias("doc_id"),
-            F.greatest("a.first_doc", "b.first_doc").alias("other_id"),
-            "overlap",
-            (F.col("overlap") / (sizes - F.col("overlap"))).alias("jaccard"),
-        )
+        return pairs.where(_is_link(overlap, F.col("a.size") + F.col("b.size"), self._least)).select("source", "target")
+
+    def _sum_in_tiles(self, members: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Find every link that an outsider has within its groups, and ``report`` on those of each tile.
+
+        A set joins a block of bounded size with others that have the same largest group. Two blocks meet in one tile
+        if they have any group in common, however many. So sets are shuffled by the tile, and pairs never are.
+        """
+        members = materialize(members)
+        homes = members.groupBy("set_id", "label").agg(F.max(F.struct("count", "group"))["group"].alias("home"))
+        sets = materialize(homes.join(self._profiles.drop("prefix"), "set_id"))
+        load = F.sum(F.size("overlaps") / _OVERLAPS_PER_BLOCK + 1 / _SETS_PER_BLOCK)
+        sets = join_skewed(sets, sets.groupBy("home").agg(F.ceil(load).alias("blocks")), "home")
+        sets = materialize(sets.withColumn("block", F.xxhash64("home", F.pmod("set_id", "blocks"))))
+
+        in_groups = members.join(sets.select("set_id", "block"), "set_id").groupBy("group", "block")
+        blocks = materialize(in_groups.agg(F.max("is_outsider").alias("has_outsider")))
+        asking = blocks.where("has_outsider").selectExpr("group", "block AS other")
+        met = tiled_join(asking, blocks.drop("has_outsider"), "group")
+        tiles = met.selectExpr("least(block, other) AS first", "greatest(block, other) AS second").distinct()
+        sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
+        least = self._least
+
+        def search(tile: pa.Table) -> pa.Table:
+            return report(tile, *_links_in_tile(tile, least))
+
+        return join_skewed(sides, sets, "block").groupBy("first", "second").applyInArrow(search, schema)
+
+
+def _is_link(overlap, sizes, least: Fraction):
+    """The threshold in whole numbers, for columns or arrays of the overlap and the two sets' summed sizes."""
+    return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,29 +258,49 @@ def _labelled(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", node))
 
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """Pair the members of a group that lie in different components, without pairing its largest with itself."""
+def _spanning_components(members: DataFrame) -> DataFrame:
+    """The members that may have a link to another component in their group. Those not of its largest are outsiders."""
     components = members.groupBy("group", "label").agg(
         F.count("label").alias("count"), F.min("size").alias("smallest"), F.max("reach").alias("furthest")
     )
     groups = components.groupBy("group").agg(
-        F.max(F.struct("count", "label"))["label"].alias("largest"),
+        F.sum("count").alias("count"),
+        F.max(F.struct("count", "label")).alias("largest"),
         F.min("smallest").alias("smallest"),
         F.max("furthest").alias("furthest"),
-        F.count("label").alias("components"),
     )
-    members = join_skewed(members, groups.where("components > 1"), "group")
-    members = materialize(members.where("reach >= smallest AND size <= furthest"))
-    columns = ["group", "set_id", "size", "reach", "label"]
-    outsiders = members.where("label != largest").select(*columns)
-    pairs = tiled_join(outsiders, _as_other(members.select(*columns)), "group")
-    return _nest_other(pairs.where("label != other_label"))
-
-
-def _as_other(members: DataFrame) -> DataFrame:
-    return members.withColumnsRenamed({name: f"other_{name}" for name in members.columns if name != "group"})
-
-
-def _nest_other(pairs: DataFrame) -> DataFrame:
-    fields = (F.col(f"other_{name}").alias(name) for name in ("reach", "size", "set_id"))
-    return pairs.withColumn("other", F.struct(*fields))
+    members = join_skewed(members, groups.where("largest.count < count"), "group")
+    in_reach = members.where("reach >= smallest AND size <= furthest")
+    return in_reach.selectExpr("group", "count", "set_id", "label", "label != largest.label AS is_outsider")
+
+
+def _links_in_tile(tile: pa.Table, least: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of each two linked sets, and their overlap. A matrix product sums the partial overlaps of all pairs."""
+    sides = [np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("first", "second")]
+    overlaps = tile["overlaps"].combine_chunks()
+    groups, names = pd.factorize(overlaps.keys.to_numpy())
+    order = np.argsort(groups)
+    groups, parts = groups[order], overlaps.items.to_numpy()[order]
+    rows = row_numbers(overlaps.offsets.to_numpy())[order]
+    sums = np.zeros(list(map(len, sides)))
+    for start, end in pairwise(run_offsets(groups // _GROUPS_PER_PRODUCT)):
+        held = np.zeros((len(tile), min(len(names), _GROUPS_PER_PRODUCT)))
+        held[rows[start:end], groups[start:end] % _GROUPS_PER_PRODUCT] = parts[start:end]
+        sums += held[sides[0]] @ np.sign(held[sides[1]]).T
+    sizes = tile["size"].to_numpy()
+    linked = _is_link(sums, sizes[sides[0], None] + sizes[sides[1]], least)
+    one, other = np.nonzero(np.triu(linked, 1) if len(sides[0]) == len(tile) else linked)
+    return sides[0][one], sides[1][other], sums[one, other].astype(np.int64)
+
+
+def _joined_components(tile: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.Table:
+    """The fewest links between labels that connect the same ones."""
+    numbers, labels = pd.factorize(tile["label"].to_numpy())
+    roots = labels[smallest_connected(numbers[one], numbers[other], len(labels))]
+    return pa.table({"source": labels[labels != roots], "target": roots[labels != roots]})
+
+
+def _listed(tile: pa.Table, one: np.ndarray, other: np.ndarray, overlap: np.ndarray) -> pa.Table:
+    ids, sizes = [tile["first_doc"].take(rows) for rows in (one, other)], tile["size"].to_numpy()
+    ends = {"doc_id": pc.min_element_wise(*ids), "other_id": pc.max_element_wise(*ids, skip_nulls=False)}
+    return pa.table({**ends, "overlap": overlap, "jaccard": overlap / (sizes[one] + sizes[other] - overlap)})

@@ -44,6 +44,8 @@ def drifting_texts(seed: int) -> list[str]:
 @pytest.mark.parametrize(("width", "threshold", "sampling"), [(4, "0.85", 512), (2, "0.8", 2)])
 def test_links_and_components_are_exact_also_when_many_ngrams_are_hot(spark, monkeypatch, width, threshold, sampling):
     monkeypatch.setattr(jaccard_join, "_SAMPLING", sampling)
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "_GROUPS_PER_PRODUCT", 40)
     texts = [*ODD_TEXTS, *drifting_texts(width), None]
     classes, links = all_pairs(texts, width, Fraction(threshold))
     join = JaccardJoin(documents(spark, texts).withColumn("size", F.lit("clash")), width, float(threshold))
@@ -65,6 +67,17 @@ def test_a_cloud_of_near_copies_is_not_paired_with_itself(spark):
     assert rows_of(JaccardJoin(docs).classes().groupBy("component_id").count()) == [(0, 30_000)]
 
 
+def test_the_few_links_in_a_cloud_of_near_misses_are_all_found(spark):
+    generator, base, texts = random.Random(16), invented_words(600, 16), []
+    for number in range(3_000):
+        words = list(base if number % 100 != 1 else texts[-1].split())
+        for place in generator.sample(range(4, 596, 4), 10 if number % 100 != 1 else 1):
+            words[place] = f"edit{number}"
+        texts.append(" ".join(words))
+    classes = JaccardJoin(documents(spark, texts), 4, 0.85).classes()
+    assert rows_of(classes.select("doc_id", "component_id")) == [(n, n - (n % 100 == 1)) for n in range(3_000)]
+
+
 def test_no_documents(spark):
     assert JaccardJoin(documents(spark, [])).classes().isEmpty()
 
