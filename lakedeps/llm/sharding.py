@@ -16,8 +16,10 @@ from lakedeps.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 
-# A pass cuts each open key range at 2 ** _PROBE_BITS probes. The lowest _COPY_BITS of a key tell equal texts apart.
-_PROBE_BITS = 8
+# A pass cuts each open key range at up to 2 ** _RANGE_BITS probes, and at fewer where all would exceed 2 ** _PASS_BITS.
+_RANGE_BITS = 8
+_PASS_BITS = 17
+# The lowest bits of a key tell equal texts apart.
 _COPY_BITS = 24
 _SLICES_PER_PARTITION = 4
 
@@ -80,18 +82,20 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def _refine(sizes: DataFrame, shards: int, slice_count: int, tolerance: float) -> list[_Range]:
     """Probe until every splitter is settled and no range outweighs a slice. Returns all ranges in key order."""
     closed: list[_Range] = []
-    probed = sizes
-    for shift in range(64 - _PROBE_BITS, -1, -_PROBE_BITS):
+    probed, shift, unsettled = sizes, 64, set()
+    while True:
+        finer = min(max(_PASS_BITS - len(unsettled).bit_length(), 1), _RANGE_BITS)
+        shift = max(shift - finer, _COPY_BITS if shift > _COPY_BITS else 0)
         histogram = probed.groupBy(F.shiftright("key", shift)).agg(
             F.min("key"), F.max("key"), F.count("key"), F.sum("size"), F.max("size")
         )
         ranges = sorted(closed + [_Range(*row[1:]) for row in histogram.collect()])
         unsettled = _unsettled(ranges, shards, slice_count, tolerance) if ranges else set()
         if not unsettled:
-            break
+            return ranges
         closed = [part for part in ranges if part not in unsettled]
-        probed = sizes.where(F.shiftright("key", shift).isin([part.lowest >> shift for part in unsettled]))
-    return ranges
+        prefixes = ", ".join(f"{part.lowest >> shift}L" for part in unsettled)
+        probed = sizes.where(f"shiftright(key, {shift}) IN ({prefixes})")
 
 
 def _unsettled(ranges: list[_Range], shards: int, slice_count: int, tolerance: float) -> set[_Range]:
