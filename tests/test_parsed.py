@@ -70,6 +70,13 @@ TABLES = {
     "select 'C:\\' from silver.a -- isn't closed": ("silver.a", ""),
     "select 1 from " + "(" * 50 + "silver.a" + ")" * 50: ("silver.a", ""),
     "create temp view tmp as select 1 from silver.a; insert into gold.t select * from tmp": ("silver.a", "gold.t"),
+    "update gold.t t left join silver.b b on t.k = b.k set t.n = b.n; alter view gold.v as select 1": (
+        "silver.b", "gold.t gold.v"
+    ),
+    "cache table t as select 1 from silver.a (nolock); insert overwrite directory '/x' select * from t": (
+        "silver.a", ""
+    ),
+    "revoke select on silver.a from bob; show tables from gold": ("", ""),
     "create temp view tmp as select 1; drop view tmp; select * from tmp": ("tmp", ""),
     "select ')', (1 from gold.a where x = 1))": ("", ""),
     "": ("", ""),
@@ -132,6 +139,15 @@ COLUMNS = {
     "insert into gold.pos partition (x = 1) select qty from silver.b": "y=b.qty",
     "insert into gold.pos by name select qty y, id x from silver.b": "x=b.id y=b.qty",
     "from silver.b insert into gold.t select id where qty > 0 insert into gold.u select qty": "id=b.id qty=b.qty",
+    "insert into gold.pos select qty from silver.b": "x=b.qty",
+    "(select id from silver.a) union (select k from silver.c) order by 1": "id=a.id id=c.k",
+    "select id from (select id, qty from silver.b union all by name select qty, id from silver.b)": "id=b.id",
+    "select * from silver.b left anti join silver.c on id = k": "id=b.id qty=b.qty",
+    "select top 10 percent twice = qty * 2, id = 1, from silver.b with (nolock)": "_c1<b.id twice<b.qty",
+    "select k::double precision a, k + interval '1 day' b, .5 c, $1 d, ${e} e, k as end from silver.c": (
+        "a<c.k b<c.k c:constant d:constant e:constant end=c.k"
+    ),
+    "select posexplode(t.arr) as (p, v) from silver.c version as of 3 t": "p<c.arr v<c.arr",
     "select id from silver.b select price from silver.a": "id=b.id price=a.price",
     "select n from (select id, qty from silver.b) v (k, n)": "n=b.qty",
     (
@@ -214,6 +230,7 @@ CONDITIONS = {
         "filter:b.qty filter:c.email",
         "b.qty=c.email",
     ),
+    "select sum(qty) as total from silver.b group by id having total > 0": ("filter:b.qty", ""),
     "select id from silver.a -- where price = 1": ("", ""),
     None: ("", ""),
 }
