@@ -5,13 +5,13 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakedeps.llm.arrays import reduce_rows, run_offsets
-from lakedeps.llm.batches import annotate, chunks
+from lakedeps.llm.batches import chunks, map_chunks
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize
 
@@ -19,7 +19,9 @@ from lakedeps.scratch import materialize
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # A task combines its keys before the shuffle, and holds about this many at a time.
-_KEYS_HELD = 1 << 21
+_KEYS_HELD = 1 << 20
+# There may be a key for every byte.
+_CHUNK_BYTES = 1 << 18
 
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, marked: Column) -> DataFrame:
@@ -27,10 +29,10 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, marked: Column) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             keys, offsets = keys_of(chunk["text"])
             tally.add(keys, np.repeat(chunk["marked"].to_numpy(zero_copy_only=False), np.diff(offsets)))
-            if len(tally.entries) >= _KEYS_HELD // 2:
+            if len(tally.entries) >= _KEYS_HELD:
                 yield tally.rows()
                 tally = _Tally()
         yield tally.rows()
@@ -50,17 +52,33 @@ class FrequentKeys:
             if (held := held + keys) <= limit:
                 lowest = value
         rows = table.where(band >= F.lit(lowest)).select("key", *columns).toArrow()
-        self._keys = rows["key"].to_numpy().astype(np.uint64)
+        keys = rows["key"].to_numpy().astype(np.uint64)
+        self._bits = len(keys).bit_length() + 1
+        order = np.argsort(self._buckets(keys))
         # Place -1, that of every other key, holds a zero.
-        self.columns = {name: np.append(rows[name].to_numpy(), 0) for name in columns}
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self._keys)
+        self._keys = np.append(keys[order], ~np.uint64(0))
+        self.columns = {name: np.append(rows[name].to_numpy()[order], 0) for name in columns}
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """Where each key's values stand in ``columns``, or -1."""
-        return self._index.get_indexer(keys)
+        buckets = self._buckets(keys)
+        places = self._bucket_offsets.take(buckets)
+        sought = np.flatnonzero(self._keys.take(places) != keys)
+        tried, ends = places[sought], self._bucket_offsets[buckets[sought] + 1]
+        places[sought] = -1
+        while len(sought):
+            goes_on = (places[sought] < 0) & (tried + 1 < ends)
+            sought, tried, ends = sought[goes_on], tried[goes_on] + 1, ends[goes_on]
+            places[sought] = np.where(self._keys[tried] == keys[sought], tried, -1)
+        return places
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).view(np.int64)
+
+    @cached_property
+    def _bucket_offsets(self) -> np.ndarray:
+        gaps = np.diff(self._buckets(self._keys[:-1]), prepend=-1, append=1 << self._bits)
+        return np.repeat(np.arange(len(gaps), dtype=np.int32), gaps)
 
 
 class Lookup(NamedTuple):
@@ -80,9 +98,10 @@ def sum_lookups(docs: DataFrame, lookups: Sequence[Lookup], broadcast_keys: int)
     """
     heads = [(lookup.keys_of, FrequentKeys(lookup.table, lookup.values, broadcast_keys)) for lookup in lookups]
 
-    def sum_frequent(texts: pa.Array) -> Iterator:
+    def sum_frequent(chunk: pa.RecordBatch) -> Iterator:
+        yield chunk["row"]
         for keys_of, head in heads:
-            keys, offsets = keys_of(texts)
+            keys, offsets = keys_of(chunk["text"])
             places = head.places(keys)
             rare = np.flatnonzero(places < 0)
             yield np.diff(offsets)
@@ -95,8 +114,9 @@ def sum_lookups(docs: DataFrame, lookups: Sequence[Lookup], broadcast_keys: int)
         types = dict(lookup.table.dtypes)
         added += [f"{lookup.length} BIGINT", *(f"{name} {types[name]}" for name in lookup.values)]
         added += [f"rare_{lookup.length} ARRAY<BIGINT>"]
-    rows = docs.drop(*results).select(F.struct("*").dropFields("text").alias("row"), "text")
-    summed = annotate(rows, sum_frequent, ", ".join(added)).drop("text")
+    rows = docs.drop(*results).select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(", ".join(added))])
+    summed = map_chunks(rows, sum_frequent, schema, _CHUNK_BYTES)
     summed = stored = materialize(summed.withColumn("number", F.monotonically_increasing_id()), written=True)
     for lookup in lookups:
         rare = stored.select("number", F.explode(f"rare_{lookup.length}").alias("key"))
@@ -104,7 +124,7 @@ def sum_lookups(docs: DataFrame, lookups: Sequence[Lookup], broadcast_keys: int)
         rest = join_skewed(rare, lookup.table, "key").groupBy("number").agg(sums)
         totals = {name: F.col(name) + F.zeroifnull(f"rest.{name}") for name in lookup.values}
         summed = summed.join(rest, "number", "left").withColumns(totals).drop("rest")
-    return summed.select("row.*", *results)
+    return summed.select("row.*", *results).drop("text")
 
 
 class _Tally:
