@@ -37,6 +37,7 @@ TABLES = {
         ("silver", "a", False, schema(("id", "integer"), ("home", struct("city")))),
         ("silver", "b", False, None),
     ],
+    "column_reviews": [(1, "Bronze.T", "id", False, at(1)), *[(2, "bronze.t", "ID", True, at(1))] * 2],
     "source_systems": [("erp", "erp", False), ("hr", None, True)],
     "script_changes": [
         change(3, "put", "gold.h", "select 1 from silver.lost join silver.a", 2, 1),
@@ -53,9 +54,9 @@ TABLES = {
         (3, "bronze", "t", "put", "{", at(1), at(1)),
     ],
     "statement_log": [
-        *[statement(1, "ann", "insert into gold.g select 1 from silver.a join silver.a join bronze.u", 2)] * 2,
+        *[statement(1, "ann", "insert into gold.g select id from silver.a join silver.a join bronze.u", 2)] * 2,
         statement(2, "Ann", "insert into gold.g select 1 from silver.a", 1),
-        statement(3, None, "create table sandbox.x as select 1 from silver.a", 3),
+        statement(3, None, "create table sandbox.x as select * from silver.a", 3),
         statement(4, "bob", "insert into gold.h select 1 from silver.b", 4, "failed"),
         statement(5, "bob", None, 5),
     ],
@@ -150,6 +151,7 @@ EXPECTED = {
         ("jobs/1.sql", "gold.n", "k", "silver.a", "id", "copy", True),
         ("jobs/1.sql", "gold.n", "one", None, None, "constant", False),
     ],
+    "sensitive_data_access": [("ann", "silver.a", "id", 1, 1, at(2)), (None, "silver.a", "id", 1, 0, at(3))],
     "schema_drift": [
         ("silver.a", "id", "retyped", "integer", "string"),
         ("silver.a", "home.city", "removed", "string", None),

@@ -25,7 +25,7 @@ DEPLOYED = {
     ],
 }
 
-# In each text, @ marks the start and end of a mention of silver.old.
+# In each text, @ marks the start and end of a mention of silver.old. The invalid bytes are made up for the test.
 MENTIONS = [
     'select * from @Silver.OLD@ join @"silver" . `old`@ o, @[silver].[old]@; drop table if exists @`silver.old`@',
     "select @silver.old@.day, @silver.old@.* from(@silver.old@) where extract(year from @silver.old@.day) > 1",
