@@ -76,6 +76,9 @@ TABLES = {
     "cache table t as select 1 from silver.a (nolock); insert overwrite directory '/x' select * from t": (
         "silver.a", ""
     ),
+    "insert into gold.t table silver.a union table silver.b": ("silver.a silver.b", "gold.t"),
+    "copy into gold.t from '/in'; load data inpath '/in' into table gold.u": ("", "gold.t gold.u"),
+    "select 1 from silver.a straight_join silver.b partition (p) b, silver.c": ("silver.a silver.b silver.c", ""),
     "revoke select on silver.a from bob; show tables from gold": ("", ""),
     "create temp view tmp as select 1; drop view tmp; select * from tmp": ("tmp", ""),
     "select ')', (1 from gold.a where x = 1))": ("", ""),
@@ -191,6 +194,35 @@ COLUMNS = {
     "select u.k, n, id, b.lost from silver.u join silver.b": "id=b.id k=u.k? lost=b.lost? n=u.n?",
     "select n from silver.u join silver.v": "n~u.n? n~v.n?",
     "select gone, z.id from silver.a join silver.b": "gone:unresolved id:unresolved",
+    "update silver.b set qty = id, id = qty where qty is null": "id=b.qty qty=b.id",
+    "update gold.pos set (x, y) = (select id, qty from silver.b where id = x)": "x<b.id y<b.qty",
+    "update gold.pos p set (p.x, y) = (b.id, nvl(b.qty, 1)) from silver.b b": "x=b.id y<b.qty",
+    "insert into gold.pos values (1, 2)": "x:constant y:constant",
+    "insert into gold.pos (y, x) values (1, 2), ((select max(qty) from silver.b), null)": "x:constant y<b.qty",
+    "merge into gold.pos using silver.b s on 1 = 1 when not matched then insert values (s.qty, id)": "x=b.qty y=b.id",
+    "select k, v from (values (1, 2)) t (k, v)": "k:constant v:constant",
+    "insert into gold.pos table silver.b": "x=b.id y=b.qty",
+    "select t.* from silver.c, silver.b as t (qty, id)": "id=b.qty qty=b.id",
+    "select * from silver.b t (p)": "p=b.id qty=b.qty",
+    "select p, z from silver.u t (p)": "p=u.*? z=u.z?",
+    "with c as (select id, qty from silver.b) select q from c t (p, q)": "q=b.qty",
+    "select b.id, k from silver.b b (readuncommitted), silver.c option (recompile)": "id=b.id k=c.k",
+    "select sum(w.k) over w s, f() over (v order by arr) r from silver.c w window w as (partition by day), v as (w)": (
+        "r<c.arr r<c.day s<c.day s<c.k"
+    ),
+    "select id from silver.b except select k from silver.c union select price from silver.a": "id=a.price id=b.id",
+    "select struct(*) s, count(b.*) n, hash(1, b.*) h, count(*) c from silver.b b": (
+        "c:constant h<b.id h<b.qty n:constant s<b.id s<b.qty"
+    ),
+    "select to_json(struct(*)) j from (select `x.y` from silver.a), silver.u": "j<a.x.y j<u.*?",
+    "select k + interval qty day a, k + interval (id + 1) month b from silver.b, silver.c": (
+        "a<b.qty a<c.k b<b.id b<c.k"
+    ),
+    "select date_trunc('month', day) a, last_day(k, month) b, array[k] c, rowid d from silver.c": (
+        "a<c.day b<c.k c<c.k d:constant"
+    ),
+    "select convert(varchar, date) a, convert(k, char) b from silver.u": "a<u.date? b<u.k?",
+    "select max(qty) keep (dense_rank first order by id) m from silver.b": "m<b.id m<b.qty",
     "select * from silver.broken": "*=broken.*?",
     "drop table gold.t": "",
 }
@@ -231,6 +263,18 @@ CONDITIONS = {
         "b.qty=c.email",
     ),
     "select sum(qty) as total from silver.b group by id having total > 0": ("filter:b.qty", ""),
+    "update silver.b set qty = id where qty is null": ("filter:b.qty", ""),
+    "select * from gold.pos minus (select * from silver.b)": ("filter:b.id filter:b.qty", ""),
+    "insert into silver.a replace where price > 0 select k from silver.c": ("filter:a.price", ""),
+    "insert into silver.b select k, day from silver.c on duplicate key update qty = 1": ("", ""),
+    "select 1 from silver.b b, silver.c c where b.id = c.k(+) and qty is not unknown": (
+        "filter:b.id filter:b.qty filter:c.k",
+        "b.id=c.k",
+    ),
+    "merge into silver.a using silver.c on true when matched and k > price then update set id = day": (
+        "filter:a.price filter:c.k",
+        "",
+    ),
     "select id from silver.a -- where price = 1": ("", ""),
     None: ("", ""),
 }
