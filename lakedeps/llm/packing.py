@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from lakedeps.llm.arrays import offsets_of, ranges
 from lakedeps.llm.batches import map_chunks, packed_rows
 from lakedeps.llm.encoding import TextEncoder
-from lakedeps.scratch import measure
+from lakedeps.operators.skew import join_skewed
+from lakedeps.scratch import measure, sized
 
 _ID_BYTES = 4
 
@@ -47,11 +48,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 4096) -> Dat
 
     Pieces have a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``; other columns are carried along,
     except those named like the new two. A hash of id and start deals them into groups of about ``group_size``, and
-    these two break ties, so the result does not depend on the layout of the input. Sequence ids are unique but not
-    consecutive. No pieces give no rows.
+    these two break ties, so the result does not depend on the layout of the input. Only a group that a repeated or
+    null id fills to twice that size is dealt out again by row number. Sequence ids are unique but not consecutive. No
+    pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "doc_id", "start", "length")
-    pieces, count = measure(pieces, F.count(F.lit(1)), written=True)
+    numbered = pieces.withColumn("number", F.monotonically_increasing_id())
+    pieces, count = measure(numbered, F.count(F.lit(1)), written=True)
     groups = max(1, -(-count // group_size))
 
     def pack(group: pa.Table) -> pa.Table:
@@ -65,7 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 4096) -> Dat
         return pa.table({"row": group["row"].take(order), "sequence_id": numbers, "offset": offsets})
 
     schema = T.StructType([pieces.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = _deal(pieces, groups, 2 * group_size)
     return dealt.groupBy("group").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
@@ -128,6 +131,15 @@ def multiway_differencing(lengths: dict[int, int], count: int) -> list[list[int]
     return [sorted(_items(window)) for _, _, _, windows in queue for window in windows]
 
 
+def _deal(pieces: DataFrame, groups: int, most: int) -> DataFrame:
+    """Give stored pieces their ``group``. Those of a group with more than ``most`` are spread over all groups."""
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    overfull = sized(dealt.groupBy("group").count().where(F.col("count") > most))
+    spread = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("number"), F.lit(groups)))
+    marked = join_skewed(dealt, overfull.join_side(), "group", "left")
+    return marked.withColumn("group", F.coalesce(spread, "group")).drop("count", "number")
+
+
 def _items(window: tuple) -> Iterator[int]:
     """A window is its load, one of its items, and the windows that were joined to it."""
     pending = [window]

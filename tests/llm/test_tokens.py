@@ -117,6 +117,14 @@ def test_repeated_and_null_ids_are_packed_like_any_other(spark):
     assert rows_of(packed.select("doc_id", "length", "offset")) == [(None, 1, 4), (1, 2, 0), (1, 2, 2)]
 
 
+def test_an_id_that_a_third_of_the_pieces_have_is_spread_over_all_groups(spark):
+    pieces = spark.range(6_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "0L AS start", "1L AS length")
+    # A group fits in one sequence, so the sequences show the groups.
+    sizes = packing.pack_pieces(pieces, 4_096, group_size=200).groupBy("sequence_id").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 6_000 and largest < 400
+
+
 def test_the_sample_is_packed_whole_and_with_little_padding(spark, snapshot):
     docs = sample_table(snapshot, "documents")
     ids = {doc["doc_id"]: np.array([*row, 2], "<u4") for doc, row in zip(docs, true_ids(doc["text"] for doc in docs))}
