@@ -24,7 +24,7 @@ from lakedeps.llm.arrays import offsets_of, ranges, reduce_rows, row_numbers, ru
 from lakedeps.llm.batches import map_chunks
 from lakedeps.llm.words import folded_words
 from lakedeps.operators.frames import union_all
-from lakedeps.scratch import measure
+from lakedeps.scratch import materialize, measure
 
 _LEAKS = "doc_id BIGINT, item_id BIGINT, shared_shingles BIGINT, item_shingles BIGINT"
 
@@ -47,6 +47,7 @@ def find_leaks(
 
     No false match is returned, and a true one is missed with a chance of at most ``miss_rate``. The items go to the
     tasks in blocks of about ``block_bytes`` of text, and the documents are read once per block and never shuffled.
+    A block's matches are stored before the next is indexed, so memory does not grow with the number of items.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be positive, and the threshold above 0 and at most 1.")
@@ -54,11 +55,13 @@ def find_leaks(
     items, size = measure(items.select("item_id", "text").distinct(), F.sum(F.octet_length("text") + 8))
     blocks = max(1, ceil((size or 0) / block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    searches = [
-        _search(docs, items.where((block == number) & F.col("text").isNotNull()).toArrow(), width, least, miss_rate)
-        for number in range(blocks)
-    ]
-    return union_all(*searches).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+
+    def matches(number: int) -> DataFrame:
+        held = items.where((block == number) & F.col("text").isNotNull()).toArrow()
+        return _search(docs, held, width, least, miss_rate)
+
+    stored = [materialize(matches(number), written=True) for number in range(1, blocks)]
+    return union_all(*stored, matches(0)).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def signature_plan(item_size: int, threshold: Fraction, miss_rate: float) -> tuple[int, int]:
