@@ -19,9 +19,12 @@ from lakedeps.llm.arrays import offsets_of
 from lakedeps.scratch import measure
 
 _LEAF_SIZE = 64
+# A batch of queries keeps the distance to every leaf, so a block of many short vectors takes fewer at a time.
 _QUERIES_PER_BATCH = 1024
+_DISTANCES_HELD = 1 << 20
 _PAIRS_HELD = 1 << 18
 _SMALLEST_BLOCK = 1024
+_RESULT_BYTES = 24
 _ROUNDING = 1e-9
 
 
@@ -39,7 +42,7 @@ def nearest_by_inner_product(
 
     Both inputs have a ``vec_id`` and an ``embedding``; other columns are ignored. A query never finds its own id, and
     ties go to the smaller id. Each true neighbour is found with a probability of at least ``confidence``. Every
-    candidate is indexed, and a task holds about ``block_bytes`` of vectors from either side.
+    candidate is indexed, and a task holds about ``block_bytes`` of vectors from either side, and as much in results.
 
     A row takes no part if its id is null, or if its vector is null, empty, zero, or has a null or non-finite component.
     Of several rows with one id the least vector counts. Vectors meet only those of their own length.
@@ -48,11 +51,11 @@ def nearest_by_inner_product(
         raise ValueError("k must be positive, and the confidence between 0 and 1.")
     threshold = chi_square_quantile(confidence, projections)
     extent = F.array(F.count("vec_id"), F.zeroifnull(F.sum(8 * F.size("embedding"))))
-    queries, (_, query_bytes) = measure(_usable(queries), extent, written=True)
+    queries, (asking, query_bytes) = measure(_usable(queries), extent, written=True)
     candidates, (count, candidate_bytes) = measure(_usable(candidates), extent, written=True)
     busy_cores = min(candidates.sparkSession.sparkContext.defaultParallelism, count // _SMALLEST_BLOCK)
     blocks = {
-        "query_block": max(1, ceil(query_bytes / block_bytes)),
+        "query_block": max(1, ceil(max(query_bytes, asking * k * _RESULT_BYTES) / block_bytes)),
         "candidate_block": max(1, ceil(candidate_bytes / block_bytes), busy_cores),
     }
 
@@ -65,8 +68,9 @@ def nearest_by_inner_product(
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asked) and len(held):
             index = ProjectedIndex(*_arrays(held), projections, seed)
-            for first in range(0, len(asked), _QUERIES_PER_BATCH):
-                found.append(index.search(*_arrays(asked.slice(first, _QUERIES_PER_BATCH)), k, threshold))
+            batch = min(_QUERIES_PER_BATCH, ceil(_DISTANCES_HELD * _LEAF_SIZE / len(held)))
+            for first in range(0, len(asked), batch):
+                found.append(index.search(*_arrays(asked.slice(first, batch)), k, threshold))
         return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
     held = tiles(candidates, "candidate_block", "query_block")
