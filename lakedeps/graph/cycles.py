@@ -1,6 +1,7 @@
 """Strongly connected components: the groups of nodes that all reach each other."""
 
 from itertools import count
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ def cyclic_groups(edges: Sized) -> DataFrame:
     left has few connected pairs, the groups are read off those. If it has many, as around a hub or on a
     long cycle, they are found by labels, which takes more passes but only linear space.
     """
-    core = _trim(edges)
+    core = _trim(edges, few_enough=isqrt(_PAIRS_ALWAYS_AFFORDABLE))
     pairs = connected_pairs(core.rows, max(_PAIRS_ALWAYS_AFFORDABLE, _PAIRS_PER_EDGE * edges.count))
     if pairs is None:
-        return name_groups(_group_by_labels(core)).where("group_size > 1")
+        return _group_by_labels(core)
     both_ways = both_directions(pairs).groupBy("source", "target").count()
     return (
         both_ways.where("count = 2")
@@ -40,6 +41,11 @@ def cyclic_groups(edges: Sized) -> DataFrame:
     )
 
 
+def sparse_cyclic_groups(edges: Sized) -> DataFrame:
+    """As ``cyclic_groups``, but never listing pairs: for graphs with so few cycles that trimming leaves little."""
+    return _group_by_labels(_trim(edges))
+
+
 def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges between different groups, with ``source_group`` and ``target_group``.
 
@@ -51,28 +57,28 @@ def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return edges.where("source_group != target_group")
 
 
-def _trim(edges: Sized) -> Sized:
+def _trim(edges: Sized, few_enough: int = 0) -> Sized:
     for step in count(1):
         core = edges.rows.where("source != target")
         inner = degrees(core).where("entering > 0 AND leaving > 0").select("node")
         before, edges = edges.count, sized(edges_among(core, edges.join_side(inner)), step=step)
-        if edges.count >= _WORTH_TRIMMING * before or edges.count**2 <= _PAIRS_ALWAYS_AFFORDABLE:
+        if edges.count >= _WORTH_TRIMMING * before or edges.count <= few_enough:
             return edges
 
 
 def _group_by_labels(core: Sized) -> DataFrame:
-    """Each ``node`` on a cycle, and perhaps others, with a ``label`` that only its group shares.
+    """The groups, by a ``label`` that only their members share.
 
     Every node learns the first node, in a shuffled order, among its ancestors and among its descendants.
     If the two are the same, it is in that node's group. Members of a group agree on both, so only the
     edges whose ends agree go on to the next pass.
     """
-    members = []
+    members = [core.rows.selectExpr("source AS node", "source AS label").limit(0)]
     while core.count:
-        labels = _first_relatives(core.rows, shuffle=len(members))
+        labels = _first_relatives(core.rows, shuffle=len(members) - 1)
         members.append(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
         core = _trim(sized(_undecided(core.rows, labels), written=True))
-    return union_all(*members)
+    return name_groups(union_all(*members)).where("group_size > 1")
 
 
 def _first_relatives(edges: DataFrame, shuffle: int) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from lakedeps.functions.times import epoch_micros
 from lakedeps.graph import paths
+from lakedeps.graph.cycles import sparse_cyclic_groups
 from lakedeps.graph.edges import reverse
 from lakedeps.graph.pagerank import pagerank
 from lakedeps.graph.propagate import Flow, propagate
 from lakedeps.operators import activity, lineage
 from lakedeps.operators.frames import latest
 from lakedeps.operators.skew import join_skewed
-from lakedeps.scratch import materialize
+from lakedeps.scratch import materialize, sized
 
 
 def downstream_impact(scripts: DataFrame, start: str) -> DataFrame:
@@ -61,10 +62,7 @@ def stale_tables(edges: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def failure_root_causes(edges: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each day, the failed tables with no failed input, and how far each one's failure spread.
-
-    Roots with the same failed readers reach the same tables, so only one of them is searched from.
-    """
+    """For each day, the failed tables with no failed input, and how far each one's failure spread."""
     days = activity.named_runs(runs).selectExpr(
         "date(started_at) AS run_date", "full_name AS node", "started_at", "run_id", "status"
     )
@@ -75,17 +73,36 @@ def failure_root_causes(edges: DataFrame, runs: DataFrame) -> DataFrame:
     spread = materialize(join_skewed(into_failed, from_failed, ["run_date", "source"], "left_semi"))
     caused = spread.selectExpr("run_date", "target AS node").distinct()
     roots = failed.join(caused, ["run_date", "node"], "left_anti")
+    return _spreads(roots, failed, spread).withColumnRenamed("node", "root")
+
+
+def _spreads(roots: DataFrame, failed: DataFrame, spread: DataFrame) -> DataFrame:
+    """Add ``affected`` and ``depth`` to the roots, with as few searches as will do.
+
+    A table that has one failed reader, and lies on no cycle, reaches just that reader and what it reaches. So a root
+    is first followed to where its failure forks or ends. Forks with the same readers then share one search.
+    """
+    day_and_node = ["run_date", "node"]
+    of_any_day = sized(spread.select("source", "target").distinct())
+    on_cycles = sparse_cyclic_groups(of_any_day).selectExpr("node", "node AS itself")
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "target")) for seed in (1, 2))
-    read_by = spread.groupBy("run_date", F.col("source").alias("node")).agg(F.array(*hashes).alias("readers"))
-    roots = materialize(roots.join(read_by, ["run_date", "node"], "left"))
-    alike = roots.where("readers IS NOT NULL").groupBy("run_date", "readers")
-    searched = materialize(alike.agg(F.min("node").alias("node")))
-    spreads = (
+    read_by = spread.groupBy("run_date", F.col("source").alias("node")).agg(
+        F.array(*hashes).alias("readers"), F.count("target").alias("count"), F.min("target").alias("reader")
+    )
+    tables = join_skewed(failed.join(read_by, day_and_node, "left"), on_cycles, "node", "left")
+    tables = materialize(tables.withColumn("passes_on", F.expr("count <=> 1 AND itself IS NULL")))
+    forks = tables.where("NOT passes_on").selectExpr(*day_and_node, "struct(readers, itself) AS search")
+    backwards = tables.where("passes_on").selectExpr("run_date", "reader AS source", "node AS target")
+    followed = paths.nearest_origins(forks, backwards, within=["run_date"]).join(roots, day_and_node)
+    roots = materialize(join_skewed(followed, forks.withColumnRenamed("node", "origin"), ["run_date", "origin"]))
+
+    searched = materialize(roots.groupBy("run_date", "search").agg(F.min("origin").alias("node")))
+    beyond = (
         paths.distances(searched, spread, within=["run_date"])
         .groupBy("run_date", F.col("origin").alias("node"))
         .agg(F.expr("count_if(hops > 0) AS affected"), F.max("hops").alias("depth"))
     )
-    known = searched.join(spreads, ["run_date", "node"]).drop("node")
-    return join_skewed(roots, known, ["run_date", "readers"], "left").selectExpr(
-        "run_date", "node AS root", "nvl(affected, 0) AS affected", "nvl(depth, 0) AS depth"
+    known = searched.join(beyond, day_and_node).drop("node")
+    return join_skewed(roots, known, ["run_date", "search"]).selectExpr(
+        *day_and_node, "hops + affected AS affected", "hops + depth AS depth"
     )

@@ -18,11 +18,20 @@ def fan_in_feeding_fan_out(spark, size: int) -> None:
     assert rows_of(implied_edges(sized(frame(spark, EDGES, edges)))) == [("in2", "out1", "in1")]
 
 
+def roots_when_all_fail(spark, edges):
+    runs = [(number, node, at(1), at(2), "failed") for number, node in enumerate({*sum(edges, ())})]
+    return failure_root_causes(frame(spark, EDGES, edges), frame(spark, "load_runs", runs))
+
+
 def outage_around_a_hub(spark, size: int) -> None:
     edges = [edge for n in range(size) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
-    runs = [(number, node, at(1), at(2), "failed") for number, node in enumerate({*sum(edges, ())})]
-    roots = failure_root_causes(frame(spark, EDGES, edges), frame(spark, "load_runs", runs))
-    assert rows_of(roots.groupBy("affected", "depth").count()) == [(size + 1, 2, size)]
+    assert rows_of(roots_when_all_fail(spark, edges).groupBy("affected", "depth").count()) == [(size + 1, 2, size)]
+
+
+def outage_that_reaches_a_hub_through_a_tree(spark, size: int) -> None:
+    edges = [*((f"in{n}", f"in{n // 2}") for n in range(2, 2 * size)), *(("in1", f"out{n}") for n in range(size))]
+    spreads, levels = roots_when_all_fail(spark, edges).groupBy("affected", "depth").count(), size.bit_length() - 1
+    assert rows_of(spreads) == [(levels + size, levels + 1, size)]
 
 
 def many_runs_of_a_table_with_many_inputs(spark, size: int) -> None:
@@ -33,7 +42,21 @@ def many_runs_of_a_table_with_many_inputs(spark, size: int) -> None:
     assert rows_of(early.select("run_id", "input_run_id")) == [(n, size + n) for n in range(size)]
 
 
-@pytest.mark.parametrize("job", [fan_in_feeding_fan_out, outage_around_a_hub, many_runs_of_a_table_with_many_inputs])
+def test_shared_searches_count_the_tables_of_a_cycle_once(spark):
+    edges = [tuple(edge) for edge in "ra ab bc ca cd sa sd tc ux xy yx".split()]
+    found = roots_when_all_fail(spark, edges).drop("run_date")
+    assert rows_of(found) == [("r", 4, 4), ("s", 4, 3), ("t", 4, 3), ("u", 2, 2)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        fan_in_feeding_fan_out,
+        outage_around_a_hub,
+        outage_that_reaches_a_hub_through_a_tree,
+        many_runs_of_a_table_with_many_inputs,
+    ],
+)
 def test_stored_rows_grow_in_proportion(spark, monkeypatch, job):
     frames = type(spark.range(0))
     checkpoint, largest = frames.checkpoint, []
