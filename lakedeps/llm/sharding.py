@@ -50,19 +50,22 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Dat
     A shard differs from the mean by at most ``tolerance`` times the mean, or by the largest row if that is more.
     Equal texts are neighbours, and are parted only where that bound requires it.
 
-    Rows that repeat both id and text each get a slot, and count as one large row. Shards stay empty if there are too
+    Rows that repeat both id and text each get a slot. Where they are too many for that bound or for one task, they are
+    told apart by row number, so the cuts among them can depend on the layout. Shards stay empty if there are too
     few rows. Other columns are kept, except those named like the three new ones.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    copy_mask = (1 << _COPY_BITS) - 1
     keyed = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("row"),
-        (F.xxhash64("text").bitwiseAND(~copy_mask) + F.xxhash64("doc_id").bitwiseAND(copy_mask)).alias("key"),
+        _key(F.xxhash64("text"), F.col("doc_id")).alias("key"),
         (F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
     )
     slice_count = _SLICES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = _refine(materialize(keyed.select("key", "size")), shards, slice_count, tolerance)
+    if crowded := _unsettled(ranges, shards, slice_count, tolerance):
+        keyed = _told_apart(keyed, crowded)
+        ranges = _refine(materialize(keyed.select("key", "size")), shards, slice_count, tolerance)
     lowest_keys, shard_numbers, first_slots = zip(*_slices(ranges, shards, slice_count))
 
     within_slice = Window.partitionBy("slice").orderBy("key", "row.doc_id", "row.text")
@@ -79,8 +82,26 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _key(text_hash: Column, copy: Column) -> Column:
+    copy_mask = (1 << _COPY_BITS) - 1
+    return text_hash.bitwiseAND(~copy_mask) + F.xxhash64(copy).bitwiseAND(copy_mask)
+
+
+def _has_prefix_of(ranges: set[_Range], shift: int) -> Column:
+    """Whether the row's key is that of one of the ranges, but for its lowest ``shift`` bits."""
+    prefixes = ", ".join(f"{part.lowest >> shift}L" for part in ranges)
+    return F.expr(f"shiftright(key, {shift}) IN ({prefixes})")
+
+
+def _told_apart(keyed: DataFrame, crowded: set[_Range]) -> DataFrame:
+    """Give new keys to the rows of these one-key ranges. They are stored, so that every pass sees the same numbers."""
+    is_crowded = _has_prefix_of(crowded, 0)
+    numbered = keyed.where(is_crowded).withColumn("key", _key(F.col("key"), F.monotonically_increasing_id()))
+    return keyed.where(~is_crowded).union(materialize(numbered))
+
+
 def _refine(sizes: DataFrame, shards: int, slice_count: int, tolerance: float) -> list[_Range]:
-    """Probe until every splitter is settled and no range outweighs a slice. Returns all ranges in key order."""
+    """Probe until every range is settled or has only one key. Returns all ranges in key order."""
     closed: list[_Range] = []
     probed, shift, unsettled = sizes, 64, set()
     while True:
@@ -90,15 +111,17 @@ def _refine(sizes: DataFrame, shards: int, slice_count: int, tolerance: float) -
             F.min("key"), F.max("key"), F.count("key"), F.sum("size"), F.max("size")
         )
         ranges = sorted(closed + [_Range(*row[1:]) for row in histogram.collect()])
-        unsettled = _unsettled(ranges, shards, slice_count, tolerance) if ranges else set()
+        unsettled = {part for part in _unsettled(ranges, shards, slice_count, tolerance) if part.lowest < part.highest}
         if not unsettled:
             return ranges
         closed = [part for part in ranges if part not in unsettled]
-        prefixes = ", ".join(f"{part.lowest >> shift}L" for part in unsettled)
-        probed = sizes.where(f"shiftright(key, {shift}) IN ({prefixes})")
+        probed = sizes.where(_has_prefix_of(unsettled, shift))
 
 
 def _unsettled(ranges: list[_Range], shards: int, slice_count: int, tolerance: float) -> set[_Range]:
+    """The ranges of several rows that outweigh a slice, or keep a splitter too far from its goal."""
+    if not ranges:
+        return set()
     below = list(accumulate((part.size for part in ranges), initial=0))
     mean, largest_row = below[-1] / shards, max(part.largest_row for part in ranges)
     unsettled = {part for part in ranges if part.size > max(below[-1] / slice_count, largest_row)}
@@ -109,7 +132,7 @@ def _unsettled(ranges: list[_Range], shards: int, slice_count: int, tolerance: f
         is_one_text = part.lowest >> _COPY_BITS == part.highest >> _COPY_BITS
         if 2 * miss > max(tolerance * mean, largest_row if is_one_text else 0):
             unsettled.add(part)
-    return {part for part in unsettled if part.lowest < part.highest}
+    return {part for part in unsettled if part.rows > 1}
 
 
 def _slices(ranges: list[_Range], shards: int, slice_count: int) -> list[_Slice]:

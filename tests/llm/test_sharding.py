@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +33,14 @@ def test_a_text_with_a_third_of_the_rows_is_split_and_the_layout_does_not_matter
     assert rows_of(sharded) == rows_of(assign_shards(documents(spark, texts, partitions=1), 7))
 
 
+@pytest.mark.parametrize("repeated", [(7, "the same " * 12), (None, None)])
+def test_one_row_that_makes_up_a_third_of_the_table_is_split(spark, repeated):
+    rows = [*enumerate(invented_words(4_000, 2)), *[repeated] * 2_000]
+    sharded = assign_shards(frame(spark, DOCUMENTS, rows).repartition(3), 9).collect()
+    assert_even_and_gapless(sharded, 9)
+    assert Counter((row.doc_id, row.text) for row in sharded) == Counter(rows)
+
+
 def test_odd_and_repeated_rows_keep_their_other_columns(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (None, None)]
     docs = frame(spark, DOCUMENTS, rows).withColumns({name: F.lit(name) for name in ("key", "row", "a.b", "Shard")})
