@@ -81,6 +81,13 @@ TABLES = {
     "select 1 from silver.a straight_join silver.b partition (p) b, silver.c": ("silver.a silver.b silver.c", ""),
     "revoke select on silver.a from bob; show tables from gold": ("", ""),
     "create temp view tmp as select 1; drop view tmp; select * from tmp": ("tmp", ""),
+    "alter table gold.new rename to gold.t; rename table gold.u to gold.v; alter table gold.w rename column a to b": (
+        "gold.new gold.u", "gold.t gold.v"
+    ),
+    "insert into IDENTIFIER('gold.t') select 1 from identifier( 'Silver.A' ) -- join identifier('gold.x')": (
+        "silver.a", "gold.t"
+    ),
+    "select 'known as'from silver.a where p like' x'": ("silver.a", ""),
     "select ')', (1 from gold.a where x = 1))": ("", ""),
     "": ("", ""),
     None: ("", ""),
@@ -189,6 +196,13 @@ COLUMNS = {
     "select id, e.k, w from silver.a a lateral view explode(a.ship) e as k, v lateral view f(v, price) as w": (
         "id=a.id k<a.ship w<a.price w<a.ship"
     ),
+    "select id as 'Order No', qty * 2 AS 'from' from silver.b": "from<b.qty order no=b.id",
+    "select s.nextval as k, erp.s.currval + id as n from silver.b": "k:constant n<b.id",
+    "select level as depth, connect_by_root id as root from silver.b connect by prior id = qty": (
+        "depth:constant root=b.id"
+    ),
+    "select level, prior p from silver.u": "level=u.level? p=u.prior?",
+    "alter table silver.b rename to gold.t": "id=b.id qty=b.qty",
     "select null as n, current_date d from silver.b": "d:constant n:constant",
     "with recursive r as (select id from silver.b union all select id + 1 from r) select id from r": "id<b.id",
     "select u.k, n, id, b.lost from silver.u join silver.b": "id=b.id k=u.k? lost=b.lost? n=u.n?",
@@ -275,6 +289,10 @@ CONDITIONS = {
         "filter:a.price filter:c.k",
         "",
     ),
+    "select 1 from silver.c start with email is null connect by nocycle prior k < day and level < 9": (
+        "filter:c.day filter:c.email filter:c.k",
+        "",
+    ),
     "select id from silver.a -- where price = 1": ("", ""),
     None: ("", ""),
 }
