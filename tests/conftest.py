@@ -52,3 +52,17 @@ def script_files(tmp_path) -> str:
         "ddl/Gold/Kpi.sql": "WITH s AS (SELECT * FROM silver.sales) SELECT * FROM s JOIN gold.kpi",
     }
     return odd_lake.write_files(tmp_path / "store", {name: text.encode() for name, text in files.items()})
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """The frames that a test has had checkpointed, in order."""
+    frames = type(spark.range(0))
+    checkpoint, seen = frames.checkpoint, []
+
+    def recorded(df):
+        seen.append(df)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    return seen
