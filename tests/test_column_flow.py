@@ -69,3 +69,9 @@ def test_temporary_views_of_one_name_stay_apart(spark, tmp_path):
     ]
     derived = columns.derived_sensitive_columns(spark, lake)
     assert rows_of(derived) == [("gold.a", "v", "bronze.people", "email", 1, True)]
+
+
+def test_edges_between_columns_need_no_window(spark, lake, checkpointed):
+    columns.derived_sensitive_columns(spark, lake)
+    edges = next(stored for stored in checkpointed if stored.columns == ["source", "target"])
+    assert "Window" not in edges._jdf.queryExecution().optimizedPlan().toString()
