@@ -2,6 +2,7 @@
 
 import pytest
 
+from lakedeps.operators import inventory
 from lakedeps.queries import columns
 from tests.comparison import rows_of
 from tests.odd_lake import at, schema, script, struct, write_snapshot
@@ -75,3 +76,15 @@ def test_edges_between_columns_need_no_window(spark, lake, checkpointed):
     columns.derived_sensitive_columns(spark, lake)
     edges = next(stored for stored in checkpointed if stored.columns == ["source", "target"])
     assert "Window" not in edges._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_schemas_that_seem_to_lack_a_column_are_opened_in_full(spark, lake, monkeypatch):
+    catalog_tables, opened = inventory.catalog_tables, []
+
+    def recorded(listing):
+        opened.extend(rows_of(listing.select("db_name", "table_name")))
+        return catalog_tables(listing)
+
+    monkeypatch.setattr(inventory, "catalog_tables", recorded)
+    assert columns.missing_input_columns(spark, lake).count() == 1
+    assert opened == [("bronze", "people"), ("gold", "reach")]

@@ -2,9 +2,10 @@
 
 import pytest
 
-from lakedeps.session import get_session, session_settings, sibling_session
+from lakedeps.session import get_session, session_settings, short_tasks, sibling_session
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 TIME_ZONE = "spark.sql.session.timeZone"
 
 
@@ -20,3 +21,11 @@ def test_a_sibling_inherits_all_that_a_session_can_set(spark):
         sibling = sibling_session(reconfigured, {OPEN_COST: "1k"})
     inherited = [sibling.conf.get(key) for key in (TIME_ZONE, "fs.example.region", OPEN_COST)]
     assert inherited == ["Asia/Tokyo", "north", "1k"] and spark.conf.get(OPEN_COST, None) is None
+
+
+@pytest.mark.parametrize(("usual", "inside"), [("64m", 8 * 1024 * 1024), ("16k", 16 * 1024)])
+def test_short_tasks_are_never_longer_than_the_usual_ones(spark, usual, inside):
+    with session_settings(spark, {TASK_SIZE: usual}):
+        with short_tasks(spark):
+            assert int(spark.conf.get(TASK_SIZE)) == inside
+        assert spark.conf.get(TASK_SIZE) == usual
