@@ -1,5 +1,7 @@
 """Vectorized functions of texts as DataFrame steps, with bounded memory in each task."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -10,20 +12,38 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakedeps.llm.arrays import offsets_of, run_offsets
+from lakedeps.session import set_default
 
 # The arrays made from this much text stay close to the processor's cache.
 CHUNK_BYTES = 1 << 20
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into chunks of at most ``size`` bytes of ``text`` plus one whole text."""
-    for batch in batches:
+    """Join or cut batches between rows, into chunks of at most ``size`` bytes of ``text`` plus one whole text."""
+    for batch in _joined(batches, size):
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         bounds = run_offsets(offsets_of(lengths)[:-1] // size).tolist()
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | T.StructType
+) -> DataFrame:
+    """``mapInArrow`` on batches of about a chunk, in workers that give back the memory that a task has freed.
+
+    A batch is copied several times outside the JVM's heap, and by default it is up to 64 MB. The allocators on both
+    sides keep such buffers, so that without this every later step would pay for the steps before it.
+    """
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_freed_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str | T.StructType, size: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -35,7 +55,7 @@ def map_chunks(
         for chunk in chunks(batches, size):
             yield pa.record_batch(list(compute(chunk)), names=arrow_schema.names).cast(arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def annotate(
@@ -67,3 +87,23 @@ def packed_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpacked(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values of ``packed_rows`` cells, end to end."""
     return np.frombuffer(b"".join(cells.to_pylist()), dtype)
+
+
+def _joined(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches for as long as they fit in ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        if held and total + batch.nbytes > size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, total = [], 0
+        held.append(batch)
+        total += batch.nbytes
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _release_freed_memory() -> None:
+    """Return the free pages of Arrow's allocator and, where it is that of glibc, of NumPy's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

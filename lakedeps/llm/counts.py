@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakedeps.llm.arrays import reduce_rows, run_offsets
-from lakedeps.llm.batches import chunks, map_chunks
+from lakedeps.llm.batches import chunks, map_batches, map_chunks
 from lakedeps.operators.skew import join_skewed
 from lakedeps.scratch import materialize
 
@@ -38,7 +38,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, marked: Column) -> DataFrame:
         yield tally.rows()
 
     texts = docs.select("text", F.coalesce(marked, F.lit(False)).alias("marked"))
-    partial = texts.mapInArrow(count, "key BIGINT, frequency BIGINT, marked BIGINT")
+    partial = map_batches(texts, count, "key BIGINT, frequency BIGINT, marked BIGINT")
     return partial.groupBy("key").agg(F.sum("frequency").alias("frequency"), F.sum("marked").alias("marked"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedeps.llm.arrays import offsets_of, ranges, reduce_rows
-from lakedeps.llm.batches import CHUNK_BYTES, annotate, chunks, struct_lists
+from lakedeps.llm.batches import CHUNK_BYTES, annotate, chunks, map_batches, struct_lists
 from lakedeps.llm.viterbi import best_spans
 from lakedeps.llm.words import Words, code_points, folded_words
 
@@ -92,7 +92,7 @@ def fit_languages(docs: DataFrame, documents_per_language: int = 10_000) -> Lang
     draw = F.pmod(F.xxhash64("doc_id"), F.get(F.lit([size for _, size in sizes]).cast("array<bigint>"), number))
     sample = docs.where(draw < documents_per_language).select("text", number.alias("language"))
 
-    partial = sample.mapInArrow(_count_features, "language INT, feature INT, count DOUBLE")
+    partial = map_batches(sample, _count_features, "language INT, feature INT, count DOUBLE")
     summed = partial.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros((_BUCKETS + _SCRIPTS, len(languages)), np.float32)
     table[summed["feature"].to_numpy(), summed["language"].to_numpy()] = summed["count"].to_numpy()

@@ -16,6 +16,7 @@ from lakedeps.llm.packing import cut_documents, pack_pieces
 from lakedeps.llm.sharding import assign_shards
 from lakedeps.llm.token_counts import length_histogram
 from lakedeps.llm.toxicity import fit_toxicity, score_toxicity
+from lakedeps.session import set_default
 from lakedeps.sources.snapshot import spread_over_cores
 
 SHARDS = 40
@@ -33,6 +34,8 @@ def read_corpus(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """The documents, ready to have their texts scanned by every core."""
+    # Vectored reads of a mounted folder leave each I/O thread with a buffer outside the heap as large as a row group.
+    set_default(spark, "parquet.hadoop.vectored.io.enabled", "false")
     return spread_over_cores(read_corpus(spark, corpus, "documents"), f"{corpus}/documents.parquet", "doc_id")
 
 
