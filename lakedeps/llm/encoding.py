@@ -80,11 +80,12 @@ class _WordCache:
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._hashes = np.zeros(_CACHE_SLOTS, np.uint64)
         self._spans = np.zeros((_CACHE_SLOTS, 2), np.uint32)
-        self._ids, self._used = np.empty(_CACHE_IDS, "<u4"), 0
+        self._ids, self._used = np.empty(_CACHE_IDS, np.min_scalar_type(max(vocabulary.values()))), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= _CACHE_IDS:
             self._hashes[:], self._used = 0, 0
+            self._ids.resize(_CACHE_IDS, refcheck=False)
         words = spaced_words(texts, detached=_PUNCTUATION)
         numbers, hashes, occurrences = words.distinct()
         slots = (hashes % np.uint64(_CACHE_SLOTS)).view(np.int64)
@@ -100,7 +101,7 @@ class _WordCache:
         stored = new[np.unique(slots[new], return_index=True)[1]]
         self._hashes[slots[stored]], self._spans[slots[stored]] = hashes[stored], spans[stored]
         starts, lengths = spans[:, 0][numbers], spans[:, 1][numbers]
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
+        return self._ids[ranges(starts, lengths)].astype("<u4"), offsets_of(lengths)[words.offsets]
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         (encoded,) = self._bare.encode_batch_fast([" ".join(words).translate(self._respelling)])
@@ -116,6 +117,7 @@ class _WordCache:
         """Keep the ids of some words, and return the start and length of each."""
         bounds = self._used + offsets_of(lengths)
         if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1] + _CACHE_IDS // 8)
+            # Growing in place spares a copy of all ids. It is safe because no view of them is handed out.
+            self._ids.resize(bounds[-1] + _CACHE_IDS // 8, refcheck=False)
         self._ids[bounds[0] : bounds[-1]], self._used = ids, bounds[-1]
         return np.column_stack([bounds[:-1], lengths])

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lakedeps.llm import encoding, packing, token_counts
 from lakedeps.llm.queries import packed_documents
@@ -42,6 +42,16 @@ def test_ids_are_the_tokenizers_own_even_when_the_cache_overflows(spark, monkeyp
     assert found == true_ids(TEXTS, name)
 
 
+@pytest.mark.parametrize("largest", [255, 256, 65_535, 65_536])
+def test_the_largest_id_of_a_vocabulary_survives_the_cache(largest):
+    # The vocabulary is made up for the test.
+    ids = {"a</w>": 0, "b</w>": largest}
+    tokenizer = Tokenizer(models.BPE(ids, [], end_of_word_suffix="</w>"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    found, _ = encoding._WordCache(tokenizer, "</w>").encode(pa.array(["b a b"]))
+    assert found.dtype == "<u4" and found.tolist() == [largest, 0, largest]
+
+
 def test_the_histogram_answers_totals_quantiles_and_every_limit(spark):
     lengths = sorted(map(len, true_ids(TEXTS)))
     histogram = token_counts.length_histogram(documents(spark, TEXTS).withColumn("length", F.lit("clash")))
