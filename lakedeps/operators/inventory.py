Shuffle narrower rows in column_usage

Symptom: column_usage wrote and read 245 MB of shuffle for 32 MB of input (100,000 scripts).
Evidence: 97 MB was each reader's list of words, where every word is padded and has its own offset; the catalog's lists and maps, and counts that repeat the table's name for each field, made up most of the rest.
Fix: Words, fields and columns cross the joins as space-separated text and become lists again afterwards, and the counts go by a table number. The joins still split hot tables, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 690 s, shuffle 2.66 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 214 -> 226 MB; at 6 GB of input CPU 2592 -> 2570 s, shuffle 16.03 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 416 -> 492 MB; with hot keys, at 1 GB of input CPU 705 -> 706 s, shuffle 2.66 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 214 -> 226 MB.

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakedeps.functions import lists
 from lakedeps.functions.names import qualified
 from lakedeps.functions.schema_json import schema_leaves
 from lakedeps.sources.catalog import EXCLUDED_DATABASES
@@ -86,6 +87,12 @@ def table_columns(listing: DataFrame) -> DataFrame:
     return merge_spellings(listing).selectExpr("full_name", f"map_from_entries({entries}) AS columns")
 
 
+def columns_as_text(tables: DataFrame) -> DataFrame:
+    """Replace the map of ``columns`` by its ``names`` and ``types``, in the same order and each as one text."""
+    texts = {"names": lists.to_text(F.map_keys("columns")), "types": lists.to_text(F.map_values("columns"))}
+    return tables.withColumns(texts).drop("columns")
+
+
 def explode_columns(tables: DataFrame) -> DataFrame:
     """Replace the map of ``columns`` by one row for each, with its ``column_name`` and ``type``."""
     rows = tables.selectExpr("*", "explode_outer(columns) AS (column_name, type)")
