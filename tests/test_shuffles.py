@@ -2,11 +2,13 @@
 
 import pytest
 
+from lakedeps.operators.inventory import table_columns
 from lakedeps.reports import columns
 from lakedeps.session import session_settings
 from tests.comparison import rows_of
 from tests.odd_lake import frame, schema, script, struct
 
+EDGES = "source STRING, target STRING"
 NAMES = [f"c{number}" for number in range(300)]
 
 # Made up for the test: names that a list written as text could split, merge or lose.
@@ -62,3 +64,34 @@ def test_column_usage_keeps_odd_names_null_texts_and_repeated_rows(spark):
     naming = dict.fromkeys(ODD_NAMES, 0) | dict.fromkeys(["b", "home.city", "home.zip", "null"], 2)
     read = [("silver.a", name, 3, count, 1) for name, count in sorted(naming.items())]
     assert rows_of(usage) == [(None, "a", 0, 0, 0), *read, ("silver.unread", "a", 0, 0, 0)]
+
+
+def test_links_by_name_carry_columns_as_text_and_only_from_known_sources(spark):
+    listing = frame(spark, "table_schemas", [("silver", name, False, schema(*NAMES)) for name in ("a", "b")])
+    edges = frame(spark, EDGES, [("silver.a", "silver.b"), *((f"system{number}", "silver.b") for number in range(50))])
+    links = columns.column_lineage_by_name(edges, table_columns(listing).checkpoint())
+    assert rows_of(links) == [("silver.a", "silver.b", name, "string", "string", False) for name in sorted(NAMES)]
+    one_table = sum(len(f"{name} string ") for name in NAMES)
+    assert 0 < sum(shuffled("dataSize", links)) < 5 * one_table
+
+
+def test_links_by_name_keep_odd_names_null_ends_and_repeated_rows(spark):
+    # Made up for the test: a type that needs escaping.
+    odd_type = "share of 100%20"
+    listed = ("silver", "a", False, schema(*ODD_NAMES, "only_here", ("Id", odd_type)))
+    listing = [
+        listed,
+        listed,
+        ("gold", "b", False, schema(("id", "long"), *reversed(ODD_NAMES))),
+        ("Gold", "B", False, schema(("ID", "integer"))),
+        ("gold", "empty", False, schema()),
+        ("gold", "unknown", False, None),
+        ("gold", None, False, schema("id")),
+    ]
+    others = ["gold.empty", "gold.unknown", "gold.unlisted", "silver.a", None]
+    edges = [("silver.a", "gold.b")] * 2 + [("gold.empty", "gold.unknown")]
+    edges += [edge for other in others for edge in (("silver.a", other), (other, "silver.a"))]
+    tables = table_columns(frame(spark, "table_schemas", listing))
+    shared = [("id", odd_type, "integer", True), *((name, "string", "string", False) for name in ODD_NAMES)]
+    links = columns.column_lineage_by_name(frame(spark, EDGES, edges), tables)
+    assert rows_of(links) == sorted([("silver.a", "gold.b", *link) for link in shared] * 2)
