Slice only hot keys in lineage_history

Symptom: lineage_history wrote 117 MB and read 137 MB of shuffle for 30 MB of input (100,000 scripts, 40,000 changes).
Evidence: The plan had 14 shuffles of 7 to 11 MB. Every path and edge was cut into ranges, summarised and carried from slice to slice, although nearly all have only a few rows.
Fix: Keys are counted in hash buckets, and only the hot ones are sliced. The others are shuffled once by path and once by edge; a period's end is read from the next turn, so that all steps share one sort.
Effect: at 1 GB of input CPU 585 -> 465 s, shuffle 1.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 113 -> 69 MB; at 6 GB of input CPU 1538 -> 989 s, shuffle 7.19 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.00 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 564 -> 450 s, shuffle 1.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 113 -> 69 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedeps.operators.frames import union_all
+from lakedeps.operators.skew import split_hot_keys
 from lakedeps.scratch import materialize
 
 _SLICE = "_slice"
@@ -34,6 +35,12 @@ class OrderedGroups:
         carried = self._carry(sliced, last, F.last)
         return carried.withColumn(into, F.coalesce(F.lag(value).over(self._within_slice), "carried")).drop("carried")
 
+    def following(self, sliced: DataFrame, value: str, into: str) -> DataFrame:
+        """Add the non-null ``value`` of the key's next row; null on its last row."""
+        first = F.min_by(value, F.struct(*self.order))
+        carried = self._carry(sliced, first, F.last, backwards=True)
+        return carried.withColumn(into, F.coalesce(F.lead(value).over(self._within_slice), "carried")).drop("carried")
+
     def running_total(self, sliced: DataFrame, value: str, into: str) -> DataFrame:
         """Add the sum of ``value`` over the key's rows up to and including this one."""
         carried = self._carry(sliced, F.sum(value), F.sum)
@@ -44,13 +51,40 @@ class OrderedGroups:
         carried = self._carry(sliced, F.max(value), F.max)
         return carried.withColumn(into, F.greatest(F.max(value).over(self._so_far), "carried")).drop("carried")
 
-    def _carry(self, sliced: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    def _carry(
+        self, sliced: DataFrame, summary: Column, combine: Callable[[str], Column], backwards: bool = False
+    ) -> DataFrame:
+        slices = F.desc(_SLICE) if backwards else _SLICE
+        earlier = Window.partitionBy(*self.keys).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
         summaries = sliced.groupBy(*self.keys, _SLICE).agg(summary.alias("summary"))
         carried = summaries.select(*self.keys, _SLICE, combine("summary").over(earlier).alias("carried"))
         return sliced.join(carried.where("carried IS NOT NULL"), [*self.keys, _SLICE], "left")
 
 
+class _WholeGroups(OrderedGroups):
+    """The same functions over groups that fit in a task. Each is one slice, so nothing is carried."""
+
+    def slice(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(_SLICE, F.lit(0))
+
+    def _carry(
+        self, sliced: DataFrame, summary: Column, combine: Callable[[str], Column], backwards: bool = False
+    ) -> DataFrame:
+        return sliced.withColumn("carried", F.lit(None))
+
+
+def scan_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Callable[[OrderedGroups, DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a ``scan`` that treats each key by itself, and pay for slicing only on hot keys.
+
+    The other keys are shuffled once, and all of the scan's windows and aggregates share that shuffle.
+    """
+    usual, hot = split_hot_keys(df, keys)
+    whole = scan(_WholeGroups(keys, order), usual.repartition(*keys))
+    return union_all(whole, scan(OrderedGroups(keys, order), hot)).drop(_SLICE)
+
+
 def join_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each probe to the greatest ``event`` of its key at or before its ``moment``, if there is one.
 

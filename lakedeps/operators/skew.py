@@ -5,7 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakedeps.scratch import materialize
+
 _TILE_SIDE = 512
+_BUCKETS_PER_PARTITION = 8
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Compute ``df`` once, and return the rows of its usual keys and those of its hot keys.
+
+    No usual key has more than half the rows of an average shuffle partition. Keys are counted in a few hash
+    buckets per partition, so only numbers are shuffled, and a key that shares a hot key's bucket goes with it.
+    """
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), partitions * _BUCKETS_PER_PARTITION)
+    rows = materialize(df)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(counts.values()) / partitions / 2
+    is_hot = bucket.isin([number for number, count in counts.items() if count > limit])
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ from lakedeps.functions.names import script_table
 from lakedeps.graph.paths import nearest_origins
 from lakedeps.operators import lineage
 from lakedeps.operators.frames import latest
-from lakedeps.operators.ordered import OrderedGroups
+from lakedeps.operators.ordered import OrderedGroups, scan_groups
 from lakedeps.operators.skew import join_skewed
 from lakedeps.operators.versions import CHANGE_ORDER, before_and_after, script_versions
 from lakedeps.scratch import materialize, sized
@@ -35,22 +35,13 @@ def lineage_history(scripts: DataFrame, changes: DataFrame) -> DataFrame:
     versions = script_versions(scripts, changes, lineage.edge_refs()).selectExpr(
         "path", "layer", *CHANGE_ORDER, "coalesce(state, array()) AS after"
     )
-    per_path = OrderedGroups(["path"], ["changed_at"])
-    moments = per_path.slice(latest(versions, ["path", "changed_at"], ["change_id"]))
-    steps = per_path.previous(moments, "after", into="before").withColumn("full_name", script_table())
-    deltas = lineage.edge_deltas(steps).groupBy("source", "target", "changed_at").agg(F.sum("delta").alias("delta"))
-
-    per_edge = OrderedGroups(["source", "target"], ["changed_at"])
-    levels = per_edge.running_total(per_edge.slice(deltas.where("delta != 0")), "delta", into="givers")
-    turns = materialize(levels.where("givers IN (0, delta)").withColumn("opens", F.expr("int(givers > 0)")))
-    return (
-        per_edge.running_total(turns, "opens", into="period_no")
-        .groupBy("source", "target", F.col("period_no").cast("int").alias("period_no"))
-        .agg(
-            F.expr("max(IF(givers > 0, changed_at, NULL)) AS valid_from"),
-            F.expr("max(IF(givers = 0, changed_at, NULL)) AS valid_to"),
-        )
+    steps = scan_groups(versions, ["path"], ["changed_at"], _script_steps).withColumn("full_name", script_table())
+    deltas = lineage.edge_deltas(steps).selectExpr(
+        "source", "target", "changed_at", "delta", "delta < 0 AS is_loss", "xxhash64(path) AS tie_break"
     )
+    # Within a moment gains come first, so an edge that passes from one script to another is never without a giver.
+    # The tie break lets a moment with very many givers be cut apart.
+    return scan_groups(deltas, ["source", "target"], ["changed_at", "is_loss", "tie_break"], _edge_periods)
 
 
 def lineage_as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -114,3 +105,18 @@ def tables_to_rebuild(scripts: DataFrame, changes: DataFrame) -> DataFrame:
     changed = paths.where("changed").selectExpr("full_name AS node").distinct()
     edges = lineage.explode_edges(paths, "refs").select("source", "target").distinct()
     return nearest_origins(changed, edges).toDF("full_name", "hops", "cause")
+
+
+def _script_steps(per_path: OrderedGroups, versions: DataFrame) -> DataFrame:
+    """One row per path and moment, with the references ``before`` and ``after`` all its changes at that moment."""
+    moments = per_path.slice(latest(versions, ["path", "changed_at"], ["change_id"]))
+    return per_path.previous(moments, "after", into="before")
+
+
+def _edge_periods(per_edge: OrderedGroups, deltas: DataFrame) -> DataFrame:
+    """A period opens when an edge gets its first giver, and lasts until the next turn, when it loses its last."""
+    levels = per_edge.running_total(per_edge.slice(deltas), "delta", into="givers")
+    turns = levels.where("givers IN (0, delta)").withColumn("opens", F.expr("int(givers > 0)"))
+    numbered = per_edge.running_total(turns, "opens", into="period_no")
+    periods = per_edge.following(numbered, "changed_at", into="valid_to").where("opens = 1")
+    return periods.selectExpr("source", "target", "int(period_no) AS period_no", "changed_at AS valid_from", "valid_to")

@@ -1,12 +1,16 @@
 """Reports shuffle little more than they must, and odd rows come through their shuffles unchanged."""
 
+import random
+
 import pytest
 
 from lakedeps.operators.inventory import table_columns
-from lakedeps.reports import columns
+from lakedeps.queries.changes import lineage_history
+from lakedeps.queries.sql import plain_sql
+from lakedeps.reports import changes, columns
 from lakedeps.session import session_settings
-from tests.comparison import rows_of
-from tests.odd_lake import frame, schema, script, struct
+from tests.comparison import assert_matches_sql, rows_of
+from tests.odd_lake import at, change, frame, schema, script, struct, write_snapshot
 
 EDGES = "source STRING, target STRING"
 NAMES = [f"c{number}" for number in range(300)]
@@ -95,3 +99,34 @@ def test_links_by_name_keep_odd_names_null_ends_and_repeated_rows(spark):
     shared = [("id", odd_type, "integer", True), *((name, "string", "string", False) for name in ODD_NAMES)]
     links = columns.column_lineage_by_name(frame(spark, EDGES, edges), tables)
     assert rows_of(links) == sorted([("silver.a", "gold.b", *link) for link in shared] * 2)
+
+
+def test_history_shuffles_each_version_and_each_gain_or_loss_once(spark, checkpointed):
+    scripts = [script(f"gold.t{number}", f"from silver.t{number}") for number in range(2_000)]
+    deletes = [change(number, "delete", f"gold.t{number}", None, 1, 1) for number in range(1_000)]
+    history = changes.lineage_history(frame(spark, "scripts", scripts), frame(spark, "script_changes", deletes))
+    periods = [(f"silver.t{n}", f"gold.t{n}", 1, None, at(1) if n < 1_000 else None) for n in range(2_000)]
+    assert rows_of(history) == sorted(periods)
+    versions = deltas = len(scripts) + len(deletes)
+    assert 0 < sum(shuffled("shuffleRecordsWritten", history, *checkpointed)) < 1.5 * (versions + deltas)
+
+
+def test_history_keeps_hot_keys_equal_moments_null_texts_and_repeated_rows(spark, tmp_path):
+    generator = random.Random(3)
+    usual = [f"bronze.t{number}" for number in range(150)]
+    scripts = [script(table, f"from erp.all join erp.t{number // 2}") for number, table in enumerate(usual)]
+    feed = [change(number, "put", table, "from erp.t0", 1, 1) for number, table in enumerate(usual)]
+    for number in range(len(feed), 1_200):
+        table = generator.choice(["bronze.robot", generator.choice(usual), "gold.new"])
+        own = f"from erp.t{generator.randrange(75)} join silver.a"
+        text = generator.choice([None, "", "from erp.all", "from erp.flicker", own])
+        hour = generator.randrange(2, 8 if table in usual else 200)
+        feed.append(change(number, generator.choice(["put", "put", "delete"]), table, text, hour, 200))
+    snapshot = write_snapshot(tmp_path, {"scripts": scripts + scripts[:5], "script_changes": feed + feed[::7]})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = lineage_history(spark, snapshot)
+    assert_matches_sql(history, snapshot, plain_sql("lineage_history"))
+
+
+def test_history_of_nothing_is_empty(spark):
+    assert rows_of(changes.lineage_history(frame(spark, "scripts", []), frame(spark, "script_changes", []))) == []

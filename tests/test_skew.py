@@ -6,7 +6,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lakedeps.operators.ordered import OrderedGroups, join_as_of
+from lakedeps.operators.ordered import OrderedGroups, join_as_of, scan_groups
 from lakedeps.operators.skew import join_skewed, tiled_join, tiled_pairs
 from lakedeps.reports.grouping import tables_read_together
 from lakedeps.session import session_settings
@@ -63,6 +63,23 @@ def test_ordered_scans_carry_over_the_slices_of_a_hot_key(spark):
     assert rows_of(scanned.select("key", "place", "before", "total")) == expected
 
 
+def test_a_scan_slices_the_hot_key_and_leaves_the_others_whole(spark):
+    def scan(groups: OrderedGroups, rows):
+        steps = groups.previous(groups.slice(rows), "place", into="before")
+        return groups.following(steps, "place", into="after").withColumn("part", F.col("_slice"))
+
+    places = {None: range(2), -1: range(1_000), **{key: range(3) for key in range(500)}}
+    rows = frame(spark, "key BIGINT, place BIGINT", [(key, place) for key in places for place in places[key]])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = scan_groups(rows, ["key"], ["place"], scan).checkpoint()
+    assert scanned.groupBy("key", "part").count().agg(F.max("count")).first()[0] < 250
+    assert rows_of(scanned.drop("part")) == [
+        (key, place, place - 1 if place else None, place + 1 if place + 1 in places[key] else None)
+        for key in places
+        for place in places[key]
+    ]
+
+
 def test_as_of_join_equals_a_search_of_all_events(spark):
     generator = random.Random(8)
     keys = ["hot"] * 20 + ["a", "z"]
